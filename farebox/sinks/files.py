@@ -63,29 +63,38 @@ def write_json_array(df: DataFrame, path: str, order_by: list, max_rows: int = 1
     doc.coalesce(1).write.mode("overwrite").text(path)
 
 
-def compact_folder_files(spark, root: str, folders: list[str], file_name: str = "part-0000.csv") -> None:
+def compact_folder_files(
+    spark, written_root: str, target_root: str, folders: list[str], file_name: str = "part-0000.csv"
+) -> None:
     """Metadata-only step after a ``partitionBy('folder')`` text write.
 
-    Renames ``root/folder=<f>/part-*.txt`` to ``root/<f>/<file_name>`` and
-    creates an empty ``<file_name>`` for folders that received no lines.
-    Only paths this step itself lists under ``root`` are touched.
+    Moves ``written_root/folder=<f>/part-*`` to ``target_root/<f>/<file_name>``
+    and creates an empty ``<file_name>`` for folders that received no lines.
+    An existing target file is an error, never overwritten. ``written_root``
+    must be a folder the caller created in this run; it is removed at the end.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     Path = jvm.org.apache.hadoop.fs.Path
-    fs = Path(root).getFileSystem(conf)
+    fs = Path(target_root).getFileSystem(conf)
     for folder in folders:
-        target_dir = Path(f"{root}/{folder}")
-        target = Path(f"{root}/{folder}/{file_name}")
-        written = Path(f"{root}/folder={_escape_partition(folder)}")
-        fs.mkdirs(target_dir)
+        target = Path(f"{target_root}/{folder}/{file_name}")
+        if fs.exists(target):
+            raise FileExistsError(f"{target_root}/{folder}/{file_name} already exists")
+    for folder in folders:
+        target = Path(f"{target_root}/{folder}/{file_name}")
+        written = Path(f"{written_root}/folder={_escape_partition(folder)}")
+        fs.mkdirs(Path(f"{target_root}/{folder}"))
         parts = []
         if fs.exists(written):
             parts = [s.getPath() for s in fs.listStatus(written) if s.getPath().getName().startswith("part-")]
+        if len(parts) > 1:
+            raise RuntimeError(f"folder {folder!r} was written as {len(parts)} files, expected one")
         if parts:
             fs.rename(parts[0], target)
         else:
             fs.create(target, True).close()
+    fs.delete(Path(written_root), True)
 
 
 def _escape_partition(value: str) -> str:
