@@ -115,3 +115,55 @@ def book_catalog_publish(
     out = books.withColumn("payload", F.to_json(F.struct(*BOOK_COLUMNS)))
     publish_json(books, topic_path, topic, key_is_payload=True, servers=servers)
     return out
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+_TRIMMED_BOOKS = """
+  SELECT DISTINCT
+    regexp_replace(name, '^\\s+|\\s+$', '', 'g') AS name,
+    regexp_replace(author, '^\\s+|\\s+$', '', 'g') AS author,
+    regexp_replace(user_rating, '^\\s+|\\s+$', '', 'g') AS user_rating,
+    regexp_replace(reviews, '^\\s+|\\s+$', '', 'g') AS reviews,
+    regexp_replace(price, '^\\s+|\\s+$', '', 'g') AS price,
+    regexp_replace(year, '^\\s+|\\s+$', '', 'g') AS year,
+    regexp_replace(genre, '^\\s+|\\s+$', '', 'g') AS genre
+  FROM books
+"""
+_TYPED_BOOKS = f"""
+  SELECT name, author, user_rating::DOUBLE AS user_rating, reviews::INTEGER AS reviews, price::DOUBLE AS price,
+         year::INTEGER AS year, genre FROM ({_TRIMMED_BOOKS})
+"""
+
+BOOK_GENRE_YEAR_STATS_SQL = f"""
+SELECT genre, year, count(*)::BIGINT AS books, avg(user_rating) AS avg_rating, avg(price) AS avg_price,
+       sum(reviews)::BIGINT AS reviews
+FROM ({_TYPED_BOOKS}) GROUP BY 1, 2
+"""
+
+TOP_BOOKS_BY_REVIEWS_PER_YEAR_SQL = f"""
+WITH k AS (SELECT *, row_number() OVER (PARTITION BY year ORDER BY reviews DESC, name, author, user_rating, price) AS rank
+           FROM ({_TYPED_BOOKS}))
+SELECT year, rank::INTEGER AS rank, name, author, reviews, user_rating FROM k WHERE rank <= 5
+"""
+
+AUTHOR_CATALOG_SUMMARY_SQL = f"""
+SELECT author, count(DISTINCT name)::BIGINT AS titles, count(*)::BIGINT AS listings,
+       sum(reviews)::BIGINT AS reviews, avg(user_rating) AS avg_rating
+FROM ({_TYPED_BOOKS}) GROUP BY 1
+"""
+
+BOOKS_LATEST_EDITION_SQL = """
+WITH t AS (
+  SELECT regexp_replace(name, '^\\s+|\\s+$', '', 'g') AS name,
+         regexp_replace(author, '^\\s+|\\s+$', '', 'g') AS author,
+         regexp_replace(user_rating, '^\\s+|\\s+$', '', 'g')::DOUBLE AS user_rating,
+         regexp_replace(reviews, '^\\s+|\\s+$', '', 'g')::INTEGER AS reviews,
+         regexp_replace(price, '^\\s+|\\s+$', '', 'g')::DOUBLE AS price,
+         regexp_replace(year, '^\\s+|\\s+$', '', 'g')::INTEGER AS year,
+         regexp_replace(genre, '^\\s+|\\s+$', '', 'g') AS genre
+  FROM books),
+k AS (SELECT *, row_number() OVER (PARTITION BY name, author ORDER BY year DESC, reviews DESC, price, user_rating) AS rn,
+             count(*) OVER (PARTITION BY name, author) AS listings FROM t)
+SELECT name, author, year, reviews, price, user_rating, genre, listings::BIGINT AS listings FROM k WHERE rn = 1
+"""

@@ -117,3 +117,47 @@ def click_late_event_count(spark: SparkSession, folder: str, delay_ms: int = 200
         F.count(F.lit(1)).alias("events"),
         F.sum(F.col("late").cast("int")).cast("bigint").alias("dropped"),
     ).withColumn("dropped_share", F.col("dropped") / F.col("events"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+_DECODED_CLICKS = """
+  SELECT partition, "offset", timestamp AS arrival,
+         CASE WHEN regexp_full_match(ts, '[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}:[0-9]{3}')
+              THEN try_strptime(ts, '%d-%m-%Y %H:%M:%S:%g') END AS event_time, page
+  FROM (SELECT *, CASE WHEN json_valid(decode(value)) THEN json_extract_string(decode(value), '$.timestamp') END AS ts,
+               CASE WHEN json_valid(decode(value)) THEN json_extract_string(decode(value), '$.page') END AS page
+        FROM click_log)
+"""
+_VALID_CLICKS = f"SELECT * FROM ({_DECODED_CLICKS}) WHERE event_time IS NOT NULL AND page IS NOT NULL"
+
+CLICK_JSON_PARSE_SQL = f"""
+SELECT partition, "offset", event_time, page, event_time IS NOT NULL AND page IS NOT NULL AS valid,
+       arrival::TIMESTAMP AS arrival
+FROM ({_DECODED_CLICKS})
+"""
+
+CLICK_WINDOW_COUNTS_BATCH_SQL = f"""
+SELECT time_bucket(INTERVAL 15 SECOND, event_time) AS windowStart,
+       time_bucket(INTERVAL 15 SECOND, event_time) + INTERVAL 15 SECOND AS windowEnd, page, count(*)::BIGINT AS count
+FROM ({_VALID_CLICKS}) GROUP BY 1, 2, 3
+"""
+
+CLICK_HOURLY_ROLLUP_SQL = f"""
+SELECT date_trunc('hour', event_time) AS hour_start, page, count(*)::BIGINT AS clicks
+FROM ({_VALID_CLICKS}) GROUP BY 1, 2
+"""
+
+CLICK_BUSIEST_PAGE_PER_WINDOW_SQL = f"""
+WITH c AS (SELECT time_bucket(INTERVAL 15 SECOND, event_time) AS windowStart, page, count(*)::BIGINT AS count
+           FROM ({_VALID_CLICKS}) GROUP BY 1, 2),
+k AS (SELECT *, row_number() OVER (PARTITION BY windowStart ORDER BY count DESC, page) AS rn,
+             sum(count) OVER (PARTITION BY windowStart)::BIGINT AS window_total FROM c)
+SELECT windowStart, page, count, window_total FROM k WHERE rn = 1
+"""
+
+TOPIC_PARTITION_TAIL_SQL = """
+SELECT partition, "offset", decode(value) AS value FROM (
+  SELECT *, row_number() OVER (PARTITION BY partition ORDER BY "offset" DESC) AS rn FROM click_log)
+WHERE rn <= 5 ORDER BY 1, 2
+"""

@@ -84,3 +84,28 @@ def top_african_countries(
     top = top_rows(flat, F.col("region") == F.lit(region), "area", n, ["name"]).select("name", "capital", "area")
     write_json_array(top, target, order_by=[F.desc("area"), F.asc("name")])
     return top.orderBy(F.desc("area"), "name")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+COUNTRIES_FLATTEN_EXPORT_SQL = """
+SELECT cca3, name.common AS name, name.official AS official,
+       CASE WHEN len(capital) > 0 THEN capital[1] END AS capital,
+       coalesce(len(capital), 0)::INTEGER AS capitals, region, area, population
+FROM countries
+"""
+
+COUNTRIES_REGION_AREA_SUMMARY_SQL = """
+SELECT region, count(*)::BIGINT AS countries, sum(area::DOUBLE) AS total_area,
+       arg_min(name.common, (-area, name.common)) FILTER (WHERE area IS NOT NULL) AS largest
+FROM countries GROUP BY 1
+"""
+
+TOP_AFRICAN_COUNTRIES_SQL = """
+WITH c AS MATERIALIZED (
+  SELECT name.common AS common_name, CASE WHEN len(capital) > 0 THEN capital[1] END AS first_capital, area, region
+  FROM countries)
+SELECT common_name AS name, first_capital AS capital, area FROM c
+WHERE region = 'Africa' AND common_name IS NOT NULL AND area IS NOT NULL
+ORDER BY area DESC, common_name LIMIT 10
+"""

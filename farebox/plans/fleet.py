@@ -337,3 +337,121 @@ def fleet_csv_to_parquet_load(
     external_delimited_table(spark, text_table, FLEET_SCHEMA, text_location, sep=",", null_text="\\N")
     external_parquet_table(spark, parquet_table, fleet_ddl(), parquet_location)
     return convert_table(spark, text_table, parquet_table)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+_FLEET_START = (
+    "CASE WHEN regexp_full_match(trip_start_timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC') "
+    "THEN try_strptime(trip_start_timestamp, '%Y-%m-%d %H:%M:%S UTC') END"
+)
+_FLEET_END = _FLEET_START.replace("trip_start_timestamp", "trip_end_timestamp")
+
+_MONTHLY_REVENUE = f"""
+  SELECT strftime(s, '%Y-%m') AS month, company, coalesce(sum(trip_total::DOUBLE), 0) AS revenue
+  FROM (SELECT *, {_FLEET_START} AS s FROM fleet_trips) WHERE s IS NOT NULL GROUP BY 1, 2
+"""
+
+MONTHLY_TOP_COMPANIES_SQL = f"""
+WITH m AS ({_MONTHLY_REVENUE}),
+k AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY revenue DESC, company ASC NULLS LAST) AS rank FROM m)
+SELECT month, rank::INTEGER AS rank, company, revenue FROM k WHERE rank <= 3
+"""
+
+COMPANY_MONTHLY_REVENUE_CHANGE_SQL = f"""
+WITH m AS ({_MONTHLY_REVENUE})
+SELECT company, month, revenue,
+       revenue - coalesce(lag(revenue) OVER (PARTITION BY company ORDER BY month), revenue) AS revenue_change
+FROM m
+"""
+
+COMPANY_REVENUE_SHARE_BY_MONTH_SQL = f"""
+WITH m AS ({_MONTHLY_REVENUE})
+SELECT month, company, revenue,
+       CASE WHEN sum(revenue) OVER (PARTITION BY month) = 0 THEN NULL
+            ELSE revenue / sum(revenue) OVER (PARTITION BY month) END AS share
+FROM m
+"""
+
+TOP_COMPANIES_BY_REVENUE_SQL = """
+SELECT company, sum(trip_total::DOUBLE) AS trip_total FROM fleet_trips GROUP BY 1
+ORDER BY 2 DESC NULLS LAST, 1 ASC NULLS LAST LIMIT 10
+"""
+
+COMPANY_PAYMENT_SUMMARY_SQL = """
+SELECT company, payment_type, avg(fare::DOUBLE) AS avg_fare, count(tips)::BIGINT AS tips_count,
+       sum(trip_total::DOUBLE) AS revenue
+FROM fleet_trips WHERE trip_miles > 10 GROUP BY 1, 2
+ORDER BY revenue DESC NULLS LAST, company ASC NULLS LAST, payment_type ASC NULLS LAST LIMIT 10
+"""
+
+PAYMENT_MIX_BY_COMPANY_SQL = """
+SELECT company, payment_type, count(*)::BIGINT AS trips,
+       count(*) / sum(count(*)) OVER (PARTITION BY company) AS share
+FROM fleet_trips GROUP BY 1, 2
+"""
+
+MONTHLY_TRIP_TREND_SQL = f"""
+WITH m AS (SELECT strftime(s, '%Y-%m') AS date_month, count(*)::BIGINT AS trips_amount
+           FROM (SELECT {_FLEET_START} AS s FROM fleet_trips) WHERE s IS NOT NULL GROUP BY 1)
+SELECT date_month, trips_amount,
+       (trips_amount - coalesce(lag(trips_amount) OVER (ORDER BY date_month), trips_amount))::BIGINT AS trips_changes
+FROM m
+"""
+
+MILE_BAND_SHARES_SQL = """
+WITH b AS (
+  SELECT CASE WHEN trip_miles < 5 THEN '1_trip_miles_lt4'
+              WHEN trip_miles BETWEEN 5 AND 15 THEN '2_trip_miles5_15'
+              WHEN trip_miles BETWEEN 16 AND 25 THEN '3_trip_miles16_25'
+              WHEN trip_miles BETWEEN 26 AND 100 THEN '4_trip_miles26_100'
+              ELSE 'other' END AS trip_miles_category
+  FROM fleet_trips)
+SELECT trip_miles_category, count(*)::BIGINT AS cnt, count(*) / sum(count(*)) OVER () AS part
+FROM b GROUP BY 1
+"""
+
+LONG_TRIP_COUNT_SQL = "SELECT count(*)::BIGINT AS cnt FROM fleet_trips WHERE trip_miles > 50"
+
+COMMUNITY_AREA_FLOWS_SQL = """
+SELECT pickup_community_area, dropoff_community_area, count(*)::BIGINT AS trips,
+       avg(trip_miles::DOUBLE) AS avg_miles, avg(fare::DOUBLE) AS avg_fare
+FROM fleet_trips GROUP BY 1, 2
+"""
+
+TAXI_DAILY_UTILIZATION_SQL = f"""
+WITH t AS (SELECT DISTINCT unique_key, taxi_id, {_FLEET_START} AS s, trip_seconds, trip_miles, trip_total
+           FROM fleet_trips)
+SELECT taxi_id, s::DATE AS trip_date, count(*)::BIGINT AS trips,
+       coalesce(sum(trip_seconds), 0)::BIGINT AS seconds,
+       coalesce(sum(trip_miles::DOUBLE), 0) AS miles, coalesce(sum(trip_total::DOUBLE), 0) AS revenue
+FROM t WHERE s IS NOT NULL GROUP BY 1, 2
+"""
+
+TAXI_SHIFT_SESSIONS_SQL = f"""
+WITH t AS (SELECT DISTINCT unique_key, taxi_id, {_FLEET_START} AS s, trip_miles FROM fleet_trips),
+g AS (SELECT *, CASE WHEN lag(s) OVER w IS NULL OR s - lag(s) OVER w > INTERVAL 6 HOUR THEN 1 ELSE 0 END AS opens
+      FROM t WHERE s IS NOT NULL WINDOW w AS (PARTITION BY taxi_id ORDER BY s, unique_key)),
+n AS (SELECT *, sum(opens) OVER (PARTITION BY taxi_id ORDER BY s, unique_key ROWS UNBOUNDED PRECEDING) AS shift FROM g)
+SELECT taxi_id, min(s) AS shift_start, max(s) AS shift_last_start, count(*)::BIGINT AS trips,
+       coalesce(sum(trip_miles::DOUBLE), 0) AS miles
+FROM n GROUP BY taxi_id, shift
+"""
+
+TRIP_SPEED_OUTLIERS_SQL = """
+SELECT DISTINCT unique_key, taxi_id, company, trip_miles, trip_seconds,
+       trip_miles::DOUBLE * 3600.0 / trip_seconds::DOUBLE AS mph
+FROM fleet_trips
+WHERE trip_seconds > 0 AND trip_miles > 0 AND trip_miles::DOUBLE * 3600.0 / trip_seconds::DOUBLE > 80
+"""
+
+FLEET_TRIPS_TYPED_STORE_SQL = f"""
+SELECT DISTINCT unique_key, taxi_id, {_FLEET_START} AS start_time, {_FLEET_END} AS end_time,
+       strftime({_FLEET_START}, '%Y-%m') AS month, trip_seconds, trip_miles, pickup_community_area,
+       dropoff_community_area, fare, tips, tolls, extras, trip_total, payment_type, company
+FROM fleet_trips
+"""
+
+FLEET_LOAD_COUNTS_SQL = """
+SELECT count(*)::BIGINT AS source_rows, count(*)::BIGINT AS target_rows FROM fleet_trips
+"""

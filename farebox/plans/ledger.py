@@ -93,3 +93,37 @@ def ledger_daily_net(spark: SparkSession, folder: str) -> DataFrame:
     # One row per date: a single ordered pass over the (small) daily table.
     w = Window.orderBy("SubmissionDate").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.withColumn("running_net", F.sum("net").over(w)).orderBy("SubmissionDate")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+LEDGER_TYPE_AVERAGE_ON_DAY_SQL = """
+SELECT TransactionType, avg(TransactionAmount) AS AverageAmount FROM ledger
+WHERE SubmissionDate = DATE '2017-12-22' GROUP BY 1
+"""
+
+LEDGER_DAILY_DEBIT_AVERAGE_SQL = """
+SELECT SubmissionDate, avg(TransactionAmount) AS AvgDebit FROM ledger
+WHERE TransactionType = 'debit' AND SubmissionDate >= DATE '2017-10-01' AND SubmissionDate < DATE '2017-10-06'
+GROUP BY 1 ORDER BY 1
+"""
+
+LEDGER_MONTHLY_TYPE_TOTALS_SQL = """
+SELECT strftime(SubmissionDate, '%Y-%m') AS month, lower(trim(TransactionType)) AS type,
+       count(*)::BIGINT AS transactions, sum(TransactionAmount) AS total
+FROM ledger GROUP BY 1, 2
+"""
+
+LEDGER_DAILY_NET_SQL = """
+WITH d AS (
+  SELECT SubmissionDate,
+         coalesce(sum(TransactionAmount) FILTER (WHERE lower(trim(TransactionType)) = 'credit'), 0) AS credits,
+         coalesce(sum(TransactionAmount) FILTER (WHERE lower(trim(TransactionType)) = 'debit'), 0) AS debits
+  FROM ledger
+  WHERE lower(trim(TransactionType)) IN ('credit', 'debit') AND SubmissionDate IS NOT NULL
+    AND TransactionAmount IS NOT NULL
+  GROUP BY 1)
+SELECT SubmissionDate, credits, debits, credits - debits AS net,
+       sum(credits - debits) OVER (ORDER BY SubmissionDate ROWS UNBOUNDED PRECEDING) AS running_net
+FROM d ORDER BY 1
+"""

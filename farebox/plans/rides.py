@@ -395,3 +395,142 @@ def ride_sample_by_month(
     """Bernoulli sample of rides (each row kept independently) with the pick-up month."""
     sample = _rides(spark, folder).sample(withReplacement=False, fraction=fraction, seed=seed)
     return sample.select(*RIDE_COLUMNS, month_text(pickup_time()).alias("pickup_month"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# Plain SQL over the tables registered as views under their own names; the
+# test suite runs each statement on DuckDB and compares it with the job.
+
+_RIDE_PICKUP = (
+    "CASE WHEN regexp_full_match(tpep_pickup_datetime, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+    "THEN try_strptime(tpep_pickup_datetime, '%Y-%m-%d %H:%M:%S') END"
+)
+_RIDE_DROPOFF = _RIDE_PICKUP.replace("tpep_pickup_datetime", "tpep_dropoff_datetime")
+
+BOROUGH_POPULARITY_SQL = """
+SELECT z.Borough, count(*)::BIGINT AS count
+FROM rides r LEFT JOIN zones z ON z.LocationID = r.PULocationID OR z.LocationID = r.DOLocationID
+GROUP BY z.Borough
+"""
+
+ZONE_POPULARITY_SQL = """
+SELECT z.LocationID, z.Zone, z.Borough, count(*)::BIGINT AS count
+FROM rides r LEFT JOIN zones z ON z.LocationID = r.PULocationID OR z.LocationID = r.DOLocationID
+GROUP BY z.LocationID, z.Zone, z.Borough
+"""
+
+UNMATCHED_ZONE_IDS_SQL = """
+WITH ends AS (
+  SELECT PULocationID AS location_id, 1 AS pu, 0 AS dn FROM rides
+  UNION ALL SELECT DOLocationID, 0, 1 FROM rides)
+SELECT location_id, sum(pu)::BIGINT AS pickups, sum(dn)::BIGINT AS dropoffs
+FROM ends WHERE location_id IS NULL OR location_id NOT IN (SELECT LocationID FROM zones)
+GROUP BY location_id
+"""
+
+ZONE_PAIR_FLOWS_SQL = """
+SELECT pz.Borough AS pickup_borough, dz.Borough AS dropoff_borough, count(*)::BIGINT AS trips
+FROM rides r LEFT JOIN zones pz ON pz.LocationID = r.PULocationID
+LEFT JOIN zones dz ON dz.LocationID = r.DOLocationID
+GROUP BY 1, 2
+"""
+
+RIDES_ZONE_ENRICHMENT_SQL = """
+SELECT r.*, pz.Zone AS pickup_zone, pz.Borough AS pickup_borough, dz.Zone AS dropoff_zone, dz.Borough AS dropoff_borough
+FROM rides r LEFT JOIN zones pz ON pz.LocationID = r.PULocationID
+LEFT JOIN zones dz ON dz.LocationID = r.DOLocationID
+"""
+
+TOP_PICKUP_ZONES_PER_BOROUGH_SQL = """
+WITH c AS (
+  SELECT z.Borough, z.LocationID, z.Zone, count(*)::BIGINT AS pickups
+  FROM rides r JOIN zones z ON z.LocationID = r.PULocationID GROUP BY 1, 2, 3),
+k AS (SELECT *, row_number() OVER (PARTITION BY Borough ORDER BY pickups DESC, LocationID) AS rank FROM c)
+SELECT Borough, rank::INTEGER AS rank, LocationID, Zone, pickups FROM k WHERE rank <= 5
+"""
+
+PICKUP_HOUR_REPORT_SQL = f"""
+SELECT hour(t)::INTEGER AS hour_of_day, count(*)::BIGINT AS total_trips
+FROM (SELECT {_RIDE_PICKUP} AS t FROM rides) WHERE t IS NOT NULL GROUP BY 1
+"""
+
+HOURLY_DEMAND_BY_BOROUGH_SQL = f"""
+SELECT z.Borough AS pickup_borough, hour(t)::INTEGER AS hour_of_day, count(*)::BIGINT AS trips
+FROM (SELECT {_RIDE_PICKUP} AS t, PULocationID FROM rides) r
+LEFT JOIN zones z ON z.LocationID = r.PULocationID
+WHERE t IS NOT NULL GROUP BY 1, 2
+"""
+
+WEEKDAY_HOUR_DEMAND_SQL = f"""
+WITH t AS (SELECT {_RIDE_PICKUP} AS t FROM rides),
+d AS (SELECT isodow(t)::INTEGER AS day_of_week, hour(t)::INTEGER AS hour_of_day, t::DATE AS d FROM t WHERE t IS NOT NULL)
+SELECT day_of_week, hour_of_day, count(*)::BIGINT AS trips, count(DISTINCT d)::BIGINT AS days,
+       count(*) / count(DISTINCT d) AS avg_per_day
+FROM d GROUP BY 1, 2
+"""
+
+DAILY_TRIP_MOVING_AVERAGE_SQL = f"""
+WITH d AS (SELECT ({_RIDE_PICKUP})::DATE AS pickup_date FROM rides),
+c AS (SELECT pickup_date, count(*)::BIGINT AS trips FROM d WHERE pickup_date IS NOT NULL GROUP BY 1)
+SELECT a.pickup_date, a.trips,
+       (SELECT sum(b.trips) FROM c b WHERE b.pickup_date BETWEEN a.pickup_date - INTERVAL 6 DAY AND a.pickup_date) / 7.0 AS avg_7d
+FROM c a
+"""
+
+VENDOR_DAILY_REVENUE_SQL = f"""
+SELECT VendorID, t::DATE AS pickup_date, count(*)::BIGINT AS rides, sum(total_amount) AS revenue
+FROM (SELECT *, {_RIDE_PICKUP} AS t FROM rides) WHERE t IS NOT NULL GROUP BY 1, 2
+"""
+
+FARE_STATS_BY_PAYMENT_TYPE_SQL = """
+SELECT payment_type, count(*)::BIGINT AS rides, avg(fare_amount) AS avg_fare, avg(tip_amount) AS avg_tip,
+       sum(total_amount) AS total
+FROM rides GROUP BY 1
+"""
+
+TIP_RATE_BY_BOROUGH_SQL = """
+SELECT z.Borough AS pickup_borough, count(*)::BIGINT AS rides, sum(tip_amount) / sum(fare_amount) AS tip_rate
+FROM rides r LEFT JOIN zones z ON z.LocationID = r.PULocationID
+WHERE payment_type = 1 AND fare_amount > 0 AND tip_amount IS NOT NULL GROUP BY 1
+"""
+
+TRIP_DISTANCE_STATS_SQL = """
+SELECT count(trip_distance)::BIGINT AS total, max(trip_distance) AS max_dist, min(trip_distance) AS min_dist,
+       round(avg(trip_distance), 0) AS avg_dist, round(stddev_pop(trip_distance), 2) AS std
+FROM rides WHERE trip_distance > 0
+"""
+
+DISTANCE_STATS_BY_VENDOR_SQL = """
+SELECT VendorID, count(*)::BIGINT AS total, max(trip_distance) AS max_dist, min(trip_distance) AS min_dist,
+       round(avg(trip_distance), 0) AS avg_dist, round(stddev_pop(trip_distance), 2) AS std
+FROM rides WHERE trip_distance > 0 GROUP BY 1
+"""
+
+RIDE_QUALITY_REPORT_SQL = f"""
+WITH r AS (SELECT *, {_RIDE_PICKUP} AS pt, {_RIDE_DROPOFF} AS dt FROM rides),
+n AS (SELECT count(*) AS n FROM rides),
+c AS (
+  SELECT 'pickup_unparsable' AS check_name, count(*) FILTER (WHERE pt IS NULL) AS rides FROM r
+  UNION ALL SELECT 'dropoff_unparsable', count(*) FILTER (WHERE dt IS NULL) FROM r
+  UNION ALL SELECT 'dropoff_before_pickup', count(*) FILTER (WHERE dt < pt) FROM r
+  UNION ALL SELECT 'distance_null', count(*) FILTER (WHERE trip_distance IS NULL) FROM r
+  UNION ALL SELECT 'distance_zero', count(*) FILTER (WHERE trip_distance = 0) FROM r
+  UNION ALL SELECT 'distance_negative', count(*) FILTER (WHERE trip_distance < 0) FROM r
+  UNION ALL SELECT 'pickup_zone_unknown',
+    count(*) FILTER (WHERE PULocationID IS NULL OR PULocationID NOT IN (SELECT LocationID FROM zones)) FROM r
+  UNION ALL SELECT 'dropoff_zone_unknown',
+    count(*) FILTER (WHERE DOLocationID IS NULL OR DOLocationID NOT IN (SELECT LocationID FROM zones)) FROM r
+  UNION ALL SELECT 'total_negative', count(*) FILTER (WHERE total_amount < 0) FROM r
+  UNION ALL SELECT 'repeated_row', (SELECT count(*) FROM rides) - (SELECT count(*) FROM (SELECT DISTINCT * FROM rides)))
+SELECT check_name, rides::BIGINT AS rides, rides / (SELECT n FROM n) AS share FROM c
+"""
+
+RIDES_DEDUP_SQL = "SELECT DISTINCT * FROM rides"
+
+RIDES_INGEST_VALIDATED_SQL = f"""
+WITH r AS (SELECT *, {_RIDE_PICKUP} AS pickup_time, {_RIDE_DROPOFF} AS dropoff_time FROM rides)
+SELECT VendorID, pickup_time, dropoff_time, passenger_count, trip_distance, RatecodeID, store_and_fwd_flag,
+       PULocationID, DOLocationID, payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
+       improvement_surcharge, total_amount, strftime(pickup_time, '%Y-%m') AS pickup_month
+FROM r WHERE pickup_time IS NOT NULL AND dropoff_time IS NOT NULL AND dropoff_time >= pickup_time
+"""

@@ -144,3 +144,62 @@ def spend_report_backfill(spark: SparkSession, folder: str, table_path: str | No
     hourly = hourly_spend(valid_spend(spark, folder)).select(*REPORT_KEYS, "amount")
     upsert_parquet(hourly, table_path, REPORT_KEYS, "log_date", F.to_date("log_ts"))
     return read_report_table(spark, table_path, REPORT_SCHEMA)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+_PARSED_SPEND = """
+  SELECT partition, "offset", timestamp AS arrival, value,
+         CASE WHEN n = 3 AND regexp_full_match(a, '[+-]?[0-9]+') AND regexp_full_match(m, '[+-]?[0-9]+')
+                   AND try_cast(a AS BIGINT) IS NOT NULL AND try_cast(m AS BIGINT) IS NOT NULL
+                   AND regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                   AND try_strptime(t, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+              THEN true ELSE false END AS valid,
+         try_cast(a AS BIGINT) AS a_v, try_cast(m AS BIGINT) AS m_v, try_strptime(t, '%Y-%m-%d %H:%M:%S') AS t_v
+  FROM (SELECT *, len(parts) AS n, trim(parts[1]) AS a, trim(parts[2]) AS m, trim(parts[3]) AS t
+        FROM (SELECT *, string_split(decode(value), ',') AS parts FROM spend_feed))
+"""
+_VALID_SPEND = f"""
+  SELECT partition, "offset", a_v AS account_id, m_v AS amount, t_v AS event_time FROM ({_PARSED_SPEND}) WHERE valid
+"""
+
+TOP_SPENDING_ACCOUNTS_SQL = f"""
+SELECT account_id, sum(amount)::BIGINT AS total, count(*)::BIGINT AS messages FROM ({_VALID_SPEND})
+GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 10
+"""
+
+SPEND_HOURLY_TOTALS_SQL = f"""
+SELECT account_id, date_trunc('hour', event_time) AS log_ts, sum(amount)::BIGINT AS amount, count(*)::BIGINT AS messages
+FROM ({_VALID_SPEND}) GROUP BY 1, 2
+"""
+
+SPEND_REPORT_BACKFILL_SQL = f"""
+SELECT account_id, date_trunc('hour', event_time) AS log_ts, sum(amount)::BIGINT AS amount
+FROM ({_VALID_SPEND}) GROUP BY 1, 2
+"""
+
+SPEND_ACCOUNT_DAILY_STATS_SQL = f"""
+SELECT account_id, event_time::DATE AS day, count(*)::BIGINT AS messages, sum(amount)::BIGINT AS total,
+       min(amount) AS min_amount, max(amount) AS max_amount, avg(amount) AS avg_amount
+FROM ({_VALID_SPEND}) GROUP BY 1, 2
+"""
+
+SPEND_RUNNING_BALANCE_SQL = f"""
+SELECT partition, "offset", account_id, event_time, amount,
+       sum(amount) OVER (PARTITION BY account_id ORDER BY event_time, partition, "offset" ROWS UNBOUNDED PRECEDING)::BIGINT
+         AS running_total
+FROM ({_VALID_SPEND})
+"""
+
+SPEND_FEED_QUARANTINE_SQL = f"""
+SELECT partition, "offset", valid, CASE WHEN valid THEN a_v END AS account_id, CASE WHEN valid THEN m_v END AS amount,
+       CASE WHEN valid THEN t_v END AS event_time
+FROM ({_PARSED_SPEND})
+"""
+
+SPEND_FEED_REPUBLISH_SQL = f"""
+SELECT unhex(lpad(hex(account_id), 16, '0')) AS key,
+       account_id::VARCHAR || ', ' || amount::VARCHAR || ', ' || strftime(event_time, '%Y-%m-%d %H:%M:%S') AS value,
+       event_time AS timestamp
+FROM ({_VALID_SPEND})
+"""

@@ -104,3 +104,35 @@ def staging_compaction(spark: SparkSession, source_root: str, target_root: str)
     )
     compact_folder_files(spark, written, target_root, list_folders(spark, source_root))
     return lines
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+_SELECTED_FILES = """
+  SELECT * FROM staging_files
+  WHERE NOT contains(file_name, '/') AND regexp_full_match(file_name, '.*csv')
+    AND NOT regexp_matches(file_name, '^[._]')
+"""
+
+STAGING_FOLDER_LINE_COUNTS_SQL = f"""
+WITH s AS ({_SELECTED_FILES}),
+l AS (SELECT folder, CASE WHEN content = '' THEN 0
+                          ELSE len(string_split(content, chr(10))) - CASE WHEN suffix(content, chr(10)) THEN 1 ELSE 0 END END AS lines,
+             octet_length(encode(content)) AS bytes FROM s)
+SELECT f.folder, f.files, coalesce(x.selected, 0)::BIGINT AS selected, coalesce(x.lines, 0)::BIGINT AS lines,
+       coalesce(x.bytes, 0)::BIGINT AS bytes
+FROM (SELECT folder, count(*)::BIGINT AS files FROM staging_files GROUP BY 1) f
+LEFT JOIN (SELECT folder, count(*) AS selected, sum(lines) AS lines, sum(bytes) AS bytes FROM l GROUP BY 1) x
+ON f.folder = x.folder
+"""
+
+STAGING_COMPACTION_SQL = f"""
+WITH s AS ({_SELECTED_FILES}),
+p AS (SELECT folder, file_name,
+             CASE WHEN suffix(content, chr(10)) THEN content[1:len(content) - 1] ELSE content END AS body
+      FROM s WHERE content <> ''),
+l AS (SELECT folder, file_name, unnest(string_split(body, chr(10))) AS line,
+             unnest(range(1, len(string_split(body, chr(10))) + 1)) AS pos FROM p)
+SELECT folder, row_number() OVER (PARTITION BY folder ORDER BY file_name, pos)::BIGINT AS line_no, file_name, line
+FROM l
+"""
