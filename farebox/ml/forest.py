@@ -48,7 +48,7 @@ def decode_labels(df: DataFrame, column: str = "prediction", out: str = "predict
     )
 
 
-def holdout_split(samples: DataFrame, key: str = "sample_id", train_below: int = 7) -> DataFrame:
+def split_train_test(samples: DataFrame, key: str = "sample_id", train_below: int = 7) -> DataFrame:
     """'train' when ``key mod 10 < train_below``, else 'test': a row's split never depends on other rows."""
     return samples.withColumn(
         "split", F.when(F.pmod(F.col(key), F.lit(10)) < train_below, F.lit("train")).otherwise(F.lit("test"))
@@ -81,13 +81,33 @@ def forest_pipeline(trees: int = TREES, seed: int | None = None) -> Pipeline:
     )
 
 
+def assemble_features(df: DataFrame, columns: list[str] = FEATURES, out: str = "features") -> DataFrame:
+    """Pack numeric columns, in order, into one vector column."""
+    return VectorAssembler(inputCols=columns, outputCol=out).transform(df)
+
+
+def train_forest(train: DataFrame, trees: int = TREES, seed: int | None = None) -> PipelineModel:
+    """Fit the assembler + forest + label-decoding pipeline on labelled measurement rows."""
+    return forest_pipeline(trees, seed).fit(train)
+
+
+def score_batch(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """Add ``prediction`` (class index) and ``predicted_species`` to a table."""
+    return model.transform(df)
+
+
+def persist_model(model: PipelineModel, path: str) -> None:
+    """Save the fitted pipeline, replacing what is at ``path``."""
+    model.write().overwrite().save(path)
+
+
 def vectors_to_columns(labelled: DataFrame) -> DataFrame:
     """LIBSVM rows (label, features) back to the named measurement columns."""
     arr = vector_to_array("features")
     return labelled.select("label", *[arr[i].alias(f) for i, f in enumerate(FEATURES)])
 
 
-def accuracy(predictions: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+def evaluate_accuracy(predictions: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """One row: accuracy and test error (1 - accuracy)."""
     hit = (F.col(label) == F.col(prediction)).cast("double")
     return predictions.agg(F.avg(hit).alias("accuracy")).withColumn("test_error", 1 - F.col("accuracy"))
@@ -105,14 +125,14 @@ def train_and_save(
     """Export train and test rows as LIBSVM text, train on the training file,
     score the test file, save the fitted pipeline (overwriting) and return
     ``train_rows, test_rows, accuracy, test_error``."""
-    split = holdout_split(samples)
+    split = split_train_test(samples)
     for part in ("train", "test"):
         libsvm_lines(split.where(F.col("split") == part)).select("line").write.mode("overwrite").text(f"{work}/{part}")
     train = vectors_to_columns(scan_libsvm(spark, f"{work}/train", num_features=len(FEATURES)))
     test = vectors_to_columns(scan_libsvm(spark, f"{work}/test", num_features=len(FEATURES)))
-    model = forest_pipeline(trees, seed).fit(train)
-    model.write().overwrite().save(model_target)
-    acc = accuracy(model.transform(test))
+    model = train_forest(train, trees, seed)
+    persist_model(model, model_target)
+    acc = evaluate_accuracy(score_batch(model, test))
     counts = spark.createDataFrame([(train.count(), test.count())], "train_rows BIGINT, test_rows BIGINT")
     return counts.crossJoin(acc)
 
@@ -142,13 +162,13 @@ def flower_model_training(spark: SparkSession, folder: str) -> DataFrame:
 def flower_batch_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Every flower sample with the saved model's class index and species name."""
     model = saved_model(spark, folder)
-    scored = model.transform(read_table(spark, folder, "flower_samples"))
+    scored = score_batch(model, read_table(spark, folder, "flower_samples"))
     return scored.select("sample_id", "prediction", "predicted_species")
 
 
 def flower_holdout_split(spark: SparkSession, folder: str) -> DataFrame:
     """Each sample's repeatable train/test assignment."""
-    return holdout_split(read_table(spark, folder, "flower_samples")).select("sample_id", "split")
+    return split_train_test(read_table(spark, folder, "flower_samples")).select("sample_id", "split")
 
 
 def flower_libsvm_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

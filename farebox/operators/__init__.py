@@ -1,11 +1,18 @@
 """Reusable DataFrame -> DataFrame building blocks."""
 
 from farebox.operators.aggregates import (
+    average_by_type,
     count_by_hour,
+    count_by_month,
     count_rows,
+    daily_average,
     distinct_values,
+    group_summary,
     positive_value_stats,
+    top_groups,
+    total_by_account,
 )
+from farebox.operators.rows import filter_rows, preview, sort_rows, top_rows
 from farebox.operators.joins import lookup_columns, lookup_either_key
 from farebox.operators.windows import (
     bucketed_running_sum,
@@ -16,7 +23,17 @@ from farebox.operators.windows import (
 )
 
 __all__ = [
+    "average_by_type",
     "bucketed_running_sum",
+    "count_by_month",
+    "daily_average",
+    "filter_rows",
+    "group_summary",
+    "preview",
+    "sort_rows",
+    "top_groups",
+    "top_rows",
+    "total_by_account",
     "count_by_hour",
     "count_rows",
     "distinct_values",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farebox.operators.rows import top_rows
 from farebox.sinks.files import write_json_array
 from farebox.sources.tables import read_table, scan_json_documents
 
@@ -62,11 +63,6 @@ def countries_region_area_summary(spark: SparkSession, folder: str) -> DataFrame
     )
 
 
-def top_rows(df: DataFrame, where, by: str, n: int, tiebreak: list[str]) -> DataFrame:
-    """The ``n`` largest rows by ``by`` among those passing ``where`` (Spark plans a top-k, not a full sort)."""
-    return df.where(where).orderBy(F.desc(by), *tiebreak).limit(n)
-
-
 def top_african_countries(
     spark: SparkSession,
     json_path: str,

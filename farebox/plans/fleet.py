@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from farebox.functions.bands import assign_bands
 from farebox.functions.parsing import fleet_time, month_text
-from farebox.operators.aggregates import count_rows, distinct_values
+from farebox.operators.aggregates import count_by_month, count_rows, distinct_values, group_summary, top_groups
 from farebox.operators.windows import period_change, share_of_total, top_n_per_group
 from farebox.session import ensure_utc, run_dir
 from farebox.sinks.files import write_partitioned
@@ -115,29 +115,23 @@ def company_revenue_share_by_month(spark: SparkSession, folder: str) -> DataFram
 
 def top_companies_by_revenue(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The ``n`` companies with the largest summed trip_total."""
-    return (
-        _trips(spark, folder)
-        .groupBy("company")
-        .agg(F.sum(_money("trip_total")).alias("trip_total"))
-        .orderBy(F.desc_nulls_last("trip_total"), F.asc_nulls_last("company"))
-        .limit(n)
-    )
+    return top_groups(_trips(spark, folder), "company", _money("trip_total"), "trip_total", n)
 
 
 def company_payment_summary(spark: SparkSession, folder: str, min_miles: float = 10, n: int = 10) -> DataFrame:
     """For trips over ``min_miles``: mean fare, non-NULL tip count and revenue
     per company and payment type; the ``n`` groups with most revenue."""
-    return (
-        _trips(spark, folder)
-        .where(F.col("trip_miles") > min_miles)
-        .groupBy("company", "payment_type")
-        .agg(
+    return group_summary(
+        _trips(spark, folder),
+        ["company", "payment_type"],
+        [
             F.avg(_money("fare")).alias("avg_fare"),
             F.count("tips").alias("tips_count"),
             F.sum(_money("trip_total")).alias("revenue"),
-        )
-        .orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("company"), F.asc_nulls_last("payment_type"))
-        .limit(n)
+        ],
+        [F.desc_nulls_last("revenue"), F.asc_nulls_last("company"), F.asc_nulls_last("payment_type")],
+        where=F.col("trip_miles") > min_miles,
+        n=n,
     )
 
 
@@ -174,8 +168,7 @@ def approx_distinct_taxis_by_company_month(spark: SparkSession, folder: str, rsd
 
 def monthly_trip_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Trips per month with the change from the previous month present."""
-    t = _trips(spark, folder).withColumn("_start", _start()).where(F.col("_start").isNotNull())
-    per_month = t.groupBy(month_text("_start").alias("date_month")).agg(F.count(F.lit(1)).alias("trips_amount"))
+    per_month = count_by_month(_trips(spark, folder), _start(), "date_month", "trips_amount")
     return period_change(per_month, "date_month", "trips_amount", "trips_changes").orderBy("date_month")
 
 

@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from farebox.operators.aggregates import average_by_type, daily_average
+from farebox.operators.rows import preview
 from farebox.session import ensure_utc
 from farebox.sources.tables import external_parquet_table, read_table
 
@@ -37,11 +39,8 @@ def ledger_type_average_on_day(
     """Mean amount per exact transaction type on one submission date, over the
     ledger files declared as an external Parquet table and queried in place."""
     ensure_utc(spark)
-    external_parquet_table(spark, table, LEDGER_DDL, f"{folder.rstrip('/')}/ledger.parquet")
-    return spark.sql(
-        f"SELECT TransactionType, avg(TransactionAmount) AS AverageAmount FROM {table} "
-        f"WHERE SubmissionDate = DATE'{_date(day).isoformat()}' GROUP BY TransactionType"
-    )
+    ledger = external_parquet_table(spark, table, LEDGER_DDL, f"{folder.rstrip('/')}/ledger.parquet")
+    return average_by_type(ledger, _date(day), "SubmissionDate", "TransactionType", "TransactionAmount", "AverageAmount")
 
 
 def ledger_daily_debit_average(
@@ -52,22 +51,15 @@ def ledger_daily_debit_average(
     end: str = "2017-10-06",
 ) -> DataFrame:
     """Mean amount per date of one exact type within [start, end), in date order."""
-    return (
-        _ledger(spark, folder)
-        .where(
-            (F.col("TransactionType") == F.lit(kind))
-            & (F.col("SubmissionDate") >= F.lit(_date(start)))
-            & (F.col("SubmissionDate") < F.lit(_date(end)))
-        )
-        .groupBy("SubmissionDate")
-        .agg(F.avg("TransactionAmount").alias("AvgDebit"))
-        .orderBy("SubmissionDate")
+    return daily_average(
+        _ledger(spark, folder), kind, _date(start), _date(end),
+        "SubmissionDate", "TransactionType", "TransactionAmount", "AvgDebit",
     )
 
 
 def ledger_table_preview(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The first ``n`` rows of the ledger, all columns as stored."""
-    return _ledger(spark, folder).limit(n)
+    return preview(_ledger(spark, folder), n)
 
 
 def ledger_monthly_type_totals(spark: SparkSession, folder: str) -> DataFrame:

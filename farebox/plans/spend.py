@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.parsing import decode_utf8, spend_fields
+from farebox.operators.aggregates import total_by_account
 from farebox.operators.windows import bucketed_running_sum
 from farebox.session import ensure_utc, run_dir
 from farebox.sinks.report_table import read_report_table, upsert_parquet
@@ -66,9 +67,7 @@ def top_spending_accounts(spark: SparkSession, folder: str, n: int = 10) -> Data
 
 def spend_dashboard_totals(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """All-time spend per account as time-series rows ``(time, metric, value)``."""
-    when = F.lit(as_of).cast("timestamp") if as_of is not None else F.current_timestamp()
-    per_account = valid_spend(spark, folder).groupBy("account_id").agg(F.sum("amount").cast("bigint").alias("value"))
-    return per_account.select(when.alias("time"), F.col("account_id").cast("string").alias("metric"), "value")
+    return total_by_account(valid_spend(spark, folder), "account_id", "amount", as_of)
 
 
 def spend_hourly_totals_batch(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from farebox.functions.parsing import CLICK_TIME_FORMAT, click_fields, decode_utf8
 from farebox.session import ensure_utc, run_dir
-from farebox.sinks.topics import publish_messages
 from farebox.sources.topics import read_topic, stream_topic
-from farebox.streaming.runner import changelog_latest, drain, idempotent_batch_writer
+from farebox.streaming.runner import changelog_latest, idempotent_batch_writer, run_resumable, topic_stream_sink
 
 COUNT_SCHEMA = "windowStart TIMESTAMP, windowEnd TIMESTAMP, page STRING, count BIGINT"
 
@@ -24,19 +23,61 @@ def _source(spark: SparkSession, topic_path: str, **kw) -> DataFrame:
     return stream_topic(spark, topic_path, **kw)
 
 
-def windowed_counts(valid: DataFrame, size: str, slide: str | None, delay: str) -> DataFrame:
-    """Counts per page per event-time window, finalised once the watermark passes the window end."""
-    w = F.window("event_time", size, slide) if slide else F.window("event_time", size)
+def bound_lateness(stream: DataFrame, ts: str, delay: str = "200 milliseconds") -> DataFrame:
+    """Tolerate ``delay`` of event-time disorder: windows close once the
+    greatest event time seen passes their end by ``delay``; later events
+    for closed windows are dropped."""
+    return stream.withWatermark(ts, delay)
+
+
+def tumbling_count(
+    stream: DataFrame, key: str, ts: str, size: str = "15 seconds", slide: str | None = None
+) -> DataFrame:
+    """Events per ``key`` per epoch-aligned ``size`` window of ``ts`` (sliding
+    by ``slide`` when given): ``windowStart, windowEnd, <key>, count``.
+
+    In append mode each closed, non-empty window is emitted once; the state
+    is one count per key and open window.
+    """
+    w = F.window(ts, size, slide) if slide else F.window(ts, size)
     return (
-        valid.withWatermark("event_time", delay)
-        .groupBy(w.alias("w"), "page")
+        stream.groupBy(w.alias("w"), key)
         .agg(F.count(F.lit(1)).alias("count"))
-        .select(F.col("w.start").alias("windowStart"), F.col("w.end").alias("windowEnd"), "page", "count")
+        .select(F.col("w.start").alias("windowStart"), F.col("w.end").alias("windowEnd"), key, "count")
     )
 
 
-def decode_with_value(stream: DataFrame, ts_format: str = CLICK_TIME_FORMAT) -> DataFrame:
-    """Decoded clicks plus the message text, in one projection (no join)."""
+def arrival_time_count(stream: DataFrame, key: str, arrival: str = "arrival", size: str = "15 seconds",
+                       state_delay: str = "1 minute") -> DataFrame:
+    """``tumbling_count`` over the arrival (record) time instead of event time.
+
+    Meant for update mode; the watermark on arrival time only bounds how
+    long open windows are kept.
+    """
+    return tumbling_count(stream.withWatermark(arrival, state_delay), key, arrival, size)
+
+
+def publish_window_counts(
+    counts: DataFrame,
+    path: str | None,
+    checkpoint: str,
+    ts_format: str = CLICK_TIME_FORMAT,
+    topic: str = "output",
+    servers: str | None = None,
+    trigger: dict | None = None,
+):
+    """Stream window counts out as keyless JSON with window bounds formatted by ``ts_format``."""
+    payload = F.to_json(F.struct("windowStart", "windowEnd", "page", "count"), {"timestampFormat": ts_format})
+    return topic_stream_sink(counts, path, topic, checkpoint, payload, servers=servers, trigger=trigger)
+
+
+def parse_json_stream(stream: DataFrame, ts_format: str = CLICK_TIME_FORMAT) -> DataFrame:
+    """Turn a topic of JSON clicks into typed rows, keeping the message text.
+
+    ``partition, offset, arrival, value, event_time, page, valid``; a
+    message that is not a JSON object, or lacks a parsable time or a page,
+    has ``valid`` false. One projection, so it serves batch and stream alike.
+    """
     c = click_fields("value", ts_format)
     return stream.select(
         "partition",
@@ -51,9 +92,9 @@ def decode_with_value(stream: DataFrame, ts_format: str = CLICK_TIME_FORMAT) ->
 def _set_aside(stream: DataFrame, work: str) -> DataFrame:
     """Valid decoded clicks; malformed ones are written, with their text, to
     ``work/quarantine`` by a stateless side query with its own checkpoint."""
-    decoded = decode_with_value(stream)
+    decoded = parse_json_stream(stream)
     bad = decoded.where(~F.col("valid")).select("partition", "offset", "arrival", "value")
-    drain(
+    run_resumable(
         bad.writeStream.format("parquet").option("path", f"{work}/quarantine").outputMode("append"),
         f"{work}/checkpoint_quarantine",
     )
@@ -69,6 +110,7 @@ def click_window_counts_stream(
     delay: str = "200 milliseconds",
     ts_format: str = CLICK_TIME_FORMAT,
     servers: str | None = None,
+    trigger: dict | None = None,
     **source_options,
 ) -> DataFrame:
     """Count valid clicks per page per event-time window with ``delay`` of
@@ -76,13 +118,8 @@ def click_window_counts_stream(
     JSON with bounds formatted by ``ts_format``. Returns the published counts."""
     out_topic_path = out_topic_path or f"{work}/out_topic"
     valid = _set_aside(_source(spark, topic_path, **source_options), work)
-    counts = windowed_counts(valid, size, None, delay)
-    payload = F.to_json(F.struct("windowStart", "windowEnd", "page", "count"), {"timestampFormat": ts_format})
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_messages(batch, out_topic_path, "output", None, payload, partitions=1, batch_id=batch_id, servers=servers)
-
-    drain(counts.writeStream.outputMode("append").foreachBatch(publish), f"{work}/checkpoint")
+    counts = tumbling_count(bound_lateness(valid, "event_time", delay), "page", "event_time", size)
+    publish_window_counts(counts, out_topic_path, f"{work}/checkpoint", ts_format, servers=servers, trigger=trigger)
     published = read_topic(spark, out_topic_path)
     fields = F.from_json(F.col("value").cast("string"), COUNT_SCHEMA, {"timestampFormat": ts_format})
     return published.select(fields.alias("c")).select("c.*")
@@ -95,13 +132,17 @@ def click_window_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def click_sliding_window_counts_stream(
     spark: SparkSession, topic_path: str, work: str, size: str = "1 minute", slide: str = "15 seconds",
-    delay: str = "200 milliseconds", **source_options,
+    delay: str = "200 milliseconds", trigger: dict | None = None, **source_options,
 ) -> DataFrame:
     """Count valid clicks per page over sliding event-time windows; Spark's
     file sink makes the output exactly-once across restarts."""
     valid = _set_aside(_source(spark, topic_path, **source_options), work)
-    counts = windowed_counts(valid, size, slide, delay)
-    drain(counts.writeStream.format("parquet").option("path", f"{work}/counts").outputMode("append"), f"{work}/checkpoint")
+    counts = tumbling_count(bound_lateness(valid, "event_time", delay), "page", "event_time", size, slide)
+    run_resumable(
+        counts.writeStream.format("parquet").option("path", f"{work}/counts").outputMode("append"),
+        f"{work}/checkpoint",
+        trigger,
+    )
     return spark.read.schema(COUNT_SCHEMA).parquet(f"{work}/counts")
 
 
@@ -114,7 +155,7 @@ def click_sliding_window_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def click_counts_arrival_stream(
     spark: SparkSession, topic_path: str, work: str, size: str = "15 seconds", state_delay: str = "1 minute",
-    **source_options,
+    trigger: dict | None = None, **source_options,
 ) -> DataFrame:
     """Count valid clicks per page per window of arrival time.
 
@@ -124,13 +165,12 @@ def click_counts_arrival_stream(
     bounds the state kept for open windows.
     """
     valid = _set_aside(_source(spark, topic_path, **source_options), work)
-    counts = (
-        valid.withWatermark("arrival", state_delay)
-        .groupBy(F.window("arrival", size).alias("w"), "page")
-        .agg(F.count(F.lit(1)).alias("count"))
-        .select(F.col("w.start").alias("windowStart"), F.col("w.end").alias("windowEnd"), "page", "count")
+    counts = arrival_time_count(valid, "page", "arrival", size, state_delay)
+    run_resumable(
+        counts.writeStream.outputMode("update").foreachBatch(idempotent_batch_writer(f"{work}/changelog")),
+        f"{work}/checkpoint",
+        trigger,
     )
-    drain(counts.writeStream.outputMode("update").foreachBatch(idempotent_batch_writer(f"{work}/changelog")), f"{work}/checkpoint")
     return changelog_latest(spark, f"{work}/changelog", ["windowStart", "page"], COUNT_SCHEMA)
 
 
@@ -154,7 +194,7 @@ def click_log_archive_stream(spark: SparkSession, topic_path: str, archive: str,
         decode_utf8("value").alias("value"),
         F.to_date("timestamp").alias("arrival_date"),
     )
-    drain(
+    run_resumable(
         rows.writeStream.format("parquet").option("path", archive).partitionBy("arrival_date").outputMode("append"),
         checkpoint,
     )
@@ -237,7 +277,7 @@ def click_stream_dedup_stream(
             timeoutConf=GroupStateTimeout.EventTimeTimeout,
         )
     )
-    drain(
+    run_resumable(
         deliveries.writeStream.outputMode("update").foreachBatch(idempotent_batch_writer(f"{work}/changelog")),
         f"{work}/checkpoint",
     )

@@ -4,24 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def drain(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None, timeout_s: float | None = None) -> StreamingQuery:
-    """Start ``writer`` with its checkpoint and wait until it stops.
+def run_resumable(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None, timeout_s: float | None = None) -> StreamingQuery:
+    """Run a streaming query so that a restart continues where it stopped.
+
+    Offsets, window state and sink commits live in ``checkpoint``; starting
+    again with the same checkpoint resumes without loss or repeats.
 
     The default trigger, ``availableNow``, processes everything available at
     start (in as many micro-batches as the source's limits ask for), runs
     the trailing no-data batch that closes event-time windows, and stops.
-    Pass ``{"processingTime": "1 second"}`` to run continuously instead.
+    Pass ``{"processingTime": "1 second"}`` to run continuously instead
+    (with ``timeout_s`` to return after that long while it keeps running).
     """
     q = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
     if timeout_s is None:
         q.awaitTermination()
     else:
         q.awaitTermination(timeout_s)
+        return q
     if q.exception() is not None:
         raise q.exception()
     return q
@@ -50,3 +55,28 @@ def changelog_latest(spark: SparkSession, path: str, keys: list[str], schema: st
     w = Window.partitionBy(*keys).orderBy(F.desc("batch"))
     cols = [c.strip().split(" ")[0] for c in schema.split(",")]
     return log.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(*cols)
+
+
+def topic_stream_sink(
+    stream: DataFrame,
+    path: str | None,
+    topic: str,
+    checkpoint: str,
+    value: Column,
+    key: Column | None = None,
+    partitions: int = 1,
+    servers: str | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Append a stream to a topic, each micro-batch published as one batch.
+
+    With the file transport a replayed micro-batch rewrites its own
+    ``batch=<id>`` folder, so the topic holds each row once; Kafka's sink is
+    at least once.
+    """
+    from farebox.sinks.topics import publish_messages
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        publish_messages(batch, path, topic, key, value, partitions=partitions, batch_id=batch_id, servers=servers)
+
+    return run_resumable(stream.writeStream.outputMode("append").foreachBatch(publish), checkpoint, trigger)

@@ -10,27 +10,29 @@ from farebox.ml.forest import FEATURES, load_model, saved_model
 from farebox.session import ensure_utc, run_dir
 from farebox.sinks.topics import publish_messages
 from farebox.sources.topics import stream_topic
-from farebox.streaming.runner import drain, idempotent_batch_writer
+from farebox.streaming.runner import run_resumable, idempotent_batch_writer
 
 
-def parse_feature_lines(stream: DataFrame) -> DataFrame:
-    """``partition, offset, text, valid`` plus the four measurements as doubles.
+def parse_csv_stream(messages: DataFrame, columns: list[str], sep: str = ",") -> DataFrame:
+    """Turn a topic of delimited number lines into nullable double columns.
 
-    Valid lines have exactly four comma-separated fields that each parse as
-    a number after trimming spaces.
+    ``partition, offset, text, valid`` plus one double per name in
+    ``columns``. A line is valid with exactly ``len(columns)`` fields that
+    each parse as a number after trimming spaces; otherwise its values are
+    NULL where they do not parse. Works on batch and streaming frames.
     """
     text = decode_utf8("value")
-    parts = F.split(text, ",", -1)
-    values = [F.trim(F.get(parts, i)).try_cast("double") for i in range(len(FEATURES))]
-    valid = (F.size(parts) == len(FEATURES))
+    parts = F.split(text, sep, -1)
+    values = [F.trim(F.get(parts, i)).try_cast("double") for i in range(len(columns))]
+    valid = F.size(parts) == len(columns)
     for v in values:
         valid = valid & v.isNotNull()
-    return stream.select(
+    return messages.select(
         "partition",
         "offset",
         text.alias("text"),
         F.coalesce(valid, F.lit(False)).alias("valid"),
-        *[v.alias(f) for v, f in zip(values, FEATURES)],
+        *[v.alias(c) for v, c in zip(values, columns)],
     )
 
 
@@ -42,6 +44,7 @@ def score_stream(
     out_topic_path: str | None = None,
     servers: str | None = None,
     on_invalid: str = "skip",
+    trigger: dict | None = None,
     **source_options,
 ) -> DataFrame:
     """Classify each valid line with the saved model and publish
@@ -52,13 +55,13 @@ def score_stream(
     ensure_utc(spark)
     model = load_model(model_dir)
     out_topic_path = out_topic_path or f"{work}/out_topic"
-    parsed = parse_feature_lines(stream_topic(spark, topic_path, **source_options))
+    parsed = parse_csv_stream(stream_topic(spark, topic_path, **source_options), FEATURES)
     if on_invalid == "error":
         parsed = parsed.withColumn(
             "valid", F.when(F.col("valid"), True).otherwise(F.raise_error(F.concat(F.lit("malformed line: "), "text")))
         )
     else:
-        drain(
+        run_resumable(
             parsed.where(~F.col("valid")).select("partition", "offset", "text").writeStream.format("parquet")
             .option("path", f"{work}/quarantine").outputMode("append"),
             f"{work}/checkpoint_quarantine",
@@ -76,7 +79,7 @@ def score_stream(
         keep(batch, batch_id)
         batch.unpersist()
 
-    drain(scored.writeStream.outputMode("append").foreachBatch(deliver), f"{work}/checkpoint")
+    run_resumable(scored.writeStream.outputMode("append").foreachBatch(deliver), f"{work}/checkpoint", trigger)
     return spark.read.schema("partition INT, offset BIGINT, line STRING, batch BIGINT").parquet(f"{work}/scored").drop("batch")
 
 

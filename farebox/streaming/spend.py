@@ -9,7 +9,21 @@ from farebox.plans.spend import REPORT_KEYS, REPORT_SCHEMA, decode_spend
 from farebox.session import ensure_utc, run_dir
 from farebox.sinks.report_table import read_report_table, upsert_jdbc, upsert_parquet
 from farebox.sources.topics import stream_topic
-from farebox.streaming.runner import drain
+from farebox.streaming.runner import run_resumable
+
+
+def windowed_spend(valid: DataFrame, size: str = "1 hour", delay: str = "1 minute") -> DataFrame:
+    """Summed amount per account and event-time bucket: ``account_id, log_ts, amount``.
+
+    Events more than ``delay`` behind the greatest event time seen are
+    dropped once their bucket is closed.
+    """
+    return (
+        valid.withWatermark("event_time", delay)
+        .groupBy("account_id", F.window("event_time", size).alias("w"))
+        .agg(F.sum("amount").cast("bigint").alias("amount"))
+        .select("account_id", F.col("w.start").alias("log_ts"), "amount")
+    )
 
 
 def spend_report_upsert_stream(
@@ -20,6 +34,7 @@ def spend_report_upsert_stream(
     size: str = "1 hour",
     delay: str = "1 minute",
     jdbc: dict | None = None,
+    trigger: dict | None = None,
     **source_options,
 ) -> DataFrame:
     """Sum the transaction feed per account and event-time hour and upsert the
@@ -36,17 +51,11 @@ def spend_report_upsert_stream(
     table_path = table_path or f"{work}/report"
     decoded = decode_spend(stream_topic(spark, topic_path, **source_options))
     bad = decoded.where(~F.col("valid")).select("partition", "offset", "arrival", F.col("value_text").alias("value"))
-    drain(
+    run_resumable(
         bad.writeStream.format("parquet").option("path", f"{work}/quarantine").outputMode("append"),
         f"{work}/checkpoint_quarantine",
     )
-    hourly = (
-        decoded.where("valid")
-        .withWatermark("event_time", delay)
-        .groupBy("account_id", F.window("event_time", size).alias("w"))
-        .agg(F.sum("amount").cast("bigint").alias("amount"))
-        .select("account_id", F.col("w.start").alias("log_ts"), "amount")
-    )
+    hourly = windowed_spend(decoded.where("valid"), size, delay)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if jdbc:
@@ -54,7 +63,7 @@ def spend_report_upsert_stream(
         else:
             upsert_parquet(batch, table_path, REPORT_KEYS, "log_date", F.to_date("log_ts"))
 
-    drain(hourly.writeStream.outputMode("update").foreachBatch(apply), f"{work}/checkpoint")
+    run_resumable(hourly.writeStream.outputMode("update").foreachBatch(apply), f"{work}/checkpoint", trigger)
     return read_report_table(spark, table_path, REPORT_SCHEMA)
 
 

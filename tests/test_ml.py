@@ -9,7 +9,7 @@ from farebox.ml.forest import (
     FEATURES,
     decode_labels,
     feature_lines,
-    holdout_split,
+    split_train_test,
     libsvm_lines,
     load_model,
     train_and_save,
@@ -83,7 +83,7 @@ def test_split_is_by_key_and_libsvm_lines(spark):
         [(16, 5.0, 3.5, 1.3, 0.3, "setosa"), (7, 6.5, 3.0, 5.5, 1.8, "virginica")],
         "sample_id BIGINT, sepal_length DOUBLE, sepal_width DOUBLE, petal_length DOUBLE, petal_width DOUBLE, species STRING",
     )
-    assert {r.sample_id: r.split for r in holdout_split(df).collect()} == {16: "train", 7: "test"}
+    assert {r.sample_id: r.split for r in split_train_test(df).collect()} == {16: "train", 7: "test"}
     assert {r.sample_id: r.line for r in libsvm_lines(df).collect()} == {
         16: "0.0 1:5.0 2:3.5 3:1.3 4:0.3",
         7: "2.0 1:6.5 2:3.0 3:5.5 4:1.8",

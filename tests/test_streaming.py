@@ -1,6 +1,6 @@
 """Streaming jobs run for real (availableNow) on small topics written by the test.
 
-Each ``drain`` after a new file is a restart on the same checkpoint, so
+Each ``run_resumable`` after a new file is a restart on the same checkpoint, so
 these tests also cover resuming without loss or repeats.
 """
 
