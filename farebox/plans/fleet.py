@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from farebox.functions.bands import assign_bands
 from farebox.functions.parsing import fleet_time, month_text
 from farebox.operators.aggregates import count_by_month, count_rows, distinct_values, group_summary, top_groups
+from farebox.operators.rows import filter_rows
 from farebox.operators.windows import period_change, share_of_total, top_n_per_group
 from farebox.session import ensure_utc, run_dir
 from farebox.sinks.files import write_partitioned
@@ -263,7 +264,7 @@ def taxi_shift_sessions(spark: SparkSession, folder: str, gap_seconds: int = SHI
 
 def trip_speed_outliers(spark: SparkSession, folder: str, limit_mph: float = 80.0) -> DataFrame:
     """Trips (once per unique_key) whose average speed exceeds ``limit_mph``."""
-    t = _trips(spark, folder).where((F.col("trip_seconds") > 0) & (F.col("trip_miles") > 0))
+    t = filter_rows(_trips(spark, folder), (F.col("trip_seconds") > 0) & (F.col("trip_miles") > 0))
     mph = _money("trip_miles") * F.lit(3600.0) / F.col("trip_seconds").cast("double")
     fast = t.withColumn("mph", mph).where(F.col("mph") > limit_mph)
     return fast.select("unique_key", "taxi_id", "company", "trip_miles", "trip_seconds", "mph").dropDuplicates(

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from farebox.functions.parsing import month_text, strict_time
 from farebox.operators.aggregates import count_by_hour, positive_value_stats
 from farebox.operators.joins import lookup_columns, lookup_either_key
+from farebox.operators.rows import filter_rows, sort_rows
 from farebox.operators.windows import top_n_per_group, trailing_average
 from farebox.session import ensure_utc, run_dir, sized_broadcast
 from farebox.sinks.files import write_delimited, write_parquet, write_partitioned
@@ -80,11 +81,8 @@ def area_popularity(rides: DataFrame, zones: DataFrame) -> DataFrame:
     once under a NULL borough when it touches none.
     """
     touched = lookup_either_key(_pair_counts(rides), zones, (PU, DO), "LocationID", ["Borough"])
-    return (
-        touched.groupBy("Borough")
-        .agg(F.sum("n").cast("bigint").alias("count"))
-        .orderBy(F.desc("count"), F.asc_nulls_last("Borough"))
-    )
+    per_borough = touched.groupBy("Borough").agg(F.sum("n").cast("bigint").alias("count"))
+    return sort_rows(per_borough, [F.desc("count"), F.asc_nulls_last("Borough")])
 
 
 def borough_popularity_report(
@@ -105,11 +103,8 @@ def zone_popularity(spark: SparkSession, folder: str) -> DataFrame:
     touched = lookup_either_key(
         _pair_counts(rides), _zones(spark, folder), (PU, DO), "LocationID", ["Zone", "Borough"]
     )
-    return (
-        touched.groupBy("LocationID", "Zone", "Borough")
-        .agg(F.sum("n").cast("bigint").alias("count"))
-        .orderBy(F.desc("count"), F.asc_nulls_last("LocationID"))
-    )
+    per_zone = touched.groupBy("LocationID", "Zone", "Borough").agg(F.sum("n").cast("bigint").alias("count"))
+    return sort_rows(per_zone, [F.desc("count"), F.asc_nulls_last("LocationID")])
 
 
 def unmatched_zone_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,8 +220,9 @@ def fare_stats_by_payment_type(spark: SparkSession, folder: str) -> DataFrame:
 
 def tip_rate_by_borough(spark: SparkSession, folder: str) -> DataFrame:
     """Summed tips over summed fares of card rides, per pick-up borough."""
-    card = _rides(spark, folder).where(
-        (F.col("payment_type") == 1) & (F.col("fare_amount") > 0) & F.col("tip_amount").isNotNull()
+    card = filter_rows(
+        _rides(spark, folder),
+        (F.col("payment_type") == 1) & (F.col("fare_amount") > 0) & F.col("tip_amount").isNotNull(),
     )
     per_id = card.groupBy(PU).agg(
         F.count(F.lit(1)).alias("n"), F.sum("tip_amount").alias("tips"), F.sum("fare_amount").alias("fares")
