@@ -89,7 +89,7 @@ def spend_account_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
 def spend_running_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Running spend per account in (event time, partition, offset) order.
 
-    Split by event hour, so an account holding a large share of the feed
+    Split by event minute, so an account holding a large share of the feed
     is spread over many tasks.
     """
     v = valid_spend(spark, folder).select("partition", "offset", "account_id", "event_time", "amount")
@@ -98,7 +98,7 @@ def spend_running_balance(spark: SparkSession, folder: str) -> DataFrame:
         "account_id",
         ["event_time", "partition", "offset"],
         "amount",
-        F.date_trunc("hour", "event_time"),
+        F.date_trunc("minute", "event_time"),
         "running_total",
     ).select("partition", "offset", "account_id", "event_time", "amount", F.col("running_total").cast("bigint"))
 

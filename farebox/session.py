@@ -47,3 +47,25 @@ def sized_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def tune_for_scale(spark: SparkSession, shuffle_partitions: int | None = None, advisory_mb: int = 256) -> None:
+    """Runtime settings for large inputs.
+
+    Adaptive execution re-plans at stage boundaries: it merges small shuffle
+    partitions towards ``advisory_mb``, splits skewed join partitions and
+    turns joins into broadcasts only when the measured side is small.
+    ``shuffle_partitions`` is the upper bound it coalesces from; size it so
+    a partition of the largest shuffle fits an executor core's memory.
+    """
+    conf = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{advisory_mb}m",
+        "spark.sql.files.maxPartitionBytes": f"{min(advisory_mb, 512)}m",
+    }
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    for k, v in conf.items():
+        spark.conf.set(k, v)

@@ -17,14 +17,21 @@ def write_parquet(df: DataFrame, path: str, files: int | None = None) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, column: str) -> None:
-    """Write Parquet partitioned by ``column``, replacing only the partitions written.
+def cluster_for_partitioned_write(df: DataFrame, column: str) -> DataFrame:
+    """Order rows into tasks by (partition value, row hash) ranges.
 
-    Rows are clustered by the partition column first, so each task writes
-    few files and no partition is spread over every task.
+    Each task then covers a narrow range of partition values and writes few
+    files, while a partition value holding a large share of the rows is
+    split across several tasks by the hash instead of landing in one.
     """
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    return df.repartitionByRange(F.col(column).asc_nulls_first(), spread)
+
+
+def write_partitioned(df: DataFrame, path: str, column: str) -> None:
+    """Write Parquet partitioned by ``column``, replacing only the partitions written."""
     (
-        df.repartition(column)
+        cluster_for_partitioned_write(df, column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.sinks.files import cluster_for_partitioned_write
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -58,7 +60,7 @@ def upsert_parquet(
     # Materialise before overwriting: the new partitions are computed from the old ones.
     merged = merged.checkpoint(eager=True)
     (
-        merged.repartition(partition_by)
+        cluster_for_partitioned_write(merged, partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)
