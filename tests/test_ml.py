@@ -12,7 +12,10 @@ from farebox.ml.forest import (
     split_train_test,
     libsvm_lines,
     load_model,
+    persist_model,
+    score_batch,
     train_and_save,
+    train_forest,
 )
 from farebox.sinks.topics import publish_messages
 from farebox.sources.tables import read_table
@@ -40,11 +43,22 @@ def test_accuracy_floor_and_counts(samples, trained):
     assert abs(result.test_error - (1 - result.accuracy)) < 1e-12
 
 
-def test_saved_model_predicts_like_itself_and_names_classes(spark, samples, trained):
+def test_saved_model_predicts_like_the_fitted_one(spark, samples, tmp_path):
+    train = samples.select(
+        F.array_position(F.array(F.lit("setosa"), F.lit("versicolor"), F.lit("virginica")), F.col("species")).cast("double").alias("p"),
+        *FEATURES,
+    ).select((F.col("p") - 1).alias("label"), *FEATURES)
+    fitted = train_forest(train, seed=5)
+    persist_model(fitted, str(tmp_path / "m"))
+    cols = ["sample_id", "prediction", "predicted_species"]
+    a = score_batch(fitted, samples).select(*cols).collect()
+    b = score_batch(load_model(str(tmp_path / "m")), samples).select(*cols).collect()
+    assert sorted(a) == sorted(b)
+
+
+def test_saved_model_names_classes(spark, samples, trained):
     path, _ = trained
     a = load_model(path).transform(samples).select("sample_id", "prediction", "predicted_species")
-    b = load_model(path).transform(samples).select("sample_id", "prediction", "predicted_species")
-    assert sorted(a.collect()) == sorted(b.collect())
     named = decode_labels(a.select("sample_id", "prediction"), "prediction", "name")
     assert named.where(F.col("name") != F.col("predicted_species")).count() == 0
 
