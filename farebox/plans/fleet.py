@@ -262,6 +262,52 @@ def taxi_shift_sessions(spark: SparkSession, folder: str, gap_seconds: int = SHI
     ).drop("_shift")
 
 
+# Idle-gap bands in seconds: (label, upper bound, bound inclusive). Exactly six
+# hours stays below the shift break, so it closes the '3h-6h' band.
+IDLE_BANDS = [
+    ("0h-1h", 3600, False),
+    ("1h-3h", 3 * 3600, False),
+    ("3h-6h", 6 * 3600, True),
+    ("6h-12h", 12 * 3600, False),
+    ("12h-24h", 24 * 3600, False),
+]
+IDLE_OVER = "24h+"
+
+
+def _idle_band(gap):
+    expr = None
+    for label, bound, inclusive in IDLE_BANDS:
+        test = gap <= bound if inclusive else gap < bound
+        expr = F.when(test, F.lit(label)) if expr is None else expr.when(test, F.lit(label))
+    return expr.otherwise(F.lit(IDLE_OVER))
+
+
+def taxi_idle_gaps(spark: SparkSession, folder: str, slice_seconds: int = SHIFT_GAP_SECONDS) -> DataFrame:
+    """Distribution of the idle time between consecutive trip starts of each
+    taxi (each trip once), in bands around the six-hour shift break.
+
+    Gaps inside a (taxi, time slice) come from a window over that slice only;
+    gaps across slices from the slices' first and last starts, ordered per
+    taxi. Neither window holds more than one slice of one taxi's trips or
+    one taxi's slice summaries, however many trips a taxi has.
+    """
+    t = _trips(spark, folder).withColumn("_start", _start()).where(F.col("_start").isNotNull())
+    trips = _by_key(t, ["taxi_id", "_start"]).withColumn(
+        "_slice", F.floor(F.unix_seconds("_start") / F.lit(slice_seconds))
+    )
+    secs = F.unix_seconds("_start")
+    inner = trips.select(
+        (secs - F.unix_seconds(F.lag("_start").over(Window.partitionBy("taxi_id", "_slice").orderBy("_start")))).alias("gap")
+    )
+    slices = trips.groupBy("taxi_id", "_slice").agg(F.min("_start").alias("_first"), F.max("_start").alias("_last"))
+    across = slices.select(
+        (F.unix_seconds("_first") - F.unix_seconds(F.lag("_last").over(Window.partitionBy("taxi_id").orderBy("_slice")))).alias("gap")
+    )
+    gaps = inner.unionByName(across).where(F.col("gap").isNotNull())
+    per_band = gaps.groupBy(_idle_band(F.col("gap")).alias("gap_band")).agg(F.count(F.lit(1)).alias("gaps"))
+    return share_of_total(per_band, "gaps", "share").orderBy("gap_band")
+
+
 def trip_speed_outliers(spark: SparkSession, folder: str, limit_mph: float = 80.0) -> DataFrame:
     """Trips (once per unique_key) whose average speed exceeds ``limit_mph``."""
     t = filter_rows(_trips(spark, folder), (F.col("trip_seconds") > 0) & (F.col("trip_miles") > 0))
@@ -432,6 +478,15 @@ SELECT taxi_id, min(s) AS shift_start, max(s) AS shift_last_start, count(*)::BIG
 FROM n GROUP BY taxi_id, shift
 """
 
+TAXI_IDLE_GAPS_SQL = f"""
+WITH t AS (SELECT DISTINCT unique_key, taxi_id, {_FLEET_START} AS s FROM fleet_trips),
+g AS (SELECT epoch(s) - epoch(lag(s) OVER (PARTITION BY taxi_id ORDER BY s, unique_key)) AS gap FROM t WHERE s IS NOT NULL),
+b AS (SELECT CASE WHEN gap < 3600 THEN '0h-1h' WHEN gap < 10800 THEN '1h-3h' WHEN gap <= 21600 THEN '3h-6h'
+                  WHEN gap < 43200 THEN '6h-12h' WHEN gap < 86400 THEN '12h-24h' ELSE '24h+' END AS gap_band
+      FROM g WHERE gap IS NOT NULL)
+SELECT gap_band, count(*)::BIGINT AS gaps, count(*) / sum(count(*)) OVER () AS share FROM b GROUP BY 1
+"""
+
 TRIP_SPEED_OUTLIERS_SQL = """
 SELECT DISTINCT unique_key, taxi_id, company, trip_miles, trip_seconds,
        trip_miles::DOUBLE * 3600.0 / trip_seconds::DOUBLE AS mph

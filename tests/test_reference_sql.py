@@ -43,6 +43,7 @@ CASES = {
     "taxi_daily_utilization": (fleet.taxi_daily_utilization, fleet.TAXI_DAILY_UTILIZATION_SQL),
     "taxi_shift_sessions": (fleet.taxi_shift_sessions, fleet.TAXI_SHIFT_SESSIONS_SQL),
     "trip_speed_outliers": (fleet.trip_speed_outliers, fleet.TRIP_SPEED_OUTLIERS_SQL),
+    "taxi_idle_gaps": (fleet.taxi_idle_gaps, fleet.TAXI_IDLE_GAPS_SQL),
     "fleet_trips_typed_store": (fleet.fleet_trips_typed_store, fleet.FLEET_TRIPS_TYPED_STORE_SQL),
     "ledger_type_average_on_day": (ledger.ledger_type_average_on_day, ledger.LEDGER_TYPE_AVERAGE_ON_DAY_SQL),
     "ledger_daily_debit_average": (ledger.ledger_daily_debit_average, ledger.LEDGER_DAILY_DEBIT_AVERAGE_SQL),
