@@ -10,28 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.functions.parsing import CLICK_TIME_FORMAT, click_fields, decode_utf8
-from farebox.operators.windows import top_n_per_group
+from farebox.functions.parsing import decode_utf8
+from farebox.operators.messages import decode_clicks
+from farebox.operators.windows import top_n_per_group, tumbling_count
 from farebox.session import ensure_utc
 from farebox.sources.tables import read_table
 
 WINDOW = "15 seconds"
 
 
-def decode_clicks(log: DataFrame, ts_format: str = CLICK_TIME_FORMAT) -> DataFrame:
-    """``partition, offset, event_time, page, valid, arrival`` for every message."""
-    c = click_fields("value", ts_format)
-    return log.select(
-        "partition",
-        "offset",
-        c["event_time"].alias("event_time"),
-        c["page"].alias("page"),
-        F.col("timestamp").alias("arrival"),
-    ).withColumn("valid", F.col("event_time").isNotNull() & F.col("page").isNotNull()).select(
-        "partition", "offset", "event_time", "page", "valid", "arrival"
-    )
-
-
 def _log(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
     return read_table(spark, folder, "click_log")
@@ -46,17 +33,9 @@ def click_json_parse(spark: SparkSession, folder: str) -> DataFrame:
     return decode_clicks(_log(spark, folder))
 
 
-def window_counts(clicks: DataFrame, size: str = WINDOW, slide: str | None = None) -> DataFrame:
-    """Valid clicks per page per epoch-aligned event-time window."""
-    w = F.window("event_time", size, slide) if slide else F.window("event_time", size)
-    return clicks.groupBy(w.alias("w"), "page").agg(F.count(F.lit(1)).alias("count")).select(
-        F.col("w.start").alias("windowStart"), F.col("w.end").alias("windowEnd"), "page", "count"
-    )
-
-
 def click_window_counts_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks per page per 15-second window over the whole log, late or not."""
-    return window_counts(valid_clicks(spark, folder))
+    return tumbling_count(valid_clicks(spark, folder), "page", "event_time", WINDOW)
 
 
 def click_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +47,7 @@ def click_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def click_busiest_page_per_window(spark: SparkSession, folder: str) -> DataFrame:
     """Per 15-second window, the page with most clicks (ties: smallest page text)."""
-    counts = window_counts(valid_clicks(spark, folder))
+    counts = tumbling_count(valid_clicks(spark, folder), "page", "event_time", WINDOW)
     per_window = Window.partitionBy("windowStart")
     ranked = counts.withColumn("window_total", F.sum("count").over(per_window))
     top = top_n_per_group(ranked, ["windowStart"], [F.desc("count"), F.asc("page")], 1)

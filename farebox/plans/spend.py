@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.parsing import decode_utf8, spend_fields
+from farebox.operators.messages import decode_spend
 from farebox.operators.aggregates import total_by_account
 from farebox.operators.windows import bucketed_running_sum
 from farebox.session import ensure_utc, run_dir
@@ -23,21 +23,6 @@ REPORT_SCHEMA = "account_id BIGINT, log_ts TIMESTAMP, amount BIGINT"
 REPORT_KEYS = ["account_id", "log_ts"]
 
 
-def decode_spend(feed: DataFrame) -> DataFrame:
-    """``partition, offset, arrival, value_text, valid, account_id, amount, event_time``."""
-    s = spend_fields("value")
-    return feed.select(
-        "partition",
-        "offset",
-        F.col("timestamp").alias("arrival"),
-        decode_utf8("value").alias("value_text"),
-        s["valid"].alias("valid"),
-        s["account_id"].alias("account_id"),
-        s["amount"].alias("amount"),
-        s["event_time"].alias("event_time"),
-    )
-
-
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
     return read_table(spark, folder, "spend_feed")

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.parsing import CLICK_TIME_FORMAT, click_fields, decode_utf8
+from farebox.operators.messages import parse_json_stream
+from farebox.operators.windows import arrival_time_count, bound_lateness, tumbling_count
 from farebox.session import ensure_utc, run_dir
 from farebox.sources.topics import read_topic, stream_topic
 from farebox.streaming.runner import changelog_latest, idempotent_batch_writer, run_resumable, topic_stream_sink
@@ -23,40 +25,6 @@ def _source(spark: SparkSession, topic_path: str, **kw) -> DataFrame:
     return stream_topic(spark, topic_path, **kw)
 
 
-def bound_lateness(stream: DataFrame, ts: str, delay: str = "200 milliseconds") -> DataFrame:
-    """Tolerate ``delay`` of event-time disorder: windows close once the
-    greatest event time seen passes their end by ``delay``; later events
-    for closed windows are dropped."""
-    return stream.withWatermark(ts, delay)
-
-
-def tumbling_count(
-    stream: DataFrame, key: str, ts: str, size: str = "15 seconds", slide: str | None = None
-) -> DataFrame:
-    """Events per ``key`` per epoch-aligned ``size`` window of ``ts`` (sliding
-    by ``slide`` when given): ``windowStart, windowEnd, <key>, count``.
-
-    In append mode each closed, non-empty window is emitted once; the state
-    is one count per key and open window.
-    """
-    w = F.window(ts, size, slide) if slide else F.window(ts, size)
-    return (
-        stream.groupBy(w.alias("w"), key)
-        .agg(F.count(F.lit(1)).alias("count"))
-        .select(F.col("w.start").alias("windowStart"), F.col("w.end").alias("windowEnd"), key, "count")
-    )
-
-
-def arrival_time_count(stream: DataFrame, key: str, arrival: str = "arrival", size: str = "15 seconds",
-                       state_delay: str = "1 minute") -> DataFrame:
-    """``tumbling_count`` over the arrival (record) time instead of event time.
-
-    Meant for update mode; the watermark on arrival time only bounds how
-    long open windows are kept.
-    """
-    return tumbling_count(stream.withWatermark(arrival, state_delay), key, arrival, size)
-
-
 def publish_window_counts(
     counts: DataFrame,
     path: str | None,
@@ -71,24 +39,6 @@ def publish_window_counts(
     return topic_stream_sink(counts, path, topic, checkpoint, payload, servers=servers, trigger=trigger)
 
 
-def parse_json_stream(stream: DataFrame, ts_format: str = CLICK_TIME_FORMAT) -> DataFrame:
-    """Turn a topic of JSON clicks into typed rows, keeping the message text.
-
-    ``partition, offset, arrival, value, event_time, page, valid``; a
-    message that is not a JSON object, or lacks a parsable time or a page,
-    has ``valid`` false. One projection, so it serves batch and stream alike.
-    """
-    c = click_fields("value", ts_format)
-    return stream.select(
-        "partition",
-        "offset",
-        F.col("timestamp").alias("arrival"),
-        decode_utf8("value").alias("value"),
-        c["event_time"].alias("event_time"),
-        c["page"].alias("page"),
-    ).withColumn("valid", F.col("event_time").isNotNull() & F.col("page").isNotNull())
-
-
 def _set_aside(stream: DataFrame, work: str) -> DataFrame:
     """Valid decoded clicks; malformed ones are written, with their text, to
     ``work/quarantine`` by a stateless side query with its own checkpoint."""

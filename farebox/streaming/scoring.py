@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.parsing import decode_utf8, double_text
+from farebox.functions.parsing import double_text
+from farebox.operators.messages import parse_csv_stream
 from farebox.ml.forest import FEATURES, load_model, saved_model
 from farebox.session import ensure_utc, run_dir
 from farebox.sinks.topics import publish_messages
@@ -13,29 +14,6 @@ from farebox.sources.topics import stream_topic
 from farebox.streaming.runner import run_resumable, idempotent_batch_writer
 
 
-def parse_csv_stream(messages: DataFrame, columns: list[str], sep: str = ",") -> DataFrame:
-    """Turn a topic of delimited number lines into nullable double columns.
-
-    ``partition, offset, text, valid`` plus one double per name in
-    ``columns``. A line is valid with exactly ``len(columns)`` fields that
-    each parse as a number after trimming spaces; otherwise its values are
-    NULL where they do not parse. Works on batch and streaming frames.
-    """
-    text = decode_utf8("value")
-    parts = F.split(text, sep, -1)
-    values = [F.trim(F.get(parts, i)).try_cast("double") for i in range(len(columns))]
-    valid = F.size(parts) == len(columns)
-    for v in values:
-        valid = valid & v.isNotNull()
-    return messages.select(
-        "partition",
-        "offset",
-        text.alias("text"),
-        F.coalesce(valid, F.lit(False)).alias("valid"),
-        *[v.alias(c) for v, c in zip(values, columns)],
-    )
-
-
 def score_stream(
     spark: SparkSession,
     topic_path: str,

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.plans.spend import REPORT_KEYS, REPORT_SCHEMA, decode_spend
+from farebox.operators.messages import decode_spend
+from farebox.plans.spend import REPORT_KEYS, REPORT_SCHEMA
 from farebox.session import ensure_utc, run_dir
 from farebox.sinks.report_table import read_report_table, upsert_jdbc, upsert_parquet
 from farebox.sources.topics import stream_topic

@@ -7,7 +7,8 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from farebox.plans import clicks, fleet, ledger, rides, spend
-from farebox.plans.spend import decode_spend
+from farebox.operators.messages import decode_spend
+from farebox.operators.windows import tumbling_count
 from farebox.sources.tables import read_table
 from farebox.streaming.clicks import click_sliding_window_counts_stream, click_window_counts_stream
 from tests.conftest import duck
@@ -111,7 +112,7 @@ def test_late_click_count_equals_brute_force(spark, folder):
 
 def _batch_counts(spark, folder, size, slide=None):
     valid = clicks.decode_clicks(read_table(spark, folder, "click_log")).where("valid")
-    return {(r.windowStart, r.page): r["count"] for r in clicks.window_counts(valid, size, slide).collect()}
+    return {(r.windowStart, r.page): r["count"] for r in tumbling_count(valid, "page", "event_time", size, slide).collect()}
 
 
 def test_stream_window_counts_within_bounds(spark, folder, tmp_path):

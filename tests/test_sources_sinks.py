@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from farebox.plans import books, countries, staging
-from farebox.plans.clicks import decode_clicks, topic_tail
+from farebox.operators.messages import decode_clicks
+from farebox.plans.clicks import topic_tail
 from farebox.plans.fleet import FLEET_SCHEMA, convert_table, fleet_ddl
 from farebox.sinks.files import write_delimited, write_json_array
 from farebox.sinks.report_table import read_report_table, upsert_parquet

@@ -104,7 +104,7 @@ def test_spend_upsert_matches_batch_and_replay_changes_nothing(spark, tmp_path):
     publish_messages(df, topic, "transactions", None, F.col("v"), F.col("a"), batch_id=0)
     first = sorted(tuple(r) for r in spend_report_upsert_stream(spark, topic, work).collect())
     again = sorted(tuple(r) for r in spend_report_upsert_stream(spark, topic, work).collect())
-    from farebox.plans.spend import decode_spend
+    from farebox.operators.messages import decode_spend
     from farebox.sources.topics import read_topic
 
     valid = decode_spend(read_topic(spark, topic)).where("valid")
