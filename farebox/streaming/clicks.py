@@ -15,7 +15,7 @@ from farebox.operators.messages import parse_json_stream
 from farebox.operators.windows import arrival_time_count, bound_lateness, tumbling_count
 from farebox.session import ensure_utc, run_dir
 from farebox.sources.topics import read_topic, stream_topic
-from farebox.streaming.runner import changelog_latest, idempotent_batch_writer, run_resumable, topic_stream_sink
+from farebox.streaming.runner import changelog_latest, drains, idempotent_batch_writer, run_resumable, topic_stream_sink
 
 COUNT_SCHEMA = "windowStart TIMESTAMP, windowEnd TIMESTAMP, page STRING, count BIGINT"
 
@@ -39,14 +39,17 @@ def publish_window_counts(
     return topic_stream_sink(counts, path, topic, checkpoint, payload, servers=servers, trigger=trigger)
 
 
-def _set_aside(stream: DataFrame, work: str) -> DataFrame:
+def _set_aside(stream: DataFrame, work: str, trigger: dict | None = None) -> DataFrame:
     """Valid decoded clicks; malformed ones are written, with their text, to
-    ``work/quarantine`` by a stateless side query with its own checkpoint."""
+    ``work/quarantine`` by a stateless side query with its own checkpoint
+    (run to completion first when draining, else left running beside the job)."""
     decoded = parse_json_stream(stream)
     bad = decoded.where(~F.col("valid")).select("partition", "offset", "arrival", "value")
     run_resumable(
         bad.writeStream.format("parquet").option("path", f"{work}/quarantine").outputMode("append"),
         f"{work}/checkpoint_quarantine",
+        trigger,
+        wait=drains(trigger),
     )
     return decoded.where("valid")
 
@@ -67,7 +70,7 @@ def click_window_counts_stream(
     tolerated disorder; each closed window is published once as keyless
     JSON with bounds formatted by ``ts_format``. Returns the published counts."""
     out_topic_path = out_topic_path or f"{work}/out_topic"
-    valid = _set_aside(_source(spark, topic_path, **source_options), work)
+    valid = _set_aside(_source(spark, topic_path, **source_options), work, trigger)
     counts = tumbling_count(bound_lateness(valid, "event_time", delay), "page", "event_time", size)
     publish_window_counts(counts, out_topic_path, f"{work}/checkpoint", ts_format, servers=servers, trigger=trigger)
     published = read_topic(spark, out_topic_path)
@@ -86,7 +89,7 @@ def click_sliding_window_counts_stream(
 ) -> DataFrame:
     """Count valid clicks per page over sliding event-time windows; Spark's
     file sink makes the output exactly-once across restarts."""
-    valid = _set_aside(_source(spark, topic_path, **source_options), work)
+    valid = _set_aside(_source(spark, topic_path, **source_options), work, trigger)
     counts = tumbling_count(bound_lateness(valid, "event_time", delay), "page", "event_time", size, slide)
     run_resumable(
         counts.writeStream.format("parquet").option("path", f"{work}/counts").outputMode("append"),
@@ -114,7 +117,7 @@ def click_counts_arrival_stream(
     (no window waits for later data). The watermark on arrival time only
     bounds the state kept for open windows.
     """
-    valid = _set_aside(_source(spark, topic_path, **source_options), work)
+    valid = _set_aside(_source(spark, topic_path, **source_options), work, trigger)
     counts = arrival_time_count(valid, "page", "arrival", size, state_delay)
     run_resumable(
         counts.writeStream.outputMode("update").foreachBatch(idempotent_batch_writer(f"{work}/changelog")),
@@ -132,7 +135,9 @@ def click_counts_arrival_time(spark: SparkSession, folder: str) -> DataFrame:
 ARCHIVE_SCHEMA = "partition INT, offset BIGINT, arrival TIMESTAMP, value STRING, arrival_date DATE"
 
 
-def click_log_archive_stream(spark: SparkSession, topic_path: str, archive: str, checkpoint: str, **source_options) -> DataFrame:
+def click_log_archive_stream(
+    spark: SparkSession, topic_path: str, archive: str, checkpoint: str, trigger: dict | None = None, **source_options
+) -> DataFrame:
     """Archive every message (malformed ones included) as decoded rows in
     Parquet partitioned by arrival date. The file sink's commit log and the
     checkpoint make each (partition, offset) land exactly once, across restarts."""
@@ -147,6 +152,7 @@ def click_log_archive_stream(spark: SparkSession, topic_path: str, archive: str,
     run_resumable(
         rows.writeStream.format("parquet").option("path", archive).partitionBy("arrival_date").outputMode("append"),
         checkpoint,
+        trigger,
     )
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(archive).select(
         "partition", "offset", "arrival", "arrival_date", "value"
@@ -201,7 +207,8 @@ def _deliveries(gap_us: int):
 
 
 def click_stream_dedup_stream(
-    spark: SparkSession, topic_path: str, work: str, gap_seconds: int = 60, **source_options
+    spark: SparkSession, topic_path: str, work: str, gap_seconds: int = 60, trigger: dict | None = None,
+    **source_options,
 ) -> DataFrame:
     """Collapse repeated deliveries (identical value bytes) of valid clicks.
 
@@ -214,7 +221,7 @@ def click_stream_dedup_stream(
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
-    good = _set_aside(_source(spark, topic_path, **source_options), work)
+    good = _set_aside(_source(spark, topic_path, **source_options), work, trigger)
     deliveries = (
         good.select("value", "arrival", F.unix_micros("arrival").alias("arrival_us"), "partition", "offset")
         .withWatermark("arrival", f"{gap_seconds} seconds")
@@ -230,6 +237,7 @@ def click_stream_dedup_stream(
     run_resumable(
         deliveries.writeStream.outputMode("update").foreachBatch(idempotent_batch_writer(f"{work}/changelog")),
         f"{work}/checkpoint",
+        trigger,
     )
     latest = changelog_latest(spark, f"{work}/changelog", ["value"], DEDUP_SCHEMA)
     parsed = click_fields(F.col("value").cast("binary"))

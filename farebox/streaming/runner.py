@@ -9,7 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def run_resumable(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None, timeout_s: float | None = None) -> StreamingQuery:
+def drains(trigger: dict | None) -> bool:
+    """Whether ``trigger`` processes what is available and stops (the default)."""
+    return trigger is None or "availableNow" in trigger or "once" in trigger
+
+
+def run_resumable(
+    writer: DataStreamWriter,
+    checkpoint: str,
+    trigger: dict | None = None,
+    timeout_s: float | None = None,
+    wait: bool = True,
+) -> StreamingQuery:
     """Run a streaming query so that a restart continues where it stopped.
 
     Offsets, window state and sink commits live in ``checkpoint``; starting
@@ -20,8 +31,12 @@ def run_resumable(writer: DataStreamWriter, checkpoint: str, trigger: dict | Non
     the trailing no-data batch that closes event-time windows, and stops.
     Pass ``{"processingTime": "1 second"}`` to run continuously instead
     (with ``timeout_s`` to return after that long while it keeps running).
+    ``wait=False`` returns the started query at once, for side queries that
+    run next to a job's main query.
     """
     q = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
+    if not wait:
+        return q
     if timeout_s is None:
         q.awaitTermination()
     else:

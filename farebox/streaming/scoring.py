@@ -11,7 +11,7 @@ from farebox.ml.forest import FEATURES, load_model, saved_model
 from farebox.session import ensure_utc, run_dir
 from farebox.sinks.topics import publish_messages
 from farebox.sources.topics import stream_topic
-from farebox.streaming.runner import run_resumable, idempotent_batch_writer
+from farebox.streaming.runner import drains, idempotent_batch_writer, run_resumable
 
 
 def score_stream(
@@ -43,6 +43,8 @@ def score_stream(
             parsed.where(~F.col("valid")).select("partition", "offset", "text").writeStream.format("parquet")
             .option("path", f"{work}/quarantine").outputMode("append"),
             f"{work}/checkpoint_quarantine",
+            trigger,
+            wait=drains(trigger),
         )
     scored = model.transform(parsed.where("valid")).select(
         "partition",

@@ -10,7 +10,7 @@ from farebox.plans.spend import REPORT_KEYS, REPORT_SCHEMA
 from farebox.session import ensure_utc, run_dir
 from farebox.sinks.report_table import read_report_table, upsert_jdbc, upsert_parquet
 from farebox.sources.topics import stream_topic
-from farebox.streaming.runner import run_resumable
+from farebox.streaming.runner import drains, run_resumable
 
 
 def windowed_spend(valid: DataFrame, size: str = "1 hour", delay: str = "1 minute") -> DataFrame:
@@ -55,6 +55,8 @@ def spend_report_upsert_stream(
     run_resumable(
         bad.writeStream.format("parquet").option("path", f"{work}/quarantine").outputMode("append"),
         f"{work}/checkpoint_quarantine",
+        trigger,
+        wait=drains(trigger),
     )
     hourly = windowed_spend(decoded.where("valid"), size, delay)
 
