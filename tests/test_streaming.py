@@ -111,3 +111,35 @@ def test_spend_upsert_matches_batch_and_replay_changes_nothing(spark, tmp_path):
     want = sorted(tuple(r) for r in hourly_spend(valid).select("account_id", "log_ts", "amount").collect())
     assert first == again == want
     assert spark.read.parquet(f"{work}/quarantine").count() == 1
+
+
+def test_continuous_trigger_runs_side_and_main_queries(spark, tmp_path):
+    import threading
+    import time
+
+    from farebox.streaming.clicks import click_sliding_window_counts_stream
+
+    topic, work = str(tmp_path / "topic"), str(tmp_path / "work")
+    publish(spark, topic, [click_json(ms) for ms in (1000, 2000, 70_000, 140_000)] + ["bad"], batch_id=0)
+    before = {q.id for q in spark.streams.active}
+    job = threading.Thread(
+        target=click_sliding_window_counts_stream,
+        args=(spark, topic, work),
+        kwargs={"trigger": {"processingTime": "1 second"}},
+        daemon=True,
+    )
+    job.start()
+    deadline = time.time() + 60
+    ours = []
+    while time.time() < deadline:
+        ours = [q for q in spark.streams.active if q.id not in before]
+        # The second micro-batch (no new data) closes windows the first one's watermark passed.
+        if len(ours) == 2 and any(q.lastProgress and q.lastProgress["batchId"] >= 1 for q in ours):
+            break
+        time.sleep(1)
+    assert len(ours) == 2
+    for q in ours:
+        q.stop()
+    job.join(30)
+    assert spark.read.parquet(f"{work}/quarantine").count() == 1
+    assert spark.read.parquet(f"{work}/counts").count() > 0
