@@ -57,12 +57,13 @@ def _zones(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "zones")
 
 
-def pickup_time(df: DataFrame | None = None):
+def pickup_time():
     """Pick-up time parsed from 'yyyy-MM-dd HH:mm:ss' text, NULL when unusable."""
     return strict_time("tpep_pickup_datetime")
 
 
 def dropoff_time():
+    """Drop-off time, parsed like the pick-up time."""
     return strict_time("tpep_dropoff_datetime")
 
 

@@ -15,7 +15,13 @@ from farebox.operators.messages import parse_json_stream
 from farebox.operators.windows import arrival_time_count, bound_lateness, tumbling_count
 from farebox.session import ensure_utc, run_dir
 from farebox.sources.topics import read_topic, stream_topic
-from farebox.streaming.runner import changelog_latest, drains, idempotent_batch_writer, run_resumable, topic_stream_sink
+from farebox.streaming.runner import (
+    await_side,
+    changelog_latest,
+    idempotent_batch_writer,
+    run_resumable,
+    topic_stream_sink,
+)
 
 COUNT_SCHEMA = "windowStart TIMESTAMP, windowEnd TIMESTAMP, page STRING, count BIGINT"
 
@@ -39,19 +45,20 @@ def publish_window_counts(
     return topic_stream_sink(counts, path, topic, checkpoint, payload, servers=servers, trigger=trigger)
 
 
-def _set_aside(stream: DataFrame, work: str, trigger: dict | None = None) -> DataFrame:
-    """Valid decoded clicks; malformed ones are written, with their text, to
-    ``work/quarantine`` by a stateless side query with its own checkpoint
-    (run to completion first when draining, else left running beside the job)."""
+def _set_aside(stream: DataFrame, work: str, trigger: dict | None = None):
+    """Valid decoded clicks, and the started side query that writes malformed
+    ones, with their text, to ``work/quarantine`` (own checkpoint). The side
+    query runs concurrently with the job's main query; pass it to
+    ``await_side`` once the main query has run."""
     decoded = parse_json_stream(stream)
     bad = decoded.where(~F.col("valid")).select("partition", "offset", "arrival", "value")
-    run_resumable(
+    side = run_resumable(
         bad.writeStream.format("parquet").option("path", f"{work}/quarantine").outputMode("append"),
         f"{work}/checkpoint_quarantine",
         trigger,
-        wait=drains(trigger),
+        wait=False,
     )
-    return decoded.where("valid")
+    return decoded.where("valid"), side
 
 
 def click_window_counts_stream(
@@ -70,9 +77,10 @@ def click_window_counts_stream(
     tolerated disorder; each closed window is published once as keyless
     JSON with bounds formatted by ``ts_format``. Returns the published counts."""
     out_topic_path = out_topic_path or f"{work}/out_topic"
-    valid = _set_aside(_source(spark, topic_path, **source_options), work, trigger)
+    valid, side = _set_aside(_source(spark, topic_path, **source_options), work, trigger)
     counts = tumbling_count(bound_lateness(valid, "event_time", delay), "page", "event_time", size)
     publish_window_counts(counts, out_topic_path, f"{work}/checkpoint", ts_format, servers=servers, trigger=trigger)
+    await_side(side, trigger)
     published = read_topic(spark, out_topic_path)
     fields = F.from_json(F.col("value").cast("string"), COUNT_SCHEMA, {"timestampFormat": ts_format})
     return published.select(fields.alias("c")).select("c.*")
@@ -89,13 +97,14 @@ def click_sliding_window_counts_stream(
 ) -> DataFrame:
     """Count valid clicks per page over sliding event-time windows; Spark's
     file sink makes the output exactly-once across restarts."""
-    valid = _set_aside(_source(spark, topic_path, **source_options), work, trigger)
+    valid, side = _set_aside(_source(spark, topic_path, **source_options), work, trigger)
     counts = tumbling_count(bound_lateness(valid, "event_time", delay), "page", "event_time", size, slide)
     run_resumable(
         counts.writeStream.format("parquet").option("path", f"{work}/counts").outputMode("append"),
         f"{work}/checkpoint",
         trigger,
     )
+    await_side(side, trigger)
     return spark.read.schema(COUNT_SCHEMA).parquet(f"{work}/counts")
 
 
@@ -117,13 +126,14 @@ def click_counts_arrival_stream(
     (no window waits for later data). The watermark on arrival time only
     bounds the state kept for open windows.
     """
-    valid = _set_aside(_source(spark, topic_path, **source_options), work, trigger)
+    valid, side = _set_aside(_source(spark, topic_path, **source_options), work, trigger)
     counts = arrival_time_count(valid, "page", "arrival", size, state_delay)
     run_resumable(
         counts.writeStream.outputMode("update").foreachBatch(idempotent_batch_writer(f"{work}/changelog")),
         f"{work}/checkpoint",
         trigger,
     )
+    await_side(side, trigger)
     return changelog_latest(spark, f"{work}/changelog", ["windowStart", "page"], COUNT_SCHEMA)
 
 
@@ -221,7 +231,7 @@ def click_stream_dedup_stream(
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
-    good = _set_aside(_source(spark, topic_path, **source_options), work, trigger)
+    good, side = _set_aside(_source(spark, topic_path, **source_options), work, trigger)
     deliveries = (
         good.select("value", "arrival", F.unix_micros("arrival").alias("arrival_us"), "partition", "offset")
         .withWatermark("arrival", f"{gap_seconds} seconds")
@@ -239,6 +249,7 @@ def click_stream_dedup_stream(
         f"{work}/checkpoint",
         trigger,
     )
+    await_side(side, trigger)
     latest = changelog_latest(spark, f"{work}/changelog", ["value"], DEDUP_SCHEMA)
     parsed = click_fields(F.col("value").cast("binary"))
     return latest.select(

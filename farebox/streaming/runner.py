@@ -47,6 +47,15 @@ def run_resumable(
     return q
 
 
+def await_side(query: StreamingQuery, trigger: dict | None) -> None:
+    """Wait for a side query started with ``wait=False`` when the job drains;
+    under a continuous trigger it keeps running beside the main query."""
+    if drains(trigger):
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
+
+
 def idempotent_batch_writer(path: str, partition_by: list[str] | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each micro-batch to ``path/batch=<id>``.
 

@@ -11,7 +11,7 @@ from farebox.ml.forest import FEATURES, load_model, saved_model
 from farebox.session import ensure_utc, run_dir
 from farebox.sinks.topics import publish_messages
 from farebox.sources.topics import stream_topic
-from farebox.streaming.runner import drains, idempotent_batch_writer, run_resumable
+from farebox.streaming.runner import await_side, idempotent_batch_writer, run_resumable
 
 
 def score_stream(
@@ -34,17 +34,18 @@ def score_stream(
     model = load_model(model_dir)
     out_topic_path = out_topic_path or f"{work}/out_topic"
     parsed = parse_csv_stream(stream_topic(spark, topic_path, **source_options), FEATURES)
+    side = None
     if on_invalid == "error":
         parsed = parsed.withColumn(
             "valid", F.when(F.col("valid"), True).otherwise(F.raise_error(F.concat(F.lit("malformed line: "), "text")))
         )
     else:
-        run_resumable(
+        side = run_resumable(
             parsed.where(~F.col("valid")).select("partition", "offset", "text").writeStream.format("parquet")
             .option("path", f"{work}/quarantine").outputMode("append"),
             f"{work}/checkpoint_quarantine",
             trigger,
-            wait=drains(trigger),
+            wait=False,
         )
     scored = model.transform(parsed.where("valid")).select(
         "partition",
@@ -60,6 +61,8 @@ def score_stream(
         batch.unpersist()
 
     run_resumable(scored.writeStream.outputMode("append").foreachBatch(deliver), f"{work}/checkpoint", trigger)
+    if side is not None:
+        await_side(side, trigger)
     return spark.read.schema("partition INT, offset BIGINT, line STRING, batch BIGINT").parquet(f"{work}/scored").drop("batch")
 
 

@@ -10,7 +10,7 @@ from farebox.plans.spend import REPORT_KEYS, REPORT_SCHEMA
 from farebox.session import ensure_utc, run_dir
 from farebox.sinks.report_table import read_report_table, upsert_jdbc, upsert_parquet
 from farebox.sources.topics import stream_topic
-from farebox.streaming.runner import drains, run_resumable
+from farebox.streaming.runner import await_side, run_resumable
 
 
 def windowed_spend(valid: DataFrame, size: str = "1 hour", delay: str = "1 minute") -> DataFrame:
@@ -52,11 +52,11 @@ def spend_report_upsert_stream(
     table_path = table_path or f"{work}/report"
     decoded = decode_spend(stream_topic(spark, topic_path, **source_options))
     bad = decoded.where(~F.col("valid")).select("partition", "offset", "arrival", F.col("value_text").alias("value"))
-    run_resumable(
+    side = run_resumable(
         bad.writeStream.format("parquet").option("path", f"{work}/quarantine").outputMode("append"),
         f"{work}/checkpoint_quarantine",
         trigger,
-        wait=drains(trigger),
+        wait=False,
     )
     hourly = windowed_spend(decoded.where("valid"), size, delay)
 
@@ -67,6 +67,7 @@ def spend_report_upsert_stream(
             upsert_parquet(batch, table_path, REPORT_KEYS, "log_date", F.to_date("log_ts"))
 
     run_resumable(hourly.writeStream.outputMode("update").foreachBatch(apply), f"{work}/checkpoint", trigger)
+    await_side(side, trigger)
     return read_report_table(spark, table_path, REPORT_SCHEMA)
 
 
