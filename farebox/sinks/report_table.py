@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.session import sized_broadcast
 from farebox.sinks.files import cluster_for_partitioned_write
 
 
@@ -51,7 +52,7 @@ def upsert_parquet(
         current = spark.read.parquet(path)
         touched = incoming.select(partition_by).distinct()
         kept = (
-            current.join(F.broadcast(touched), partition_by, "left_semi")
+            current.join(sized_broadcast(touched, 100_000), partition_by, "left_semi")
             .join(incoming.select(*keys, partition_by), [*keys, partition_by], "left_anti")
         )
         merged = kept.unionByName(incoming.select(*current.columns))
