@@ -38,14 +38,27 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
-def read_topic(spark: SparkSession, path: str, servers: str | None = None, topic: str | None = None) -> DataFrame:
-    """The whole topic as a batch table in topic layout."""
+def read_topic(
+    spark: SparkSession,
+    path: str | None,
+    servers: str | None = None,
+    topic: str | None = None,
+    starting: str = "earliest",
+    ending: str = "latest",
+) -> DataFrame:
+    """A topic as a batch table in topic layout.
+
+    With Kafka, ``starting`` and ``ending`` (JSON per-partition offsets or
+    ``earliest`` / ``latest``) bound the read, so a tail need not scan the
+    whole log; the file transport reads every stored message.
+    """
     if servers:
         return (
             spark.read.format("kafka")
             .option("kafka.bootstrap.servers", servers)
             .option("subscribe", topic)
-            .option("startingOffsets", "earliest")
+            .option("startingOffsets", starting)
+            .option("endingOffsets", ending)
             .load()
             .select(*TOPIC_COLUMNS)
         )
@@ -60,18 +73,24 @@ def stream_topic(
     starting: str = "earliest",
     fail_on_data_loss: bool = False,
     max_files_per_trigger: int | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Subscribe to a topic as an unbounded table in topic layout."""
+    """Subscribe to a topic as an unbounded table in topic layout.
+
+    ``max_offsets_per_trigger`` (Kafka) and ``max_files_per_trigger`` (files)
+    cap each micro-batch, so a backlog is worked off in bounded steps.
+    """
     if servers:
-        return (
+        reader = (
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", servers)
             .option("subscribe", topic)
             .option("startingOffsets", starting)
             .option("failOnDataLoss", str(fail_on_data_loss).lower())
-            .load()
-            .select(*TOPIC_COLUMNS)
         )
+        if max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+        return reader.load().select(*TOPIC_COLUMNS)
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
