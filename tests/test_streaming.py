@@ -143,3 +143,13 @@ def test_continuous_trigger_runs_side_and_main_queries(spark, tmp_path):
     job.join(30)
     assert spark.read.parquet(f"{work}/quarantine").count() == 1
     assert spark.read.parquet(f"{work}/counts").count() > 0
+
+
+def test_capped_micro_batches_drop_late_rows_like_restarts(spark, tmp_path):
+    topic, work = str(tmp_path / "topic"), str(tmp_path / "work")
+    batches = [[1000, 14999, 15100], [2000], [15200], [3000], [4000], [60000]]
+    for i, times in enumerate(batches):
+        publish(spark, topic, [click_json(ms) for ms in times], batch_id=i)
+    out = click_window_counts_stream(spark, topic, work, max_files_per_trigger=1)
+    got = sorted((r.windowStart, r["count"]) for r in out.collect())
+    assert got == [(EPOCH, 3), (EPOCH + dt.timedelta(seconds=15), 2)]
