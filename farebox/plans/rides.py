@@ -136,13 +136,21 @@ def zone_pair_flows(spark: SparkSession, folder: str) -> DataFrame:
     return named.groupBy("pickup_borough", "dropoff_borough").agg(F.sum("n").cast("bigint").alias("trips"))
 
 
-def rides_zone_enrichment(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ride with pick-up and drop-off zone names and boroughs attached."""
+ENRICHMENT_RIDE_COLUMNS = ["VendorID", "tpep_pickup_datetime", "PULocationID", "DOLocationID", "total_amount"]
+
+
+def rides_zone_enrichment(spark: SparkSession, folder: str, ride_columns: list[str] | None = None) -> DataFrame:
+    """Every ride with pick-up and drop-off zone names and boroughs attached.
+
+    Ride values are carried unchanged; ``ride_columns`` picks which (by
+    default the identifying ones; pass ``RIDE_COLUMNS`` for all seventeen).
+    """
     rides = _rides(spark, folder)
     zones = _zones(spark, folder)
     out = lookup_columns(rides, zones, PU, "LocationID", {"Zone": "pickup_zone", "Borough": "pickup_borough"})
     out = lookup_columns(out, zones, DO, "LocationID", {"Zone": "dropoff_zone", "Borough": "dropoff_borough"})
-    return out.select(*RIDE_COLUMNS, "pickup_zone", "pickup_borough", "dropoff_zone", "dropoff_borough")
+    keep = ride_columns or ENRICHMENT_RIDE_COLUMNS
+    return out.select(*keep, "pickup_zone", "pickup_borough", "dropoff_zone", "dropoff_borough")
 
 
 def top_pickup_zones_per_borough(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
@@ -386,12 +394,19 @@ def rides_ingest_validated(
     return spark.read.schema(VALID_RIDE_SCHEMA).parquet(target)
 
 
+SAMPLE_COLUMNS = [
+    "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID",
+    "trip_distance", "total_amount",
+]
+
+
 def ride_sample_by_month(
-    spark: SparkSession, folder: str, fraction: float = 0.01, seed: int | None = None
+    spark: SparkSession, folder: str, fraction: float = 0.01, seed: int | None = None,
+    columns: list[str] | None = None,
 ) -> DataFrame:
-    """Bernoulli sample of rides (each row kept independently) with the pick-up month."""
+    """Bernoulli sample of rides (each row kept independently) for review, with the pick-up month."""
     sample = _rides(spark, folder).sample(withReplacement=False, fraction=fraction, seed=seed)
-    return sample.select(*RIDE_COLUMNS, month_text(pickup_time()).alias("pickup_month"))
+    return sample.select(*(columns or SAMPLE_COLUMNS), month_text(pickup_time()).alias("pickup_month"))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
@@ -433,7 +448,8 @@ GROUP BY 1, 2
 """
 
 RIDES_ZONE_ENRICHMENT_SQL = """
-SELECT r.*, pz.Zone AS pickup_zone, pz.Borough AS pickup_borough, dz.Zone AS dropoff_zone, dz.Borough AS dropoff_borough
+SELECT r.VendorID, r.tpep_pickup_datetime, r.PULocationID, r.DOLocationID, r.total_amount,
+       pz.Zone AS pickup_zone, pz.Borough AS pickup_borough, dz.Zone AS dropoff_zone, dz.Borough AS dropoff_borough
 FROM rides r LEFT JOIN zones pz ON pz.LocationID = r.PULocationID
 LEFT JOIN zones dz ON dz.LocationID = r.DOLocationID
 """

@@ -58,7 +58,7 @@ def test_distinct_taxis_close_to_exact(spark, folder):
 
 def test_sample_rows_come_from_rides_and_rates_hold(spark, folder):
     sample = rides.ride_sample_by_month(spark, folder, seed=11)
-    cols = rides.RIDE_COLUMNS
+    cols = rides.SAMPLE_COLUMNS
     src = Counter(tuple(r) for r in read_table(spark, folder, "rides").select(*cols).collect())
     got = Counter(tuple(r) for r in sample.select(*cols).collect())
     assert all(src[k] >= n for k, n in got.items())
