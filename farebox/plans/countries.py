@@ -26,28 +26,22 @@ def first_capital():
 
 
 def flatten_fields(df: DataFrame) -> DataFrame:
-    """Lift nested name fields and the first capital into flat columns."""
+    """Lift the nested name fields and the first capital into flat columns,
+    with the number of capitals listed (0 for none); other columns stay."""
+    nested = df.schema["name"].dataType.fieldNames()
     return df.select(
+        *[c for c in df.columns if c not in ("name", "capital")],
         F.col("name.common").alias("name"),
-        F.col("name.official").alias("official"),
+        *([F.col("name.official").alias("official")] if "official" in nested else []),
         first_capital().alias("capital"),
-        *[c for c in df.columns if c not in ("name", "capital")],
+        F.coalesce(F.size("capital"), F.lit(0)).cast("int").alias("capitals"),
     )
 
 
 def countries_flatten_export(spark: SparkSession, folder: str) -> DataFrame:
     """One flat typed row per country document."""
-    c = read_table(spark, folder, "countries")
-    return c.select(
-        "cca3",
-        F.col("name.common").alias("name"),
-        F.col("name.official").alias("official"),
-        first_capital().alias("capital"),
-        F.when(F.col("capital").isNull(), F.lit(0)).otherwise(F.size("capital")).cast("int").alias("capitals"),
-        "region",
-        "area",
-        "population",
-    )
+    flat = flatten_fields(read_table(spark, folder, "countries"))
+    return flat.select("cca3", "name", "official", "capital", "capitals", "region", "area", "population")
 
 
 def countries_region_area_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +70,7 @@ def top_african_countries(
     countries of ``region`` as one JSON array ordered by area, then name."""
     accepted, rejected = scan_json_documents(spark, json_path, COUNTRY_SCHEMA, required=["name.common", "area"])
     rejected.write.mode("overwrite").json(f"{target}_rejected")
-    flat = accepted.select(F.col("name.common").alias("name"), first_capital().alias("capital"), "area", "region")
+    flat = flatten_fields(accepted)
     top = top_rows(flat, F.col("region") == F.lit(region), "area", n, ["name"]).select("name", "capital", "area")
     write_json_array(top, target, order_by=[F.desc("area"), F.asc("name")])
     return top.orderBy(F.desc("area"), "name")
