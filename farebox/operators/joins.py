@@ -21,15 +21,16 @@ def lookup_columns(
     fact_key: str,
     dim_key: str,
     columns: dict[str, str],
+    proven_small: bool = False,
 ) -> DataFrame:
     """Left-join ``dim`` on ``fact_key == dim_key`` and add ``columns`` (dim name -> new name).
 
     Facts without a match keep their row with NULLs. ``dim_key`` must be
-    unique in ``dim`` or fact rows multiply.
+    unique in ``dim`` or fact rows multiply. ``proven_small`` says ``dim``
+    already passed ``sized_broadcast`` (one proof serves several lookups).
     """
-    side = sized_broadcast(
-        dim.select(F.col(dim_key).alias("_lk"), *[F.col(s).alias(t) for s, t in columns.items()])
-    )
+    side = dim.select(F.col(dim_key).alias("_lk"), *[F.col(s).alias(t) for s, t in columns.items()])
+    side = F.broadcast(side) if proven_small else sized_broadcast(side)
     return facts.join(side, facts[fact_key] == side["_lk"], "left").drop("_lk")
 
 

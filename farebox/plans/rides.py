@@ -130,9 +130,9 @@ def unmatched_zone_ids(spark: SparkSession, folder: str) -> DataFrame:
 def zone_pair_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Rides between pick-up and drop-off boroughs (NULL when an id matches no zone)."""
     pairs = _pair_counts(_rides(spark, folder))
-    zones = _zones(spark, folder)
-    named = lookup_columns(pairs, zones, PU, "LocationID", {"Borough": "pickup_borough"})
-    named = lookup_columns(named, zones, DO, "LocationID", {"Borough": "dropoff_borough"})
+    zones = sized_broadcast(_zones(spark, folder).select("LocationID", "Borough"))
+    named = lookup_columns(pairs, zones, PU, "LocationID", {"Borough": "pickup_borough"}, proven_small=True)
+    named = lookup_columns(named, zones, DO, "LocationID", {"Borough": "dropoff_borough"}, proven_small=True)
     return named.groupBy("pickup_borough", "dropoff_borough").agg(F.sum("n").cast("bigint").alias("trips"))
 
 
@@ -146,9 +146,13 @@ def rides_zone_enrichment(spark: SparkSession, folder: str, ride_columns: list[s
     default the identifying ones; pass ``RIDE_COLUMNS`` for all seventeen).
     """
     rides = _rides(spark, folder)
-    zones = _zones(spark, folder)
-    out = lookup_columns(rides, zones, PU, "LocationID", {"Zone": "pickup_zone", "Borough": "pickup_borough"})
-    out = lookup_columns(out, zones, DO, "LocationID", {"Zone": "dropoff_zone", "Borough": "dropoff_borough"})
+    zones = sized_broadcast(_zones(spark, folder).select("LocationID", "Zone", "Borough"))
+    out = lookup_columns(
+        rides, zones, PU, "LocationID", {"Zone": "pickup_zone", "Borough": "pickup_borough"}, proven_small=True
+    )
+    out = lookup_columns(
+        out, zones, DO, "LocationID", {"Zone": "dropoff_zone", "Borough": "dropoff_borough"}, proven_small=True
+    )
     keep = ride_columns or ENRICHMENT_RIDE_COLUMNS
     return out.select(*keep, "pickup_zone", "pickup_borough", "dropoff_zone", "dropoff_borough")
 
