@@ -54,9 +54,12 @@ def folder_lines(spark: SparkSession, root: str) -> DataFrame:
     counts gives each split its starting number within the folder.
     """
     root = root.rstrip("/")
+    pattern = f"{root}/*/*csv"
+    if not _any_match(spark, pattern):
+        return spark.createDataFrame([], "folder STRING, line_no BIGINT, file_name STRING, line STRING")
     raw = (
         spark.read.option("lineSep", "\n")
-        .text(f"{root}/*/*csv")
+        .text(pattern)
         .select(
             F.col("value").alias("line"),
             F.col("_metadata.file_path").alias("_path"),
@@ -77,6 +80,14 @@ def folder_lines(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path pattern matches anything (a metadata listing)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(pattern)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
+    return found is not None and len(found) > 0
+
+
 def list_folders(spark: SparkSession, root: str) -> list[str]:
     """Names of the first-level folders under ``root`` (a metadata listing)."""
     jvm = spark.sparkContext._jvm

@@ -189,3 +189,13 @@ def test_publish_messages_offsets_unique_per_partition(spark, tmp_path):
     log = read_topic(spark, str(tmp_path / "t"))
     assert log.count() == 200
     assert log.select("partition", "offset").distinct().count() == 200
+
+
+def test_compaction_of_a_tree_without_csv_files(spark, tmp_path):
+    src = tmp_path / "stage"
+    (src / "f1").mkdir(parents=True)
+    (src / "f1" / "notes_1.txt").write_text("no\n", encoding="utf-8")
+    (src / "f2").mkdir()
+    out = tmp_path / "ods"
+    assert staging.staging_compaction(spark, str(src), str(out)).count() == 0
+    assert (out / "f1" / "part-0000.csv").read_bytes() == b"" and (out / "f2" / "part-0000.csv").read_bytes() == b""
