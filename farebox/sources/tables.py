@@ -16,6 +16,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Parquet at ``path`` with the declared schema, or an empty frame of that
+    schema when nothing has been written there yet."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet dataset; the schema comes from the file footers."""
     return spark.read.parquet(path)

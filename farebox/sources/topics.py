@@ -29,6 +29,7 @@ TOPIC_SCHEMA = T.StructType(
     ]
 )
 TOPIC_COLUMNS = [f.name for f in TOPIC_SCHEMA.fields]
+TOPIC_DDL = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:

@@ -14,7 +14,8 @@ from farebox.functions.parsing import CLICK_TIME_FORMAT, click_fields, decode_ut
 from farebox.operators.messages import parse_json_stream
 from farebox.operators.windows import arrival_time_count, bound_lateness, tumbling_count
 from farebox.session import ensure_utc, run_dir
-from farebox.sources.topics import read_topic, stream_topic
+from farebox.sources.tables import read_parquet_or_empty
+from farebox.sources.topics import TOPIC_DDL, stream_topic
 from farebox.streaming.runner import (
     await_side,
     changelog_latest,
@@ -81,7 +82,7 @@ def click_window_counts_stream(
     counts = tumbling_count(bound_lateness(valid, "event_time", delay), "page", "event_time", size)
     publish_window_counts(counts, out_topic_path, f"{work}/checkpoint", ts_format, servers=servers, trigger=trigger)
     await_side(side, trigger)
-    published = read_topic(spark, out_topic_path)
+    published = read_parquet_or_empty(spark, out_topic_path, TOPIC_DDL)
     fields = F.from_json(F.col("value").cast("string"), COUNT_SCHEMA, {"timestampFormat": ts_format})
     return published.select(fields.alias("c")).select("c.*")
 
@@ -105,7 +106,7 @@ def click_sliding_window_counts_stream(
         trigger,
     )
     await_side(side, trigger)
-    return spark.read.schema(COUNT_SCHEMA).parquet(f"{work}/counts")
+    return read_parquet_or_empty(spark, f"{work}/counts", COUNT_SCHEMA)
 
 
 def click_sliding_window_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,7 +165,7 @@ def click_log_archive_stream(
         checkpoint,
         trigger,
     )
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(archive).select(
+    return read_parquet_or_empty(spark, archive, ARCHIVE_SCHEMA).select(
         "partition", "offset", "arrival", "arrival_date", "value"
     )
 

@@ -75,7 +75,9 @@ def idempotent_batch_writer(path: str, partition_by: list[str] | None = None) ->
 def changelog_latest(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
     """Current rows of a changelog written by ``idempotent_batch_writer`` in
     update mode: for each key, the row of the latest micro-batch."""
-    log = spark.read.schema(f"{schema}, batch BIGINT").parquet(path)
+    from farebox.sources.tables import read_parquet_or_empty
+
+    log = read_parquet_or_empty(spark, path, f"{schema}, batch BIGINT")
     w = Window.partitionBy(*keys).orderBy(F.desc("batch"))
     cols = [c.strip().split(" ")[0] for c in schema.split(",")]
     return log.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(*cols)

@@ -10,6 +10,7 @@ from farebox.operators.messages import parse_csv_stream
 from farebox.ml.forest import FEATURES, load_model, saved_model
 from farebox.session import ensure_utc, run_dir
 from farebox.sinks.topics import publish_messages
+from farebox.sources.tables import read_parquet_or_empty
 from farebox.sources.topics import stream_topic
 from farebox.streaming.runner import await_side, idempotent_batch_writer, run_resumable
 
@@ -63,7 +64,8 @@ def score_stream(
     run_resumable(scored.writeStream.outputMode("append").foreachBatch(deliver), f"{work}/checkpoint", trigger)
     if side is not None:
         await_side(side, trigger)
-    return spark.read.schema("partition INT, offset BIGINT, line STRING, batch BIGINT").parquet(f"{work}/scored").drop("batch")
+    scored_schema = "partition INT, offset BIGINT, line STRING, batch BIGINT"
+    return read_parquet_or_empty(spark, f"{work}/scored", scored_schema).drop("batch")
 
 
 def flower_stream_scoring(spark: SparkSession, folder: str) -> DataFrame:

@@ -153,3 +153,16 @@ def test_capped_micro_batches_drop_late_rows_like_restarts(spark, tmp_path):
     out = click_window_counts_stream(spark, topic, work, max_files_per_trigger=1)
     got = sorted((r.windowStart, r["count"]) for r in out.collect())
     assert got == [(EPOCH, 3), (EPOCH + dt.timedelta(seconds=15), 2)]
+
+
+def test_streams_with_only_malformed_messages_return_empty_results(spark, tmp_path):
+    from farebox.streaming.clicks import click_sliding_window_counts_stream
+
+    topic = str(tmp_path / "topic")
+    # Made-up malformed click messages.
+    publish(spark, topic, ["not json", '{"timestamp":null,"page":"/a"}'], batch_id=0)
+    assert click_window_counts_stream(spark, topic, str(tmp_path / "w1")).count() == 0
+    assert click_sliding_window_counts_stream(spark, topic, str(tmp_path / "w2")).count() == 0
+    assert click_counts_arrival_stream(spark, topic, str(tmp_path / "w3")).count() == 0
+    assert click_stream_dedup_stream(spark, topic, str(tmp_path / "w4")).count() == 0
+    assert spark.read.parquet(str(tmp_path / "w1" / "quarantine")).count() == 2
