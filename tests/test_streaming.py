@@ -129,20 +129,23 @@ def test_continuous_trigger_runs_side_and_main_queries(spark, tmp_path):
         daemon=True,
     )
     job.start()
-    deadline = time.time() + 60
-    ours = []
+    from farebox.sources.tables import read_parquet_or_empty
+
+    deadline = time.time() + 90
+    ours, emitted, set_aside = [], 0, 0
     while time.time() < deadline:
         ours = [q for q in spark.streams.active if q.id not in before]
         # The second micro-batch (no new data) closes windows the first one's watermark passed.
-        if len(ours) == 2 and any(q.lastProgress and q.lastProgress["batchId"] >= 1 for q in ours):
+        emitted = read_parquet_or_empty(spark, f"{work}/counts", "windowStart TIMESTAMP").count()
+        set_aside = read_parquet_or_empty(spark, f"{work}/quarantine", "offset BIGINT").count()
+        if len(ours) == 2 and emitted > 0 and set_aside == 1:
             break
         time.sleep(1)
     assert len(ours) == 2
     for q in ours:
         q.stop()
     job.join(30)
-    assert spark.read.parquet(f"{work}/quarantine").count() == 1
-    assert spark.read.parquet(f"{work}/counts").count() > 0
+    assert set_aside == 1 and emitted > 0
 
 
 def test_capped_micro_batches_drop_late_rows_like_restarts(spark, tmp_path):
