@@ -199,3 +199,17 @@ def test_compaction_of_a_tree_without_csv_files(spark, tmp_path):
     out = tmp_path / "ods"
     assert staging.staging_compaction(spark, str(src), str(out)).count() == 0
     assert (out / "f1" / "part-0000.csv").read_bytes() == b"" and (out / "f2" / "part-0000.csv").read_bytes() == b""
+
+
+def test_click_time_format_is_a_parameter(spark):
+    # 13:00 on a 24-hour clock round-trips; the 12-hour pattern without AM/PM writes it as 01:00.
+    df = spark.sql("SELECT TIMESTAMP'2024-03-01 13:00:00.250' AS windowStart")
+    h24 = df.select(F.to_json(F.struct("windowStart"), {"timestampFormat": "dd-MM-yyyy HH:mm:ss:SSS"})).first()[0]
+    h12 = df.select(F.to_json(F.struct("windowStart"), {"timestampFormat": "dd-MM-yyyy hh:mm:ss:SSS"})).first()[0]
+    assert h24 == '{"windowStart":"01-03-2024 13:00:00:250"}' and h12 == '{"windowStart":"01-03-2024 01:00:00:250"}'
+    log = spark.createDataFrame(
+        [(0, 0, b'{"timestamp":"01-03-2024 01:00:00:250","page":"/a"}', None)],
+        "partition INT, offset BIGINT, value BINARY, timestamp TIMESTAMP",
+    )
+    row = decode_clicks(log, "dd-MM-yyyy hh:mm:ss:SSS").first()
+    assert row.valid and row.event_time.hour == 1
