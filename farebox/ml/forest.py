@@ -69,6 +69,7 @@ def feature_lines(samples: DataFrame) -> DataFrame:
 
 
 def forest_pipeline(trees: int = TREES, seed: int | None = None) -> Pipeline:
+    """Assembler (fixed feature order), random forest and index-to-name decoding as one pipeline."""
     forest = RandomForestClassifier(numTrees=trees, labelCol="label", featuresCol="features")
     if seed is not None:
         forest = forest.setSeed(seed)
@@ -138,6 +139,7 @@ def train_and_save(
 
 
 def load_model(path: str) -> PipelineModel:
+    """Load a saved pipeline; it assembles features and names classes itself."""
     return PipelineModel.load(path)
 
 

@@ -25,6 +25,7 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def valid_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded clicks that have both a parsable time and a page."""
     return decode_clicks(_log(spark, folder)).where("valid")
 
 

@@ -189,6 +189,7 @@ def long_trip_count(spark: SparkSession, folder: str, threshold: float = 50) ->
 
 
 def count_long_trips(trips: DataFrame, threshold: float = 50) -> DataFrame:
+    """Trips with trip_miles above ``threshold`` in any form of the trips table (text or Parquet)."""
     return count_rows(trips, F.col("trip_miles") > threshold)
 
 
@@ -350,6 +351,7 @@ def fleet_trips_typed_store(spark: SparkSession, folder: str, target: str | None
 
 
 def fleet_ddl() -> str:
+    """The fleet trip columns as a DDL column list, in table order."""
     return ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in FLEET_SCHEMA.fields)
 
 

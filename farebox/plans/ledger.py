@@ -26,6 +26,7 @@ def _ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalised_type():
+    """Transaction type trimmed and lower-cased, so spelling variants group together."""
     return F.lower(F.trim(F.col("TransactionType")))
 
 

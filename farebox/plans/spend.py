@@ -29,6 +29,7 @@ def _feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def valid_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded transactions that passed validation."""
     return decode_spend(_feed(spark, folder)).where("valid")
 
 
