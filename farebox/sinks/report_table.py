@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.session import sized_broadcast
+from farebox.session import run_dir, sized_broadcast
 from farebox.sinks.files import cluster_for_partitioned_write
 
 
@@ -58,15 +58,20 @@ def upsert_parquet(
         merged = kept.unionByName(incoming.select(*current.columns))
     else:
         merged = incoming
-    # Materialise before overwriting: the new partitions are computed from the old ones.
-    merged = merged.checkpoint(eager=True)
+    # The new partitions are computed from the old ones, so materialise them
+    # first, in a staging folder this call creates and removes.
+    staging = run_dir(spark, "upsert_staging")
+    merged.write.parquet(staging)
     (
-        cluster_for_partitioned_write(merged, partition_by)
+        cluster_for_partitioned_write(spark.read.parquet(staging), partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)
         .parquet(path)
     )
+    jvm = spark.sparkContext._jvm
+    staged = jvm.org.apache.hadoop.fs.Path(staging)
+    staged.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(staged, True)
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
