@@ -111,12 +111,13 @@ def zone_popularity(spark: SparkSession, folder: str) -> DataFrame:
 def unmatched_zone_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Location ids (NULL included) found in rides but not in zones, with
     pick-up and drop-off occurrence counts."""
-    rides = _rides(spark, folder)
-    ends = rides.select(
+    pairs = _pair_counts(_rides(spark, folder))
+    n = F.col("n")
+    ends = pairs.select(
         F.explode(
             F.array(
-                F.struct(F.col(PU).alias("location_id"), F.lit(1).alias("pu"), F.lit(0).alias("do")),
-                F.struct(F.col(DO).alias("location_id"), F.lit(0).alias("pu"), F.lit(1).alias("do")),
+                F.struct(F.col(PU).alias("location_id"), n.alias("pu"), F.lit(0).cast("bigint").alias("do")),
+                F.struct(F.col(DO).alias("location_id"), F.lit(0).cast("bigint").alias("pu"), n.alias("do")),
             )
         ).alias("e")
     ).select("e.*")
