@@ -4,6 +4,7 @@ import datetime as dt
 import math
 from collections import Counter
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from farebox.plans import clicks, fleet, ledger, rides, spend
@@ -134,3 +135,42 @@ def test_stream_sliding_counts_within_bounds(spark, folder, tmp_path):
     got = {(r.windowStart, r.page): r["count"] for r in click_sliding_window_counts_stream(spark, topic, str(tmp_path / "s")).collect()}
     assert set(got) <= set(all_counts) and all(got[k] <= all_counts[k] for k in got)
     assert len(got) >= 0.95 * len(all_counts)
+
+
+def test_stream_counts_respect_lateness_bounds_over_many_micro_batches(spark, folder, tmp_path):
+    from farebox.sources.topics import TOPIC_COLUMNS
+
+    log = read_table(spark, folder, "click_log")
+    ordered = log.withColumn("_slot", F.ntile(6).over(Window.orderBy("timestamp", "partition", "offset")))
+    topic = str(tmp_path / "topic")
+    for slot in range(1, 7):
+        ordered.where(F.col("_slot") == slot).select(*TOPIC_COLUMNS).write.parquet(f"{topic}/batch={slot}")
+    got = {
+        (r.windowStart, r.page): r["count"]
+        for r in click_window_counts_stream(spark, topic, str(tmp_path / "w"), max_files_per_trigger=1).collect()
+    }
+    msgs = sorted(
+        clicks.decode_clicks(log).where("valid").collect(), key=lambda r: (r.arrival, r.partition, r.offset)
+    )
+    epoch = dt.datetime(1970, 1, 1)
+    all_counts, on_time, top, i = Counter(), Counter(), None, 0
+    while i < len(msgs):
+        j = i
+        while j < len(msgs) and msgs[j].arrival == msgs[i].arrival:
+            j += 1
+        for r in msgs[i:j]:
+            ms = int((r.event_time - epoch).total_seconds() * 1000)
+            key = (epoch + dt.timedelta(milliseconds=ms // 15000 * 15000), r.page)
+            all_counts[key] += 1
+            if top is None or ms >= top - 200:
+                on_time[key] += 1
+        for r in msgs[i:j]:
+            ms = int((r.event_time - epoch).total_seconds() * 1000)
+            top = ms if top is None else max(top, ms)
+        i = j
+    closed_end = epoch + dt.timedelta(milliseconds=top - 200) if top is not None else None
+    for key, n in got.items():
+        assert on_time[key] <= n <= all_counts[key]
+    for key, n in on_time.items():
+        if n and key[0] + dt.timedelta(seconds=15) <= closed_end:
+            assert key in got
