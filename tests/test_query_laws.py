@@ -174,3 +174,43 @@ def test_stream_counts_respect_lateness_bounds_over_many_micro_batches(spark, fo
     for key, n in on_time.items():
         if n and key[0] + dt.timedelta(seconds=15) <= closed_end:
             assert key in got
+
+
+def test_spend_upsert_respects_lateness_bounds_over_many_micro_batches(spark, folder, tmp_path):
+    from farebox.sources.topics import TOPIC_COLUMNS
+    from farebox.streaming.spend import spend_report_upsert_stream
+
+    feed = read_table(spark, folder, "spend_feed")
+    decoded = decode_spend(feed)
+    # Arrival order: running maximum of valid event time within the partition, then partition, then offset.
+    running = F.max("event_time").over(
+        Window.partitionBy("partition").orderBy("offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    keyed = decoded.withColumn("_arrival", running).select("partition", "offset", "_arrival", "valid", "account_id", "amount", "event_time")
+    slots = keyed.withColumn(
+        "_slot", F.ntile(6).over(Window.orderBy(F.asc_nulls_first("_arrival"), "partition", "offset"))
+    ).select("partition", "offset", "_slot")
+    topic = str(tmp_path / "topic")
+    staged = feed.join(slots, ["partition", "offset"])
+    for slot in range(1, 7):
+        staged.where(F.col("_slot") == slot).select(*TOPIC_COLUMNS).write.parquet(f"{topic}/batch={slot}")
+    got = {
+        (r.account_id, r.log_ts): r.amount
+        for r in spend_report_upsert_stream(spark, topic, str(tmp_path / "w"), max_files_per_trigger=1).collect()
+    }
+    rows = sorted(
+        keyed.collect(),
+        key=lambda r: (r._arrival is not None, r._arrival or dt.datetime.min, r.partition, r.offset),
+    )
+    upper, lower, top = Counter(), Counter(), None
+    for r in rows:
+        if not r.valid:
+            continue
+        key = (r.account_id, r.event_time.replace(minute=0, second=0, microsecond=0))
+        upper[key] += r.amount
+        if top is None or r.event_time >= top - dt.timedelta(minutes=1):
+            lower[key] += r.amount
+        top = r.event_time if top is None else max(top, r.event_time)
+    for key, amount in got.items():
+        assert lower[key] <= amount <= upper[key]
+    assert set(got) <= set(upper)
