@@ -4,6 +4,8 @@ import datetime as dt
 import math
 from collections import Counter
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -137,22 +139,31 @@ def test_stream_sliding_counts_within_bounds(spark, folder, tmp_path):
     assert len(got) >= 0.95 * len(all_counts)
 
 
-def test_stream_counts_respect_lateness_bounds_over_many_micro_batches(spark, folder, tmp_path):
+@pytest.mark.parametrize("sliding", [False, True])
+def test_stream_counts_respect_lateness_bounds_over_many_micro_batches(spark, folder, tmp_path, sliding):
     from farebox.sources.topics import TOPIC_COLUMNS
+    from farebox.streaming.clicks import click_sliding_window_counts_stream
 
     log = read_table(spark, folder, "click_log")
     ordered = log.withColumn("_slot", F.ntile(6).over(Window.orderBy("timestamp", "partition", "offset")))
     topic = str(tmp_path / "topic")
     for slot in range(1, 7):
         ordered.where(F.col("_slot") == slot).select(*TOPIC_COLUMNS).write.parquet(f"{topic}/batch={slot}")
+    job = click_sliding_window_counts_stream if sliding else click_window_counts_stream
+    size_ms, slide_ms = (60_000, 15_000) if sliding else (15_000, 15_000)
     got = {
         (r.windowStart, r.page): r["count"]
-        for r in click_window_counts_stream(spark, topic, str(tmp_path / "w"), max_files_per_trigger=1).collect()
+        for r in job(spark, topic, str(tmp_path / "w"), max_files_per_trigger=1).collect()
     }
     msgs = sorted(
         clicks.decode_clicks(log).where("valid").collect(), key=lambda r: (r.arrival, r.partition, r.offset)
     )
     epoch = dt.datetime(1970, 1, 1)
+
+    def windows(ms):
+        last = ms // slide_ms * slide_ms
+        return [epoch + dt.timedelta(milliseconds=start) for start in range(last, ms - size_ms, -slide_ms)]
+
     all_counts, on_time, top, i = Counter(), Counter(), None, 0
     while i < len(msgs):
         j = i
@@ -160,10 +171,10 @@ def test_stream_counts_respect_lateness_bounds_over_many_micro_batches(spark, fo
             j += 1
         for r in msgs[i:j]:
             ms = int((r.event_time - epoch).total_seconds() * 1000)
-            key = (epoch + dt.timedelta(milliseconds=ms // 15000 * 15000), r.page)
-            all_counts[key] += 1
-            if top is None or ms >= top - 200:
-                on_time[key] += 1
+            for start in windows(ms):
+                all_counts[(start, r.page)] += 1
+                if top is None or ms >= top - 200:
+                    on_time[(start, r.page)] += 1
         for r in msgs[i:j]:
             ms = int((r.event_time - epoch).total_seconds() * 1000)
             top = ms if top is None else max(top, ms)
@@ -172,7 +183,7 @@ def test_stream_counts_respect_lateness_bounds_over_many_micro_batches(spark, fo
     for key, n in got.items():
         assert on_time[key] <= n <= all_counts[key]
     for key, n in on_time.items():
-        if n and key[0] + dt.timedelta(seconds=15) <= closed_end:
+        if n and key[0] + dt.timedelta(milliseconds=size_ms) <= closed_end:
             assert key in got
 
 
