@@ -225,3 +225,20 @@ def test_spend_upsert_respects_lateness_bounds_over_many_micro_batches(spark, fo
     for key, amount in got.items():
         assert lower[key] <= amount <= upper[key]
     assert set(got) <= set(upper)
+
+
+def test_stream_dedup_exact_over_many_micro_batches(spark, folder, tmp_path):
+    from farebox.sources.topics import TOPIC_COLUMNS
+    from farebox.streaming.clicks import CLICK_STREAM_DEDUP_SQL, click_stream_dedup_stream
+
+    log = read_table(spark, folder, "click_log")
+    ordered = log.withColumn("_slot", F.ntile(5).over(Window.orderBy("timestamp", "partition", "offset")))
+    topic = str(tmp_path / "topic")
+    for slot in range(1, 6):
+        ordered.where(F.col("_slot") == slot).select(*TOPIC_COLUMNS).write.parquet(f"{topic}/batch={slot}")
+    got = sorted(
+        tuple(r)
+        for r in click_stream_dedup_stream(spark, topic, str(tmp_path / "w"), max_files_per_trigger=1).collect()
+    )
+    want = duck(folder).execute(CLICK_STREAM_DEDUP_SQL).fetchall()
+    assert got == sorted(want)
