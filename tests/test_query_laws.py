@@ -14,7 +14,7 @@ from farebox.operators.messages import decode_spend
 from farebox.operators.windows import tumbling_count
 from farebox.sources.tables import read_table
 from farebox.streaming.clicks import click_sliding_window_counts_stream, click_window_counts_stream
-from tests.conftest import duck
+from tests.conftest import assert_same_rows, duck
 
 
 def _rank_ok(values, v, q, tol):
@@ -139,16 +139,22 @@ def test_stream_sliding_counts_within_bounds(spark, folder, tmp_path):
     assert len(got) >= 0.95 * len(all_counts)
 
 
+def _stage_in_arrival_slots(log, topic, slots, order=("timestamp", "partition", "offset")):
+    """Write a topic table as ``slots`` files in arrival order, one micro-batch each when capped."""
+    from farebox.sources.topics import TOPIC_COLUMNS
+
+    ordered = log.withColumn("_slot", F.ntile(slots).over(Window.orderBy(*order)))
+    for slot in range(1, slots + 1):
+        ordered.where(F.col("_slot") == slot).select(*TOPIC_COLUMNS).write.parquet(f"{topic}/batch={slot}")
+
+
 @pytest.mark.parametrize("sliding", [False, True])
 def test_stream_counts_respect_lateness_bounds_over_many_micro_batches(spark, folder, tmp_path, sliding):
-    from farebox.sources.topics import TOPIC_COLUMNS
     from farebox.streaming.clicks import click_sliding_window_counts_stream
 
     log = read_table(spark, folder, "click_log")
-    ordered = log.withColumn("_slot", F.ntile(6).over(Window.orderBy("timestamp", "partition", "offset")))
     topic = str(tmp_path / "topic")
-    for slot in range(1, 7):
-        ordered.where(F.col("_slot") == slot).select(*TOPIC_COLUMNS).write.parquet(f"{topic}/batch={slot}")
+    _stage_in_arrival_slots(log, topic, 6)
     job = click_sliding_window_counts_stream if sliding else click_window_counts_stream
     size_ms, slide_ms = (60_000, 15_000) if sliding else (15_000, 15_000)
     got = {
@@ -228,17 +234,18 @@ def test_spend_upsert_respects_lateness_bounds_over_many_micro_batches(spark, fo
 
 
 def test_stream_dedup_exact_over_many_micro_batches(spark, folder, tmp_path):
-    from farebox.sources.topics import TOPIC_COLUMNS
     from farebox.streaming.clicks import CLICK_STREAM_DEDUP_SQL, click_stream_dedup_stream
 
-    log = read_table(spark, folder, "click_log")
-    ordered = log.withColumn("_slot", F.ntile(5).over(Window.orderBy("timestamp", "partition", "offset")))
     topic = str(tmp_path / "topic")
-    for slot in range(1, 6):
-        ordered.where(F.col("_slot") == slot).select(*TOPIC_COLUMNS).write.parquet(f"{topic}/batch={slot}")
-    got = sorted(
-        tuple(r)
-        for r in click_stream_dedup_stream(spark, topic, str(tmp_path / "w"), max_files_per_trigger=1).collect()
-    )
-    want = duck(folder).execute(CLICK_STREAM_DEDUP_SQL).fetchall()
-    assert got == sorted(want)
+    _stage_in_arrival_slots(read_table(spark, folder, "click_log"), topic, 5)
+    out = click_stream_dedup_stream(spark, topic, str(tmp_path / "w"), max_files_per_trigger=1)
+    assert_same_rows(out, duck(folder).execute(CLICK_STREAM_DEDUP_SQL).fetchall())
+
+
+def test_arrival_counts_exact_over_many_micro_batches(spark, folder, tmp_path):
+    from farebox.streaming.clicks import CLICK_COUNTS_ARRIVAL_TIME_SQL, click_counts_arrival_stream
+
+    topic = str(tmp_path / "topic")
+    _stage_in_arrival_slots(read_table(spark, folder, "click_log"), topic, 5)
+    out = click_counts_arrival_stream(spark, topic, str(tmp_path / "w"), max_files_per_trigger=1)
+    assert_same_rows(out, duck(folder).execute(CLICK_COUNTS_ARRIVAL_TIME_SQL).fetchall())
