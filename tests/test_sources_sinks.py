@@ -213,3 +213,14 @@ def test_click_time_format_is_a_parameter(spark):
     )
     row = decode_clicks(log, "dd-MM-yyyy hh:mm:ss:SSS").first()
     assert row.valid and row.event_time.hour == 1
+
+
+def test_command_line_runs_a_job(spark, folder, tmp_path):
+    from farebox.__main__ import main, resolve
+    from farebox.plans.fleet import monthly_trip_trend
+
+    assert resolve("plans.fleet.monthly_trip_trend") is monthly_trip_trend
+    main(["plans.fleet.monthly_trip_trend", folder, "--out", str(tmp_path / "trend")])
+    assert spark.read.parquet(str(tmp_path / "trend")).count() == monthly_trip_trend(spark, folder).count()
+    with pytest.raises(SystemExit):
+        resolve("zone_popularity")
