@@ -224,3 +224,22 @@ def test_command_line_runs_a_job(spark, folder, tmp_path):
     assert spark.read.parquet(str(tmp_path / "trend")).count() == monthly_trip_trend(spark, folder).count()
     with pytest.raises(SystemExit):
         resolve("zone_popularity")
+
+
+def test_compaction_numbers_lines_across_file_blocks(spark, tmp_path):
+    src = tmp_path / "stage"
+    (src / "f").mkdir(parents=True)
+    big = "".join(f"row-{i:05d},{'x' * (i % 40)}\n" for i in range(3000))
+    (src / "f" / "a.csv").write_text(big, encoding="utf-8")
+    (src / "f" / "b.csv").write_text("tail\n", encoding="utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        blocks = spark.read.text(str(src / "f" / "a.csv")).rdd.getNumPartitions()
+        lines = staging.folder_lines(spark, str(src))
+        got = [(r.line_no, r.line) for r in lines.orderBy("line_no").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = list(enumerate(big.split("\n")[:-1] + ["tail"], start=1))
+    assert blocks > 1
+    assert got == want
