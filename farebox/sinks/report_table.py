@@ -13,7 +13,6 @@ Two backends:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farebox.session import run_dir, sized_broadcast
 from farebox.sinks.files import cluster_for_partitioned_write

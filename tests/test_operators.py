@@ -3,7 +3,6 @@
 import datetime as dt
 import random
 
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from farebox.functions.bands import assign_bands
