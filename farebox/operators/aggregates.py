@@ -52,12 +52,17 @@ def distinct_values(df: DataFrame, columns: list[str], limit: int = 10) -> DataF
 
 
 def count_by_month(df: DataFrame, ts: Column | str, name: str = "month", count_name: str = "count") -> DataFrame:
-    """Rows per 'yyyy-MM' of ``ts``; rows without a time are left out."""
+    """Rows per 'yyyy-MM' of ``ts``; rows without a time are left out.
+
+    Rows are grouped by the month's first instant and only the per-month
+    results are formatted as text.
+    """
     ts = F.col(ts) if isinstance(ts, str) else ts
     return (
         df.where(ts.isNotNull())
-        .groupBy(F.date_format(ts, "yyyy-MM").alias(name))
+        .groupBy(F.date_trunc("month", ts).alias("_month"))
         .agg(F.count(F.lit(1)).alias(count_name))
+        .select(F.date_format("_month", "yyyy-MM").alias(name), count_name)
     )
 
 
