@@ -30,15 +30,15 @@ def _col(c) -> Column:
 
 
 def _iso_text(c: Column, fmt: str) -> Column | None:
-    """The same instant as 'yyyy-MM-dd HH:mm:ss[.SSS]' text, for the formats the feeds use."""
+    """The same instant as 'yyyy-MM-dd HH:mm:ss' text, for the ride and fleet formats.
+
+    Click times ('dd-MM-yyyy HH:mm:ss:SSS') would need their fields
+    reordered; that measured slower than the pattern parser, so they keep it.
+    """
     if fmt == RIDE_TIME_FORMAT:
         return c
     if fmt == FLEET_TIME_FORMAT:
         return F.substring(c, 1, 19)
-    if fmt == CLICK_TIME_FORMAT:
-        year, month, day = F.substring(c, 7, 4), F.substring(c, 4, 2), F.substring(c, 1, 2)
-        clock, millis = F.substring(c, 12, 8), F.substring(c, 21, 3)
-        return F.concat(year, F.lit("-"), month, F.lit("-"), day, F.lit(" "), clock, F.lit("."), millis)
     return None
 
 
@@ -46,9 +46,9 @@ def strict_time(c, fmt: str = RIDE_TIME_FORMAT, shape: str = RIDE_TIME_SHAPE) ->
     """Parse text to a timestamp only when it has exactly the given shape.
 
     Impossible dates and times (month 13, February 30, hour 24) give NULL.
-    For the feeds' own formats the checked text is rearranged to ISO form
-    and cast, which is about twice as fast as a pattern parser; other
-    patterns go through ``try_to_timestamp``.
+    For the ride and fleet formats the checked text is cast directly (about
+    twice as fast as a pattern parser on large inputs); other patterns go
+    through ``try_to_timestamp``.
     """
     c = _col(c)
     iso = _iso_text(c, fmt)
