@@ -30,18 +30,13 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, carry: list[str] | Non
     words = docs.select(
         *carry, F.monotonically_increasing_id().alias("row"), split_words(ascii_lower(F.col("text"))).alias("w")
     )
-    size = F.size("w")
-    shingle = F.transform(
-        F.sequence(F.lit(0), size - shingle_words),
-        lambda i: F.xxhash64(F.concat_ws(" ", *[F.get("w", i + k) for k in range(shingle_words)])),
-    )
-    hashes = (
-        F.when(size >= shingle_words, shingle)
-        .when(size > 0, F.array(F.xxhash64(F.array_join("w", " "))))
-        .otherwise(F.array().cast("array<bigint>"))
-    )
+    # Exploding positions keeps the hashing in generated code; get() gives NULL
+    # beyond the last word, which concat_ws leaves out.
+    last = F.greatest(F.size("w") - shingle_words, F.lit(0))
+    shingles = words.select("*", F.explode(F.sequence(F.lit(0), last)).alias("i"))
+    parts = [F.get("w", F.col("i") + k) for k in range(shingle_words)]
     votes = (
-        words.select(*carry, "row", F.explode_outer(hashes).alias("h"))
+        shingles.select(*carry, "row", F.when(F.size("w") > 0, F.xxhash64(F.concat_ws(" ", *parts))).alias("h"))
         .groupBy("row", *carry)
         .agg(
             F.count("h").alias("n"),
