@@ -65,3 +65,14 @@ def with_row_key(docs: DataFrame) -> tuple[DataFrame, list[str]]:
         *columns_of(docs), F.xxhash64("doc_id", "text").alias(long_key), F.hash("text", "doc_id").alias(short_key)
     )
     return keyed, [long_key, short_key]
+
+
+def computed_once(df: DataFrame, keep: list[str], values: dict[str, Column]) -> DataFrame:
+    """The ``keep`` columns and ``values``, each value evaluated once per row.
+
+    Spark moves a filter below the projection it reads from and then repeats
+    that projection's expressions inside the filter. It cannot move one below
+    a generator, so the values come out of a one-row generator.
+    """
+    row = F.struct(*[v.alias(name) for name, v in values.items()])
+    return df.select(*keep, F.inline(F.array(row)))

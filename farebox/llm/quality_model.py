@@ -17,7 +17,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm.common import columns_of, count_chars, split_words, staged
+from farebox.llm.common import columns_of, computed_once, count_chars, split_words, staged
 from farebox.llm.quality_rules import STOP_WORDS, SYMBOLS
 from farebox.sources.tables import read_table
 
@@ -46,7 +46,7 @@ def with_statistics(docs: DataFrame, carry: list[Column]) -> DataFrame:
         words / F.greatest(F.size(F.split("t", "\n")), F.lit(1)),
     ]
     names = [f"carry_{i}" for i in range(len(carry))]
-    return rows.select(*names, *[v.cast("double").alias(f) for v, f in zip(values, FEATURES)])
+    return computed_once(rows, names, {f: v.cast("double") for v, f in zip(values, FEATURES)})
 
 
 Rule = tuple[tuple[str, str, float], ...]

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm.common import columns_of, count_chars, split_words
+from farebox.llm.common import columns_of, computed_once, count_chars, split_words
 from farebox.sources.tables import read_table
 
 SYMBOLS = r"#*$%&|<>"
@@ -106,7 +106,7 @@ def text_counts(docs: DataFrame, carry: list[Column], repeats: bool = True) -> D
             lambda done: done["words"],
         )
         counts["n_repeat_words"] = covered
-    return rows.select(*own, *[c.cast("long").alias(name) for name, c in counts.items()])
+    return computed_once(rows, own, {name: c.cast("long") for name, c in counts.items()})
 
 
 def verdict(thresholds: tuple[Threshold, ...] = THRESHOLDS) -> Column:
