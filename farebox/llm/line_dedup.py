@@ -27,10 +27,13 @@ def repeated_lines(docs: DataFrame, keys: list[str], min_chars: int, min_docs: i
         ),
         "line_hashes",
     )
-    shared = (
+    # Written first: adaptive execution splits a frequent line's join partition
+    # only where both sides come straight from a shuffle.
+    shared = staged(
         hashed.groupBy("line_hash", "line_check")
         .agg(F.count_distinct("doc_id").alias("holders"), F.min("doc_id").alias("keeper"))
-        .where(F.col("holders") >= min_docs)
+        .where(F.col("holders") >= min_docs),
+        "shared_lines",
     )
     return (
         hashed.join(shared, ["line_hash", "line_check"])

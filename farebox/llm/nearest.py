@@ -206,7 +206,13 @@ def nearest_neighbours(
         )
     )
     in_vector = Window.partitionBy("key").orderBy("vec_id")
-    members = rows.select("key", "vec_id").withColumn("n", F.row_number().over(in_vector)).where(F.col("n") <= k + 1)
+    members = staged(
+        rows.select("key", "vec_id")
+        .withColumn("n", F.row_number().over(in_vector))
+        .where(F.col("n") <= k + 1)
+        .select("key", "vec_id"),
+        "vector_members",
+    )
     of_query = Window.partitionBy("query_key").orderBy(F.desc("score"), "vec_id")
     best = (
         hits.join(members, F.col("vector_key") == F.col("key"))

@@ -148,7 +148,8 @@ def near_duplicate_groups(
         "simhash_roots",
     )
     first = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    groups = rooted.join(first, "root").select("fingerprint", "root", "component_id")
+    # Written first, so that the join below can split a fingerprint with many copies.
+    groups = staged(rooted.join(first, "root").select("fingerprint", "root", "component_id"), "simhash_groups")
     return each.join(groups, "fingerprint").select(*carry, "fingerprint", "component_id", "root")
 
 
