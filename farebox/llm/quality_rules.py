@@ -123,12 +123,12 @@ def verdict(thresholds: tuple[Threshold, ...] = THRESHOLDS) -> Column:
     return passed
 
 
-BASE_FAILED = (F.col("n_words") < 10) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 20)
+BASE_FAILED = "n_words < 10 OR n_repeat_words * 100 > n_words * 20"
 
 
 def judge(docs: DataFrame, carry: list[Column], thresholds: tuple[Threshold, ...] = THRESHOLDS) -> DataFrame:
     """``text_counts`` with ``base_failed`` (too short or repetitive) and ``kept``."""
-    counts = text_counts(docs, carry).withColumn("base_failed", BASE_FAILED)
+    counts = text_counts(docs, carry).withColumn("base_failed", F.expr(BASE_FAILED))
     return counts.withColumn("kept", ~F.col("base_failed") & verdict(thresholds))
 
 
