@@ -2,7 +2,8 @@
 
 from farebox.functions.parsing import (
     CLICK_TIME_FORMAT,
-    click_fields,
+    click_document,
+    click_time,
     decode_utf8,
     double_text,
     fleet_time,
@@ -15,7 +16,8 @@ __all__ = [
     "CLICK_TIME_FORMAT",
     "MILE_BANDS",
     "assign_bands",
-    "click_fields",
+    "click_document",
+    "click_time",
     "decode_utf8",
     "double_text",
     "fleet_time",

@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 
 # Ride times: 'yyyy-MM-dd HH:mm:ss', taken as UTC.
 RIDE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-RIDE_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+RIDE_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # Fleet trip times: the same followed by a literal ' UTC'.
 FLEET_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss 'UTC'"
-FLEET_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC$"
+FLEET_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC\z"
 
 # Click event times on the wire: 'dd-MM-yyyy HH:mm:ss:SSS' on a 24-hour clock.
 CLICK_TIME_FORMAT = "dd-MM-yyyy HH:mm:ss:SSS"
-CLICK_TIME_SHAPE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}:[0-9]{3}$"
+CLICK_TIME_SHAPE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}:[0-9]{3}\z"
 
-INTEGER_SHAPE = r"^[+-]?[0-9]+$"
+INTEGER_SHAPE = r"^[+-]?[0-9]+\z"
 
 
 def _col(c) -> Column:
@@ -66,18 +66,25 @@ def decode_utf8(c) -> Column:
     return F.make_valid_utf8(_col(c).cast("string"))
 
 
-def click_fields(value, ts_format: str = CLICK_TIME_FORMAT) -> Column:
-    """Decode a click message into ``struct<event_time timestamp, page string>``.
+def click_document(value) -> Column:
+    """A click message as ``struct<timestamp string, page string>``, NULL unless it is one JSON object.
 
-    The value must be a JSON object; a missing, NULL or badly shaped time
-    gives a NULL event_time, a missing page a NULL page.
+    The value is read as the only element of a JSON array: a parser of single
+    objects would stop after the first and accept whatever follows it.
     """
-    doc = F.from_json(decode_utf8(value), "timestamp STRING, page STRING")
-    shape = CLICK_TIME_SHAPE if ts_format == CLICK_TIME_FORMAT else r".+"
-    return F.struct(
-        strict_time(doc["timestamp"], ts_format, shape).alias("event_time"),
-        doc["page"].alias("page"),
+    text = decode_utf8(value)
+    items = F.from_json(
+        F.concat(F.lit("["), text, F.lit("]")),
+        "array<struct<timestamp:string,page:string>>",
+        {"allowSingleQuotes": "false"},
     )
+    is_object = text.rlike(r"^\s*\{")
+    return F.when(is_object & (F.size(items) == 1), F.get(items, F.lit(0)))
+
+
+def click_time(text, ts_format: str = CLICK_TIME_FORMAT) -> Column:
+    """The event time of a click; NULL for text of any other shape."""
+    return strict_time(text, ts_format, CLICK_TIME_SHAPE if ts_format == CLICK_TIME_FORMAT else r".+")
 
 
 def spend_fields(value) -> Column:

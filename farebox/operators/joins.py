@@ -1,7 +1,7 @@
 """Dimension lookups.
 
-Dimensions are broadcast only after ``sized_broadcast`` has proven them
-small; larger ones fall back to a shuffle join. Jobs that only need counts
+Nothing here forces a broadcast: Spark broadcasts a side whose measured size is
+small and shuffles otherwise. Jobs that only need counts
 pre-aggregate the fact table on the lookup keys first, so the join sees at
 most one row per key combination instead of every fact row.
 """
@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farebox.session import sized_broadcast
-
 
 def lookup_columns(
     facts: DataFrame,
@@ -21,16 +19,13 @@ def lookup_columns(
     fact_key: str,
     dim_key: str,
     columns: dict[str, str],
-    proven_small: bool = False,
 ) -> DataFrame:
     """Left-join ``dim`` on ``fact_key == dim_key`` and add ``columns`` (dim name -> new name).
 
     Facts without a match keep their row with NULLs. ``dim_key`` must be
-    unique in ``dim`` or fact rows multiply. ``proven_small`` says ``dim``
-    already passed ``sized_broadcast`` (one proof serves several lookups).
+    unique in ``dim`` or fact rows multiply.
     """
     side = dim.select(F.col(dim_key).alias("_lk"), *[F.col(s).alias(t) for s, t in columns.items()])
-    side = F.broadcast(side) if proven_small else sized_broadcast(side)
     return facts.join(side, facts[fact_key] == side["_lk"], "left").drop("_lk")
 
 
@@ -51,7 +46,7 @@ def lookup_either_key(
     a, b = fact_keys
     cols = [dim_key, *[c for c in columns if c != dim_key]]
     entry_type = T.StructType([dim.schema[c] for c in cols])
-    small = sized_broadcast(dim.select(*cols))
+    small = dim.select(*cols)
     sa = small.select(F.col(dim_key).alias("_ka"), F.struct(*cols).alias("_ea"))
     sb = small.select(F.col(dim_key).alias("_kb"), F.struct(*cols).alias("_eb"))
     joined = facts.join(sa, facts[a] == sa["_ka"], "left").join(sb, facts[b] == sb["_kb"], "left")

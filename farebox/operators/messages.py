@@ -10,24 +10,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.parsing import CLICK_TIME_FORMAT, click_fields, decode_utf8, spend_fields
+from farebox.functions.parsing import CLICK_TIME_FORMAT, click_document, click_time, decode_utf8, spend_fields
 
 
 def parse_json_stream(stream: DataFrame, ts_format: str = CLICK_TIME_FORMAT) -> DataFrame:
     """Turn a topic of JSON clicks into typed rows, keeping the message text.
 
-    ``partition, offset, arrival, value, event_time, page, valid``; a
+    ``partition, offset, arrival, value, event_time, page, message, valid``, where
+    ``message`` holds the bytes as received; a
     message that is not a JSON object, or lacks a parsable time or a page,
-    has ``valid`` false. One projection, so it serves batch and stream alike.
+    has ``valid`` false. Serves batch and stream alike. The document comes out
+    of a one-row generator: filters on its fields cannot move below that, where
+    they would decode the JSON again.
     """
-    c = click_fields("value", ts_format)
-    return stream.select(
+    decoded = stream.select(
         "partition",
         "offset",
         F.col("timestamp").alias("arrival"),
         decode_utf8("value").alias("value"),
-        c["event_time"].alias("event_time"),
-        c["page"].alias("page"),
+        F.col("value").alias("message"),
+        F.inline(F.array(F.struct(click_document("value").alias("doc")))),
+    )
+    return decoded.select(
+        "partition",
+        "offset",
+        "arrival",
+        "value",
+        click_time(F.col("doc.timestamp"), ts_format).alias("event_time"),
+        F.col("doc.page").alias("page"),
+        "message",
     ).withColumn("valid", F.col("event_time").isNotNull() & F.col("page").isNotNull())
 
 

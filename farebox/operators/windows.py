@@ -126,21 +126,13 @@ def tumbling_count(
     )
 
 
-def arrival_time_count(
-    stream: DataFrame,
-    key: str,
-    arrival: str | None = "arrival",
-    size: str = "15 seconds",
-    state_delay: str = "1 minute",
-) -> DataFrame:
+def arrival_time_count(clicks: DataFrame, key: str, arrival: str | None = "arrival", size: str = "15 seconds") -> DataFrame:
     """``tumbling_count`` over arrival time instead of event time.
 
     ``arrival`` names a recorded arrival column (a topic's record time); with
-    ``None`` the processing clock of each micro-batch is used instead. Meant
-    for update mode; the watermark on arrival time only bounds how long open
-    windows are kept.
+    ``None`` the clock at processing is used instead. Counts add up, so a
+    stream counts each micro-batch on its own.
     """
     if arrival is None:
-        stream = stream.withColumn("_processed_at", F.current_timestamp())
-        arrival = "_processed_at"
-    return tumbling_count(stream.withWatermark(arrival, state_delay), key, arrival, size)
+        clicks, arrival = clicks.withColumn("_processed_at", F.current_timestamp()), "_processed_at"
+    return tumbling_count(clicks, key, arrival, size)

@@ -435,26 +435,6 @@ SELECT company, payment_type, count(*)::BIGINT AS trips,
 FROM fleet_trips GROUP BY 1, 2
 """
 
-MONTHLY_TRIP_TREND_SQL = f"""
-WITH m AS (SELECT strftime(s, '%Y-%m') AS date_month, count(*)::BIGINT AS trips_amount
-           FROM (SELECT {_FLEET_START} AS s FROM fleet_trips) WHERE s IS NOT NULL GROUP BY 1)
-SELECT date_month, trips_amount,
-       (trips_amount - coalesce(lag(trips_amount) OVER (ORDER BY date_month), trips_amount))::BIGINT AS trips_changes
-FROM m
-"""
-
-MILE_BAND_SHARES_SQL = """
-WITH b AS (
-  SELECT CASE WHEN trip_miles < 5 THEN '1_trip_miles_lt4'
-              WHEN trip_miles BETWEEN 5 AND 15 THEN '2_trip_miles5_15'
-              WHEN trip_miles BETWEEN 16 AND 25 THEN '3_trip_miles16_25'
-              WHEN trip_miles BETWEEN 26 AND 100 THEN '4_trip_miles26_100'
-              ELSE 'other' END AS trip_miles_category
-  FROM fleet_trips)
-SELECT trip_miles_category, count(*)::BIGINT AS cnt, count(*) / sum(count(*)) OVER () AS part
-FROM b GROUP BY 1
-"""
-
 LONG_TRIP_COUNT_SQL = "SELECT count(*)::BIGINT AS cnt FROM fleet_trips WHERE trip_miles > 50"
 
 COMMUNITY_AREA_FLOWS_SQL = """

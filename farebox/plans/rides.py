@@ -17,7 +17,7 @@ from farebox.operators.aggregates import count_by_hour, positive_value_stats
 from farebox.operators.joins import lookup_columns, lookup_either_key
 from farebox.operators.rows import filter_rows, sort_rows
 from farebox.operators.windows import top_n_per_group, trailing_average
-from farebox.session import ensure_utc, run_dir, sized_broadcast
+from farebox.session import ensure_utc, run_dir
 from farebox.sinks.files import write_delimited, write_parquet, write_partitioned
 from farebox.sinks.report_table import write_jdbc
 from farebox.sources.tables import conform_schema, read_table, scan_csv_inferred, scan_parquet
@@ -124,16 +124,16 @@ def unmatched_zone_ids(spark: SparkSession, folder: str) -> DataFrame:
     per_id = ends.groupBy("location_id").agg(
         F.sum("pu").cast("bigint").alias("pickups"), F.sum("do").cast("bigint").alias("dropoffs")
     )
-    ids = sized_broadcast(_zones(spark, folder).select(F.col("LocationID").alias("location_id")))
+    ids = _zones(spark, folder).select(F.col("LocationID").alias("location_id"))
     return per_id.join(ids, "location_id", "left_anti").orderBy(F.asc_nulls_first("location_id"))
 
 
 def zone_pair_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Rides between pick-up and drop-off boroughs (NULL when an id matches no zone)."""
     pairs = _pair_counts(_rides(spark, folder))
-    zones = sized_broadcast(_zones(spark, folder).select("LocationID", "Borough"))
-    named = lookup_columns(pairs, zones, PU, "LocationID", {"Borough": "pickup_borough"}, proven_small=True)
-    named = lookup_columns(named, zones, DO, "LocationID", {"Borough": "dropoff_borough"}, proven_small=True)
+    zones = _zones(spark, folder).select("LocationID", "Borough")
+    named = lookup_columns(pairs, zones, PU, "LocationID", {"Borough": "pickup_borough"})
+    named = lookup_columns(named, zones, DO, "LocationID", {"Borough": "dropoff_borough"})
     return named.groupBy("pickup_borough", "dropoff_borough").agg(F.sum("n").cast("bigint").alias("trips"))
 
 
@@ -147,12 +147,12 @@ def rides_zone_enrichment(spark: SparkSession, folder: str, ride_columns: list[s
     default the identifying ones; pass ``RIDE_COLUMNS`` for all seventeen).
     """
     rides = _rides(spark, folder)
-    zones = sized_broadcast(_zones(spark, folder).select("LocationID", "Zone", "Borough"))
+    zones = _zones(spark, folder).select("LocationID", "Zone", "Borough")
     out = lookup_columns(
-        rides, zones, PU, "LocationID", {"Zone": "pickup_zone", "Borough": "pickup_borough"}, proven_small=True
+        rides, zones, PU, "LocationID", {"Zone": "pickup_zone", "Borough": "pickup_borough"}
     )
     out = lookup_columns(
-        out, zones, DO, "LocationID", {"Zone": "dropoff_zone", "Borough": "dropoff_borough"}, proven_small=True
+        out, zones, DO, "LocationID", {"Zone": "dropoff_zone", "Borough": "dropoff_borough"}
     )
     keep = ride_columns or ENRICHMENT_RIDE_COLUMNS
     return out.select(*keep, "pickup_zone", "pickup_borough", "dropoff_zone", "dropoff_borough")
@@ -161,7 +161,7 @@ def rides_zone_enrichment(spark: SparkSession, folder: str, ride_columns: list[s
 def top_pickup_zones_per_borough(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """The ``n`` zones with most pick-ups within each borough."""
     per_zone = _rides(spark, folder).groupBy(PU).agg(F.count(F.lit(1)).alias("pickups"))
-    zones = sized_broadcast(_zones(spark, folder).select("LocationID", "Zone", "Borough"))
+    zones = _zones(spark, folder).select("LocationID", "Zone", "Borough")
     joined = per_zone.join(zones, per_zone[PU] == zones["LocationID"]).drop(PU)
     ranked = top_n_per_group(joined, ["Borough"], [F.desc("pickups"), F.asc("LocationID")], n)
     return ranked.select("Borough", F.col("rank").cast("int"), "LocationID", "Zone", "pickups")
@@ -315,7 +315,7 @@ def ride_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """
     rides = _rides(spark, folder)
     distinct = rides.groupBy(*RIDE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    ids = sized_broadcast(_zones(spark, folder).select("LocationID"))
+    ids = _zones(spark, folder).select("LocationID")
     pu_ids = ids.select(F.col("LocationID").alias("_pu_hit"))
     do_ids = ids.select(F.col("LocationID").alias("_do_hit"))
     flagged = distinct.join(pu_ids, distinct[PU] == pu_ids["_pu_hit"], "left").join(

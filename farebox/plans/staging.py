@@ -24,7 +24,7 @@ HIDDEN_NAME = r"^[._].*"
 def is_selected(file_name) -> F.Column:
     """Directly in its folder, whole name matching ``.*csv``, not hidden."""
     name = F.col(file_name) if isinstance(file_name, str) else file_name
-    return (~name.contains("/")) & name.rlike(f"^{CSV_NAME}$") & ~name.rlike(HIDDEN_NAME)
+    return (~name.contains("/")) & name.rlike(rf"^{CSV_NAME}\z") & ~name.rlike(HIDDEN_NAME)
 
 
 def line_count(content) -> F.Column:
@@ -46,6 +46,11 @@ def staging_folder_line_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _path_part(index: int) -> F.Column:
+    """A name out of the file's URI; a '+' there is itself and not a space."""
+    return F.url_decode(F.replace(F.element_at(F.split("_path", "/"), index), F.lit("+"), F.lit("%2B")))
+
+
 def folder_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line of every selected file under ``root``, numbered per folder.
 
@@ -63,13 +68,11 @@ def folder_lines(spark: SparkSession, root: str) -> DataFrame:
         .select(
             F.col("value").alias("line"),
             F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_seq"),
         )
     )
-    parent = F.element_at(F.split("_path", "/"), -2)
-    lines = raw.withColumn("folder", F.url_decode(parent)).where(is_selected("file_name"))
+    lines = raw.select("*", _path_part(-2).alias("folder"), _path_part(-1).alias("file_name")).where(is_selected("file_name"))
     split_key = ["folder", "file_name", "_block"]
     numbered = lines.withColumn("_pos", F.row_number().over(Window.partitionBy(*split_key).orderBy("_seq")))
     sizes = lines.groupBy(*split_key).agg(F.count(F.lit(1)).alias("_n"))

@@ -18,14 +18,12 @@ def write_parquet(df: DataFrame, path: str, files: int | None = None) -> None:
 
 
 def cluster_for_partitioned_write(df: DataFrame, column: str) -> DataFrame:
-    """Order rows into tasks by (partition value, row hash) ranges.
+    """Bring rows of one partition value together, in tasks of similar size.
 
-    Each task then covers a narrow range of partition values and writes few
-    files, while a partition value holding a large share of the rows is
-    split across several tasks by the hash instead of landing in one.
+    Adaptive execution splits a value that holds a large share of the rows and
+    merges small ones from measured sizes, so the input is computed once.
     """
-    spread = F.xxhash64(*[F.col(c) for c in df.columns])
-    return df.repartitionByRange(F.col(column).asc_nulls_first(), spread)
+    return df.hint("rebalance", F.col(column))
 
 
 def write_partitioned(df: DataFrame, path: str, column: str) -> None:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.session import run_dir, sized_broadcast
+from farebox.session import run_dir
 from farebox.sinks.files import cluster_for_partitioned_write
 
 
@@ -46,12 +46,12 @@ def upsert_parquet(
     key. Only partitions present in ``df`` are rewritten.
     """
     spark = df.sparkSession
-    incoming = df.withColumn(partition_by, partition_expr)
+    incoming = df.withColumn(partition_by, partition_expr).persist()  # read three times below
     if _exists(spark, path):
         current = spark.read.parquet(path)
         touched = incoming.select(partition_by).distinct()
         kept = (
-            current.join(sized_broadcast(touched, 100_000), partition_by, "left_semi")
+            current.join(touched, partition_by, "left_semi")
             .join(incoming.select(*keys, partition_by), [*keys, partition_by], "left_anti")
         )
         merged = kept.unionByName(incoming.select(*current.columns))
@@ -61,6 +61,7 @@ def upsert_parquet(
     # first, in a staging folder this call creates and removes.
     staging = run_dir(spark, "upsert_staging")
     merged.write.parquet(staging)
+    incoming.unpersist()
     (
         cluster_for_partitioned_write(spark.read.parquet(staging), partition_by)
         .write.mode("overwrite")

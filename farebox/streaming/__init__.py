@@ -8,6 +8,6 @@ writes keyed by micro-batch id, which a replayed batch overwrites.
 available at start is processed.
 """
 
-from farebox.streaming.runner import changelog_latest, idempotent_batch_writer, run_resumable, topic_stream_sink
+from farebox.streaming.runner import idempotent_batch_writer, run_resumable, topic_stream_sink
 
-__all__ = ["changelog_latest", "idempotent_batch_writer", "run_resumable", "topic_stream_sink"]
+__all__ = ["idempotent_batch_writer", "run_resumable", "topic_stream_sink"]

@@ -7,10 +7,10 @@ in ``<work>/checkpoint*`` so that a restart resumes where it stopped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.parsing import CLICK_TIME_FORMAT, click_fields, decode_utf8
+from farebox.functions.parsing import CLICK_TIME_FORMAT, decode_utf8
 from farebox.operators.messages import parse_json_stream
 from farebox.operators.windows import arrival_time_count, bound_lateness, tumbling_count
 from farebox.session import ensure_utc, run_dir
@@ -18,7 +18,6 @@ from farebox.sources.tables import read_parquet_or_empty
 from farebox.sources.topics import TOPIC_DDL, stream_topic
 from farebox.streaming.runner import (
     await_side,
-    changelog_latest,
     idempotent_batch_writer,
     run_resumable,
     topic_stream_sink,
@@ -117,25 +116,25 @@ def click_sliding_window_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def click_counts_arrival_stream(
-    spark: SparkSession, topic_path: str, work: str, size: str = "15 seconds", state_delay: str = "1 minute",
-    trigger: dict | None = None, **source_options,
+    spark: SparkSession, topic_path: str, work: str, size: str = "15 seconds", trigger: dict | None = None,
+    **source_options,
 ) -> DataFrame:
     """Count valid clicks per page per window of arrival time.
 
-    Runs in update mode: every micro-batch writes the windows it changed to
-    a changelog, so the result is complete as soon as the stream is drained
-    (no window waits for later data). The watermark on arrival time only
-    bounds the state kept for open windows.
+    Every micro-batch writes the counts of its own messages, and reading adds
+    them up. No state is kept and nothing is ever late, however the topic's
+    partitions run ahead of each other.
     """
     valid, side = _set_aside(_source(spark, topic_path, **source_options), work, trigger)
-    counts = arrival_time_count(valid, "page", "arrival", size, state_delay)
+    write = idempotent_batch_writer(f"{work}/counts")
     run_resumable(
-        counts.writeStream.outputMode("update").foreachBatch(idempotent_batch_writer(f"{work}/changelog")),
+        valid.writeStream.foreachBatch(lambda batch, n: write(arrival_time_count(batch, "page", "arrival", size), n)),
         f"{work}/checkpoint",
         trigger,
     )
     await_side(side, trigger)
-    return changelog_latest(spark, f"{work}/changelog", ["windowStart", "page"], COUNT_SCHEMA)
+    counts = read_parquet_or_empty(spark, f"{work}/counts", COUNT_SCHEMA)
+    return counts.groupBy("windowStart", "windowEnd", "page").agg(F.sum("count").alias("count"))
 
 
 def click_counts_arrival_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,88 +175,46 @@ def click_log_archive(spark: SparkSession, folder: str) -> DataFrame:
     return click_log_archive_stream(spark, f"{folder.rstrip('/')}/click_log.parquet", f"{work}/archive", f"{work}/checkpoint")
 
 
-DEDUP_SCHEMA = "value STRING, first_arrival_us BIGINT, first_partition INT, first_offset BIGINT, deliveries BIGINT"
-DEDUP_STATE = "first_arrival_us BIGINT, first_partition INT, first_offset BIGINT, deliveries BIGINT"
-
+DEDUP_SCHEMA = """value BINARY, event_time TIMESTAMP, page STRING,
+    first STRUCT<arrival: TIMESTAMP, partition: INT, offset: BIGINT>, deliveries BIGINT"""
 
-def _deliveries(gap_us: int):
-    """Per-value state: the earliest delivery so far and the delivery count.
 
-    Every call emits the value's current row (update mode), and the state is
-    dropped once the watermark passes the first delivery plus the gap.
-    """
-    import pandas as pd
-
-    def update(key, batches, state):
-        (value,) = key
-        if state.hasTimedOut:
-            state.remove()
-            return
-        best = state.get if state.exists else None
-        count = best[3] if best else 0
-        for pdf in batches:
-            count += len(pdf)
-            top = pdf.sort_values(["arrival_us", "partition", "offset"]).iloc[0]
-            cand = (int(top["arrival_us"]), int(top["partition"]), int(top["offset"]))
-            if best is None or cand < tuple(best[:3]):
-                best = (*cand, count)
-        state.update((best[0], best[1], best[2], count))
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        state.setTimeoutTimestamp((max(best[0] + gap_us, wm_us + 1000) + 999) // 1000)
-        yield pd.DataFrame(
-            {
-                "value": [value],
-                "first_arrival_us": [best[0]],
-                "first_partition": [best[1]],
-                "first_offset": [best[2]],
-                "deliveries": [count],
-            }
-        )
-
-    return update
+def merge_deliveries(clicks: DataFrame, first: Column, deliveries: Column) -> DataFrame:
+    """One row per distinct message value: its earliest delivery and how many there were."""
+    return clicks.groupBy("value").agg(
+        F.min("event_time").alias("event_time"),
+        F.min("page").alias("page"),
+        F.min(first).alias("first"),
+        deliveries.cast("bigint").alias("deliveries"),
+    )
 
 
 def click_stream_dedup_stream(
-    spark: SparkSession, topic_path: str, work: str, gap_seconds: int = 60, trigger: dict | None = None,
-    **source_options,
+    spark: SparkSession, topic_path: str, work: str, trigger: dict | None = None, **source_options
 ) -> DataFrame:
     """Collapse repeated deliveries (identical value bytes) of valid clicks.
 
-    Deliveries of one click arrive within ``gap_seconds`` of the first, so a
-    value's state -- earliest delivery by (arrival, partition, offset) and
-    the count -- lives until the arrival-time watermark passes the first
-    delivery plus the gap. State is keyed and partitioned by value. Each
-    micro-batch writes the values it changed to a changelog (update mode),
-    so the result is complete once the stream is drained.
+    Every micro-batch writes the earliest delivery and the number of deliveries
+    of its own messages; reading merges these by value. No state is kept, so
+    repeats are found however late they come.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
     good, side = _set_aside(_source(spark, topic_path, **source_options), work, trigger)
-    deliveries = (
-        good.select("value", "arrival", F.unix_micros("arrival").alias("arrival_us"), "partition", "offset")
-        .withWatermark("arrival", f"{gap_seconds} seconds")
-        .groupBy("value")
-        .applyInPandasWithState(
-            _deliveries(gap_seconds * 1_000_000),
-            outputStructType=DEDUP_SCHEMA,
-            stateStructType=DEDUP_STATE,
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
-    )
+    write = idempotent_batch_writer(f"{work}/deliveries")
+    delivery = F.struct("arrival", "partition", "offset")
     run_resumable(
-        deliveries.writeStream.outputMode("update").foreachBatch(idempotent_batch_writer(f"{work}/changelog")),
+        good.drop("value").withColumnRenamed("message", "value").writeStream.foreachBatch(
+            lambda batch, n: write(merge_deliveries(batch, delivery, F.count("*")), n)
+        ),
         f"{work}/checkpoint",
         trigger,
     )
     await_side(side, trigger)
-    latest = changelog_latest(spark, f"{work}/changelog", ["value"], DEDUP_SCHEMA)
-    parsed = click_fields(F.col("value").cast("binary"))
-    return latest.select(
-        parsed["event_time"].alias("event_time"),
-        parsed["page"].alias("page"),
-        "first_partition",
-        "first_offset",
+    partial = read_parquet_or_empty(spark, f"{work}/deliveries", DEDUP_SCHEMA)
+    return merge_deliveries(partial, F.col("first"), F.sum("deliveries")).select(
+        "event_time",
+        "page",
+        F.col("first.partition").alias("first_partition"),
+        F.col("first.offset").alias("first_offset"),
         "deliveries",
     )
 

@@ -57,6 +57,7 @@ def test_top_k_overall_is_not_a_full_sort(spark, folder):
     assert "TakeOrderedAndProject" in plan(fleet.top_companies_by_revenue(spark, folder))
 
 
-def test_partitioned_writes_are_range_clustered(spark, folder):
+def test_partitioned_writes_are_balanced_without_sampling(spark, folder):
     df = read_table(spark, folder, "rides").selectExpr("*", "substr(tpep_pickup_datetime, 1, 7) AS m")
-    assert "rangepartitioning" in plan(cluster_for_partitioned_write(df, "m"))
+    p = plan(cluster_for_partitioned_write(df, "m"))
+    assert "REBALANCE_PARTITIONS_BY_COL" in p and "rangepartitioning" not in p

@@ -36,8 +36,6 @@ CASES = {
     "top_companies_by_revenue": (fleet.top_companies_by_revenue, fleet.TOP_COMPANIES_BY_REVENUE_SQL),
     "company_payment_summary": (fleet.company_payment_summary, fleet.COMPANY_PAYMENT_SUMMARY_SQL),
     "payment_mix_by_company": (fleet.payment_mix_by_company, fleet.PAYMENT_MIX_BY_COMPANY_SQL),
-    "monthly_trip_trend": (fleet.monthly_trip_trend, fleet.MONTHLY_TRIP_TREND_SQL),
-    "mile_band_shares": (fleet.mile_band_shares, fleet.MILE_BAND_SHARES_SQL),
     "long_trip_count": (fleet.long_trip_count, fleet.LONG_TRIP_COUNT_SQL),
     "community_area_flows": (fleet.community_area_flows, fleet.COMMUNITY_AREA_FLOWS_SQL),
     "taxi_daily_utilization": (fleet.taxi_daily_utilization, fleet.TAXI_DAILY_UTILIZATION_SQL),

@@ -175,3 +175,41 @@ def test_streams_with_only_malformed_messages_return_empty_results(spark, tmp_pa
     assert click_counts_arrival_stream(spark, topic, str(tmp_path / "w3")).count() == 0
     assert click_stream_dedup_stream(spark, topic, str(tmp_path / "w4")).count() == 0
     assert spark.read.parquet(str(tmp_path / "w1" / "quarantine")).count() == 2
+
+
+def spread_topic(spark, topic, rows):
+    """Publish (value, arrival) rows with one file per topic partition, the partitions far apart in time."""
+    for n in range(4):
+        part = rows[n::4]
+        df = spark.createDataFrame(part, "v BINARY, a TIMESTAMP").coalesce(1)
+        layout = df.select(
+            F.lit(None).cast("binary").alias("key"), F.col("v").alias("value"), F.lit("input").alias("topic"),
+            F.lit(n).alias("partition"), F.monotonically_increasing_id().alias("offset"), F.col("a").alias("timestamp"),
+        )
+        layout.write.mode("append").parquet(topic)
+
+
+def test_no_message_is_lost_when_partitions_arrive_one_after_another(spark, tmp_path):
+    topic = str(tmp_path / "topic")
+    # Every value is delivered twice, ten minutes of arrivals in each partition.
+    rows = [(click_json(i // 2 * 1000).encode(), EPOCH + dt.timedelta(seconds=5 * i)) for i in range(120)]
+    spread_topic(spark, topic, rows)
+    counts = click_counts_arrival_stream(spark, topic, str(tmp_path / "a"), max_files_per_trigger=1)
+    want = {}
+    for _, arrival in rows:
+        start = EPOCH + dt.timedelta(seconds=(arrival - EPOCH).seconds // 15 * 15)
+        want[start] = want.get(start, 0) + 1
+    assert {r.windowStart: r["count"] for r in counts.collect()} == want
+    again = click_counts_arrival_stream(spark, topic, str(tmp_path / "a"), max_files_per_trigger=1)
+    assert {r.windowStart: r["count"] for r in again.collect()} == want
+    clicks = click_stream_dedup_stream(spark, topic, str(tmp_path / "d"), max_files_per_trigger=1).collect()
+    assert sorted(r.deliveries for r in clicks) == [2] * 60
+
+
+def test_messages_that_differ_in_an_invalid_byte_stay_apart(spark, tmp_path):
+    # Deliberately broken UTF-8, made up for this test.
+    good = click_json(1000, "/x").encode()
+    rows = [(good.replace(b"/x", b"/" + bytes([b])), EPOCH) for b in (0xFF, 0xFE, 0xFF, 0xFF)]
+    spread_topic(spark, str(tmp_path / "topic"), rows)
+    out = click_stream_dedup_stream(spark, str(tmp_path / "topic"), str(tmp_path / "w")).collect()
+    assert sorted(r.deliveries for r in out) == [1, 3]
