@@ -74,8 +74,17 @@ def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def merge(cuts, edge):
         begin, end = edge["start"], edge["start"] + edge["length"]
         inside = F.filter(cuts, lambda c: (c >= begin) & (c <= end))
-        joins = (F.size(inside) == 3) & (F.get(inside, F.lit(0)) == begin) & (F.get(inside, F.lit(2)) == end)
-        return F.when(joins, F.array_remove(cuts, F.get(inside, F.lit(1)))).otherwise(cuts)
+        # Through a one-element array, so that the cuts are searched once.
+        return F.get(
+            F.transform(
+                F.array(inside),
+                lambda x: F.when(
+                    (F.size(x) == 3) & (F.get(x, F.lit(0)) == begin) & (F.get(x, F.lit(2)) == end),
+                    F.array_remove(cuts, F.get(x, F.lit(1))),
+                ).otherwise(cuts),
+            ),
+            F.lit(0),
+        )
 
     cuts = F.aggregate(F.filter("edges", lambda e: e["length"] > 1), F.sequence(F.lit(0), size), merge)
     cut = lattice.select("word", "edges", cuts.alias("cuts"))
