@@ -18,7 +18,7 @@ from farebox.sources.tables import read_table
 
 DEGREE = 32
 BEAM = 64
-RELAX = 1.2
+RELAX = 1.1
 SEARCH_BLOCK = 512
 
 
@@ -145,7 +145,7 @@ def _search_shard(key: tuple, shard: pd.DataFrame, queries: pd.DataFrame, k: int
         unit /= np.sqrt((unit**2).sum(axis=1, keepdims=True))
         reach = float(np.sqrt((points[0] ** 2).sum()))
         lifted = np.hstack([unit * reach, np.zeros((len(q), 1))]).astype(np.float32)
-        near = beam_search(points, links, start, lifted, max(2 * BEAM, 2 * k))[:, : k]
+        near = beam_search(points, links, start, lifted, max(3 * BEAM, 2 * k))[:, : k]
         row, slot = np.nonzero(near >= 0)
         hit = near[row, slot]
         score = np.zeros(len(hit))
