@@ -102,6 +102,22 @@ def bucketed_running_sum(
     )
 
 
+def earlier_maximum(df: DataFrame, value: str, by: str, order: str, slice_size: int, out: str) -> DataFrame:
+    """Add ``out``: the greatest ``value`` among rows of the same ``by`` with a strictly smaller ``order``.
+
+    ``order`` is a whole number. Rows are ordered within slices of
+    ``slice_size``, and a small table with one maximum per slice carries over
+    what came before, so no task orders a whole group.
+    """
+    sliced = df.withColumn("_slice", F.floor(F.col(order) / F.lit(slice_size)))
+    within = Window.partitionBy(by, "_slice").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    tops = sliced.groupBy(by, "_slice").agg(F.max(value).alias("_top"))
+    carry = tops.withColumn("_before", F.max("_top").over(before)).drop("_top")
+    joined = sliced.withColumn("_within", F.max(value).over(within)).join(carry, [by, "_slice"])
+    return joined.withColumn(out, F.greatest("_within", "_before")).drop("_slice", "_within", "_before")
+
+
 def bound_lateness(stream: DataFrame, ts: str, delay: str = "200 milliseconds") -> DataFrame:
     """Tolerate ``delay`` of event-time disorder: windows close once the
     greatest event time seen passes their end by ``delay``; later events

@@ -7,12 +7,14 @@ parse and are non-NULL; page text is kept exactly as sent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.parsing import decode_utf8
 from farebox.operators.messages import decode_clicks
-from farebox.operators.windows import top_n_per_group, tumbling_count
+from farebox.operators.windows import earlier_maximum, top_n_per_group, tumbling_count
 from farebox.session import ensure_utc
 from farebox.sources.tables import read_table
 
@@ -55,9 +57,17 @@ def click_busiest_page_per_window(spark: SparkSession, folder: str) -> DataFrame
     return top.select("windowStart", "page", "count", "window_total")
 
 
+def tail_starts(log: DataFrame, n: int) -> DataFrame:
+    """Where the last ``n`` messages of each partition begin, found without reading message bodies."""
+    last = top_n_per_group(log.select("partition", "offset"), ["partition"], [F.desc("offset")], n)
+    return last.groupBy("partition").agg(F.min("offset").alias("first"))
+
+
 def topic_tail(log: DataFrame, n: int = 5) -> DataFrame:
     """The last ``min(n, size)`` messages of every partition, value decoded as UTF-8."""
-    last = top_n_per_group(log.select("partition", "offset", "value"), ["partition"], [F.desc("offset")], n)
+    firsts = tail_starts(log, n).collect()  # one row per topic partition
+    wanted = [(F.col("partition") == r["partition"]) & (F.col("offset") >= r["first"]) for r in firsts]
+    last = log.where(reduce(Column.__or__, wanted, F.lit(False)))
     return last.select("partition", "offset", decode_utf8("value").alias("value")).orderBy("partition", "offset")
 
 
@@ -71,22 +81,13 @@ def late_clicks(clicks: DataFrame, delay_ms: int = 200, size_seconds: int = 15,
 
     A click is late when its window had already closed on arrival: its
     window end is at or below the watermark, the greatest event time of all
-    messages that arrived strictly earlier minus ``delay_ms``. The running
-    maximum is computed per arrival slice (one window per slice) plus a
-    prefix maximum over a small per-slice table, so no task orders the
-    whole log.
+    messages that arrived strictly earlier minus ``delay_ms``.
     """
-    us = F.unix_micros("arrival")
-    sliced = clicks.withColumn("_slice", F.floor(us / F.lit(slice_seconds * 1_000_000))).withColumn("_us", us)
-    within = Window.partitionBy("_slice").orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
-    sliced = sliced.withColumn("_prior_in", F.max("event_time").over(within))
-    tops = sliced.groupBy("_slice").agg(F.max("event_time").alias("_top"))
-    before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carry = tops.withColumn("_prior_before", F.max("_top").over(before)).drop("_top")
-    prior = F.greatest("_prior_in", "_prior_before")
+    dated = clicks.withColumn("_us", F.unix_micros("arrival")).withColumn("_all", F.lit(0))
+    prior = earlier_maximum(dated, "event_time", "_all", "_us", slice_seconds * 1_000_000, "_prior")
     window_end_ms = (F.floor(F.unix_millis("event_time") / (size_seconds * 1000)) + 1) * (size_seconds * 1000)
-    late = F.coalesce(window_end_ms <= F.unix_millis(prior) - delay_ms, F.lit(False))
-    return sliced.join(carry, "_slice").withColumn("late", late).drop("_slice", "_us", "_prior_in", "_prior_before")
+    late = F.coalesce(window_end_ms <= F.unix_millis("_prior") - delay_ms, F.lit(False))
+    return prior.withColumn("late", late).drop("_us", "_all", "_prior")
 
 
 def click_late_event_count(spark: SparkSession, folder: str, delay_ms: int = 200) -> DataFrame:

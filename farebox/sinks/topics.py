@@ -16,24 +16,26 @@ def publish_messages(
     key: Column | None,
     value: Column,
     timestamp: Column | None = None,
-    partitions: int = 1,
+    partitions: int | None = None,
     batch_id: int | None = None,
     servers: str | None = None,
 ) -> DataFrame:
     """Publish one message per row and return the messages as written.
 
-    Keyed messages go to partition ``hash(key) mod partitions``, keyless ones
-    are spread evenly. With ``servers`` the rows go to Kafka (which assigns
-    offsets and record times itself). Otherwise they are written to
+    With ``partitions`` given, keyed messages go to partition ``hash(key) mod
+    partitions`` and keyless ones are spread evenly. Without it the file
+    transport has one partition and Kafka chooses. With ``servers`` the rows go
+    to Kafka (see ``kafka_rows``). Otherwise they are written to
     ``path/batch=<batch_id>``; rewriting the same ``batch_id`` replaces that
     publish, which makes a replayed micro-batch idempotent. File-transport
     offsets are unique and increase within each partition.
     """
+    spread = F.lit(partitions or 1)
     key_col = key.cast("binary") if key is not None else F.lit(None).cast("binary")
     part = (
-        F.pmod(F.xxhash64(key_col), F.lit(partitions)).cast("int")
+        F.pmod(F.xxhash64(key_col), spread).cast("int")
         if key is not None
-        else F.pmod(F.monotonically_increasing_id(), F.lit(partitions)).cast("int")
+        else F.pmod(F.monotonically_increasing_id(), spread).cast("int")
     )
     msgs = df.select(
         key_col.alias("key"),
@@ -43,9 +45,8 @@ def publish_messages(
         (timestamp if timestamp is not None else F.current_timestamp()).cast("timestamp").alias("timestamp"),
     )
     if servers:
-        msgs.select("key", "value", "topic", "partition").write.format("kafka").option(
-            "kafka.bootstrap.servers", servers
-        ).save()
+        rows = kafka_rows(msgs, own_partitions=partitions is not None)
+        rows.write.format("kafka").option("kafka.bootstrap.servers", servers).save()
         return msgs
     if batch_id is None:
         batch_id = _next_batch_id(df.sparkSession, path)
@@ -56,6 +57,18 @@ def publish_messages(
     return out
 
 
+def kafka_rows(messages: DataFrame, own_partitions: bool) -> DataFrame:
+    """The columns that Spark's Kafka sink takes.
+
+    The sink sets the record time itself, so the message's time travels as
+    text in the header ``event_time``. Kafka picks the partition unless
+    ``own_partitions`` asks for the one in ``messages``.
+    """
+    when = F.encode(F.date_format("timestamp", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"), "UTF-8")
+    headers = F.array(F.struct(F.lit("event_time").alias("key"), when.alias("value"))).alias("headers")
+    return messages.select("key", "value", "topic", headers, *(["partition"] if own_partitions else []))
+
+
 def _next_batch_id(spark, path: str) -> int:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

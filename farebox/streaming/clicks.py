@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from farebox.functions.parsing import CLICK_TIME_FORMAT, decode_utf8
 from farebox.operators.messages import parse_json_stream
 from farebox.operators.windows import arrival_time_count, bound_lateness, tumbling_count
+from farebox.plans.clicks import late_clicks
 from farebox.session import ensure_utc, run_dir
 from farebox.sources.tables import read_parquet_or_empty
 from farebox.sources.topics import TOPIC_DDL, stream_topic
@@ -142,6 +143,36 @@ def click_counts_arrival_time(spark: SparkSession, folder: str) -> DataFrame:
     return click_counts_arrival_stream(spark, f"{folder.rstrip('/')}/click_log.parquet", run_dir(spark, "click_counts_arrival"))
 
 
+def click_late_side_output_stream(
+    spark: SparkSession, topic_path: str, work: str, delay_ms: int = 200, size_seconds: int = 15,
+    trigger: dict | None = None, **source_options,
+) -> DataFrame:
+    """Kept and dropped clicks of every window and page from which a watermark of ``delay_ms`` drops any.
+
+    The stream stores each valid click once; lateness is decided over the
+    stored arrivals, so it does not depend on where micro-batches end.
+    """
+    valid, side = _set_aside(_source(spark, topic_path, **source_options), work, trigger)
+    run_resumable(
+        valid.select("event_time", "page", "arrival").writeStream.format("parquet").option("path", f"{work}/valid"),
+        f"{work}/checkpoint",
+        trigger,
+    )
+    await_side(side, trigger)
+    stored = read_parquet_or_empty(spark, f"{work}/valid", "event_time TIMESTAMP, page STRING, arrival TIMESTAMP")
+    counts = late_clicks(stored, delay_ms, size_seconds).groupBy(F.window("event_time", f"{size_seconds} seconds").alias("w"), "page")
+    both = counts.agg(F.count_if(~F.col("late")).alias("count"), F.count_if("late").alias("late_count"))
+    return both.where("late_count > 0").select(
+        F.col("w.start").alias("windowStart"), F.col("w.end").alias("windowEnd"), "page", "count", "late_count"
+    )
+
+
+def click_window_counts_late_side_output(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks that the 15-second window counts drop as late, beside those they keep."""
+    work = run_dir(spark, "click_late_side_output")
+    return click_late_side_output_stream(spark, f"{folder.rstrip('/')}/click_log.parquet", work)
+
+
 ARCHIVE_SCHEMA = "partition INT, offset BIGINT, arrival TIMESTAMP, value STRING, arrival_date DATE"
 
 

@@ -78,7 +78,7 @@ def topic_stream_sink(
     checkpoint: str,
     value: Column,
     key: Column | None = None,
-    partitions: int = 1,
+    partitions: int | None = None,
     servers: str | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:

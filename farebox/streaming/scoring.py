@@ -57,7 +57,7 @@ def score_stream(
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        publish_messages(batch, out_topic_path, "scored", None, F.col("line"), partitions=1, batch_id=batch_id, servers=servers)
+        publish_messages(batch, out_topic_path, "scored", None, F.col("line"), batch_id=batch_id, servers=servers)
         keep(batch, batch_id)
         batch.unpersist()
 

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators.messages import decode_spend
+from farebox.operators.windows import earlier_maximum
 from farebox.plans.spend import REPORT_KEYS, REPORT_SCHEMA
 from farebox.session import ensure_utc, run_dir
 from farebox.sinks.report_table import read_report_table, upsert_jdbc, upsert_parquet
+from farebox.sources.tables import read_parquet_or_empty
 from farebox.sources.topics import stream_topic
 from farebox.streaming.runner import await_side, run_resumable
 
@@ -74,3 +76,43 @@ def spend_report_upsert_stream(
 def spend_report_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming hourly spend report over the transaction topic."""
     return spend_report_upsert_stream(spark, f"{folder.rstrip('/')}/spend_feed.parquet", run_dir(spark, "spend_report_upsert"))
+
+
+SPEND_SCHEMA = "partition INT, offset BIGINT, account_id BIGINT, amount BIGINT, event_time TIMESTAMP"
+
+
+def late_spend(valid: DataFrame, delay: str = "1 minute", slice_offsets: int = 10_000) -> DataFrame:
+    """Per account and hour with dropped transactions: what a watermark of ``delay`` keeps and drops.
+
+    A transaction is dropped when its hour had ended by the greatest event time
+    at smaller offsets of its partition, less the delay.
+    """
+    seen = earlier_maximum(valid, "event_time", "partition", "offset", slice_offsets, "_prior")
+    hour = F.date_trunc("hour", "event_time")
+    closed = hour + F.expr("INTERVAL 1 HOUR") <= F.col("_prior") - F.expr(f"INTERVAL {delay}")
+    marked = seen.withColumn("log_ts", hour).withColumn("late", F.coalesce(closed, F.lit(False)))
+    kept, dropped = F.when(~F.col("late"), F.col("amount")), F.when(F.col("late"), F.col("amount"))
+    sums = marked.groupBy("account_id", "log_ts").agg(
+        F.coalesce(F.sum(kept), F.lit(0)).alias("amount"),
+        F.sum(dropped).alias("late_amount"),
+        F.count_if("late").alias("late_messages"),
+    )
+    return sums.where("late_messages > 0")
+
+
+def spend_late_events_stream(
+    spark: SparkSession, topic_path: str, work: str, delay: str = "1 minute", trigger: dict | None = None, **source_options
+) -> DataFrame:
+    """``late_spend`` of a transaction topic; the stream stores every message once, malformed ones apart."""
+    ensure_utc(spark)
+    decoded = decode_spend(stream_topic(spark, topic_path, **source_options))
+    columns = [c.split()[0] for c in SPEND_SCHEMA.split(", ")]
+    for rows, name in ((decoded.where("valid").select(*columns), "valid"),
+                       (decoded.where("NOT valid").select("partition", "offset", "arrival", "value_text"), "quarantine")):
+        run_resumable(rows.writeStream.format("parquet").option("path", f"{work}/{name}"), f"{work}/checkpoint_{name}", trigger)
+    return late_spend(read_parquet_or_empty(spark, f"{work}/valid", SPEND_SCHEMA), delay)
+
+
+def spend_late_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend that a one-minute watermark drops, beside what it keeps."""
+    return spend_late_events_stream(spark, f"{folder.rstrip('/')}/spend_feed.parquet", run_dir(spark, "spend_late_events"))
