@@ -20,6 +20,7 @@ DEGREE = 32
 BEAM = 64
 RELAX = 1.1
 SEARCH_BLOCK = 512
+OPEN = 6
 
 
 def lift(vectors: np.ndarray) -> np.ndarray:
@@ -35,8 +36,8 @@ def lift(vectors: np.ndarray) -> np.ndarray:
 def beam_search(points: np.ndarray, links: np.ndarray, start: int, queries: np.ndarray, beam: int) -> np.ndarray:
     """The ``beam`` points nearest to each query that a walk from ``start`` meets, nearest first.
 
-    All queries advance together: each round opens the nearest unopened point
-    of every beam. ``links`` holds -1 where a point has fewer neighbours. The
+    All queries advance together: each round opens the ``OPEN`` nearest unopened
+    points of every beam. ``links`` holds -1 where a point has fewer neighbours. The
     result holds -1 where fewer points were met.
     """
     n, rows = len(queries), np.arange(len(queries))
@@ -45,16 +46,21 @@ def beam_search(points: np.ndarray, links: np.ndarray, start: int, queries: np.n
     opened = np.ones((n, beam), bool)
     ids[:, 0], opened[:, 0] = start, False
     dist[:, 0] = ((queries - points[start]) ** 2).sum(axis=1)
-    seen = np.zeros((n, len(points)), bool)
-    seen[:, start] = True
+    # The slot in which a query first met a point, so that no point is kept twice.
+    met = np.full((n, len(points)), -1, np.int16)
+    met[:, start] = 0
     active = rows
     while len(active):
-        at = np.where(opened[active], np.inf, dist[active]).argmin(axis=1)
-        opened[active, at] = True
-        near = links[ids[active, at]]
-        fresh = (near >= 0) & ~seen[active[:, None], near]
+        waiting = np.where(opened[active], np.inf, dist[active])
+        at = np.argpartition(waiting, OPEN - 1, axis=1)[:, :OPEN]
+        useful = np.isfinite(np.take_along_axis(waiting, at, axis=1))
+        opened[active[:, None], at] = True
+        near = np.where(useful[:, :, None], links[ids[active[:, None], at]], -1).reshape(len(active), -1)
+        fresh = (near >= 0) & (met[active[:, None], near] < 0)
+        who, slot = np.nonzero(fresh)
+        met[active[who], near[who, slot]] = slot
+        fresh[who, slot] = met[active[who], near[who, slot]] == slot
         who, slot = np.nonzero(fresh)
-        seen[active[who], near[who, slot]] = True
         d = np.full(near.shape, np.inf, np.float32)
         gap = points[near[who, slot]] - queries[active[who]]
         d[who, slot] = np.einsum("ij,ij->i", gap, gap)
@@ -73,24 +79,29 @@ def prune(points: np.ndarray, own: np.ndarray, candidates: np.ndarray) -> np.nda
     """Up to ``DEGREE`` diverse neighbours for each point of ``own`` out of its row of candidates.
 
     The nearest candidate is kept, and those that lie clearly nearer to it than
-    to the point (by the factor ``RELAX``) are left out; then the next.
+    to the point (by the factor ``RELAX``) are left out; then the next. Free
+    places go to the nearest left out, so that few points lack a way in.
     """
-    kept = np.full((len(own), DEGREE), -1, np.int32)
     valid = (candidates >= 0) & (candidates != own[:, None])
     vectors = points[candidates]
     dist = ((vectors - points[own][:, None]) ** 2).sum(axis=2)
     squares = np.einsum("ijk,ijk->ij", vectors, vectors)
     between = squares[:, :, None] + squares[:, None, :] - 2 * vectors @ vectors.transpose(0, 2, 1)
     rows = np.arange(len(own))
-    for k in range(DEGREE):
+    order = np.where(valid, dist, np.inf)
+    for _ in range(DEGREE):
         left = np.where(valid, dist, np.inf)
         at = left.argmin(axis=1)
         some = np.isfinite(left[rows, at])
         if not some.any():
             break
-        kept[some, k] = candidates[rows, at][some]
+        order[rows[some], at[some]] = -1.0
         valid &= RELAX * RELAX * between[rows, at] > dist
         valid[rows, at] = False
+    best = np.argsort(order, axis=1, kind="stable")[:, :DEGREE]
+    kept = np.full((len(own), DEGREE), -1, np.int32)
+    found = np.where(np.isfinite(np.take_along_axis(order, best, axis=1)), np.take_along_axis(candidates, best, axis=1), -1)
+    kept[:, : found.shape[1]] = found
     return kept
 
 
