@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,15 +28,39 @@ PIECES = "doc_id bigint, start bigint, ids binary, doc_tokens bigint, sequence_i
 # How the byte-level vocabulary splits text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Written out in a text, this marker is one token; its id follows those of the merges.
+END_MARKER = "<|endoftext|>"
 
-@lru_cache(maxsize=2)
-def load_encoder(ranks: bytes):
-    """A byte-level BPE encoder from the content of a rank file."""
-    import tiktoken
+# White space that the split pattern takes as one word, too long for its backtracking.
+LONG_SPACE = re.compile(r"([^\S\x1c-\x1f]{100000,}(?!\S))")
+
+
+class Encoder:
+    """Byte-level BPE from the content of a rank file."""
+
+    def __init__(self, ranks: bytes) -> None:
+        import tiktoken
 
-    pairs = (line.split() for line in ranks.splitlines() if line)
-    merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
+        pairs = (line.split() for line in ranks.splitlines() if line)
+        merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        markers = {END_MARKER: len(merges)}
+        self._words = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens=markers)
+        self._whole = tiktoken.Encoding("whole", pat_str=r"\s+", mergeable_ranks=merges, special_tokens={})
+
+    def encode(self, text: str) -> np.ndarray:
+        """Token ids of a text of any length."""
+        if len(text) < 100_000:
+            return self._words.encode_to_numpy(text, allowed_special="all")
+        parts = LONG_SPACE.split(text)  # every second part is a run of white space
+        return np.concatenate(
+            [(self._whole if i % 2 else self._words).encode_to_numpy(p, allowed_special="all") for i, p in enumerate(parts)]
+        )
+
+
+@lru_cache(maxsize=2)
+def load_encoder(ranks: bytes) -> Encoder:
+    """The encoder of a rank file, built once per Python worker."""
+    return Encoder(ranks)
 
 
 def read_ranks(tokenizer_dir: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> bytes:
@@ -186,7 +211,7 @@ def pack_documents(
         names, ids, held = [], [], 0
         for b in batches:
             for name, text in zip(b.column(0).to_pylist(), b.column(1)):
-                tokens = encoder.encode_to_numpy(text.as_py() or "", disallowed_special=())
+                tokens = encoder.encode(text.as_py() or "")
                 ids.append(np.append(tokens, end_id).astype("<u4"))
                 names.append(name)
                 held += len(ids[-1])

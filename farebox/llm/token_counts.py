@@ -124,7 +124,7 @@ def count_edited(docs: DataFrame, ranks: bytes) -> DataFrame:
         encoder = load_encoder(ranks)
 
         def count(text: str) -> int:
-            return len(encoder.encode_to_numpy(text, disallowed_special=())) if text else 0
+            return len(encoder.encode(text)) if text else 0
 
         for batch in batches:
             out = []

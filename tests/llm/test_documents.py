@@ -1,5 +1,6 @@
 """Document jobs against plain Python versions, on small rows that include odd ones."""
 
+import os
 import random
 import re
 from collections import Counter
@@ -149,18 +150,34 @@ def test_rule_ensemble_separates_held_out_documents(spark, documents):
     assert constant.weights == {}
 
 
+def library_ids(texts):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
+def test_encoder_equals_the_library():
+    # Made-up texts: an end marker inside a text, and white space too long for a backtracking pattern.
+    texts = [
+        "a <|endoftext|> b<|endoftext|>", "x" + " " * 1_500_000 + "y z", "\n" * 1_200_000, " " * 150_000 + "\x1c" + "\t" * 150_000 + "b",
+        "e\u0301 \u0928\u092e 1\u00b2", "I'LL it's\u00a0 ok\u3000\u200b", "\0",
+    ]
+    encoder = packing.load_encoder(packing.read_ranks())
+    assert [encoder.encode(t).tolist() for t in texts] == library_ids(texts)
+
+
 def test_packing_is_a_gapless_exact_cover(documents):
     ranks = packing.read_ranks()
-    encoder = packing.load_encoder(ranks)
     rows = [(1000 + i, f"text number {i} " * (i % 90)) for i in range(300)] + ODD[:8]
+    expected = library_ids([text for _, text in rows])
     got = packing.pack_documents(documents(rows).coalesce(1), ranks, window=256).collect()
     per_doc, per_sequence = {}, {}
     for r in got:
         per_doc.setdefault(r.doc_id, []).append((r.start, np.frombuffer(r.ids, "<u4").tolist()))
         per_sequence.setdefault(r.sequence_id, []).append((r.offset, len(r.ids) // 4))
-    for i, text in rows:
-        pieces_of = sorted(per_doc[i])
-        assert [t for _, ids in pieces_of for t in ids] == [*encoder.encode_ordinary(text or ""), 0]
+    for (i, _), ids in zip(rows, expected):
+        assert [t for _, piece in sorted(per_doc[i]) for t in piece] == [*ids, 0]
     lengths = []
     for parts in per_sequence.values():
         end = 0
@@ -184,8 +201,6 @@ def test_tails_fill_all_windows_but_the_last(lengths):
 
 
 def test_pieces_equal_the_library_and_decode_to_the_text(documents):
-    import os
-
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
@@ -208,7 +223,7 @@ def test_counts_after_edits_equal_a_full_count(text, changes):
     encoder = packing.load_encoder(packing.read_ranks())
 
     def count(part):
-        return len(encoder.encode_ordinary(part))
+        return len(encoder.encode(part))
 
     tree = token_counts.count_tree(text, count)
     for at, removed, added in changes:
