@@ -144,36 +144,36 @@ _PARSED_SPEND = """
   FROM (SELECT *, len(parts) AS n, trim(parts[1]) AS a, trim(parts[2]) AS m, trim(parts[3]) AS t
         FROM (SELECT *, string_split(decode(value), ',') AS parts FROM spend_feed))
 """
-_VALID_SPEND = f"""
+VALID_SPEND_SQL = f"""
   SELECT partition, "offset", a_v AS account_id, m_v AS amount, t_v AS event_time FROM ({_PARSED_SPEND}) WHERE valid
 """
 
 TOP_SPENDING_ACCOUNTS_SQL = f"""
-SELECT account_id, sum(amount)::BIGINT AS total, count(*)::BIGINT AS messages FROM ({_VALID_SPEND})
+SELECT account_id, sum(amount)::BIGINT AS total, count(*)::BIGINT AS messages FROM ({VALID_SPEND_SQL})
 GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 10
 """
 
 SPEND_HOURLY_TOTALS_SQL = f"""
 SELECT account_id, date_trunc('hour', event_time) AS log_ts, sum(amount)::BIGINT AS amount, count(*)::BIGINT AS messages
-FROM ({_VALID_SPEND}) GROUP BY 1, 2
+FROM ({VALID_SPEND_SQL}) GROUP BY 1, 2
 """
 
 SPEND_REPORT_BACKFILL_SQL = f"""
 SELECT account_id, date_trunc('hour', event_time) AS log_ts, sum(amount)::BIGINT AS amount
-FROM ({_VALID_SPEND}) GROUP BY 1, 2
+FROM ({VALID_SPEND_SQL}) GROUP BY 1, 2
 """
 
 SPEND_ACCOUNT_DAILY_STATS_SQL = f"""
 SELECT account_id, event_time::DATE AS day, count(*)::BIGINT AS messages, sum(amount)::BIGINT AS total,
        min(amount) AS min_amount, max(amount) AS max_amount, avg(amount) AS avg_amount
-FROM ({_VALID_SPEND}) GROUP BY 1, 2
+FROM ({VALID_SPEND_SQL}) GROUP BY 1, 2
 """
 
 SPEND_RUNNING_BALANCE_SQL = f"""
 SELECT partition, "offset", account_id, event_time, amount,
        sum(amount) OVER (PARTITION BY account_id ORDER BY event_time, partition, "offset" ROWS UNBOUNDED PRECEDING)::BIGINT
          AS running_total
-FROM ({_VALID_SPEND})
+FROM ({VALID_SPEND_SQL})
 """
 
 SPEND_FEED_QUARANTINE_SQL = f"""
@@ -186,5 +186,5 @@ SPEND_FEED_REPUBLISH_SQL = f"""
 SELECT unhex(lpad(hex(account_id), 16, '0')) AS key,
        account_id::VARCHAR || ', ' || amount::VARCHAR || ', ' || strftime(event_time, '%Y-%m-%d %H:%M:%S') AS value,
        event_time AS timestamp
-FROM ({_VALID_SPEND})
+FROM ({VALID_SPEND_SQL})
 """

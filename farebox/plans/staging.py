@@ -14,8 +14,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from farebox.session import ensure_utc, run_dir
 from farebox.sinks.files import compact_folder_files
-from farebox.sources.tables import read_table
+from farebox.sources.tables import read_parquet_or_empty, read_table
 
 CSV_NAME = r".*csv"
 HIDDEN_NAME = r"^[._].*"
@@ -120,6 +121,59 @@ def staging_compaction(spark: SparkSession, source_root: str, target_root: str)
     return lines
 
 
+HEADER_LINE = "id,epoch_s,value,status"
+RECORD_SCHEMA = "id BIGINT, event_time TIMESTAMP, value DOUBLE, status STRING"
+REJECT_SCHEMA = "folder STRING, file_name STRING, line_no INT, line STRING"
+LAST_SECOND = 253_402_300_799  # 9999-12-31 23:59:59, the latest time a timestamp holds
+
+
+def parse_records(files: DataFrame) -> DataFrame:
+    """The lines of selected files, typed: ``folder, file_name, line_no, line, id, event_time, value, status, valid``.
+
+    Empty lines and headers are skipped. A line is valid with exactly four
+    unquoted fields: two whole numbers in digits, a decimal number and a text.
+    """
+    lines = files.where(is_selected("file_name")).select(
+        "folder", "file_name", F.posexplode(F.split("content", "\n", -1)).alias("position", "line")
+    )
+    text = F.when(F.col("line").endswith("\r"), F.expr("left(line, char_length(line) - 1)")).otherwise(F.col("line"))
+    rows = lines.withColumn("line", text).where(~F.col("line").isin("", HEADER_LINE))
+    fields = [F.get(F.split("line", ",", -1), i) for i in range(4)]
+    number, second = (F.when(f.rlike(r"^[0-9]+\z"), f.try_cast("bigint")) for f in fields[:2])
+    typed = rows.select(
+        "folder", "file_name", (F.col("position") + 1).alias("line_no"), "line",
+        number.alias("id"),
+        F.when(second <= LAST_SECOND, F.timestamp_seconds(F.least(second, F.lit(LAST_SECOND)))).alias("event_time"),
+        F.when(fields[2].rlike(r"^-?[0-9]+(\.[0-9]+)?\z"), fields[2].try_cast("double")).alias("value"),
+        F.when((fields[3] != "") & (F.size(F.split("line", ",", -1)) == 4), fields[3]).alias("status"),
+    )
+    known = [F.col(c).isNotNull() for c in ("id", "event_time", "value", "status")]
+    return typed.withColumn("valid", known[0] & known[1] & known[2] & known[3])
+
+
+def append_missing(rows: DataFrame, path: str, schema: str) -> None:
+    """Append the distinct ``rows`` that the Parquet table at ``path`` does not hold yet."""
+    stored = read_parquet_or_empty(rows.sparkSession, path, schema)
+    rows.distinct().join(stored, rows.columns, "left_anti").write.mode("append").parquet(path)
+
+
+def staging_records_load(
+    spark: SparkSession, folder: str, target: str | None = None, quarantine_target: str | None = None
+) -> DataFrame:
+    """Load the records of the staging tree into one table, each distinct record once.
+
+    Unreadable lines go to a quarantine table with their file and line number.
+    Loading a file again adds nothing to either table.
+    """
+    ensure_utc(spark)
+    target = target or run_dir(spark, "staging_records")
+    parsed = parse_records(read_table(spark, folder, "staging_files"))
+    append_missing(parsed.where("valid").select("id", "event_time", "value", "status"), target, RECORD_SCHEMA)
+    rejected = parsed.where("NOT valid").select("folder", "file_name", "line_no", "line")
+    append_missing(rejected, quarantine_target or run_dir(spark, "staging_rejects"), REJECT_SCHEMA)
+    return read_parquet_or_empty(spark, target, RECORD_SCHEMA)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
 
 _SELECTED_FILES = """
@@ -150,3 +204,14 @@ l AS (SELECT folder, file_name, unnest(string_split(body, chr(10))) AS line,
 SELECT folder, row_number() OVER (PARTITION BY folder ORDER BY file_name, pos)::BIGINT AS line_no, file_name, line
 FROM l
 """
+
+STAGING_RECORDS_LOAD_SQL = f"""
+WITH l AS (SELECT regexp_replace(unnest(string_split(content, chr(10))), '\\r$', '') AS line FROM ({_SELECTED_FILES})),
+f AS (SELECT string_split(line, ',') AS f FROM l WHERE line <> '')
+SELECT DISTINCT try_cast(f[1] AS BIGINT) AS id, to_timestamp(try_cast(f[2] AS BIGINT))::TIMESTAMP AS event_time,
+       f[3]::DOUBLE AS value, f[4] AS status
+FROM f
+WHERE len(f) = 4 AND regexp_full_match(f[1], '[0-9]+') AND regexp_full_match(f[2], '[0-9]+')
+  AND regexp_full_match(f[3], '-?[0-9]+([.][0-9]+)?') AND f[4] <> ''
+  AND try_cast(f[1] AS BIGINT) IS NOT NULL AND try_cast(f[2] AS BIGINT) IS NOT NULL
+"""

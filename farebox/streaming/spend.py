@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from farebox.operators.messages import decode_spend
 from farebox.operators.windows import earlier_maximum
-from farebox.plans.spend import REPORT_KEYS, REPORT_SCHEMA
+from farebox.plans.spend import REPORT_KEYS, REPORT_SCHEMA, VALID_SPEND_SQL
 from farebox.session import ensure_utc, run_dir
 from farebox.sinks.report_table import read_report_table, upsert_jdbc, upsert_parquet
 from farebox.sources.tables import read_parquet_or_empty
 from farebox.sources.topics import stream_topic
-from farebox.streaming.runner import await_side, run_resumable
+from farebox.streaming.runner import await_side, idempotent_batch_writer, run_resumable
 
 
 def windowed_spend(valid: DataFrame, size: str = "1 hour", delay: str = "1 minute") -> DataFrame:
@@ -116,3 +116,67 @@ def spend_late_events_stream(
 def spend_late_events(spark: SparkSession, folder: str) -> DataFrame:
     """Spend that a one-minute watermark drops, beside what it keeps."""
     return spend_late_events_stream(spark, f"{folder.rstrip('/')}/spend_feed.parquet", run_dir(spark, "spend_late_events"))
+
+
+ALERT_SCHEMA = "partition INT, offset BIGINT, account_id BIGINT, event_time TIMESTAMP, test_amount BIGINT, amount BIGINT"
+
+
+def flag_test_charges(charges: DataFrame, tiny: int = 10, large: int = 500, slice_offsets: int = 10_000) -> DataFrame:
+    """Charges above ``large`` whose directly preceding charge, by offset, was below ``tiny``.
+
+    Charges precede each other within an account and partition, which are
+    ordered in slices, so a busy account is spread over many tasks.
+    """
+    rows = charges.withColumn("_series", F.struct("partition", "account_id")).withColumn("_charge", F.struct("offset", "amount"))
+    seen = earlier_maximum(rows, "_charge", "_series", "offset", slice_offsets, "_previous")
+    found = seen.withColumn("test_amount", F.col("_previous.amount")).where((F.col("amount") > large) & (F.col("test_amount") < tiny))
+    return found.drop("_series", "_charge", "_previous")
+
+
+def spend_test_charge_alerts_stream(
+    spark: SparkSession, topic_path: str, work: str, tiny: int = 10, large: int = 500, trigger: dict | None = None,
+    **source_options,
+) -> DataFrame:
+    """Alerts for a tiny charge followed directly by a large one on the same account.
+
+    Each micro-batch starts from the last charge of every account, which the
+    batch before it left in ``work/last``; so an alert also spans batches and
+    restarts, and a replayed batch rewrites its own alerts. Malformed messages
+    go to ``work/quarantine``.
+    """
+    ensure_utc(spark)
+    columns = [c.split()[0] for c in SPEND_SCHEMA.split(", ")]
+    decoded = decode_spend(stream_topic(spark, topic_path, **source_options))
+    write_alerts, write_last, write_bad = (idempotent_batch_writer(f"{work}/{d}") for d in ("alerts", "last", "quarantine"))
+
+    def watch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        known = read_parquet_or_empty(batch.sparkSession, f"{work}/last/batch={batch_id - 1}", SPEND_SCHEMA)
+        fresh = batch.where("valid").select(*columns, F.lit(True).alias("fresh"))
+        charges = fresh.unionByName(known.withColumn("fresh", F.lit(False)))
+        alerts = flag_test_charges(charges, tiny, large).where("fresh")
+        write_alerts(alerts.select("partition", "offset", "account_id", "event_time", "test_amount", "amount"), batch_id)
+        last = charges.groupBy("partition", "account_id").agg(F.max(F.struct("offset", "amount", "event_time")).alias("last"))
+        write_last(last.select("partition", "account_id", "last.*").select(*columns), batch_id)
+        write_bad(batch.where("NOT valid").select("partition", "offset", "arrival", "value_text"), batch_id)
+        batch.unpersist()
+
+    run_resumable(decoded.writeStream.foreachBatch(watch), f"{work}/checkpoint", trigger)
+    alerts = read_parquet_or_empty(spark, f"{work}/alerts", ALERT_SCHEMA)
+    return alerts.select(*[c.split()[0] for c in ALERT_SCHEMA.split(", ")])
+
+
+def spend_test_charge_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Large charges that directly follow a tiny one on the same account, over the transaction topic."""
+    return spend_test_charge_alerts_stream(spark, f"{folder.rstrip('/')}/spend_feed.parquet", run_dir(spark, "spend_alerts"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+SPEND_TEST_CHARGE_ALERTS_SQL = f"""
+SELECT * FROM (
+  SELECT partition, "offset", account_id, event_time,
+         lag(amount) OVER (PARTITION BY partition, account_id ORDER BY "offset") AS test_amount, amount
+  FROM ({VALID_SPEND_SQL}))
+WHERE amount > 500 AND test_amount < 10
+"""

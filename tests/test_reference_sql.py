@@ -2,8 +2,9 @@
 
 import pytest
 
-from farebox.plans import books, clicks, countries, fleet, ledger, rides, spend, staging
+from farebox.plans import books, circulation, clicks, countries, fleet, ledger, recovery, rides, spend, staging
 from farebox.sources.tables import read_table
+from farebox.streaming import spend as spend_streams
 from tests.conftest import assert_same_rows, duck
 
 
@@ -65,6 +66,11 @@ CASES = {
     "spend_running_balance": (spend.spend_running_balance, spend.SPEND_RUNNING_BALANCE_SQL),
     "spend_feed_quarantine": (spend.spend_feed_quarantine, spend.SPEND_FEED_QUARANTINE_SQL),
     "spend_feed_republish": (spend.spend_feed_republish, spend.SPEND_FEED_REPUBLISH_SQL),
+    "taxi_cohort_retention": (fleet.taxi_cohort_retention, fleet.TAXI_COHORT_RETENTION_SQL),
+    "ride_pooling_potential": (circulation.ride_pooling_potential, circulation.RIDE_POOLING_POTENTIAL_SQL),
+    "staging_records_load": (staging.staging_records_load, staging.STAGING_RECORDS_LOAD_SQL),
+    "topic_recovery_replay": (recovery.topic_recovery_replay, recovery.TOPIC_RECOVERY_REPLAY_SQL),
+    "spend_test_charge_alerts": (spend_streams.spend_test_charge_alerts, spend_streams.SPEND_TEST_CHARGE_ALERTS_SQL),
     "spend_report_backfill": (spend.spend_report_backfill, spend.SPEND_REPORT_BACKFILL_SQL),
 }
 
