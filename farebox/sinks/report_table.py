@@ -5,7 +5,9 @@ Two backends:
 * Parquet -- the table is a Parquet folder partitioned by a date column.
   An upsert rewrites only the partitions its rows touch: the touched
   partitions' current rows minus the incoming keys, plus the incoming rows.
-  Replaying the same rows leaves the table unchanged.
+  Replaying the same rows leaves the table unchanged. The new partitions are
+  first written beside the table, and an upsert that finds such a copy of a
+  broken one puts it in place before it starts.
 * JDBC -- rows go to a staging table, then one ``MERGE`` statement replaces
   matching keys and inserts the rest.
 """
@@ -14,7 +16,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.session import run_dir
 from farebox.sinks.files import cluster_for_partitioned_write
 
 
@@ -32,6 +33,16 @@ def read_report_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.parquet(path).select(*cols)
 
 
+def _replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
+    (
+        cluster_for_partitioned_write(rows, partition_by)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_by)
+        .parquet(path)
+    )
+
+
 def upsert_parquet(
     df: DataFrame,
     path: str,
@@ -43,9 +54,14 @@ def upsert_parquet(
 
     ``partition_expr`` derives the partition column from the row (for an
     hourly report, the date of the hour). Incoming rows must be unique per
-    key. Only partitions present in ``df`` are rewritten.
+    key. Only partitions present in ``df`` are rewritten. One upsert may run
+    at a time. A failure while partitions are replaced loses nothing: their
+    rows are whole in ``<path>_pending``, which the next upsert applies first.
     """
     spark = df.sparkSession
+    pending = f"{path.rstrip('/')}_pending"
+    if _exists(spark, f"{pending}/_SUCCESS"):
+        _replace_partitions(spark.read.parquet(pending), path, partition_by)
     incoming = df.withColumn(partition_by, partition_expr).persist()  # read three times below
     if _exists(spark, path):
         current = spark.read.parquet(path)
@@ -57,21 +73,13 @@ def upsert_parquet(
         merged = kept.unionByName(incoming.select(*current.columns))
     else:
         merged = incoming
-    # The new partitions are computed from the old ones, so materialise them
-    # first, in a staging folder this call creates and removes.
-    staging = run_dir(spark, "upsert_staging")
-    merged.write.parquet(staging)
+    # The new partitions are computed from the old ones, so write them first.
+    merged.write.mode("overwrite").parquet(pending)
     incoming.unpersist()
-    (
-        cluster_for_partitioned_write(spark.read.parquet(staging), partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
-        .parquet(path)
-    )
+    _replace_partitions(spark.read.schema(merged.schema).parquet(pending), path, partition_by)
     jvm = spark.sparkContext._jvm
-    staged = jvm.org.apache.hadoop.fs.Path(staging)
-    staged.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(staged, True)
+    written = jvm.org.apache.hadoop.fs.Path(pending)
+    written.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(written, True)
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:

@@ -2,6 +2,7 @@
 
 import json
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from farebox.plans import books, countries, staging
 from farebox.operators.messages import decode_clicks
 from farebox.plans.clicks import topic_tail
 from farebox.plans.fleet import FLEET_SCHEMA, convert_table, fleet_ddl
+from farebox.sinks import report_table
 from farebox.sinks.files import write_delimited, write_json_array
 from farebox.sinks.report_table import read_report_table, upsert_parquet
 from farebox.sinks.topics import publish_keyed_text, publish_messages
@@ -182,6 +184,29 @@ def test_parquet_upsert_replaces_by_key_and_is_idempotent(spark, tmp_path):
     assert once == twice and [(r[0], r[2]) for r in once] == [(1, 30), (2, 7)]
 
 
+def test_upsert_recovers_rows_of_a_broken_overwrite(spark, tmp_path, monkeypatch):
+    path, key = str(tmp_path / "report"), ["account_id", "log_ts"]
+    rows = [(1, "2000-01-01 01:00:00", 25), (2, "2000-01-01 02:00:00", 7), (3, "2000-01-02 02:00:00", 9)]
+
+    def upsert(rows):
+        df = spark.createDataFrame(rows, "account_id BIGINT, log_ts STRING, amount BIGINT")
+        upsert_parquet(df.withColumn("log_ts", F.col("log_ts").cast("timestamp")), path, key, "log_date", F.to_date("log_ts"))
+
+    def lose_partition(*_):
+        shutil.rmtree(f"{path}/log_date=2000-01-01")
+        raise OSError("lost while partitions were replaced")
+
+    upsert(rows)
+    with monkeypatch.context() as broken:
+        broken.setattr(report_table, "_replace_partitions", lose_partition)
+        with pytest.raises(OSError):
+            upsert([(1, "2000-01-01 01:00:00", 30)])
+    upsert([(1, "2000-01-01 01:00:00", 30)])  # the replay
+    found = read_report_table(spark, path, "account_id BIGINT, log_ts TIMESTAMP, amount BIGINT").collect()
+    assert sorted((r.account_id, r.amount) for r in found) == [(1, 30), (2, 7), (3, 9)]
+    assert not os.path.exists(f"{path}_pending")
+
+
 def test_publish_messages_offsets_unique_per_partition(spark, tmp_path):
     df = spark.range(100).withColumn("v", F.col("id").cast("string"))
     publish_messages(df, str(tmp_path / "t"), "t", None, F.col("v"), partitions=3)
