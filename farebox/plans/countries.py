@@ -72,7 +72,7 @@ def top_african_countries(
     rejected.write.mode("overwrite").json(f"{target}_rejected")
     flat = flatten_fields(accepted)
     top = top_rows(flat, F.col("region") == F.lit(region), "area", n, ["name"]).select("name", "capital", "area")
-    write_json_array(top, target, order_by=[F.desc("area"), F.asc("name")])
+    write_json_array(top, target, order_by=[F.desc("area"), F.asc("name")], first=n)
     return top.orderBy(F.desc("area"), "name")
 
 

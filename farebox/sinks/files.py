@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -49,21 +49,16 @@ def write_text(df: DataFrame, column: str, path: str, mode: str = "overwrite") -
     df.select(F.col(column).cast("string").alias("value")).write.mode(mode).text(path)
 
 
-def write_json_array(df: DataFrame, path: str, order_by: list, max_rows: int = 100_000) -> None:
-    """Write a bounded result as one JSON array file, elements in ``order_by`` order.
+def write_json_array(df: DataFrame, path: str, order_by: list, first: int) -> None:
+    """Write the ``first`` rows in ``order_by`` order as one JSON array file.
 
-    The array is built on Spark (``collect_list`` of row JSON after sorting by
-    an explicit position) and written by a single task; results beyond
-    ``max_rows`` are refused -- write them as JSON Lines instead.
+    One task builds and writes the array, so ``first`` bounds its memory;
+    write whole tables as JSON Lines instead. NULL fields are written as null.
     """
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"{n} rows is too many for one JSON array; use JSON Lines")
-    from pyspark.sql import Window
-
-    ranked = df.withColumn("_pos", F.row_number().over(Window.orderBy(*order_by)))
+    top = df.orderBy(*order_by).limit(first)
+    ranked = top.withColumn("_pos", F.row_number().over(Window.orderBy(*order_by)))
     doc = ranked.agg(
-        F.sort_array(F.collect_list(F.struct("_pos", F.to_json(F.struct(*df.columns)).alias("j")))).alias("items")
+        F.sort_array(F.collect_list(F.struct("_pos", F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("j")))).alias("items")
     ).select(F.concat(F.lit("["), F.array_join(F.transform("items", lambda x: x["j"]), ","), F.lit("]")).alias("value"))
     doc.coalesce(1).write.mode("overwrite").text(path)
 

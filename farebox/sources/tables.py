@@ -52,16 +52,17 @@ def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def scan_csv_typed(
-    spark: SparkSession, path: str, columns: list[tuple[str, str, str]]
+    spark: SparkSession, path: str, columns: list[tuple[str, str, str]], multi_line: bool = False
 ) -> DataFrame:
     """Read UTF-8 CSV with a header and bind columns by header name.
 
     ``columns`` lists ``(header, output name, Spark type)``; headers match
     case-insensitively. Fields are trimmed of surrounding white space and
     cast with ANSI semantics, so a value that does not parse fails the job.
-    Doubled quotes inside quoted fields are an escaped quote.
+    Doubled quotes inside quoted fields are an escaped quote. Fields that hold
+    line breaks need ``multi_line``, which reads each file in one task.
     """
-    raw = spark.read.csv(path, header=True, escape='"', multiLine=True, encoding="UTF-8")
+    raw = spark.read.csv(path, header=True, escape='"', multiLine=multi_line, encoding="UTF-8")
     by_lower = {c.strip().lower(): c for c in raw.columns}
     out = []
     for header, name, dtype in columns:

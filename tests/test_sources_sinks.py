@@ -72,7 +72,7 @@ def test_json_documents_reject_missing_fields(spark, tmp_path):
 
 def test_json_array_writer_orders_elements(spark, tmp_path):
     df = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b")], "n INT, s STRING")
-    write_json_array(df, str(tmp_path / "arr"), order_by=["n"])
+    write_json_array(df, str(tmp_path / "arr"), order_by=["n"], first=3)
     text = "".join(open(os.path.join(tmp_path / "arr", f)).read() for f in os.listdir(tmp_path / "arr") if f.startswith("part-"))
     assert [d["s"] for d in json.loads(text)] == ["a", "b", "c"]
 
