@@ -21,6 +21,8 @@ BEAM = 64
 RELAX = 1.1
 SEARCH_BLOCK = 512
 OPEN = 6
+# Bound on the error of a single-precision score, as a share of both lengths.
+SINGLE_ERROR = 1e-5
 
 
 def lift(vectors: np.ndarray) -> np.ndarray:
@@ -140,6 +142,21 @@ def _matrix(column: pd.Series, width: int) -> np.ndarray:
     return out
 
 
+def best_of(asked: np.ndarray, columns: np.ndarray, hits: np.ndarray, place: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` best of each query's ``hits`` and their scores in double precision.
+
+    ``columns`` holds the vectors by component, and -1 in ``hits`` is no vector.
+    Equal scores go by ``place``.
+    """
+    scores = np.zeros((len(asked), hits.shape[1]))
+    for own, column in zip(asked.T, columns):
+        scores += own[:, None] * column[hits]
+    scores[np.broadcast_to(hits < 0, scores.shape)] = -np.inf
+    hits = np.broadcast_to(hits, scores.shape)
+    best = np.lexsort((place[hits], -scores), axis=1)[:, :k]
+    return np.take_along_axis(hits, best, axis=1), np.take_along_axis(scores, best, axis=1)
+
+
 def _search_shard(key: tuple, shard: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
     columns = ["query_key", "vector_key", "score"]
     if shard.empty or queries.empty:
@@ -148,20 +165,29 @@ def _search_shard(key: tuple, shard: pd.DataFrame, queries: pd.DataFrame, k: int
     vectors, asked = _matrix(shard["v"], width), _matrix(queries["v"], width)
     points = lift(vectors / np.abs(vectors).max())
     links, start = build_graph(points)
+    columns, place = np.ascontiguousarray(vectors.T), np.unique(shard["first_id"], return_inverse=True)[1]
+    reach = float(np.sqrt((points[0] ** 2).sum()))
+    longest = np.sqrt((vectors**2).sum(axis=1).max())
+    beam = max(3 * BEAM, 2 * k)
     found = []
     for at in range(0, len(asked), SEARCH_BLOCK):
         q = asked[at : at + SEARCH_BLOCK]
         # A query's length does not change the order; take the points' own length.
         unit = q / np.abs(q).max(axis=1, keepdims=True)
         unit /= np.sqrt((unit**2).sum(axis=1, keepdims=True))
-        reach = float(np.sqrt((points[0] ** 2).sum()))
         lifted = np.hstack([unit * reach, np.zeros((len(q), 1))]).astype(np.float32)
-        near = beam_search(points, links, start, lifted, max(3 * BEAM, 2 * k))[:, : k]
+        met = beam_search(points, links, start, lifted, beam)
+        near, score = best_of(q, columns, met, place, k)
+        # Where the beam's last place scores like place k, equals may have found
+        # no room in the beam: such a query is compared with the whole shard.
+        last = (q * vectors[met[:, -1]]).sum(axis=1)
+        margin = SINGLE_ERROR * longest * np.sqrt((q**2).sum(axis=1))
+        crowded = np.flatnonzero((met[:, -1] >= 0) & (score[:, -1] - last <= margin))
+        for i in range(0, len(crowded), BEAM):
+            some = crowded[i : i + BEAM]
+            near[some], score[some] = best_of(q[some], columns, np.arange(len(vectors))[None, :], place, k)
         row, slot = np.nonzero(near >= 0)
-        hit = near[row, slot]
-        score = np.zeros(len(hit))
-        for d in range(width):
-            score += q[row, d] * vectors[hit, d]
+        hit, score = near[row, slot], score[row, slot]
         found.append(
             pd.DataFrame(
                 {"query_key": queries["key"].to_numpy()[at + row], "vector_key": shard["key"].to_numpy()[hit], "score": score}
@@ -196,14 +222,15 @@ def nearest_neighbours(
     )
     rows = staged(clean.dropDuplicates(["vec_id", "key"]), "vectors")
     distinct = staged(
-        rows.groupBy("key").agg(F.first("v").alias("v"), F.max("asks").alias("asks")), "distinct_vectors"
+        rows.groupBy("key").agg(F.first("v").alias("v"), F.max("asks").alias("asks"), F.min("vec_id").alias("first_id")),
+        "distinct_vectors",
     )
     total, asked = distinct.agg(F.count("*"), F.count_if("asks")).first()
     shards, blocks = max(1, -(-total // shard_size)), max(1, -(-asked // query_block))
     bucket = F.pmod(F.col("key"), F.lit(shards)).cast("int")
     block = F.pmod(F.shiftrightunsigned("key", 20), F.lit(blocks)).cast("int")
     index = distinct.select(
-        "key", "v", bucket.alias("shard"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
+        "key", "v", "first_id", bucket.alias("shard"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
     )
     queries = distinct.where("asks").select(
         "key", "v", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), block.alias("block")

@@ -32,6 +32,26 @@ def test_recall_against_brute_force(spark):
     assert hits / 3000 >= 0.9
 
 
+def test_equal_scores_go_to_the_smallest_ids(spark):
+    rng = np.random.default_rng(3)
+    signs = np.array([[1.0 if i >> b & 1 else -1.0 for b in range(12)] for i in rng.permutation(4096)[:2500]])
+    got = {}
+    rows = [(i, v.tolist()) for i, v in enumerate(signs)]
+    for r in nearest.nearest_neighbours(table(spark, rows), "vec_id % 20 = 0").collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = 0
+    for q, found in got.items():
+        order = np.lexsort((np.arange(2500), -(signs @ signs[q])))
+        hits += len(found & set(order[order != q][:20].tolist()))
+    assert len(got) == 125 and hits / 2500 >= 0.99
+
+
+def test_more_equal_scores_than_a_beam_holds(spark):
+    rows = [(i, [1.0, float(i * 7 % 1000)]) for i in range(1000)]
+    got = nearest.nearest_neighbours(table(spark, rows), "vec_id = 0").collect()
+    assert [(r.vec_id, r.score) for r in sorted(got)] == [(i, 1.0) for i in range(1, 21)]
+
+
 def test_unusable_vectors_take_no_part(spark):
     rows = [
         (0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [1.0, 0.0]), (3, None), (4, [0.0, 0.0]), (5, [None, 1.0]),
