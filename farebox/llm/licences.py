@@ -7,6 +7,10 @@ in a catalogue of known licences by a hash join.
 
 from __future__ import annotations
 
+import json
+from importlib.resources import files
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +26,7 @@ SPELLINGS = {
     "whilst": "while",
     "wilful": "willful",
     "copyright holder": "copyright owner",
+    "https": "http",
 }
 
 # Public licence texts and the notices that stand for a licence.
@@ -51,12 +56,14 @@ INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM
 LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR
 OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
 PERFORMANCE OF THIS SOFTWARE."""
+ISC = ISC_GRANT + """, provided that the above
+copyright notice and this permission notice appear in all copies.\n""" + ISC_DISCLAIMER
+ZERO_BSD = ISC_GRANT + ".\n" + ISC_DISCLAIMER
 KNOWN_LICENCES = [
     ("MIT", MIT),
-    ("MIT", "MIT License\n" + MIT),
-    ("ISC", ISC_GRANT + """, provided that the above
-copyright notice and this permission notice appear in all copies.\n""" + ISC_DISCLAIMER),
-    ("0BSD", ISC_GRANT + ".\n" + ISC_DISCLAIMER),
+    *[("MIT", f"{heading}\n{MIT}") for heading in ("MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)")],
+    *[("ISC", heading + ISC) for heading in ("", "ISC License\n", "The ISC License\n", "ISC License (ISC)\n")],
+    *[("0BSD", heading + ZERO_BSD) for heading in ("", "BSD Zero Clause License\n", "Zero-Clause BSD\n")],
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "SPDX-License-Identifier: MIT"),
@@ -75,7 +82,7 @@ def canonical_line(line: Column) -> Column:
     plain = F.btrim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}©]+", " "))
     for variant, usual in SPELLINGS.items():
         plain = F.replace(plain, F.lit(variant), F.lit(usual))
-    owner = plain.rlike(r"^(copyright (c |© )?\d{4}|\(?c \d{4} |©|all rights reserved$)")
+    owner = plain.rlike(r"^(copyright (c |© |\d{4}|yyyy|year )|\(?c \d{4} |©|all rights reserved$)")
     return F.when(owner, F.lit("")).otherwise(plain)
 
 
@@ -89,9 +96,28 @@ def text_digests(docs: DataFrame, carry: list[str]) -> DataFrame:
     return each.select(*carry, "line", F.sha2("canonical", 256).alias("digest"))
 
 
+def longer_licences() -> list[tuple[str, str]]:
+    """The licences of ``licences.json``, in every form in which they are usual.
+
+    A text stands with or without a heading and its appendix, and each of its
+    ``alternatives`` (such as the publisher's postal addresses) lists wordings
+    of which a copy uses one throughout.
+    """
+    found = []
+    for entry in json.loads(files("farebox.llm").joinpath("licences.json").read_text("utf-8")):
+        body, appendix = entry["body"], entry.get("appendix", "")
+        whole = [f"{heading}\n{body}\n{end}" for heading in ["", *entry.get("headings", [])] for end in {"", appendix}]
+        for wording in product(*entry.get("alternatives", [])):
+            for text in whole + entry.get("notices", []):
+                for usual, other in zip(entry.get("alternatives", []), wording):
+                    text = text.replace(usual[0], other)
+                found.append((entry["licence"], text))
+    return sorted(set(found))
+
+
 def licence_catalogue(spark: SparkSession, known: list[tuple[str, str]] | None = None) -> DataFrame:
     """``(digest, licence)`` of known licence texts, each digest once."""
-    texts = spark.createDataFrame(known or KNOWN_LICENCES, "licence string, text string")
+    texts = spark.createDataFrame(known or KNOWN_LICENCES + longer_licences(), "licence string, text string")
     return text_digests(texts, ["licence"]).where("line = 0").groupBy("digest").agg(F.min("licence").alias("licence"))
 
 
@@ -106,5 +132,5 @@ def find_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
-    """Known licences in ``documents``. The catalogue is this module's fixed list, so it is broadcast."""
+    """Known licences in ``documents``. The catalogue is a fixed list of digests, so it is broadcast."""
     return find_licences(read_table(spark, folder, "documents"), F.broadcast(licence_catalogue(spark)))

@@ -1,9 +1,11 @@
 """Document jobs against plain Python versions, on small rows that include odd ones."""
 
+import json
 import os
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import xxhash
@@ -243,3 +245,22 @@ def test_licences_are_found_despite_case_spelling_and_owner(spark, documents):
     rows = [(1, mit), (2, "prose\nLicenced under the Apache Licence, version 2.0"), (3, licences.MIT + " with more"), *ODD]
     got = licences.find_licences(documents(rows), licences.licence_catalogue(spark)).collect()
     assert {(r.doc_id, r.line, r.licence) for r in got} == {(1, 0, "MIT"), (2, 2, "Apache-2.0")}
+
+
+def test_full_texts_of_common_licences_are_found(spark, documents):
+    texts = {}
+    for entry in json.loads((Path(licences.__file__).parent / "licences.json").read_text("utf-8")):
+        texts.setdefault(entry["licence"], entry["body"] + "\n" + entry.get("appendix", ""))
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= set(texts)
+    # The owners are made up for the test.
+    owner = "\n\nCopyright (c) 2020 Made-up Owner\n\n"
+    rows = [
+        ("MIT", "The MIT License (MIT)" + owner + licences.MIT),
+        ("BSD-3-Clause", "BSD 3-Clause License" + owner + texts["BSD-3-Clause"]),
+        ("Apache-2.0", texts["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 Made-up Owner")),
+        ("GPL-2.0", texts["GPL-2.0"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA")),
+        ("GPL-3.0", texts["GPL-3.0"].split("How to Apply")[0].replace("https:", "http:")),
+        *texts.items(),
+    ]
+    found = licences.find_licences(documents([(i, t) for i, (_, t) in enumerate(rows)]), licences.licence_catalogue(spark))
+    assert {r.doc_id: r.licence for r in found.where("line = 0").collect()} == {i: name for i, (name, _) in enumerate(rows)}
