@@ -109,7 +109,17 @@ def edit(text: str, tree: CountTree, at: int, removed: int, added: str, count) -
     return text[:at] + added + text[stop:], tree, len(region)
 
 
-EDITED = "doc_id bigint, tokens_before bigint, tokens_after bigint, chars_encoded_again bigint"
+LEAVES = "array<struct<chars: int, tokens: int>>"
+EDITED = f"doc_id bigint, tokens_before bigint, tokens_after bigint, chars_encoded_again bigint, text string, leaves {LEAVES}"
+
+
+def stored_tree(text: str, leaves, count) -> CountTree:
+    """The tree over ``leaves``, or a fresh one where they are missing or do not span ``text``."""
+    if leaves is not None and all(leaf is not None for leaf in leaves):
+        pairs = [(leaf["chars"], leaf["tokens"]) for leaf in leaves]
+        if all(c and t is not None for c, t in pairs) and sum(c for c, _ in pairs) == len(text):
+            return CountTree.of(pairs)
+    return count_tree(text, count)
 
 
 def count_edited(docs: DataFrame, ranks: bytes) -> DataFrame:
@@ -118,6 +128,10 @@ def count_edited(docs: DataFrame, ranks: bytes) -> DataFrame:
     ``docs`` has doc_id, text and edits: an array of structs ``at int, removed
     int, added string``, applied in order, with positions in the text as it is
     then. NULL text is empty, and NULL edits are none.
+
+    The result also holds the edited text and the leaves of its tree. Given
+    back as columns ``text`` and ``leaves`` with the next edits, they spare
+    encoding the whole text; the leaves must be those of that text.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -128,17 +142,19 @@ def count_edited(docs: DataFrame, ranks: bytes) -> DataFrame:
 
         for batch in batches:
             out = []
-            for doc_id, text, edits in zip(batch["doc_id"], batch["text"], batch["edits"]):
+            for doc_id, text, edits, leaves in zip(batch["doc_id"], batch["text"], batch["edits"], batch["leaves"]):
                 text = text or ""
-                tree = count_tree(text, count)
+                tree = stored_tree(text, leaves, count)
                 before, again = tree.tokens[1], 0
                 for change in edits if edits is not None else []:
                     if change is not None:
                         at, removed, added = (change[k] for k in ("at", "removed", "added"))
                         text, tree, encoded = edit(text, tree, at or 0, removed or 0, added or "", count)
                         again += encoded
-                out.append((doc_id, before, tree.tokens[1], again))
-            frame = pd.DataFrame(out, columns=["doc_id", "tokens_before", "tokens_after", "chars_encoded_again"])
-            yield frame.astype({"doc_id": "Int64"})
+                kept = [{"chars": c, "tokens": t} for c, t in tree.leaves()]
+                out.append((doc_id, before, tree.tokens[1], again, text, kept))
+            names = ["doc_id", "tokens_before", "tokens_after", "chars_encoded_again", "text", "leaves"]
+            yield pd.DataFrame(out, columns=names).astype({"doc_id": "Int64"})
 
-    return docs.select("doc_id", "text", F.col("edits")).mapInPandas(run, EDITED)
+    leaves = F.col("leaves") if "leaves" in docs.columns else F.lit(None)
+    return docs.select("doc_id", "text", "edits", leaves.cast(LEAVES).alias("leaves")).mapInPandas(run, EDITED)

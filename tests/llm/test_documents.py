@@ -240,6 +240,23 @@ def test_edited_counts_handle_missing_texts_and_edits(spark):
     assert got == {1: (0, 0), 2: (2, 3), None: (1, 1)}
 
 
+def test_later_edits_start_from_the_stored_leaves(spark):
+    text = "some words to count " * 200
+    edits = "ARRAY(NAMED_STRUCT('at', 1500, 'removed', 3, 'added', ' new'))"
+    docs = spark.createDataFrame([(1, text), (2, None)], "doc_id BIGINT, text STRING").withColumn("edits", F.expr(edits))
+    ranks = packing.read_ranks()
+    first = token_counts.count_edited(docs, ranks).select("doc_id", "text", "leaves", "tokens_after").collect()
+    assert first[0].text == text[:1500] + " new" + text[1503:]
+    assert sum(leaf.tokens for leaf in first[0].leaves) == first[0].tokens_after
+    # One token too many in a far leaf shows that the second pass does not encode that leaf.
+    rows = [(r.doc_id, r.text, [(leaf.chars, leaf.tokens + (n == 12)) for n, leaf in enumerate(r.leaves)]) for r in first]
+    stored = spark.createDataFrame(rows, f"doc_id BIGINT, text STRING, leaves {token_counts.LEAVES}").withColumn("edits", F.expr(edits))
+    again = {r.doc_id: r for r in token_counts.count_edited(stored, ranks).collect()}
+    fresh = {r.doc_id: r for r in token_counts.count_edited(stored.drop("leaves"), ranks).collect()}
+    assert len(first[0].leaves) > 12 and again[1].tokens_after == fresh[1].tokens_after + 1
+    assert again[2].tokens_after == fresh[2].tokens_after and again[1].text == fresh[1].text
+
+
 def test_licences_are_found_despite_case_spelling_and_owner(spark, documents):
     mit = "Copyright (c) 2020 Made-up Owner\n\n" + licences.MIT.upper().replace(",", " ,")
     rows = [(1, mit), (2, "prose\nLicenced under the Apache Licence, version 2.0"), (3, licences.MIT + " with more"), *ODD]
