@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Slices whose maxima one task orders: an hour of one-second slices.
+SPAN_SLICES = 3600
+
 
 def _order(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -106,14 +109,22 @@ def earlier_maximum(df: DataFrame, value: str, by: str, order: str, slice_size:
     """Add ``out``: the greatest ``value`` among rows of the same ``by`` with a strictly smaller ``order``.
 
     ``order`` is a whole number. Rows are ordered within slices of
-    ``slice_size``, and a small table with one maximum per slice carries over
-    what came before, so no task orders a whole group.
+    ``slice_size``, slices within spans of ``SPAN_SLICES``, and only one
+    maximum per span is ordered over a whole group.
     """
     sliced = df.withColumn("_slice", F.floor(F.col(order) / F.lit(slice_size)))
     within = Window.partitionBy(by, "_slice").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
-    before = Window.partitionBy(by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     tops = sliced.groupBy(by, "_slice").agg(F.max(value).alias("_top"))
-    carry = tops.withColumn("_before", F.max("_top").over(before)).drop("_top")
+    tops = tops.withColumn("_span", F.floor(F.col("_slice") / F.lit(SPAN_SLICES)))
+    in_span = Window.partitionBy(by, "_span").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    over_spans = Window.partitionBy(by).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = tops.groupBy(by, "_span").agg(F.max("_top").alias("_span_top"))
+    spans = spans.select(by, "_span", F.max("_span_top").over(over_spans).alias("_before_span"))
+    carry = (
+        tops.withColumn("_in_span", F.max("_top").over(in_span))
+        .join(spans, [by, "_span"])
+        .select(by, "_slice", F.greatest("_in_span", "_before_span").alias("_before"))
+    )
     joined = sliced.withColumn("_within", F.max(value).over(within)).join(carry, [by, "_slice"])
     return joined.withColumn(out, F.greatest("_within", "_before")).drop("_slice", "_within", "_before")
 

@@ -1,7 +1,10 @@
 """Late data adds up with what is kept; tails and Kafka rows."""
 
+import re
+
 from pyspark.sql import functions as F
 
+from farebox.operators.windows import earlier_maximum
 from farebox.plans import clicks, spend
 from farebox.plans.clicks import tail_starts
 from farebox.sinks.topics import kafka_rows, publish_messages
@@ -50,3 +53,15 @@ def test_kafka_gets_the_event_time_and_picks_partitions(spark, tmp_path):
     header = free.first().headers[0]
     assert header.key == "event_time" and bytes(header.value) == b"2024-03-01T10:00:00.500000Z"
     assert "partition" in kafka_rows(sent, own_partitions=True).columns
+
+
+def test_earlier_maximum_orders_only_spans_over_a_whole_group(spark):
+    rows = spark.range(0, 20000, 7).selectExpr("id % 2 AS g", "id AS at", "(id * 7919) % 10007 + id DIV 4 AS v")
+    seen = earlier_maximum(rows, "v", "g", "at", 2, "prior")
+    top = {}
+    for r in seen.orderBy("at").collect():
+        assert r.prior == top.get(r.g)
+        top[r.g] = max(r.v, top.get(r.g, r.v))
+    plan = seen._jdf.queryExecution().optimizedPlan().toString()
+    windows = re.findall(r"Window \[.*\], \[([^\]]*)\], \[(\w+)#", plan)
+    assert len(windows) == 3 and {order for keys, order in windows if "," not in keys} <= {"_span"}, plan
