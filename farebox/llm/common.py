@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,3 +78,11 @@ def computed_once(df: DataFrame, keep: list[str], values: dict[str, Column]) ->
     """
     row = F.struct(*[v.alias(name) for name, v in values.items()])
     return df.select(*keep, F.inline(F.array(row)))
+
+
+def padded_matrix(vectors: pd.Series, width: int) -> np.ndarray:
+    """The vectors as rows of doubles, shorter ones filled up with zeros."""
+    out = np.zeros((len(vectors), width))
+    for i, v in enumerate(vectors):
+        out[i, : len(v)] = v
+    return out

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.llm.common import staged
+from farebox.llm.common import padded_matrix, staged
 from farebox.sources.tables import read_table
 
 DEGREE = 32
@@ -135,13 +135,6 @@ def build_graph(points: np.ndarray) -> tuple[np.ndarray, int]:
     return links, start
 
 
-def _matrix(column: pd.Series, width: int) -> np.ndarray:
-    out = np.zeros((len(column), width))
-    for i, v in enumerate(column):
-        out[i, : len(v)] = v
-    return out
-
-
 def best_of(asked: np.ndarray, columns: np.ndarray, hits: np.ndarray, place: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``k`` best of each query's ``hits`` and their scores in double precision.
 
@@ -162,7 +155,7 @@ def _search_shard(key: tuple, shard: pd.DataFrame, queries: pd.DataFrame, k: int
     if shard.empty or queries.empty:
         return pd.DataFrame({"query_key": [], "vector_key": [], "score": []}).astype(dict(zip(columns, ("int64", "int64", "float64"))))
     width = int(max(shard["v"].map(len).max(), queries["v"].map(len).max()))
-    vectors, asked = _matrix(shard["v"], width), _matrix(queries["v"], width)
+    vectors, asked = padded_matrix(shard["v"], width), padded_matrix(queries["v"], width)
     points = lift(vectors / np.abs(vectors).max())
     links, start = build_graph(points)
     columns, place = np.ascontiguousarray(vectors.T), np.unique(shard["first_id"], return_inverse=True)[1]
