@@ -70,16 +70,19 @@ def click_document(value) -> Column:
     """A click message as ``struct<timestamp string, page string>``, NULL unless it is one JSON object.
 
     The value is read as the only element of a JSON array: a parser of single
-    objects would stop after the first and accept whatever follows it.
+    objects would stop after the first and accept whatever follows it. A value
+    that might close the array itself must also leave room for a second element.
     """
     text = decode_utf8(value)
-    items = F.from_json(
-        F.concat(F.lit("["), text, F.lit("]")),
-        "array<struct<timestamp:string,page:string>>",
-        {"allowSingleQuotes": "false"},
-    )
-    is_object = text.rlike(r"^\s*\{")
-    return F.when(is_object & (F.size(items) == 1), F.get(items, F.lit(0)))
+
+    def elements(more: str) -> Column:
+        array = F.concat(F.lit("["), text, F.lit(more + "]"))
+        return F.from_json(array, "array<struct<timestamp:string,page:string>>", {"allowSingleQuotes": "false"})
+
+    items = elements("")
+    may_close = text.rlike(r"(?s)\}.*\]")
+    whole = text.rlike(r"^\s*\{") & (F.size(items) == 1) & (~may_close | (F.size(elements(",{}")) == 2))
+    return F.when(whole, F.get(items, F.lit(0)))
 
 
 def click_time(text, ts_format: str = CLICK_TIME_FORMAT) -> Column:

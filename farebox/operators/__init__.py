@@ -17,7 +17,6 @@ from farebox.operators.rows import filter_rows, preview, sort_rows, top_rows
 from farebox.operators.joins import lookup_columns, lookup_either_key
 from farebox.operators.windows import (
     arrival_time_count,
-    bound_lateness,
     bucketed_running_sum,
     period_change,
     share_of_total,
@@ -29,7 +28,6 @@ from farebox.operators.windows import (
 __all__ = [
     "arrival_time_count",
     "average_by_type",
-    "bound_lateness",
     "decode_clicks",
     "decode_spend",
     "parse_csv_stream",

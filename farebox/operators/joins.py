@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def lookup_columns(
@@ -36,27 +35,22 @@ def lookup_either_key(
     dim_key: str,
     columns: list[str],
 ) -> DataFrame:
-    """One row per dimension entry a fact touches through either key.
+    """One row per dimension row a fact touches through either key.
 
-    Equivalent to ``facts LEFT JOIN dim ON dim_key = a OR dim_key = b`` for a
-    unique ``dim_key``, but planned as two hash lookups instead of a
-    nested-loop join: both keys matching different entries gives two rows,
-    equal keys or a single match one row, no match one row of NULLs.
+    Equivalent to ``facts LEFT JOIN dim ON dim_key = a OR dim_key = b``, also
+    where ``dim_key`` repeats, but planned as two hash lookups instead of a
+    nested-loop join. A fact is looked up once per distinct key; the second
+    lookup tells whether a key without a match is the fact's only hope, which
+    leaves one row of NULLs.
     """
     a, b = fact_keys
     cols = [dim_key, *[c for c in columns if c != dim_key]]
-    entry_type = T.StructType([dim.schema[c] for c in cols])
-    small = dim.select(*cols)
-    sa = small.select(F.col(dim_key).alias("_ka"), F.struct(*cols).alias("_ea"))
-    sb = small.select(F.col(dim_key).alias("_kb"), F.struct(*cols).alias("_eb"))
-    joined = facts.join(sa, facts[a] == sa["_ka"], "left").join(sb, facts[b] == sb["_kb"], "left")
-    ea, eb = F.col("_ea"), F.col("_eb")
-    touched = (
-        F.when(ea.isNull() & eb.isNull(), F.array(F.lit(None).cast(entry_type)))
-        .when(ea.isNull(), F.array(eb))
-        .when(eb.isNull() | (F.col("_ka") == F.col("_kb")), F.array(ea))
-        .otherwise(F.array(ea, eb))
-    )
-    return joined.select(*facts.columns, F.explode(touched).alias("_e")).select(
-        *facts.columns, *[F.col("_e")[c].alias(c) for c in cols]
-    )
+    visit = lambda key, other, first: F.struct(F.col(key).alias("key"), F.col(other).alias("other"), F.lit(first).alias("first"))
+    both = F.array(visit(a, b, True), visit(b, a, False))
+    visits = F.when(F.col(a) == F.col(b), F.slice(both, 1, 1)).otherwise(both)
+    each = facts.select(*facts.columns, F.explode(visits).alias("_visit"))
+    side = dim.select(F.col(dim_key).alias("_key"), F.struct(*cols).alias("_entry"))
+    found = each.join(side, F.col("_visit.key") == F.col("_key"), "left")
+    elsewhere = dim.select(F.col(dim_key).alias("_other")).where(F.col("_other") == F.col("_visit.other").outer()).exists()
+    kept = found.where(F.col("_key").isNotNull() | (F.col("_visit.first") & ~elsewhere))
+    return kept.select(*facts.columns, *[F.col("_entry")[c].alias(c) for c in cols])

@@ -129,21 +129,13 @@ def earlier_maximum(df: DataFrame, value: str, by: str, order: str, slice_size:
     return joined.withColumn(out, F.greatest("_within", "_before")).drop("_slice", "_within", "_before")
 
 
-def bound_lateness(stream: DataFrame, ts: str, delay: str = "200 milliseconds") -> DataFrame:
-    """Tolerate ``delay`` of event-time disorder: windows close once the
-    greatest event time seen passes their end by ``delay``; later events
-    for closed windows are dropped."""
-    return stream.withWatermark(ts, delay)
-
-
 def tumbling_count(
     stream: DataFrame, key: str, ts: str, size: str = "15 seconds", slide: str | None = None
 ) -> DataFrame:
     """Events per ``key`` per epoch-aligned ``size`` window of ``ts`` (sliding
     by ``slide`` when given): ``windowStart, windowEnd, <key>, count``.
 
-    In append mode each closed, non-empty window is emitted once; the state
-    is one count per key and open window.
+    A batch gets every non-empty window with all of its events.
     """
     w = F.window(ts, size, slide) if slide else F.window(ts, size)
     return (

@@ -8,7 +8,7 @@ entities (utilisation, shifts, outliers, the typed store) count a key once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -377,10 +377,13 @@ def fleet_ddl() -> str:
 
 def convert_table(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Replace every row of catalog table ``target`` with ``source``'s rows,
-    by position, and report both row counts."""
-    spark.sql(f"INSERT OVERWRITE TABLE {target} SELECT * FROM {source}")
-    return spark.sql(
-        f"SELECT (SELECT count(*) FROM {source}) AS source_rows, (SELECT count(*) FROM {target}) AS target_rows"
+    by position, and report both row counts.
+
+    The source is read once: its rows are counted as they are written."""
+    written = Observation()
+    spark.table(source).observe(written, F.count(F.lit(1)).alias("rows")).write.insertInto(target, overwrite=True)
+    return spark.table(target).agg(F.count(F.lit(1)).alias("target_rows")).select(
+        F.lit(written.get["rows"]).cast("bigint").alias("source_rows"), "target_rows"
     )
 
 

@@ -20,7 +20,7 @@ from farebox.operators.windows import top_n_per_group, trailing_average
 from farebox.session import ensure_utc, run_dir
 from farebox.sinks.files import write_delimited, write_parquet, write_partitioned
 from farebox.sinks.report_table import write_jdbc
-from farebox.sources.tables import conform_schema, read_table, scan_csv_inferred, scan_parquet
+from farebox.sources.tables import conform_schema, read_parquet_or_empty, read_table, scan_csv_inferred, scan_parquet
 
 RIDES_SCHEMA = T.StructType(
     [
@@ -360,43 +360,36 @@ VALID_RIDE_SCHEMA = T.StructType(
 )
 
 
-def validate_rides(rides: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw rides into typed valid rows and quarantined rows with a reason.
+def validate_rides(rides: DataFrame) -> DataFrame:
+    """Raw rides with typed times, their ``pickup_month`` ('yyyy-MM') and an ``outcome``.
 
-    Valid rows have both times and a drop-off not before the pick-up; the
-    two time texts become ``pickup_time`` and ``dropoff_time`` and
-    ``pickup_month`` ('yyyy-MM') is added.
+    The outcome is ``valid`` for rows with both times and a drop-off not before
+    the pick-up, else the reason against the row. Valid rows lose their two time
+    texts; others keep them.
     """
     typed = conform_schema(rides, RIDES_SCHEMA)
     pt, dt = pickup_time(), dropoff_time()
-    reason = (
+    outcome = (
         F.when(pt.isNull(), F.lit("pickup_unparsable"))
         .when(dt.isNull(), F.lit("dropoff_unparsable"))
         .when(dt < pt, F.lit("dropoff_before_pickup"))
+        .otherwise(F.lit("valid"))
     )
-    marked = typed.withColumn("pickup_time", pt).withColumn("dropoff_time", dt).withColumn("reason", reason)
-    valid = marked.where(F.col("reason").isNull()).withColumn("pickup_month", month_text("pickup_time"))
-    valid = valid.select(*[f.name for f in VALID_RIDE_SCHEMA.fields])
-    quarantine = marked.where(F.col("reason").isNotNull()).select(*RIDE_COLUMNS, "reason")
-    return valid, quarantine
+    timed = typed.withColumn("pickup_time", pt).withColumn("dropoff_time", dt).withColumn("outcome", outcome)
+    bad = F.col("outcome") != "valid"
+    texts = {c: F.when(bad, F.col(c)) for c in ("tpep_pickup_datetime", "tpep_dropoff_datetime")}
+    return timed.withColumns(texts | {"pickup_month": month_text("pickup_time")})
 
 
-def rides_ingest_validated(
-    spark: SparkSession,
-    folder: str,
-    target: str | None = None,
-    quarantine_target: str | None = None,
-) -> DataFrame:
-    """Type raw rides, store valid ones partitioned by pick-up month and the
-    rest in a quarantine table with a reason. Reruns replace the partitions
-    they write. Returns the stored valid rows."""
-    base = run_dir(spark, "rides_ingest") if target is None or quarantine_target is None else None
-    target = target or f"{base}/valid"
-    quarantine_target = quarantine_target or f"{base}/quarantine"
-    valid, quarantine = validate_rides(_rides(spark, folder))
-    write_partitioned(valid, target, "pickup_month")
-    write_partitioned(quarantine, quarantine_target, "reason")
-    return spark.read.schema(VALID_RIDE_SCHEMA).parquet(target)
+def rides_ingest_validated(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Type raw rides and store them below ``target`` in one pass, by outcome and pick-up month.
+
+    Valid rides are in ``outcome=valid``; the others are set aside in folders named
+    for the reason, with their time texts. Reruns replace the partitions they
+    write. Returns the stored valid rows."""
+    target = target or run_dir(spark, "rides_ingest")
+    write_partitioned(validate_rides(_rides(spark, folder)), target, "outcome", "pickup_month")
+    return read_parquet_or_empty(spark, f"{target}/outcome=valid", VALID_RIDE_SCHEMA)
 
 
 SAMPLE_COLUMNS = [

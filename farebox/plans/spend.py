@@ -127,7 +127,7 @@ def spend_report_backfill(spark: SparkSession, folder: str, table_path: str | No
     (account_id, log_ts): rows for other keys are kept, reruns change nothing."""
     table_path = table_path or run_dir(spark, "spend_report")
     hourly = hourly_spend(valid_spend(spark, folder)).select(*REPORT_KEYS, "amount")
-    upsert_parquet(hourly, table_path, REPORT_KEYS, "log_date", F.to_date("log_ts"))
+    upsert_parquet(hourly, table_path, REPORT_KEYS, F.to_date("log_ts"))
     return read_report_table(spark, table_path, REPORT_SCHEMA)
 
 

@@ -124,7 +124,7 @@ def staging_compaction(spark: SparkSession, source_root: str, target_root: str)
 HEADER_LINE = "id,epoch_s,value,status"
 RECORD_SCHEMA = "id BIGINT, event_time TIMESTAMP, value DOUBLE, status STRING"
 REJECT_SCHEMA = "folder STRING, file_name STRING, line_no INT, line STRING"
-LAST_SECOND = 253_402_300_799  # 9999-12-31 23:59:59, the latest time a timestamp holds
+LAST_SECOND = (2**63 - 1) // 1_000_000  # the latest that a timestamp holds, in the year 294247
 
 
 def parse_records(files: DataFrame) -> DataFrame:
@@ -132,6 +132,7 @@ def parse_records(files: DataFrame) -> DataFrame:
 
     Empty lines and headers are skipped. A line is valid with exactly four
     unquoted fields: two whole numbers in digits, a decimal number and a text.
+    A time later than a timestamp holds makes a line invalid.
     """
     lines = files.where(is_selected("file_name")).select(
         "folder", "file_name", F.posexplode(F.split("content", "\n", -1)).alias("position", "line")

@@ -8,10 +8,11 @@ from farebox.sinks.files import (
     write_partitioned,
     write_text,
 )
-from farebox.sinks.report_table import read_report_table, upsert_jdbc, upsert_parquet, write_jdbc
+from farebox.sinks.report_table import ReportTable, read_report_table, upsert_jdbc, upsert_parquet, write_jdbc
 from farebox.sinks.topics import publish_json, publish_keyed_text, publish_messages
 
 __all__ = [
+    "ReportTable",
     "compact_folder_files",
     "publish_json",
     "publish_keyed_text",

@@ -17,22 +17,22 @@ def write_parquet(df: DataFrame, path: str, files: int | None = None) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def cluster_for_partitioned_write(df: DataFrame, column: str) -> DataFrame:
+def cluster_for_partitioned_write(df: DataFrame, *columns: str) -> DataFrame:
     """Bring rows of one partition value together, in tasks of similar size.
 
     Adaptive execution splits a value that holds a large share of the rows and
     merges small ones from measured sizes, so the input is computed once.
     """
-    return df.hint("rebalance", F.col(column))
+    return df.hint("rebalance", *map(F.col, columns))
 
 
-def write_partitioned(df: DataFrame, path: str, column: str) -> None:
-    """Write Parquet partitioned by ``column``, replacing only the partitions written."""
+def write_partitioned(df: DataFrame, path: str, *columns: str) -> None:
+    """Write Parquet partitioned by ``columns``, replacing only the partitions written."""
     (
-        cluster_for_partitioned_write(df, column)
+        cluster_for_partitioned_write(df, *columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
+        .partitionBy(*columns)
         .parquet(path)
     )
 
@@ -83,7 +83,7 @@ def compact_folder_files(
             raise FileExistsError(f"{target_root}/{folder}/{file_name} already exists")
     for folder in folders:
         target = Path(f"{target_root}/{folder}/{file_name}")
-        written = Path(f"{written_root}/folder={_escape_partition(folder)}")
+        written = Path(f"{written_root}/folder={escape_partition(folder)}")
         fs.mkdirs(Path(f"{target_root}/{folder}"))
         parts = []
         if fs.exists(written):
@@ -97,7 +97,7 @@ def compact_folder_files(
     fs.delete(Path(written_root), True)
 
 
-def _escape_partition(value: str) -> str:
+def escape_partition(value: str) -> str:
     """Spark's escaping of partition values in folder names."""
     out = []
     for ch in value:

@@ -2,84 +2,109 @@
 
 Two backends:
 
-* Parquet -- the table is a Parquet folder partitioned by a date column.
-  An upsert rewrites only the partitions its rows touch: the touched
-  partitions' current rows minus the incoming keys, plus the incoming rows.
-  Replaying the same rows leaves the table unchanged. The new partitions are
-  first written beside the table, and an upsert that finds such a copy of a
-  broken one puts it in place before it starts.
+* Parquet -- each upsert writes new versions of the partitions that its rows
+  touch and then a list of the files that make up the table from now on. Readers
+  follow the newest list, so they see the table before or after an upsert,
+  never in between, also when an upsert breaks off.
 * JDBC -- rows go to a staging table, then one ``MERGE`` statement replaces
   matching keys and inserts the rest.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from functools import reduce
 
-from farebox.sinks.files import cluster_for_partitioned_write
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from farebox.sinks.files import cluster_for_partitioned_write, escape_partition
+from farebox.storage import delete_own, names_in, read_whole, write_whole
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+# Newest file lists whose folders are kept for readers that started on them.
+KEPT_LISTS = 3
 
 
-def read_report_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Current content of a Parquet report table; empty when it does not exist yet."""
-    if not _exists(spark, path):
+def _newest(spark: SparkSession, path: str) -> tuple[int, dict]:
+    """Number and content of the newest file list: ``folders`` by partition and the last change of each ``applied`` source."""
+    number = max((int(n) for n in names_in(spark, f"{path}/tables") if n.isdigit()), default=0)
+    return number, json.loads(read_whole(spark, f"{path}/tables/{number}")) if number else {"folders": {}, "applied": {}}
+
+
+def _rows(spark: SparkSession, path: str, folders: list[str], schema) -> DataFrame:
+    if not folders:
         return spark.createDataFrame([], schema)
-    cols = [c.strip().split(" ")[0] for c in schema.split(",")]
-    return spark.read.parquet(path).select(*cols)
+    return spark.read.schema(schema).parquet(*[f"{path}/{f}" for f in folders])
 
 
-def _replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
-    (
-        cluster_for_partitioned_write(rows, partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
-        .parquet(path)
-    )
+def read_report_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Current content of a Parquet report table; empty when it does not exist yet."""
+    path = path.rstrip("/")
+    return _rows(spark, path, list(_newest(spark, path)[1]["folders"].values()), schema)
 
 
-def upsert_parquet(
-    df: DataFrame,
-    path: str,
-    keys: list[str],
-    partition_by: str,
-    partition_expr,
-) -> None:
-    """Upsert ``df`` into the Parquet report table at ``path``.
+class ReportTable:
+    """Upserts into the Parquet report table at ``path``, keyed on ``keys`` and partitioned by ``partition``.
+
+    One writer may run at a time. Superseded files that this object wrote are
+    deleted after a few more upserts; those of earlier runs stay.
+    """
 
-    ``partition_expr`` derives the partition column from the row (for an
-    hourly report, the date of the hour). Incoming rows must be unique per
-    key. Only partitions present in ``df`` are rewritten. One upsert may run
-    at a time. A failure while partitions are replaced loses nothing: their
-    rows are whole in ``<path>_pending``, which the next upsert applies first.
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], partition: Column) -> None:
+        self.spark, self.path, self.keys, self.partition = spark, path.rstrip("/"), keys, partition
+        self._written: set[str] = set()
+        self._lists: list[set[str]] = []
+
+    def upsert(self, rows: DataFrame, add: list[str] | None = None, source: str = "", change: int | None = None) -> None:
+        """Replace the rows with the same keys and add the others.
+
+        ``rows`` must be unique by key. With ``add`` the named columns are added
+        to the stored values instead of replacing them. To make that repeatable,
+        number the changes of a ``source`` by ``change``: one that the table
+        holds already is skipped.
+        """
+        number, table = _newest(self.spark, self.path)
+        if change is not None and table["applied"].get(source, -1) >= change:
+            return
+        incoming = rows.withColumn("table_part", F.coalesce(self.partition.cast("string"), F.lit("none"))).persist()  # read twice
+        touched = [r.table_part for r in incoming.select("table_part").distinct().collect()]  # partitions, not rows
+        held = {p: table["folders"][p] for p in touched if p in table["folders"]}
+        stored = [
+            _rows(self.spark, self.path, [folder], rows.schema).withColumn("table_part", F.lit(p)) for p, folder in held.items()
+        ]
+        current = reduce(DataFrame.unionAll, stored) if stored else incoming.limit(0)
+        if add:
+            rest = [F.first(c).alias(c) for c in rows.columns if c not in [*self.keys, *add]]
+            sums = [F.sum(c).cast(rows.schema[c].dataType).alias(c) for c in add]
+            merged = current.unionByName(incoming).groupBy("table_part", *self.keys).agg(*sums, *rest)
+        else:
+            same = reduce(Column.__and__, [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in ["table_part", *self.keys]])
+            merged = current.alias("old").join(incoming.alias("new"), same, "left_anti").unionByName(incoming)
+        folder = f"change={number + 1}"
+        _write_partitions(merged.select(*rows.columns, "table_part"), f"{self.path}/{folder}")
+        incoming.unpersist()
+        table["folders"] |= {p: f"{folder}/table_part={escape_partition(p)}" for p in touched}
+        if change is not None:
+            table["applied"][source] = change
+        write_whole(self.spark, f"{self.path}/tables/{number + 1}", json.dumps(table))
+        self._written |= {table["folders"][p] for p in touched}
+        self._lists = [*self._lists, set(table["folders"].values())][-KEPT_LISTS:]
+        for old in self._written - set().union(*self._lists) if len(self._lists) == KEPT_LISTS else ():
+            delete_own(self.spark, f"{self.path}/{old}")
+        self._written &= set().union(*self._lists)
+
+
+def _write_partitions(rows: DataFrame, path: str) -> None:
+    cluster_for_partitioned_write(rows, "table_part").write.mode("overwrite").partitionBy("table_part").parquet(path)
+
+
+def upsert_parquet(rows: DataFrame, path: str, keys: list[str], partition: Column) -> None:
+    """Upsert ``rows``, unique by ``keys``, into the Parquet report table at ``path``.
+
+    Only the partitions that ``rows`` touch are rewritten. Doing it again
+    changes nothing.
     """
-    spark = df.sparkSession
-    pending = f"{path.rstrip('/')}_pending"
-    if _exists(spark, f"{pending}/_SUCCESS"):
-        _replace_partitions(spark.read.parquet(pending), path, partition_by)
-    incoming = df.withColumn(partition_by, partition_expr).persist()  # read three times below
-    if _exists(spark, path):
-        current = spark.read.parquet(path)
-        touched = incoming.select(partition_by).distinct()
-        kept = (
-            current.join(touched, partition_by, "left_semi")
-            .join(incoming.select(*keys, partition_by), [*keys, partition_by], "left_anti")
-        )
-        merged = kept.unionByName(incoming.select(*current.columns))
-    else:
-        merged = incoming
-    # The new partitions are computed from the old ones, so write them first.
-    merged.write.mode("overwrite").parquet(pending)
-    incoming.unpersist()
-    _replace_partitions(spark.read.schema(merged.schema).parquet(pending), path, partition_by)
-    jvm = spark.sparkContext._jvm
-    written = jvm.org.apache.hadoop.fs.Path(pending)
-    written.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(written, True)
+    ReportTable(rows.sparkSession, path, keys, partition).upsert(rows)
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:

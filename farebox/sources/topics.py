@@ -32,6 +32,11 @@ TOPIC_COLUMNS = [f.name for f in TOPIC_SCHEMA.fields]
 TOPIC_DDL = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
 
 
+def partition_count(spark: SparkSession, path: str) -> int:
+    """How many partitions the stored messages of a file topic have."""
+    return spark.read.schema(TOPIC_SCHEMA).parquet(path).select("partition").distinct().count()
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 
 from farebox.functions.parsing import CLICK_TIME_FORMAT, decode_utf8
 from farebox.operators.messages import parse_json_stream
-from farebox.operators.windows import arrival_time_count, bound_lateness, tumbling_count
+from farebox.operators.windows import arrival_time_count
 from farebox.plans.clicks import late_clicks
 from farebox.session import ensure_utc, run_dir
+from farebox.sinks.topics import publish_messages
 from farebox.sources.tables import read_parquet_or_empty
-from farebox.sources.topics import TOPIC_DDL, stream_topic
+from farebox.sources.topics import TOPIC_DDL, partition_count, stream_topic
+from farebox.streaming.closing import ClosingWindows, open_window_counts
 from farebox.streaming.runner import (
     await_side,
+    drains,
     idempotent_batch_writer,
     run_resumable,
-    topic_stream_sink,
 )
 
 COUNT_SCHEMA = "windowStart TIMESTAMP, windowEnd TIMESTAMP, page STRING, count BIGINT"
@@ -35,15 +37,17 @@ def _source(spark: SparkSession, topic_path: str, **kw) -> DataFrame:
 def publish_window_counts(
     counts: DataFrame,
     path: str | None,
-    checkpoint: str,
+    number: int,
     ts_format: str = CLICK_TIME_FORMAT,
     topic: str = "output",
     servers: str | None = None,
-    trigger: dict | None = None,
-):
-    """Stream window counts out as keyless JSON with window bounds formatted by ``ts_format``."""
+) -> None:
+    """Publish window counts as keyless JSON with window bounds formatted by ``ts_format``.
+
+    Publishing the same ``number`` again replaces its messages.
+    """
     payload = F.to_json(F.struct("windowStart", "windowEnd", "page", "count"), {"timestampFormat": ts_format})
-    return topic_stream_sink(counts, path, topic, checkpoint, payload, servers=servers, trigger=trigger)
+    publish_messages(counts, path, topic, None, payload, batch_id=number, servers=servers)
 
 
 def _set_aside(stream: DataFrame, work: str, trigger: dict | None = None):
@@ -62,6 +66,30 @@ def _set_aside(stream: DataFrame, work: str, trigger: dict | None = None):
     return decoded.where("valid"), side
 
 
+def _close_windows(
+    spark: SparkSession, topic_path: str, work: str, emit, size: str, slide: str | None, delay: str,
+    trigger: dict | None, source_options: dict,
+) -> None:
+    """Count valid clicks per page and event-time window and ``emit`` every window once, when it closes.
+
+    A drained topic is closed when it has been read to its end; a continuous
+    run closes windows after each micro-batch.
+    """
+    valid, side = _set_aside(_source(spark, topic_path, **source_options), work, trigger)
+    known = 0 if drains(trigger) or source_options.get("servers") else partition_count(spark, topic_path)
+    windows = ClosingWindows(spark, work, emit, delay, partitions=known)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        windows.add(open_window_counts(batch, size, slide), batch_id)
+        if not drains(trigger):
+            windows.close()
+
+    run_resumable(valid.writeStream.foreachBatch(count), f"{work}/checkpoint", trigger)
+    if drains(trigger):
+        windows.close(at_end=True)
+    await_side(side, trigger)
+
+
 def click_window_counts_stream(
     spark: SparkSession,
     topic_path: str,
@@ -76,12 +104,16 @@ def click_window_counts_stream(
 ) -> DataFrame:
     """Count valid clicks per page per event-time window with ``delay`` of
     tolerated disorder; each closed window is published once as keyless
-    JSON with bounds formatted by ``ts_format``. Returns the published counts."""
+    JSON with bounds formatted by ``ts_format``. Returns the published counts.
+
+    A window closes when the slowest partition has passed it, so the order in
+    which partitions are read loses nothing (see ``ClosingWindows``)."""
     out_topic_path = out_topic_path or f"{work}/out_topic"
-    valid, side = _set_aside(_source(spark, topic_path, **source_options), work, trigger)
-    counts = tumbling_count(bound_lateness(valid, "event_time", delay), "page", "event_time", size)
-    publish_window_counts(counts, out_topic_path, f"{work}/checkpoint", ts_format, servers=servers, trigger=trigger)
-    await_side(side, trigger)
+
+    def emit(counts: DataFrame, number: int) -> None:
+        publish_window_counts(counts, out_topic_path, number, ts_format, servers=servers)
+
+    _close_windows(spark, topic_path, work, emit, size, None, delay, trigger, source_options)
     published = read_parquet_or_empty(spark, out_topic_path, TOPIC_DDL)
     fields = F.from_json(F.col("value").cast("string"), COUNT_SCHEMA, {"timestampFormat": ts_format})
     return published.select(fields.alias("c")).select("c.*")
@@ -96,16 +128,10 @@ def click_sliding_window_counts_stream(
     spark: SparkSession, topic_path: str, work: str, size: str = "1 minute", slide: str = "15 seconds",
     delay: str = "200 milliseconds", trigger: dict | None = None, **source_options,
 ) -> DataFrame:
-    """Count valid clicks per page over sliding event-time windows; Spark's
-    file sink makes the output exactly-once across restarts."""
-    valid, side = _set_aside(_source(spark, topic_path, **source_options), work, trigger)
-    counts = tumbling_count(bound_lateness(valid, "event_time", delay), "page", "event_time", size, slide)
-    run_resumable(
-        counts.writeStream.format("parquet").option("path", f"{work}/counts").outputMode("append"),
-        f"{work}/checkpoint",
-        trigger,
-    )
-    await_side(side, trigger)
+    """Count valid clicks per page over sliding event-time windows; each is
+    stored once, when the slowest partition has passed it."""
+    emit = idempotent_batch_writer(f"{work}/counts")
+    _close_windows(spark, topic_path, work, emit, size, slide, delay, trigger, source_options)
     return read_parquet_or_empty(spark, f"{work}/counts", COUNT_SCHEMA)
 
 

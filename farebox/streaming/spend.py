@@ -9,24 +9,17 @@ from farebox.operators.messages import decode_spend
 from farebox.operators.windows import earlier_maximum
 from farebox.plans.spend import REPORT_KEYS, REPORT_SCHEMA, VALID_SPEND_SQL
 from farebox.session import ensure_utc, run_dir
-from farebox.sinks.report_table import read_report_table, upsert_jdbc, upsert_parquet
+from farebox.sinks.report_table import ReportTable, read_report_table, upsert_jdbc
 from farebox.sources.tables import read_parquet_or_empty
 from farebox.sources.topics import stream_topic
+from farebox.streaming.changes import MergedChanges
 from farebox.streaming.runner import await_side, idempotent_batch_writer, run_resumable
 
 
-def windowed_spend(valid: DataFrame, size: str = "1 hour", delay: str = "1 minute") -> DataFrame:
-    """Summed amount per account and event-time bucket: ``account_id, log_ts, amount``.
-
-    Events more than ``delay`` behind the greatest event time seen are
-    dropped once their bucket is closed.
-    """
-    return (
-        valid.withWatermark("event_time", delay)
-        .groupBy("account_id", F.window("event_time", size).alias("w"))
-        .agg(F.sum("amount").cast("bigint").alias("amount"))
-        .select("account_id", F.col("w.start").alias("log_ts"), "amount")
-    )
+def windowed_spend(valid: DataFrame, size: str = "1 hour") -> DataFrame:
+    """Summed amount per account and event-time bucket: ``account_id, log_ts, amount``."""
+    sums = valid.groupBy("account_id", F.window("event_time", size).alias("w")).agg(F.sum("amount").cast("bigint").alias("amount"))
+    return sums.select("account_id", F.col("w.start").alias("log_ts"), "amount")
 
 
 def spend_report_upsert_stream(
@@ -35,20 +28,17 @@ def spend_report_upsert_stream(
     work: str,
     table_path: str | None = None,
     size: str = "1 hour",
-    delay: str = "1 minute",
     jdbc: dict | None = None,
     trigger: dict | None = None,
     **source_options,
 ) -> DataFrame:
-    """Sum the transaction feed per account and event-time hour and upsert the
-    changed rows into the report table after every micro-batch.
-
-    Update mode emits each changed group's full running sum, so applying a
-    batch replaces rows by key: a replayed batch leaves the table unchanged.
-    Events more than ``delay`` behind the greatest event time seen are
-    dropped by the watermark. Malformed messages go to ``work/quarantine``.
-    ``jdbc`` (``url``, ``table``, ``properties``) sends the rows to a
-    database table with a MERGE instead of the Parquet table.
+    """Sum the transaction feed per account and event-time hour into a report table.
+
+    Every micro-batch adds its own sums to the table, which also remembers the
+    micro-batch, so a replay changes nothing. No state is kept and no event is
+    too late, in whatever order the topic's partitions are read. Malformed
+    messages go to ``work/quarantine``. ``jdbc`` (``url``, ``table``,
+    ``properties``) also sends the changed rows to a database table with a MERGE.
     """
     ensure_utc(spark)
     table_path = table_path or f"{work}/report"
@@ -60,15 +50,16 @@ def spend_report_upsert_stream(
         trigger,
         wait=False,
     )
-    hourly = windowed_spend(decoded.where("valid"), size, delay)
+    report = ReportTable(spark, table_path, REPORT_KEYS, F.to_date("log_ts"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        sums = windowed_spend(batch, size)
+        report.upsert(sums, add=["amount"], source=work, change=batch_id)
         if jdbc:
-            upsert_jdbc(batch, jdbc["url"], jdbc["table"], REPORT_KEYS, jdbc.get("properties"))
-        else:
-            upsert_parquet(batch, table_path, REPORT_KEYS, "log_date", F.to_date("log_ts"))
+            totals = read_report_table(spark, table_path, REPORT_SCHEMA).join(sums.select(*REPORT_KEYS), REPORT_KEYS, "left_semi")
+            upsert_jdbc(totals, jdbc["url"], jdbc["table"], REPORT_KEYS, jdbc.get("properties"))
 
-    run_resumable(hourly.writeStream.outputMode("update").foreachBatch(apply), f"{work}/checkpoint", trigger)
+    run_resumable(decoded.where("valid").writeStream.foreachBatch(apply), f"{work}/checkpoint", trigger)
     await_side(side, trigger)
     return read_report_table(spark, table_path, REPORT_SCHEMA)
 
@@ -133,31 +124,38 @@ def flag_test_charges(charges: DataFrame, tiny: int = 10, large: int = 500, slic
     return found.drop("_series", "_charge", "_previous")
 
 
+def latest_charges(charges: DataFrame) -> DataFrame:
+    """The last charge, by offset, of every account and partition."""
+    rest = F.max(F.struct("offset", "amount", "event_time")).alias("last")
+    last = charges.groupBy("partition", "account_id").agg(rest)
+    return last.select("partition", "last.offset", "account_id", "last.amount", "last.event_time")
+
+
 def spend_test_charge_alerts_stream(
     spark: SparkSession, topic_path: str, work: str, tiny: int = 10, large: int = 500, trigger: dict | None = None,
     **source_options,
 ) -> DataFrame:
     """Alerts for a tiny charge followed directly by a large one on the same account.
 
-    Each micro-batch starts from the last charge of every account, which the
-    batch before it left in ``work/last``; so an alert also spans batches and
-    restarts, and a replayed batch rewrites its own alerts. Malformed messages
-    go to ``work/quarantine``.
+    The last charge of every account is kept in ``work/last`` as small change
+    files (``MergedChanges``), and a micro-batch reads those of its own accounts.
+    So an alert also spans batches and restarts, and a replayed batch rewrites
+    its own alerts. Malformed messages go to ``work/quarantine``.
     """
     ensure_utc(spark)
     columns = [c.split()[0] for c in SPEND_SCHEMA.split(", ")]
     decoded = decode_spend(stream_topic(spark, topic_path, **source_options))
-    write_alerts, write_last, write_bad = (idempotent_batch_writer(f"{work}/{d}") for d in ("alerts", "last", "quarantine"))
+    write_alerts, write_bad = (idempotent_batch_writer(f"{work}/{d}") for d in ("alerts", "quarantine"))
+    last = MergedChanges(spark, f"{work}/last", SPEND_SCHEMA, latest_charges)
 
     def watch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        known = read_parquet_or_empty(batch.sparkSession, f"{work}/last/batch={batch_id - 1}", SPEND_SCHEMA)
-        fresh = batch.where("valid").select(*columns, F.lit(True).alias("fresh"))
-        charges = fresh.unionByName(known.withColumn("fresh", F.lit(False)))
+        fresh = batch.where("valid").select(*columns)
+        known = last.read(batch_id).join(fresh.select("partition", "account_id").distinct(), ["partition", "account_id"], "left_semi")
+        charges = fresh.withColumn("fresh", F.lit(True)).unionByName(known.withColumn("fresh", F.lit(False)))
         alerts = flag_test_charges(charges, tiny, large).where("fresh")
         write_alerts(alerts.select("partition", "offset", "account_id", "event_time", "test_amount", "amount"), batch_id)
-        last = charges.groupBy("partition", "account_id").agg(F.max(F.struct("offset", "amount", "event_time")).alias("last"))
-        write_last(last.select("partition", "account_id", "last.*").select(*columns), batch_id)
+        last.write(latest_charges(fresh), batch_id)
         write_bad(batch.where("NOT valid").select("partition", "offset", "arrival", "value_text"), batch_id)
         batch.unpersist()
 

@@ -2,7 +2,6 @@
 
 import json
 import os
-import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from farebox.plans.clicks import topic_tail
 from farebox.plans.fleet import FLEET_SCHEMA, convert_table, fleet_ddl
 from farebox.sinks import report_table
 from farebox.sinks.files import write_delimited, write_json_array
-from farebox.sinks.report_table import read_report_table, upsert_parquet
+from farebox.sinks.report_table import ReportTable, read_report_table, upsert_parquet
 from farebox.sinks.topics import publish_keyed_text, publish_messages
 from farebox.sources.tables import external_delimited_table, external_parquet_table, scan_csv_typed
 from farebox.sources.topics import read_topic
@@ -175,36 +174,59 @@ def test_parquet_upsert_replaces_by_key_and_is_idempotent(spark, tmp_path):
     schema = "account_id BIGINT, log_ts TIMESTAMP, amount BIGINT"
     first = spark.sql("SELECT 1L AS account_id, TIMESTAMP'2000-01-01 01:00:00' AS log_ts, 25L AS amount "
                       "UNION ALL SELECT 2L, TIMESTAMP'2000-01-02 05:00:00', 7L")
-    upsert_parquet(first, path, ["account_id", "log_ts"], "log_date", F.to_date("log_ts"))
+    upsert_parquet(first, path, ["account_id", "log_ts"], F.to_date("log_ts"))
     update = spark.sql("SELECT 1L AS account_id, TIMESTAMP'2000-01-01 01:00:00' AS log_ts, 30L AS amount")
-    upsert_parquet(update, path, ["account_id", "log_ts"], "log_date", F.to_date("log_ts"))
+    upsert_parquet(update, path, ["account_id", "log_ts"], F.to_date("log_ts"))
     once = sorted(tuple(r) for r in read_report_table(spark, path, schema).collect())
-    upsert_parquet(update, path, ["account_id", "log_ts"], "log_date", F.to_date("log_ts"))
+    upsert_parquet(update, path, ["account_id", "log_ts"], F.to_date("log_ts"))
     twice = sorted(tuple(r) for r in read_report_table(spark, path, schema).collect())
     assert once == twice and [(r[0], r[2]) for r in once] == [(1, 30), (2, 7)]
 
 
-def test_upsert_recovers_rows_of_a_broken_overwrite(spark, tmp_path, monkeypatch):
-    path, key = str(tmp_path / "report"), ["account_id", "log_ts"]
-    rows = [(1, "2000-01-01 01:00:00", 25), (2, "2000-01-01 02:00:00", 7), (3, "2000-01-02 02:00:00", 9)]
-
-    def upsert(rows):
-        df = spark.createDataFrame(rows, "account_id BIGINT, log_ts STRING, amount BIGINT")
-        upsert_parquet(df.withColumn("log_ts", F.col("log_ts").cast("timestamp")), path, key, "log_date", F.to_date("log_ts"))
-
-    def lose_partition(*_):
-        shutil.rmtree(f"{path}/log_date=2000-01-01")
-        raise OSError("lost while partitions were replaced")
-
-    upsert(rows)
-    with monkeypatch.context() as broken:
-        broken.setattr(report_table, "_replace_partitions", lose_partition)
-        with pytest.raises(OSError):
-            upsert([(1, "2000-01-01 01:00:00", 30)])
-    upsert([(1, "2000-01-01 01:00:00", 30)])  # the replay
-    found = read_report_table(spark, path, "account_id BIGINT, log_ts TIMESTAMP, amount BIGINT").collect()
-    assert sorted((r.account_id, r.amount) for r in found) == [(1, 30), (2, 7), (3, 9)]
-    assert not os.path.exists(f"{path}_pending")
+def report_rows(spark, rows):
+    df = spark.createDataFrame(rows, "account_id BIGINT, log_ts STRING, amount BIGINT")
+    return df.withColumn("log_ts", F.col("log_ts").cast("timestamp"))
+
+
+def test_readers_see_a_whole_table_while_an_upsert_fails(spark, tmp_path, monkeypatch):
+    path, schema = str(tmp_path / "report"), "account_id BIGINT, log_ts TIMESTAMP, amount BIGINT"
+    table = ReportTable(spark, path, ["account_id", "log_ts"], F.to_date("log_ts"))
+
+    def found():
+        return sorted(((r.account_id, r.amount) for r in read_report_table(spark, path, schema).collect()), key=str)
+
+    assert found() == []
+    table.upsert(report_rows(spark, [(1, "2000-01-01 01:00:00", 25), (2, "2000-01-01 02:00:00", 7), (3, "2000-01-02 02:00:00", 9)]))
+    before = found()
+    change = report_rows(spark, [(1, "2000-01-01 01:00:00", 30), (None, None, 4)])
+    for step in ("_write_partitions", "write_whole"):
+        with monkeypatch.context() as broken:
+            write = getattr(report_table, step)
+
+            def lose(*args):
+                if step == "_write_partitions":
+                    write(*args)  # the files are there, but the table does not list them yet
+                raise OSError("lost")
+
+            broken.setattr(report_table, step, lose)
+            with pytest.raises(OSError):
+                table.upsert(change)
+        assert found() == before == [(1, 25), (2, 7), (3, 9)]
+    for _ in range(2):
+        table.upsert(change)
+        assert found() == [(1, 30), (2, 7), (3, 9), (None, 4)]
+
+
+def test_added_amounts_are_counted_once_and_old_files_go(spark, tmp_path):
+    path, schema = str(tmp_path / "report"), "account_id BIGINT, log_ts TIMESTAMP, amount BIGINT"
+    table = ReportTable(spark, path, ["account_id", "log_ts"], F.to_date("log_ts"))
+    for change in (0, 1, 1, 2, 3, 4, 3):  # 1 and 3 are replayed
+        table.upsert(report_rows(spark, [(1, "2000-01-01 01:00:00", 10**change)]), add=["amount"], source="a", change=change)
+    table.upsert(report_rows(spark, [(1, "2000-01-01 01:00:00", 500_000)]), add=["amount"], source="b", change=0)
+    assert [r.amount for r in read_report_table(spark, path, schema).collect()] == [511_111]
+    folders = [f for f in os.listdir(path) if f.startswith("change=") and os.listdir(f"{path}/{f}/")]
+    held = [f for f in folders if os.path.exists(f"{path}/{f}/table_part=2000-01-01")]
+    assert len(held) == 3
 
 
 def test_publish_messages_offsets_unique_per_partition(spark, tmp_path):
