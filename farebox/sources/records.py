@@ -24,7 +24,7 @@ State = tuple[bool, int]
 ESCAPED = re.compile(r"\\.", re.S)
 QUOTED = re.compile(r'"[^"]*("|$)')
 # A quoted field with its end, or up to the end of the text where it has none.
-FIELD = re.compile(r'(?:^|,)[ \t]*"(?:[^"]|"")*("(?!")|$)', re.S)
+FIELD = re.compile(r'(?:^|,)"(?:[^"]|"")*("(?!")|$)', re.S)
 
 
 @dataclass(frozen=True)
@@ -96,7 +96,7 @@ def block_starts(pieces: DataFrame, grammar: Grammar) -> dict[tuple[str, int], S
     return starts
 
 
-def spanning_records(spark: SparkSession, path: str, grammar: Grammar) -> DataFrame:
+def read_records(spark: SparkSession, path: str, grammar: Grammar) -> DataFrame:
     """``(first boolean, text)``: every record of the UTF-8 files at ``path``, separators included.
 
     ``first`` marks the first record of a file. What follows the last record of
@@ -108,7 +108,7 @@ def spanning_records(spark: SparkSession, path: str, grammar: Grammar) -> DataFr
     names = ["file", "block", "part", "text"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Part 0 continues a record of an earlier block, 1 is the file's first, 2 any other whole one, 3 is still open.
+        # Part 0 continues a record of an earlier block, 1 is the file's first, 2 any other whole one, 3 is still open, 4 too and the first.
         for (file, block), texts in _blocks(batches):
             state, held, found = starts.value[file, block], [], []
             part = 1 if block == 0 else 2 if state == (False, grammar.level) else 0
@@ -122,7 +122,7 @@ def spanning_records(spark: SparkSession, path: str, grammar: Grammar) -> DataFr
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], names)
                     found = []
             if held:
-                found.append((file, block, 3 if part else 0, "".join(held)))
+                found.append((file, block, {0: 0, 1: 4, 2: 3}[part], "".join(held)))
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], names)
 
@@ -130,9 +130,7 @@ def spanning_records(spark: SparkSession, path: str, grammar: Grammar) -> DataFr
     whole = records.where("part IN (1, 2)").select((F.col("part") == 1).alias("first"), "text")
     # At most two parts of a block are left over; each open one starts a record.
     in_file = Window.partitionBy("file").orderBy("block", "part")
-    parts = records.where("part IN (0, 3)").withColumn("record", F.count_if(F.col("part") == 3).over(in_file))
+    parts = records.where("part IN (0, 3, 4)").withColumn("record", F.count_if(F.col("part") > 0).over(in_file))
     joined = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("block", "part", "text"))), lambda p: p["text"]), "")
-    rest = parts.groupBy("file", "record").agg(F.min("block").alias("block"), joined.alias("text"))
-    opened = records.where("part = 1").select("file").distinct().withColumn("has_first", F.lit(True))
-    rest = rest.join(opened, "file", "left").select((F.col("has_first").isNull() & (F.col("record") == 1)).alias("first"), "text")
-    return whole.unionAll(rest)
+    rest = parts.groupBy("file", "record").agg((F.max("part") == 4).alias("first"), joined.alias("text"))
+    return whole.unionAll(rest.select("first", "text"))

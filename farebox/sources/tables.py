@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farebox.sources.records import CSV_LINES, JSON_ARRAY, largest_file, read_records
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` stored in ``folder`` as ``<name>.parquet``."""
@@ -60,9 +62,15 @@ def scan_csv_typed(
     case-insensitively. Fields are trimmed of surrounding white space and
     cast with ANSI semantics, so a value that does not parse fails the job.
     Doubled quotes inside quoted fields are an escaped quote. Fields that hold
-    line breaks need ``multi_line``, which reads each file in one task.
+    line breaks need ``multi_line``; large files are then cut into records first
+    (``read_records``), so that several tasks read them.
     """
     raw = spark.read.csv(path, header=True, escape='"', multiLine=multi_line, encoding="UTF-8")
+    if multi_line and _is_large(spark, path):
+        names = ", ".join("`" + c.replace("`", "``") + "` STRING" for c in raw.columns)
+        lines = read_records(spark, path, CSV_LINES).where("NOT first").select(F.regexp_replace("text", r"\r?\n\z", "").alias("line"))
+        parsed = F.from_csv("line", names, {"escape": '"', "multiLine": "true"})
+        raw = lines.where("line <> ''").select(F.inline(F.array(parsed)))
     by_lower = {c.strip().lower(): c for c in raw.columns}
     out = []
     for header, name, dtype in columns:
@@ -78,6 +86,20 @@ def trim_space(c):
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
+def _is_large(spark: SparkSession, path: str) -> bool:
+    """Whether a file at ``path`` is more than one task should read."""
+    return largest_file(spark, path) > spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
+def _json_elements(records: DataFrame, schema: T.StructType) -> DataFrame:
+    """The objects of cut JSON arrays; anything between them but commas and white space fails the job."""
+    text = F.regexp_replace("text", r"\A[\s,\[\x{FEFF}]+", "")
+    parsed = F.when(text.startswith("{"), F.from_json(text, schema, {"mode": "FAILFAST"})).when(
+        ~text.rlike(r"\A[\s\]]*\}\z"), F.raise_error(F.concat(F.lit("not an array of objects: "), F.left(text, F.lit(80))))
+    )
+    return records.select(F.explode(F.array_compact(F.array(parsed))).alias("element")).select("element.*")
+
+
 def scan_json_documents(
     spark: SparkSession,
     path: str,
@@ -89,9 +111,13 @@ def scan_json_documents(
     Fields outside ``schema`` are ignored. Returns ``(accepted, rejected)``:
     elements lacking any of the ``required`` paths (dotted, e.g.
     ``name.common``) are rejected with a ``reason``, not silently kept.
-    A multi-line file is one split, so this scales with the file count.
+    Large files are cut into elements first (``read_records``), so that several
+    tasks read them.
     """
-    docs = spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST")
+    if _is_large(spark, path):
+        docs = _json_elements(read_records(spark, path, JSON_ARRAY), schema)
+    else:
+        docs = spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST")
     required = required or []
     if not required:
         return docs, docs.limit(0).withColumn("reason", F.lit(None).cast("string"))
