@@ -10,8 +10,11 @@ not the one with the largest sum of scores.
 from __future__ import annotations
 
 import os
+import re
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise, product
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +24,11 @@ from farebox.llm.common import staged
 from farebox.sources.tables import read_table
 
 SPACE = "▁"
+# Kinds of characters, as pattern classes: letters, digits, others, the space mark.
+KINDS = (r"\p{L}", r"\p{N}", f"[^\\p{{L}}\\p{{N}}{SPACE}]", SPACE)
+# Substrings are taken from stretches of so many characters of a word.
+STRETCH = 64
+LONG = 256
 
 
 @dataclass(frozen=True)
@@ -48,72 +56,93 @@ def read_vocabulary(tokenizer_dir: str | None = None, name: str = "piece_bpe_32k
     return Vocabulary([model.id_to_piece(i) for i in ids], order, model.piece_to_id("<0x00>"))
 
 
+def _kind(char: str) -> int:
+    """Place in ``KINDS``."""
+    return 3 if char == SPACE else {"L": 0, "N": 1}.get(unicodedata.category(char)[0], 2)
+
+
+def gap_pattern(vocabulary: Vocabulary) -> str:
+    """Matches between characters of two kinds that no piece joins, such as a letter and a digit."""
+    joined = {(_kind(a), _kind(b)) for i in vocabulary.order for a, b in pairwise(vocabulary.texts[i])}
+    apart = [(a, b) for a, b in product(range(len(KINDS)), repeat=2) if (a, b) not in joined]
+    return "|".join(f"(?<={KINDS[a]})(?={KINDS[b]})" for a, b in apart)
+
+
 def piece_table(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
-    """``(piece, id, merged)``, and an empty piece that every word matches once."""
-    rows = [(vocabulary.texts[i], i, merged) for i, merged in vocabulary.order.items()]
-    return spark.createDataFrame([*rows, ("", -1, -1)], "piece string, id int, merged int")
+    """``(piece, merged)`` of all merges, and an empty piece that every word matches once."""
+    rows = [(vocabulary.texts[i], merged) for i, merged in vocabulary.order.items() if len(vocabulary.texts[i]) > 1]
+    return spark.createDataFrame([*rows, ("", -1)], "piece string, merged int")
 
 
-def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``(word, ids)`` for distinct words, in which ``SPACE`` stands for a space.
+def cut_words(words: DataFrame, keys: list[str], vocabulary: Vocabulary) -> DataFrame:
+    """``(keys, cuts)``: for each ``word``, identified by ``keys``, a text of 1 where a piece begins or the word ends, else 0.
 
-    The piece table has the size of the vocabulary and is broadcast. Characters
-    without a piece become their UTF-8 bytes.
+    Substrings of the word that are pieces form its lattice. The fold takes them
+    in merge order and joins two neighbours where they make up the piece; a step
+    looks at the piece's own characters only. The piece table has the size of the
+    vocabulary and is broadcast.
     """
-    size = F.char_length("word")
-    starts = words.select("word", F.explode(F.sequence(F.lit(0), size - 1)).alias("start"))
-    least = F.when(F.col("start") == 0, 0).otherwise(1)
-    longest = F.least(F.lit(vocabulary.longest), size - F.col("start"))
-    substrings = starts.select("word", "start", F.explode(F.sequence(least, longest)).alias("length"))
-    spans = substrings.withColumn("piece", F.substring("word", F.col("start") + 1, F.col("length")))
-    edges = spans.join(F.broadcast(piece_table(words.sparkSession, vocabulary)), "piece")
-    lattice = edges.groupBy("word").agg(
-        F.sort_array(F.collect_list(F.struct("merged", "start", "length", "id"))).alias("edges")
+    part = F.substring("word", F.col("base") + 1, F.lit(STRETCH + vocabulary.longest - 1))
+    bases = words.select("*", F.char_length("word").alias("size")).select(
+        "*", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(STRETCH))).alias("base")
     )
+    parts = bases.select(*keys, "size", "base", part.alias("part"))
+    last = F.least(F.lit(STRETCH), F.char_length("part")) - 1
+    starts = parts.select("*", F.explode(F.sequence(F.lit(0), last)).alias("at"))
+    least = F.when((F.col("base") == 0) & (F.col("at") == 0), 0).otherwise(1)
+    longest = F.least(F.lit(vocabulary.longest), F.char_length("part") - F.col("at"))
+    spans = starts.select("*", F.explode(F.sequence(least, longest)).alias("length")).where("length <> 1")
+    spans = spans.select(*keys, "size", (F.col("base") + F.col("at")).alias("start"), "length", F.expr("substring(part, at + 1, length)").alias("piece"))
+    edges = spans.join(F.broadcast(piece_table(words.sparkSession, vocabulary)), "piece")
+    lattice = edges.groupBy(*keys, "size").agg(F.sort_array(F.collect_list(F.struct("merged", "start", "length"))).alias("edges"))
 
     def merge(cuts, edge):
-        begin, end = edge["start"], edge["start"] + edge["length"]
-        inside = F.filter(cuts, lambda c: (c >= begin) & (c <= end))
-        # Through a one-element array, so that the cuts are searched once.
-        return F.get(
-            F.transform(
-                F.array(inside),
-                lambda x: F.when(
-                    (F.size(x) == 3) & (F.get(x, F.lit(0)) == begin) & (F.get(x, F.lit(2)) == end),
-                    F.array_remove(cuts, F.get(x, F.lit(1))),
-                ).otherwise(cuts),
-            ),
-            F.lit(0),
-        )
-
-    cuts = F.aggregate(F.filter("edges", lambda e: e["length"] > 1), F.sequence(F.lit(0), size), merge)
-    cut = lattice.select("word", "edges", cuts.alias("cuts"))
-
-    def span_ids(begin, i):
-        end = F.get("cuts", i + 1)
-        piece = F.filter("edges", lambda e: (e["start"] == begin) & (e["length"] == end - begin))
-        code = F.hex(F.encode(F.substring("word", begin + 1, F.lit(1)), "UTF-8"))
-        as_bytes = F.transform(
-            F.sequence(F.lit(1), F.length(code) - 1, F.lit(2)),
-            lambda at: F.conv(F.substring(code, at, F.lit(2)), 16, 10).cast("int") + vocabulary.first_byte,
-        )
-        return F.when(F.size(piece) > 0, F.transform(piece, lambda e: e["id"])).otherwise(as_bytes)
-
-    begins = F.slice("cuts", F.lit(1), F.size("cuts") - 1)
-    return cut.select("word", F.flatten(F.transform(begins, span_ids)).alias("ids"))
+        own = F.substring(cuts, edge["start"] + 1, edge["length"] + 1).cast("string")
+        joined = F.overlay(cuts, F.substring(F.lit(b"0" * vocabulary.longest), F.lit(1), edge["length"] - 1), edge["start"] + 2)
+        return F.when(own.rlike("^10*10*1$"), joined).otherwise(cuts)
+
+    every = F.expr("cast(repeat('1', size + 1) as binary)")
+    return lattice.select(*keys, F.aggregate(F.filter("edges", lambda e: e["length"] > 1), every, merge).cast("string").alias("cuts"))
+
+
+def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``(word, ids)`` for distinct words, in which ``SPACE`` stands for a space.
+
+    Characters without a piece become their UTF-8 bytes. Words of more than
+    ``LONG`` characters go through the lattice by a hash, not to repeat them there.
+    """
+    usual = cut_words(words.where(F.char_length("word") <= LONG), ["word"], vocabulary)
+    hashed = words.where(F.char_length("word") > LONG).select("word", F.xxhash64("word").alias("h"), F.hash("word").alias("g"))
+    long = cut_words(hashed, ["h", "g"], vocabulary).join(hashed, ["h", "g"]).select("word", "cuts")
+    ids = {vocabulary.texts[i]: i for i in vocabulary.order}
+
+    def spell(word: str, cuts: str) -> list[int]:
+        found: list[int] = []
+        for a, b in pairwise([m.start() for m in re.finditer("1", cuts)]):
+            piece = word[a:b]
+            found += [ids[piece]] if piece in ids else [vocabulary.first_byte + c for c in piece.encode()]
+        return found
+
+    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"word": batch["word"], "ids": [spell(*row) for row in zip(batch["word"], batch["cuts"])]})
+
+    return usual.unionAll(long).mapInPandas(look_up, "word string, ids array<int>")
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``(doc_id, ids array<int>)`` for every row of ``docs``; NULL and empty texts have no ids.
 
-    Texts are cut before each run of spaces, which no piece spans.
+    Texts are cut wherever the kinds of two characters show that no piece joins
+    them, so before each run of spaces too.
     """
     text = F.coalesce("text", F.lit(""))
     marked = F.concat(F.lit(SPACE), F.translate(text, " ", SPACE))
-    words = F.when(text != "", F.split(marked, f"(?<=[^{SPACE}])(?={SPACE})")).otherwise(F.array().cast("array<string>"))
+    words = F.when(text != "", F.split(marked, gap_pattern(vocabulary))).otherwise(F.array().cast("array<string>"))
     rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), words.alias("words"))
     each = rows.select("doc_id", "row", F.posexplode_outer("words").alias("position", "word"))
-    known = staged(encode_words(each.where("word IS NOT NULL").select("word").distinct(), vocabulary), "encoded_words")
+    distinct = staged(each.where("word IS NOT NULL").select("word").distinct(), "words")
+    known = staged(encode_words(distinct, vocabulary), "encoded_words")
     found = each.join(known, "word", "left").groupBy("row", "doc_id")
     parts = F.sort_array(F.collect_list(F.when(F.col("ids").isNotNull(), F.struct("position", "ids"))))
     return found.agg(F.flatten(F.transform(parts, lambda p: p["ids"])).alias("ids")).select("doc_id", "ids")

@@ -214,6 +214,17 @@ def test_pieces_equal_the_library_and_decode_to_the_text(documents):
     for i, text in rows:
         assert list(by_id[i].ids) == model.encode(text or "")
         assert by_id[i].text == (text or "").replace("▁", " ")
+    assert pieces.encode_documents(documents([]), vocabulary).count() == 0
+
+
+def test_long_words_without_a_space_are_encoded_whole(documents):
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    letters = random.Random(3)
+    words = ["a" * 20_000, "".join(letters.choice("etaoinshrdlu") for _ in range(20_000)), "x1" * 300 + "語" * 300, "in" * 128, "in" * 129 + "g"]
+    got = pieces.encode_documents(documents(enumerate(words)), pieces.read_vocabulary()).collect()
+    assert {r.doc_id: list(r.ids) for r in got} == {i: model.encode(w) for i, w in enumerate(words)}
 
 
 edits = st.tuples(st.integers(0, 3000), st.integers(0, 900), st.sampled_from(["", " ", "x", "\n a", "'s", " more words" * 60]))
