@@ -14,7 +14,7 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise, product
+from itertools import pairwise
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -64,8 +64,8 @@ def _kind(char: str) -> int:
 def gap_pattern(vocabulary: Vocabulary) -> str:
     """Matches between characters of two kinds that no piece joins, such as a letter and a digit."""
     joined = {(_kind(a), _kind(b)) for i in vocabulary.order for a, b in pairwise(vocabulary.texts[i])}
-    apart = [(a, b) for a, b in product(range(len(KINDS)), repeat=2) if (a, b) not in joined]
-    return "|".join(f"(?<={KINDS[a]})(?={KINDS[b]})" for a, b in apart)
+    never = [(own, "".join(k for b, k in enumerate(KINDS) if (a, b) not in joined)) for a, own in enumerate(KINDS)]
+    return "|".join(f"(?<={own})(?=[{others}])" for own, others in never if others)
 
 
 def piece_table(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
@@ -105,14 +105,14 @@ def cut_words(words: DataFrame, keys: list[str], vocabulary: Vocabulary) -> Data
     return lattice.select(*keys, F.aggregate(F.filter("edges", lambda e: e["length"] > 1), every, merge).cast("string").alias("cuts"))
 
 
-def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode_words(words: DataFrame, long_words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``(word, ids)`` for distinct words, in which ``SPACE`` stands for a space.
 
-    Characters without a piece become their UTF-8 bytes. Words of more than
-    ``LONG`` characters go through the lattice by a hash, not to repeat them there.
+    Characters without a piece become their UTF-8 bytes. ``long_words`` go
+    through the lattice by a hash, not to be repeated in each of its rows.
     """
-    usual = cut_words(words.where(F.char_length("word") <= LONG), ["word"], vocabulary)
-    hashed = words.where(F.char_length("word") > LONG).select("word", F.xxhash64("word").alias("h"), F.hash("word").alias("g"))
+    usual = cut_words(words, ["word"], vocabulary)
+    hashed = staged(long_words.select("word", F.xxhash64("word").alias("h"), F.hash("word").alias("g")), "long_words")
     long = cut_words(hashed, ["h", "g"], vocabulary).join(hashed, ["h", "g"]).select("word", "cuts")
     ids = {vocabulary.texts[i]: i for i in vocabulary.order}
 
@@ -141,8 +141,10 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     words = F.when(text != "", F.split(marked, gap_pattern(vocabulary))).otherwise(F.array().cast("array<string>"))
     rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), words.alias("words"))
     each = rows.select("doc_id", "row", F.posexplode_outer("words").alias("position", "word"))
-    distinct = staged(each.where("word IS NOT NULL").select("word").distinct(), "words")
-    known = staged(encode_words(distinct, vocabulary), "encoded_words")
+    size = F.char_length("word")
+    unbroken = docs.where(F.col("text").rlike(f"[^ ]{{{LONG}}}"))  # long words can only be here
+    long_words = unbroken.select(F.explode(words).alias("word")).where(size > LONG).distinct()
+    known = staged(encode_words(each.where(size <= LONG).select("word").distinct(), long_words, vocabulary), "encoded_words")
     found = each.join(known, "word", "left").groupBy("row", "doc_id")
     parts = F.sort_array(F.collect_list(F.when(F.col("ids").isNotNull(), F.struct("position", "ids"))))
     return found.agg(F.flatten(F.transform(parts, lambda p: p["ids"])).alias("ids")).select("doc_id", "ids")
