@@ -1,9 +1,10 @@
 """Approximate nearest neighbours by largest inner product, on pruned graphs.
 
-Distinct vectors are dealt over shards. Each shard links its vectors in a
-directed graph: a greedy search proposes neighbours for a vector, and pruning
+Distinct vectors are dealt over shards. Each shard links its vectors of similar
+length in a directed graph: a greedy search proposes neighbours for a vector, and pruning
 keeps the near ones that no kept neighbour is clearly closer to, so edges point
-in diverse directions. A query walks every shard's graph with a beam.
+in diverse directions. A query walks every shard's graphs with a beam,
+longest vectors first, until no longer ones could score higher.
 """
 
 from __future__ import annotations
@@ -19,7 +20,15 @@ from farebox.sources.tables import read_table
 DEGREE = 32
 BEAM = 64
 RELAX = 1.1
+QUERY_BEAM = 128
 SEARCH_BLOCK = 512
+# The longest vector of a graph is up to so many times as long as its shortest.
+BAND = 1.5
+# Components in a shard at most.
+SHARD_VALUES = 1 << 24
+INDEX = (
+    "shard int, band int, longest double, keys binary, first_ids binary, vectors binary, links binary, start int"
+)
 OPEN = 6
 # Bound on the error of a single-precision score, as a share of both lengths.
 SINGLE_ERROR = 1e-5
@@ -150,47 +159,80 @@ def best_of(asked: np.ndarray, columns: np.ndarray, hits: np.ndarray, place: np.
     return np.take_along_axis(hits, best, axis=1), np.take_along_axis(scores, best, axis=1)
 
 
-def _search_shard(key: tuple, shard: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
-    columns = ["query_key", "vector_key", "score"]
-    if shard.empty or queries.empty:
-        return pd.DataFrame({"query_key": [], "vector_key": [], "score": []}).astype(dict(zip(columns, ("int64", "int64", "float64"))))
-    width = int(max(shard["v"].map(len).max(), queries["v"].map(len).max()))
-    vectors, asked = padded_matrix(shard["v"], width), padded_matrix(queries["v"], width)
+def index_shard(shard: pd.DataFrame) -> pd.DataFrame:
+    """The graphs of one shard, a row for each band of similar lengths, longest first."""
+    vectors = padded_matrix(shard["v"], int(shard["v"].map(len).max()))
+    scale = np.abs(vectors).max()
+    lengths = np.sqrt(((vectors / scale) ** 2).sum(axis=1))
+    order, bands = np.argsort(-lengths, kind="stable"), []
+    while len(order):
+        inside = int(np.searchsorted(-lengths[order], -lengths[order[0]] / BAND, "right"))
+        own, order = order[:inside], order[inside:]
+        part = vectors[own]
+        links, start = build_graph(lift(part / np.abs(part).max()))
+        packed = [np.ascontiguousarray(x).tobytes() for x in (shard["key"].to_numpy()[own], shard["first_id"].to_numpy()[own], part, links)]
+        bands.append((shard["shard"].iloc[0], len(bands), float(lengths[own[0]] * scale), *packed, start))
+    return pd.DataFrame(bands, columns=["shard", "band", "longest", "keys", "first_ids", "vectors", "links", "start"])
+
+
+def search_band(band: pd.Series, asked: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys, first ids and scores of the ``k`` best vectors of a band for each query; -inf where there are fewer."""
+    keys, first_ids = np.frombuffer(band["keys"], np.int64), np.frombuffer(band["first_ids"], np.int64)
+    vectors = np.frombuffer(band["vectors"]).reshape(len(keys), -1)
+    links = np.frombuffer(band["links"], np.int32).reshape(len(keys), -1)
+    q = np.zeros((len(asked), vectors.shape[1]))
+    q[:, : asked.shape[1]] = asked[:, : vectors.shape[1]]  # components that one side lacks are zeros
     points = lift(vectors / np.abs(vectors).max())
-    links, start = build_graph(points)
-    columns, place = np.ascontiguousarray(vectors.T), np.unique(shard["first_id"], return_inverse=True)[1]
+    columns = np.ascontiguousarray(vectors.T)
+    # A query's length does not change the order; take the points' own length.
+    unit = q / np.maximum(np.abs(q).max(axis=1, keepdims=True), 1e-300)
+    unit /= np.maximum(np.sqrt((unit**2).sum(axis=1, keepdims=True)), 1e-300)
     reach = float(np.sqrt((points[0] ** 2).sum()))
-    longest = np.sqrt((vectors**2).sum(axis=1).max())
-    beam = max(3 * BEAM, 2 * k)
-    found = []
-    for at in range(0, len(asked), SEARCH_BLOCK):
-        q = asked[at : at + SEARCH_BLOCK]
-        # A query's length does not change the order; take the points' own length.
-        unit = q / np.abs(q).max(axis=1, keepdims=True)
-        unit /= np.sqrt((unit**2).sum(axis=1, keepdims=True))
-        lifted = np.hstack([unit * reach, np.zeros((len(q), 1))]).astype(np.float32)
-        met = beam_search(points, links, start, lifted, beam)
-        near, score = best_of(q, columns, met, place, k)
-        # Where the beam's last place scores like place k, equals may have found
-        # no room in the beam: such a query is compared with the whole shard.
-        last = (q * vectors[met[:, -1]]).sum(axis=1)
-        margin = SINGLE_ERROR * longest * np.sqrt((q**2).sum(axis=1))
-        crowded = np.flatnonzero((met[:, -1] >= 0) & (score[:, -1] - last <= margin))
-        for i in range(0, len(crowded), BEAM):
-            some = crowded[i : i + BEAM]
-            near[some], score[some] = best_of(q[some], columns, np.arange(len(vectors))[None, :], place, k)
-        row, slot = np.nonzero(near >= 0)
-        hit, score = near[row, slot], score[row, slot]
+    lifted = np.hstack([unit * reach, np.zeros((len(q), 1))]).astype(np.float32)
+    met = beam_search(points, links, int(band["start"]), lifted, max(QUERY_BEAM, 2 * k))
+    near, score = best_of(q, columns, met, first_ids, k)
+    # Where the beam's last place scores like place k, equals may have found no
+    # room in the beam: such a query is compared with the whole band.
+    last = (q * vectors[met[:, -1]]).sum(axis=1)
+    margin = SINGLE_ERROR * band["longest"] * np.sqrt((q**2).sum(axis=1))
+    crowded = np.flatnonzero((met[:, -1] >= 0) & (score[:, -1] - last <= margin))
+    for i in range(0, len(crowded), BEAM):
+        some = crowded[i : i + BEAM]
+        near[some], score[some] = best_of(q[some], columns, np.arange(len(vectors))[None, :], first_ids, k)
+    return keys[near], first_ids[near], np.where(near >= 0, score, -np.inf)
+
+
+def search_shard(bands: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` best vectors of a shard for each query: query_key, vector_key, score.
+
+    Bands come longest first; one whose longest vector cannot reach a query's
+    place ``k`` is skipped for it.
+    """
+    found = [pd.DataFrame({"query_key": np.zeros(0, np.int64), "vector_key": np.zeros(0, np.int64), "score": np.zeros(0)})]
+    bands = bands.sort_values("band")
+    for at in range(0, len(queries) if len(bands) else 0, SEARCH_BLOCK):
+        part = queries.iloc[at : at + SEARCH_BLOCK]
+        asked = padded_matrix(part["v"], int(part["v"].map(len).max()))
+        lengths = np.sqrt((asked**2).sum(axis=1)) * (1 + SINGLE_ERROR)
+        keys, first_ids = np.zeros((2, len(part), k), np.int64)
+        scores = np.full((len(part), k), -np.inf)
+        for _, band in bands.iterrows():
+            open_ = np.flatnonzero(~(lengths * band["longest"] < scores[:, -1]))
+            if not len(open_):
+                break
+            new = search_band(band, asked[open_], k)
+            both = [np.hstack([old[open_], add]) for old, add in zip((keys, first_ids, scores), new)]
+            best = np.lexsort((both[1], -both[2]), axis=1)[:, :k]
+            keys[open_], first_ids[open_], scores[open_] = (np.take_along_axis(x, best, axis=1) for x in both)
+        row, slot = np.nonzero(np.isfinite(scores))
         found.append(
-            pd.DataFrame(
-                {"query_key": queries["key"].to_numpy()[at + row], "vector_key": shard["key"].to_numpy()[hit], "score": score}
-            )
+            pd.DataFrame({"query_key": part["key"].to_numpy()[row], "vector_key": keys[row, slot], "score": scores[row, slot]})
         )
     return pd.concat(found)
 
 
 def nearest_neighbours(
-    vectors: DataFrame, is_query: str, k: int = 20, shard_size: int = 8192, query_block: int = 50_000
+    vectors: DataFrame, is_query: str, k: int = 20, shard_size: int = 65_536, query_block: int = 50_000
 ) -> DataFrame:
     """The ``k`` largest inner products found for every query, itself excluded.
 
@@ -201,6 +243,10 @@ def nearest_neighbours(
     count as padded with zeros. Equal vectors are indexed and searched once, so
     copies cost nothing, and each stands for its ``k`` + 1 smallest ids, which
     is all that a result can hold.
+
+    A shard has ``shard_size`` vectors at most, fewer if they are long, so that
+    it fits a task's memory. Every query visits every shard. Up to eight shards
+    are made of smaller tables, to give all executors work.
     """
     clean = (
         vectors.where("vec_id IS NOT NULL AND embedding IS NOT NULL")
@@ -218,23 +264,20 @@ def nearest_neighbours(
         rows.groupBy("key").agg(F.first("v").alias("v"), F.max("asks").alias("asks"), F.min("vec_id").alias("first_id")),
         "distinct_vectors",
     )
-    total, asked = distinct.agg(F.count("*"), F.count_if("asks")).first()
-    shards, blocks = max(1, -(-total // shard_size)), max(1, -(-asked // query_block))
-    bucket = F.pmod(F.col("key"), F.lit(shards)).cast("int")
+    total, asked, width = distinct.agg(F.count("*"), F.count_if("asks"), F.max(F.size("v"))).first()
+    shard_size = max(1, min(shard_size, SHARD_VALUES // (width or 1)))
+    shards, blocks = max(1, min(8, total // 512), -(-total // shard_size)), max(1, -(-asked // query_block))
+    dealt = distinct.withColumn("shard", F.pmod(F.col("key"), F.lit(shards)).cast("int"))
+    graphs = staged(dealt.groupBy("shard").applyInPandas(index_shard, INDEX), "neighbour_graphs")
     block = F.pmod(F.shiftrightunsigned("key", 20), F.lit(blocks)).cast("int")
-    index = distinct.select(
-        "key", "v", "first_id", bucket.alias("shard"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
-    )
+    index = graphs.select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
     queries = distinct.where("asks").select(
         "key", "v", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), block.alias("block")
     )
     hits = (
         index.groupBy("shard", "block")
         .cogroup(queries.groupBy("shard", "block"))
-        .applyInPandas(
-            lambda key, shard, asked: _search_shard(key, shard, asked, k + 1),
-            "query_key bigint, vector_key bigint, score double",
-        )
+        .applyInPandas(lambda bands, part: search_shard(bands, part, k + 1), "query_key bigint, vector_key bigint, score double")
     )
     in_vector = Window.partitionBy("key").orderBy("vec_id")
     members = staged(

@@ -1,6 +1,7 @@
 """Neighbour search against brute force, and conversation snapshots."""
 
 import numpy as np
+import pytest
 
 from farebox.llm import chats, nearest
 
@@ -32,6 +33,23 @@ def test_recall_against_brute_force(spark):
     assert hits / 3000 >= 0.9
 
 
+@pytest.mark.parametrize("spread, shard_size", [(0.0, 700), (0.5, 65_536), (1.5, 65_536)])
+def test_recall_for_vectors_of_varying_length(spark, spread, shard_size):
+    rng = np.random.default_rng(7)
+    vectors = rng.normal(size=(5000, 64))
+    vectors *= np.exp(spread * rng.normal(size=(5000, 1))) / np.sqrt((vectors**2).sum(axis=1, keepdims=True))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors.astype(np.float32).astype(float))]
+    found = nearest.nearest_neighbours(table(spark, rows), "vec_id % 20 = 0", shard_size=shard_size, query_block=100).collect()
+    got = {}
+    for r in found:
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = 0
+    for q, ids in got.items():
+        order = np.argsort(-(vectors @ vectors[q]), kind="stable")
+        hits += len(ids & set(order[order != q][:20].tolist()))
+    assert len(got) == 250 and hits / 5000 >= 0.95
+
+
 def test_equal_scores_go_to_the_smallest_ids(spark):
     rng = np.random.default_rng(3)
     signs = np.array([[1.0 if i >> b & 1 else -1.0 for b in range(12)] for i in rng.permutation(4096)[:2500]])
