@@ -29,6 +29,13 @@ SPELLINGS = {
     "https": "http",
 }
 
+# What follows the word "copyright" in the sentences of licences, and never names an owner.
+AFTER_COPYRIGHT = [
+    "also", "and", "are", "disclaimer", "doctrines", "if", "in", "infringement", "interest", "is", "laws?", "license",
+    "like", "line", "notices?", "of", "on", "or", "owners?", "ownership", "patent", "permission", "protection", "resulting",
+    "statement", "the software", "those", "to", "treaty",
+]
+
 # Public licence texts and the notices that stand for a licence.
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software and associated documentation files (the "Software"), to deal
@@ -78,11 +85,15 @@ KNOWN_LICENCES = [
 
 
 def canonical_line(line: Column) -> Column:
-    """Lower-case words with single spaces; a copyright line becomes empty."""
+    """Lower-case words with single spaces; a line that names the copyright owner becomes empty.
+
+    Every line that starts with "copyright" or "portions copyright" does, unless
+    the next word shows that it is a sentence of a licence.
+    """
     plain = F.btrim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}©]+", " "))
     for variant, usual in SPELLINGS.items():
         plain = F.replace(plain, F.lit(variant), F.lit(usual))
-    owner = plain.rlike(r"^(copyright (c |© |\d{4}|yyyy|year )|\(?c \d{4} |©|all rights reserved$)")
+    owner = plain.rlike(rf"^((portions )?copyright (?!({'|'.join(AFTER_COPYRIGHT)})\b)|\(?c \d{{4}} |©|all rights reserved$)")
     return F.when(owner, F.lit("")).otherwise(plain)
 
 
