@@ -19,12 +19,12 @@ from farebox.sources.tables import read_table
 
 
 def drop_low_scores(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that the learned quality score accepts."""
+    """Keep documents that the learned quality score accepts; a NULL text scores like an empty one."""
     return keep_good_documents(docs, train_on_tables(docs, sf_dir))
 
 
 def drop_rule_breakers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that pass every quality rule."""
+    """Keep documents that pass every quality rule; NULL and empty texts are too short and go."""
     return keep_good_text(docs)
 
 
@@ -34,7 +34,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of every group of near copies."""
+    """Keep one document of every group of near copies; NULL and blank texts count as copies of each other."""
     return keep_one_of_each(docs)
 
 
