@@ -110,7 +110,7 @@ _DECODED_CLICKS = """
                CASE WHEN json_valid(decode(value)) THEN json_extract_string(decode(value), '$.page') END AS page
         FROM click_log)
 """
-_VALID_CLICKS = f"SELECT * FROM ({_DECODED_CLICKS}) WHERE event_time IS NOT NULL AND page IS NOT NULL"
+VALID_CLICKS_SQL = f"SELECT * FROM ({_DECODED_CLICKS}) WHERE event_time IS NOT NULL AND page IS NOT NULL"
 
 CLICK_JSON_PARSE_SQL = f"""
 SELECT partition, "offset", event_time, page, event_time IS NOT NULL AND page IS NOT NULL AS valid,
@@ -121,17 +121,17 @@ FROM ({_DECODED_CLICKS})
 CLICK_WINDOW_COUNTS_BATCH_SQL = f"""
 SELECT time_bucket(INTERVAL 15 SECOND, event_time) AS windowStart,
        time_bucket(INTERVAL 15 SECOND, event_time) + INTERVAL 15 SECOND AS windowEnd, page, count(*)::BIGINT AS count
-FROM ({_VALID_CLICKS}) GROUP BY 1, 2, 3
+FROM ({VALID_CLICKS_SQL}) GROUP BY 1, 2, 3
 """
 
 CLICK_HOURLY_ROLLUP_SQL = f"""
 SELECT date_trunc('hour', event_time) AS hour_start, page, count(*)::BIGINT AS clicks
-FROM ({_VALID_CLICKS}) GROUP BY 1, 2
+FROM ({VALID_CLICKS_SQL}) GROUP BY 1, 2
 """
 
 CLICK_BUSIEST_PAGE_PER_WINDOW_SQL = f"""
 WITH c AS (SELECT time_bucket(INTERVAL 15 SECOND, event_time) AS windowStart, page, count(*)::BIGINT AS count
-           FROM ({_VALID_CLICKS}) GROUP BY 1, 2),
+           FROM ({VALID_CLICKS_SQL}) GROUP BY 1, 2),
 k AS (SELECT *, row_number() OVER (PARTITION BY windowStart ORDER BY count DESC, page) AS rn,
              sum(count) OVER (PARTITION BY windowStart)::BIGINT AS window_total FROM c)
 SELECT windowStart, page, count, window_total FROM k WHERE rn = 1

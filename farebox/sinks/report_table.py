@@ -55,19 +55,35 @@ class ReportTable:
         self._written: set[str] = set()
         self._lists: list[set[str]] = []
 
-    def upsert(self, rows: DataFrame, add: list[str] | None = None, source: str = "", change: int | None = None) -> None:
+    def _holding(self, keys: DataFrame, folders: dict[str, str]) -> set[str]:
+        """The partitions in which rows with one of ``keys`` lie; only key columns are read."""
+        if not folders:
+            return set()
+        stored = self.spark.read.schema(keys.schema).parquet(*[f"{self.path}/{f}" for f in folders.values()])
+        found = stored.select("*", F.col("_metadata.file_path").alias("file")).join(keys, self.keys, "left_semi")
+        parents = found.select(F.regexp_extract("file", r"(change=\d+)/[^/]*/[^/]*\z", 1).alias("change"), F.url_decode(
+            F.regexp_extract("file", r"([^/]*)/[^/]*\z", 1)).alias("part")).distinct()
+        names = {f"{r.change}/{r.part}" for r in parents.collect()}  # partitions, not rows
+        return {p for p, folder in folders.items() if folder in names}
+
+    def upsert(
+        self, rows: DataFrame, add: list[str] | None = None, source: str = "", change: int | None = None, moving: bool = False
+    ) -> None:
         """Replace the rows with the same keys and add the others.
 
         ``rows`` must be unique by key. With ``add`` the named columns are added
         to the stored values instead of replacing them. To make that repeatable,
         number the changes of a ``source`` by ``change``: one that the table
-        holds already is skipped.
+        holds already is skipped. ``moving`` says that a new row may belong to
+        another partition than the one it replaces.
         """
         number, table = _newest(self.spark, self.path)
         if change is not None and table["applied"].get(source, -1) >= change:
             return
         incoming = rows.withColumn("table_part", F.coalesce(self.partition.cast("string"), F.lit("none"))).persist()  # read twice
-        touched = [r.table_part for r in incoming.select("table_part").distinct().collect()]  # partitions, not rows
+        touched = {r.table_part for r in incoming.select("table_part").distinct().collect()}  # partitions, not rows
+        if moving:
+            touched |= self._holding(incoming.select(*self.keys), table["folders"])
         held = {p: table["folders"][p] for p in touched if p in table["folders"]}
         stored = [
             _rows(self.spark, self.path, [folder], rows.schema).withColumn("table_part", F.lit(p)) for p, folder in held.items()
@@ -78,16 +94,22 @@ class ReportTable:
             sums = [F.sum(c).cast(rows.schema[c].dataType).alias(c) for c in add]
             merged = current.unionByName(incoming).groupBy("table_part", *self.keys).agg(*sums, *rest)
         else:
-            same = reduce(Column.__and__, [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in ["table_part", *self.keys]])
+            same = reduce(Column.__and__, [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in self.keys])
             merged = current.alias("old").join(incoming.alias("new"), same, "left_anti").unionByName(incoming)
         folder = f"change={number + 1}"
         _write_partitions(merged.select(*rows.columns, "table_part"), f"{self.path}/{folder}")
         incoming.unpersist()
-        table["folders"] |= {p: f"{folder}/table_part={escape_partition(p)}" for p in touched}
+        written = set(names_in(self.spark, f"{self.path}/{folder}"))
+        for p in touched:
+            name = f"table_part={escape_partition(p)}"
+            if name in written:
+                table["folders"][p] = f"{folder}/{name}"
+            else:  # all of its rows have moved away
+                table["folders"].pop(p, None)
         if change is not None:
             table["applied"][source] = change
         write_whole(self.spark, f"{self.path}/tables/{number + 1}", json.dumps(table))
-        self._written |= {table["folders"][p] for p in touched}
+        self._written |= {table["folders"][p] for p in touched & set(table["folders"])}
         self._lists = [*self._lists, set(table["folders"].values())][-KEPT_LISTS:]
         for old in self._written - set().union(*self._lists) if len(self._lists) == KEPT_LISTS else ():
             delete_own(self.spark, f"{self.path}/{old}")

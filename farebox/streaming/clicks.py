@@ -75,7 +75,7 @@ def _close_windows(
     A drained topic is closed when it has been read to its end; a continuous
     run closes windows after each micro-batch.
     """
-    valid, side = _set_aside(_source(spark, topic_path, **source_options), work, trigger)
+    valid, side = valid_click_stream(spark, topic_path, work, trigger, **source_options)
     known = 0 if drains(trigger) or source_options.get("servers") else partition_count(spark, topic_path)
     windows = ClosingWindows(spark, work, emit, delay, partitions=known)
 
@@ -142,6 +142,11 @@ def click_sliding_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def valid_click_stream(spark: SparkSession, topic_path: str, work: str, trigger: dict | None = None, **source_options):
+    """Valid clicks of a topic, and the side query that sets malformed messages aside (see ``await_side``)."""
+    return _set_aside(_source(spark, topic_path, **source_options), work, trigger)
+
+
 def click_counts_arrival_stream(
     spark: SparkSession, topic_path: str, work: str, size: str = "15 seconds", trigger: dict | None = None,
     **source_options,
@@ -152,7 +157,7 @@ def click_counts_arrival_stream(
     them up. No state is kept and nothing is ever late, however the topic's
     partitions run ahead of each other.
     """
-    valid, side = _set_aside(_source(spark, topic_path, **source_options), work, trigger)
+    valid, side = valid_click_stream(spark, topic_path, work, trigger, **source_options)
     write = idempotent_batch_writer(f"{work}/counts")
     run_resumable(
         valid.writeStream.foreachBatch(lambda batch, n: write(arrival_time_count(batch, "page", "arrival", size), n)),
@@ -178,7 +183,7 @@ def click_late_side_output_stream(
     The stream stores each valid click once; lateness is decided over the
     stored arrivals, so it does not depend on where micro-batches end.
     """
-    valid, side = _set_aside(_source(spark, topic_path, **source_options), work, trigger)
+    valid, side = valid_click_stream(spark, topic_path, work, trigger, **source_options)
     run_resumable(
         valid.select("event_time", "page", "arrival").writeStream.format("parquet").option("path", f"{work}/valid"),
         f"{work}/checkpoint",
@@ -255,7 +260,7 @@ def click_stream_dedup_stream(
     of its own messages; reading merges these by value. No state is kept, so
     repeats are found however late they come.
     """
-    good, side = _set_aside(_source(spark, topic_path, **source_options), work, trigger)
+    good, side = valid_click_stream(spark, topic_path, work, trigger, **source_options)
     write = idempotent_batch_writer(f"{work}/deliveries")
     delivery = F.struct("arrival", "partition", "offset")
     run_resumable(

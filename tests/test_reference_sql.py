@@ -2,7 +2,9 @@
 
 import pytest
 
-from farebox.plans import books, circulation, clicks, countries, fleet, ledger, recovery, rides, spend, staging
+from farebox.ml import drift
+from farebox.plans import books, circulation, clicks, countries, fleet, fleet_use, ledger, recovery, rides, spend, staging
+from farebox.streaming import silences
 from farebox.sources.tables import read_table
 from farebox.streaming import spend as spend_streams
 from tests.conftest import assert_same_rows, duck
@@ -71,6 +73,10 @@ CASES = {
     "staging_records_load": (staging.staging_records_load, staging.STAGING_RECORDS_LOAD_SQL),
     "topic_recovery_replay": (recovery.topic_recovery_replay, recovery.TOPIC_RECOVERY_REPLAY_SQL),
     "spend_test_charge_alerts": (spend_streams.spend_test_charge_alerts, spend_streams.SPEND_TEST_CHARGE_ALERTS_SQL),
+    "company_peak_cabs": (fleet_use.company_peak_cabs, fleet_use.COMPANY_PEAK_CABS_SQL),
+    "fleet_empty_miles": (fleet_use.fleet_empty_miles, fleet_use.FLEET_EMPTY_MILES_SQL),
+    "click_page_silences": (silences.click_page_silences, silences.CLICK_PAGE_SILENCES_SQL),
+    "flower_feature_drift": (drift.flower_feature_drift, drift.FLOWER_FEATURE_DRIFT_SQL),
     "spend_report_backfill": (spend.spend_report_backfill, spend.SPEND_REPORT_BACKFILL_SQL),
 }
 
