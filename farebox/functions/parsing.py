@@ -79,10 +79,10 @@ def click_document(value) -> Column:
         array = F.concat(F.lit("["), text, F.lit(more + "]"))
         return F.from_json(array, "array<struct<timestamp:string,page:string>>", {"allowSingleQuotes": "false"})
 
-    items = elements("")
-    may_close = text.rlike(r"(?s)\}.*\]")
-    whole = text.rlike(r"^\s*\{") & (F.size(items) == 1) & (~may_close | (F.size(elements(",{}")) == 2))
-    return F.when(whole, F.get(items, F.lit(0)))
+    # Through a one-element array, so that the value is parsed once.
+    only = F.get(F.filter(F.array(elements("")), lambda items: F.size(items) == 1), F.lit(0))
+    is_object = text.rlike(r"^\s*\{") & (~text.contains("]") | (F.size(elements(",{}")) == 2))
+    return F.when(is_object, F.get(only, F.lit(0)))
 
 
 def click_time(text, ts_format: str = CLICK_TIME_FORMAT) -> Column:
