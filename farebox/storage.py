@@ -10,12 +10,6 @@ def _open(spark: SparkSession, path: str):
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is at ``path``."""
-    fs, target = _open(spark, path)
-    return fs.exists(target)
-
-
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of the files and folders in ``folder``; none if it does not exist."""
     fs, target = _open(spark, folder)
