@@ -1,8 +1,8 @@
 """Encode texts with a SentencePiece vocabulary as a relational job, and decode them.
 
-Every distinct word is encoded once. Its substrings of bounded length are
-looked up in the piece table; the matches form the word's lattice, and a fold
-over the lattice picks the segmentation. The model's pieces are merges learned
+Common words are encoded once, rare ones per document. A word's substrings of
+bounded length are looked up in the piece table; the matches form the word's
+lattice, and a fold over the lattice picks the segmentation. The model's pieces are merges learned
 one after another, so the best path is the one that applies them in that order,
 not the one with the largest sum of scores.
 """
@@ -11,24 +11,27 @@ from __future__ import annotations
 
 import os
 import re
-import unicodedata
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.common import staged
 from farebox.sources.tables import read_table
 
 SPACE = "▁"
-# Kinds of characters, as pattern classes: letters, digits, others, the space mark.
-KINDS = (r"\p{L}", r"\p{N}", f"[^\\p{{L}}\\p{{N}}{SPACE}]", SPACE)
+# Kinds of characters, as pattern classes: letters, digits, the space mark, others.
+KINDS = (r"[^\W\d_]", r"\d", SPACE, f"(?:[^\\w{SPACE}]|_)")
 # Substrings are taken from stretches of so many characters of a word.
 STRETCH = 64
-LONG = 256
+# At most so many of the commonest words are encoded beforehand and given to every task.
+COMMON = 250_000
 
 
 @dataclass(frozen=True)
@@ -56,65 +59,110 @@ def read_vocabulary(tokenizer_dir: str | None = None, name: str = "piece_bpe_32k
     return Vocabulary([model.id_to_piece(i) for i in ids], order, model.piece_to_id("<0x00>"))
 
 
-def _kind(char: str) -> int:
-    """Place in ``KINDS``."""
-    return 3 if char == SPACE else {"L": 0, "N": 1}.get(unicodedata.category(char)[0], 2)
+def word_pattern(vocabulary: Vocabulary) -> re.Pattern[str]:
+    """Matches the longest stretches without a gap between two kinds of characters that no piece joins, such as letter and digit."""
 
+    def kind(char: str) -> int:
+        return next(k for k, own in enumerate(KINDS) if re.match(own, char))
 
-def gap_pattern(vocabulary: Vocabulary) -> str:
-    """Matches between characters of two kinds that no piece joins, such as a letter and a digit."""
-    joined = {(_kind(a), _kind(b)) for i in vocabulary.order for a, b in pairwise(vocabulary.texts[i])}
-    never = [(own, "".join(k for b, k in enumerate(KINDS) if (a, b) not in joined)) for a, own in enumerate(KINDS)]
-    return "|".join(f"(?<={own})(?=[{others}])" for own, others in never if others)
+    joined = {(kind(a), kind(b)) for i in vocabulary.order for a, b in pairwise(vocabulary.texts[i])}
+    runs = [own + "++" * ((a, a) in joined) for a, own in enumerate(KINDS)]
+    onward = []
+    for a, run in enumerate(runs):
+        after = [own for b, own in enumerate(KINDS) if b != a and (a, b) in joined]
+        onward += [f"{run}(?={'|'.join(after)})"] if after else []
+    return re.compile(f"(?:{'|'.join(onward)})*+(?:{'|'.join(runs)})" if onward else "|".join(runs))
+
+
+def marked_words(text: str | None, pattern: re.Pattern[str]) -> list[str]:
+    """The words of a text, with ``SPACE`` for each space and one before the text."""
+    return pattern.findall(SPACE + text.replace(" ", SPACE)) if text else []
 
 
 def piece_table(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
     """``(piece, merged)`` of all merges, and an empty piece that every word matches once."""
-    rows = [(vocabulary.texts[i], merged) for i, merged in vocabulary.order.items() if len(vocabulary.texts[i]) > 1]
-    return spark.createDataFrame([*rows, ("", -1)], "piece string, merged int")
+    place = {merged: n for n, merged in enumerate(sorted(set(vocabulary.order.values())))}
+    rows = [(vocabulary.texts[i], place[merged]) for i, merged in vocabulary.order.items() if len(vocabulary.texts[i]) > 1]
+    return spark.createDataFrame([*rows, ("", -1)], "piece string, merged long")
 
 
-def cut_words(words: DataFrame, keys: list[str], vocabulary: Vocabulary) -> DataFrame:
-    """``(keys, cuts)``: for each ``word``, identified by ``keys``, a text of 1 where a piece begins or the word ends, else 0.
+def cut_words(parts: DataFrame, keys: list[str], vocabulary: Vocabulary, carried: tuple[str, ...] = ()) -> DataFrame:
+    """``(keys, carried, cuts)``: for each word, a text of 1 where a piece begins or the word ends, else 0.
 
-    Substrings of the word that are pieces form its lattice. The fold takes them
-    in merge order and joins two neighbours where they make up the piece; a step
-    looks at the piece's own characters only. The piece table has the size of the
-    vocabulary and is broadcast.
+    ``parts`` holds the words, identified by ``keys``, in stretches: the word's
+    ``size``, the place ``base`` where the stretch begins, and its text ``part``,
+    which runs on by the longest piece less one character. Substrings that are
+    pieces form a word's lattice. The fold takes them in merge order and joins
+    two neighbours where they make up the piece; a step looks at the piece's own
+    characters only. The piece table has the size of the vocabulary and is
+    broadcast. ``carried`` columns hold a value in one part of an empty word.
     """
-    part = F.substring("word", F.col("base") + 1, F.lit(STRETCH + vocabulary.longest - 1))
-    bases = words.select("*", F.char_length("word").alias("size")).select(
-        "*", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(STRETCH))).alias("base")
-    )
-    parts = bases.select(*keys, "size", "base", part.alias("part"))
-    last = F.least(F.lit(STRETCH), F.char_length("part")) - 1
+    last = F.greatest(F.least(F.lit(STRETCH), F.char_length("part")) - 1, F.lit(0))
     starts = parts.select("*", F.explode(F.sequence(F.lit(0), last)).alias("at"))
     least = F.when((F.col("base") == 0) & (F.col("at") == 0), 0).otherwise(1)
     longest = F.least(F.lit(vocabulary.longest), F.char_length("part") - F.col("at"))
     spans = starts.select("*", F.explode(F.sequence(least, longest)).alias("length")).where("length <> 1")
-    spans = spans.select(*keys, "size", (F.col("base") + F.col("at")).alias("start"), "length", F.expr("substring(part, at + 1, length)").alias("piece"))
-    edges = spans.join(F.broadcast(piece_table(words.sparkSession, vocabulary)), "piece")
-    lattice = edges.groupBy(*keys, "size").agg(F.sort_array(F.collect_list(F.struct("merged", "start", "length"))).alias("edges"))
+    spans = spans.select(*keys, *carried, "size", (F.col("base") + F.col("at")).alias("start"), "length", F.expr("substring(part, at + 1, length)").alias("piece"))
+    edges = spans.join(F.broadcast(piece_table(parts.sparkSession, vocabulary)), "piece")
+    # Merge order, start and length in one number, which sorts by merge order.
+    packed = F.when(F.col("length") > 1, F.expr("shiftleft(merged, 40) + shiftleft(cast(start as bigint), 8) + length"))
+    lattice = edges.groupBy(*keys).agg(
+        F.max("size").alias("size"),
+        *[F.first(c, ignorenulls=True).alias(c) for c in carried],
+        F.sort_array(F.collect_list(packed)).alias("edges"),
+    )
 
     def merge(cuts, edge):
-        own = F.substring(cuts, edge["start"] + 1, edge["length"] + 1).cast("string")
-        joined = F.overlay(cuts, F.substring(F.lit(b"0" * vocabulary.longest), F.lit(1), edge["length"] - 1), edge["start"] + 2)
+        own = F.substring(cuts, edge["start"], edge["length"] + 1).cast("string")
+        joined = F.overlay(cuts, F.substring(F.lit(b"0" * vocabulary.longest), F.lit(1), edge["length"] - 1), edge["start"] + 1)
         return F.when(own.rlike("^10*10*1$"), joined).otherwise(cuts)
 
     every = F.expr("cast(repeat('1', size + 1) as binary)")
-    return lattice.select(*keys, F.aggregate(F.filter("edges", lambda e: e["length"] > 1), every, merge).cast("string").alias("cuts"))
+    places = F.expr("transform(edges, e -> struct(cast(shiftright(e, 8) & 4294967295 as int) + 1 as start, cast(e & 255 as int) as length))")
+    return lattice.select(*keys, *carried, F.aggregate(places, every, merge).cast("string").alias("cuts"))
 
 
-def encode_words(words: DataFrame, long_words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``(word, ids)`` for distinct words, in which ``SPACE`` stands for a space.
+def common_words(docs: DataFrame, vocabulary: Vocabulary) -> pd.DataFrame:
+    """``(word, cuts)`` of the commonest words of all documents, commonest first.
 
-    Characters without a piece become their UTF-8 bytes. ``long_words`` go
-    through the lattice by a hash, not to be repeated in each of its rows.
+    At most ``COMMON`` words of at most ``STRETCH`` characters: all those that
+    occur as often as the rarest of them.
+    """
+    pattern = word_pattern(vocabulary)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found: Counter[str] = Counter()
+            for text in batch["text"]:
+                found.update(marked_words(text, pattern))
+            yield pd.DataFrame({"word": list(found), "n": list(found.values())}).astype({"word": "str", "n": "int64"})
+
+    counted = docs.select("text").mapInPandas(count, "word string, n bigint").where(F.char_length("word") <= STRETCH)
+    repeated = staged(counted.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"), "word_counts")
+    words_so_far = F.sum("words").over(Window.orderBy(F.desc("n")))
+    sizes = repeated.groupBy("n").agg(F.count("*").alias("words")).select("n", words_so_far.alias("words"))
+    least = sizes.where(F.col("words") <= COMMON).agg(F.min("n")).first()[0]
+    chosen = repeated.where(F.col("n") >= least).repartition(_partitions(docs), "word")
+    parts = chosen.select("word", "n", F.char_length("word").alias("size"), F.lit(0).alias("base"), F.col("word").alias("part"))
+    return cut_words(parts, ["word", "n"], vocabulary).toPandas().sort_values(["n", "word"], ascending=[False, True])
+
+
+def _partitions(df: DataFrame) -> int:
+    """Words grow many times in their lattice, so their partitions are not merged by size."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``(doc_id, ids array<int>)`` for every row of ``docs``; NULL and empty texts have no ids.
+
+    Texts are cut into words wherever the kinds of two characters show that no
+    piece joins them. The commonest words are encoded once and looked up where
+    the text is read. The others go through the lattice with their document,
+    which is shuffled once, as one number per word. Characters without a piece
+    become their UTF-8 bytes.
     """
-    usual = cut_words(words, ["word"], vocabulary)
-    hashed = staged(long_words.select("word", F.xxhash64("word").alias("h"), F.hash("word").alias("g")), "long_words")
-    long = cut_words(hashed, ["h", "g"], vocabulary).join(hashed, ["h", "g"]).select("word", "cuts")
     ids = {vocabulary.texts[i]: i for i in vocabulary.order}
+    pattern, overlap = word_pattern(vocabulary), vocabulary.longest - 1
 
     def spell(word: str, cuts: str) -> list[int]:
         found: list[int] = []
@@ -123,31 +171,43 @@ def encode_words(words: DataFrame, long_words: DataFrame, vocabulary: Vocabulary
             found += [ids[piece]] if piece in ids else [vocabulary.first_byte + c for c in piece.encode()]
         return found
 
+    common = common_words(docs, vocabulary)
+    places = {word: i for i, word in enumerate(common["word"])}
+    spelled = [spell(*row) for row in zip(common["word"], common["cuts"])]
+
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """A row per document with its words' places, those of other words below zero, and rows with the other words' parts."""
+        names = ["row", "word", "size", "base", "part", "doc_id", "codes", "others"]
         for batch in batches:
-            yield pd.DataFrame({"word": batch["word"], "ids": [spell(*row) for row in zip(batch["word"], batch["cuts"])]})
-
-    return usual.unionAll(long).mapInPandas(look_up, "word string, ids array<int>")
-
-
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``(doc_id, ids array<int>)`` for every row of ``docs``; NULL and empty texts have no ids.
-
-    Texts are cut wherever the kinds of two characters show that no piece joins
-    them, so before each run of spaces too.
-    """
-    text = F.coalesce("text", F.lit(""))
-    marked = F.concat(F.lit(SPACE), F.translate(text, " ", SPACE))
-    words = F.when(text != "", F.split(marked, gap_pattern(vocabulary))).otherwise(F.array().cast("array<string>"))
-    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), words.alias("words"))
-    each = rows.select("doc_id", "row", F.posexplode_outer("words").alias("position", "word"))
-    size = F.char_length("word")
-    unbroken = docs.where(F.col("text").rlike(f"[^ ]{{{LONG}}}"))  # long words can only be here
-    long_words = unbroken.select(F.explode(words).alias("word")).where(size > LONG).distinct()
-    known = staged(encode_words(each.where(size <= LONG).select("word").distinct(), long_words, vocabulary), "encoded_words")
-    found = each.join(known, "word", "left").groupBy("row", "doc_id")
-    parts = F.sort_array(F.collect_list(F.when(F.col("ids").isNotNull(), F.struct("position", "ids"))))
-    return found.agg(F.flatten(F.transform(parts, lambda p: p["ids"])).alias("ids")).select("doc_id", "ids")
+            rows: list[tuple] = []
+            for row, doc_id, text in zip(batch["row"], batch["doc_id"], batch["text"]):
+                others: dict[str, int] = {}
+                codes = [places[w] if w in places else ~others.setdefault(w, len(others)) for w in marked_words(text, pattern)]
+                rows.append((row, -1, 0, 0, "", doc_id, zlib.compress(np.array(codes, np.int32).tobytes(), 1), list(others)))
+                for word, n in others.items():
+                    rows += [(row, n, len(word), a, word[a : a + STRETCH + overlap], None, None, None) for a in range(0, len(word), STRETCH)]
+                if len(rows) > 50_000:
+                    yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
+                    rows = []
+            yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
+
+    def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            whole = []
+            for codes, others, cuts in zip(batch["codes"], batch["others"], batch["cuts"]):
+                own = [spell(*word) for word in zip(others, cuts)]
+                found = np.frombuffer(zlib.decompress(codes), np.int32).tolist()
+                whole.append(list(chain.from_iterable([spelled[c] if c >= 0 else own[~c] for c in found])))
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "ids": whole})
+
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInPandas(
+        look_up, "row bigint, word int, size int, base int, part string, doc_id bigint, codes binary, others array<string>"
+    )
+    carried = ("doc_id", "codes", "others")
+    cut = cut_words(rows.repartition(_partitions(docs), "row"), ["row", "word"], vocabulary, carried)
+    cuts = F.sort_array(F.collect_list(F.when(F.col("word") >= 0, F.struct("word", "cuts"))))["cuts"]
+    whole = cut.groupBy("row").agg(*[F.first(c, ignorenulls=True).alias(c) for c in carried], cuts.alias("cuts"))
+    return whole.select(*carried, "cuts").mapInPandas(fill, "doc_id bigint, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
