@@ -12,8 +12,9 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain, pairwise
 
@@ -30,6 +31,8 @@ SPACE = "▁"
 KINDS = (r"[^\W\d_]", r"\d", SPACE, f"(?:[^\\w{SPACE}]|_)")
 # Substrings are taken from stretches of so many characters of a word.
 STRETCH = 64
+# Texts are first cut before each run of space marks.
+TOKENS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # At most so many of the commonest words are encoded beforehand and given to every task.
 COMMON = 250_000
 
@@ -48,7 +51,10 @@ class Vocabulary:
 
 
 def read_vocabulary(tokenizer_dir: str | None = None, name: str = "piece_bpe_32k.model") -> Vocabulary:
-    """Read a merge-based model with byte pieces; the folder defaults to TOKENIZER_DIR."""
+    """Read a merge-based model with byte pieces; the folder defaults to TOKENIZER_DIR.
+
+    Raises for a model whose pieces run on past a space.
+    """
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name))
@@ -56,6 +62,8 @@ def read_vocabulary(tokenizer_dir: str | None = None, name: str = "piece_bpe_32k
     order = {
         i: round(-model.get_score(i)) for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))
     }
+    if any(SPACE in model.id_to_piece(i).lstrip(SPACE) for i in order):
+        raise ValueError(f"{name} has pieces that join words across a space")
     return Vocabulary([model.id_to_piece(i) for i in ids], order, model.piece_to_id("<0x00>"))
 
 
@@ -74,9 +82,9 @@ def word_pattern(vocabulary: Vocabulary) -> re.Pattern[str]:
     return re.compile(f"(?:{'|'.join(onward)})*+(?:{'|'.join(runs)})" if onward else "|".join(runs))
 
 
-def marked_words(text: str | None, pattern: re.Pattern[str]) -> list[str]:
-    """The words of a text, with ``SPACE`` for each space and one before the text."""
-    return pattern.findall(SPACE + text.replace(" ", SPACE)) if text else []
+def tokens(text: str | None) -> list[str]:
+    """The text with ``SPACE`` for each space and one before it, cut before each run of them."""
+    return TOKENS.findall(SPACE + text.replace(" ", SPACE)) if text else []
 
 
 def piece_table(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
@@ -122,6 +130,38 @@ def cut_words(parts: DataFrame, keys: list[str], vocabulary: Vocabulary, carried
     return lattice.select(*keys, *carried, F.aggregate(places, every, merge).cast("string").alias("cuts"))
 
 
+def parts_of(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``words`` with their ``text`` in the stretches that ``cut_words`` takes."""
+    size = F.char_length("text")
+    bases = F.explode(F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(STRETCH)))
+    part = F.substring("text", F.col("base") + 1, F.lit(STRETCH + vocabulary.longest - 1))
+    return words.select("*", size.alias("size"), bases.alias("base")).withColumn("part", part).drop("text")
+
+
+class WordIds:
+    """The ids of many words in one array."""
+
+    def __init__(self, words: Iterable[list[int]]) -> None:
+        words = list(words)
+        self.sizes = np.fromiter(map(len, words), np.int64, len(words))
+        self.ids = np.fromiter(chain.from_iterable(words), np.int32, self.sizes.sum())
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def extended(self, words: Iterable[list[int]]) -> WordIds:
+        """These words followed by others."""
+        more = WordIds(words)
+        more.starts = np.concatenate([self.starts, more.starts + len(self.ids)])
+        more.sizes = np.concatenate([self.sizes, more.sizes])
+        more.ids = np.concatenate([self.ids, more.ids])
+        return more
+
+    def joined(self, places: np.ndarray) -> np.ndarray:
+        """The ids of the words at ``places``, one after another."""
+        sizes = self.sizes[places]
+        ends = np.cumsum(sizes)
+        return self.ids[np.repeat(self.starts[places] - ends + sizes, sizes) + np.arange(sizes.sum())]
+
+
 def common_words(docs: DataFrame, vocabulary: Vocabulary) -> pd.DataFrame:
     """``(word, cuts)`` of the commonest words of all documents, commonest first.
 
@@ -134,8 +174,12 @@ def common_words(docs: DataFrame, vocabulary: Vocabulary) -> pd.DataFrame:
         for batch in batches:
             found: Counter[str] = Counter()
             for text in batch["text"]:
-                found.update(marked_words(text, pattern))
-            yield pd.DataFrame({"word": list(found), "n": list(found.values())}).astype({"word": "str", "n": "int64"})
+                found.update(tokens(text))
+            words: Counter[str] = Counter()
+            for token, n in found.items():
+                for word in pattern.findall(token):
+                    words[word] += n
+            yield pd.DataFrame({"word": list(words), "n": list(words.values())}).astype({"word": "str", "n": "int64"})
 
     counted = docs.select("text").mapInPandas(count, "word string, n bigint").where(F.char_length("word") <= STRETCH)
     repeated = staged(counted.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"), "word_counts")
@@ -143,7 +187,7 @@ def common_words(docs: DataFrame, vocabulary: Vocabulary) -> pd.DataFrame:
     sizes = repeated.groupBy("n").agg(F.count("*").alias("words")).select("n", words_so_far.alias("words"))
     least = sizes.where(F.col("words") <= COMMON).agg(F.min("n")).first()[0]
     chosen = repeated.where(F.col("n") >= least).repartition(_partitions(docs), "word")
-    parts = chosen.select("word", "n", F.char_length("word").alias("size"), F.lit(0).alias("base"), F.col("word").alias("part"))
+    parts = parts_of(chosen.withColumn("text", F.col("word")), vocabulary)
     return cut_words(parts, ["word", "n"], vocabulary).toPandas().sort_values(["n", "word"], ascending=[False, True])
 
 
@@ -162,7 +206,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     become their UTF-8 bytes.
     """
     ids = {vocabulary.texts[i]: i for i in vocabulary.order}
-    pattern, overlap = word_pattern(vocabulary), vocabulary.longest - 1
+    pattern = word_pattern(vocabulary)
 
     def spell(word: str, cuts: str) -> list[int]:
         found: list[int] = []
@@ -173,41 +217,45 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     common = common_words(docs, vocabulary)
     places = {word: i for i, word in enumerate(common["word"])}
-    spelled = [spell(*row) for row in zip(common["word"], common["cuts"])]
+    known = WordIds([spell(*row) for row in zip(common["word"], common["cuts"])])
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """A row per document with its words' places, those of other words below zero, and rows with the other words' parts."""
-        names = ["row", "word", "size", "base", "part", "doc_id", "codes", "others"]
+        """The places of each document's words, packed; those of uncommon words count down from -1."""
         for batch in batches:
-            rows: list[tuple] = []
-            for row, doc_id, text in zip(batch["row"], batch["doc_id"], batch["text"]):
+            seen: dict[str, list[int | str]] = {}
+            packed, uncommon = [], []
+            for text in batch["text"]:
                 others: dict[str, int] = {}
-                codes = [places[w] if w in places else ~others.setdefault(w, len(others)) for w in marked_words(text, pattern)]
-                rows.append((row, -1, 0, 0, "", doc_id, zlib.compress(np.array(codes, np.int32).tobytes(), 1), list(others)))
-                for word, n in others.items():
-                    rows += [(row, n, len(word), a, word[a : a + STRETCH + overlap], None, None, None) for a in range(0, len(word), STRETCH)]
-                if len(rows) > 50_000:
-                    yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
-                    rows = []
-            yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
+                codes = array("i")
+                for token in tokens(text):
+                    if token not in seen:
+                        seen[token] = [places.get(w, w) for w in pattern.findall(token)]
+                    codes.extend([w if type(w) is int else ~others.setdefault(w, len(others)) for w in seen[token]])
+                packed.append(zlib.compress(codes, 1))
+                uncommon.append(list(others))
+            yield pd.DataFrame({"row": batch["row"], "doc_id": batch["doc_id"], "codes": packed, "others": uncommon})
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            whole = []
-            for codes, others, cuts in zip(batch["codes"], batch["others"], batch["cuts"]):
-                own = [spell(*word) for word in zip(others, cuts)]
-                found = np.frombuffer(zlib.decompress(codes), np.int32).tolist()
-                whole.append(list(chain.from_iterable([spelled[c] if c >= 0 else own[~c] for c in found])))
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "ids": whole})
-
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInPandas(
-        look_up, "row bigint, word int, size int, base int, part string, doc_id bigint, codes binary, others array<string>"
+            own = [[spell(*word) for word in zip(others, cuts)] for others, cuts in zip(batch["others"], batch["cuts"])]
+            table, first, whole = known.extended(chain.from_iterable(own)), len(known.sizes), []
+            for codes, words in zip(batch["codes"], own):
+                place = np.frombuffer(zlib.decompress(codes), np.int32)
+                whole.append(table.joined(np.where(place < 0, first + ~place, place)))
+                first += len(words)
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": whole})
+
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("string"), "text").mapInPandas(
+        look_up, "row bigint, doc_id string, codes binary, others array<string>"
     )
+    # One empty word per document carries its columns through the lattice.
+    words = rows.repartition(_partitions(docs), "row").select("*", F.posexplode(F.concat(F.array(F.lit("")), "others")).alias("word", "text"))
     carried = ("doc_id", "codes", "others")
-    cut = cut_words(rows.repartition(_partitions(docs), "row"), ["row", "word"], vocabulary, carried)
-    cuts = F.sort_array(F.collect_list(F.when(F.col("word") >= 0, F.struct("word", "cuts"))))["cuts"]
+    once = [F.when(F.col("word") == 0, F.col(c)).alias(c) for c in carried]
+    cut = cut_words(parts_of(words.select("row", "word", "text", *once), vocabulary), ["row", "word"], vocabulary, carried)
+    cuts = F.sort_array(F.collect_list(F.when(F.col("word") > 0, F.struct("word", "cuts"))))["cuts"]
     whole = cut.groupBy("row").agg(*[F.first(c, ignorenulls=True).alias(c) for c in carried], cuts.alias("cuts"))
-    return whole.select(*carried, "cuts").mapInPandas(fill, "doc_id bigint, ids array<int>")
+    return whole.select(*carried, "cuts").mapInPandas(fill, "doc_id string, ids array<int>").select(F.col("doc_id").cast("long"), "ids")
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -217,7 +265,7 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            whole = [b"".join([texts[i] for i in ids]).decode("utf-8", "replace") for ids in batch["ids"]]
+            whole = [b"".join([texts[i] for i in ids]).decode("utf-8", "replace") for ids in map(np.ndarray.tolist, batch["ids"])]
             yield batch.assign(text=[t[1:] if t.startswith(" ") else t for t in whole])
 
     return encoded.select("doc_id", "ids").mapInPandas(decode, "doc_id bigint, ids array<int>, text string")
