@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -33,6 +32,8 @@ KINDS = (r"[^\W\d_]", r"\d", SPACE, f"(?:[^\\w{SPACE}]|_)")
 STRETCH = 64
 # Texts are first cut before each run of space marks.
 TOKENS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+# Documents that a task holds at a time beside those Spark hands it.
+SLICE = 1000
 # At most so many of the commonest words are encoded beforehand and given to every task.
 COMMON = 250_000
 
@@ -82,6 +83,26 @@ def word_pattern(vocabulary: Vocabulary) -> re.Pattern[str]:
     return re.compile(f"(?:{'|'.join(onward)})*+(?:{'|'.join(runs)})" if onward else "|".join(runs))
 
 
+def slices(batches: Iterator[pd.DataFrame], rows: int = SLICE) -> Iterator[pd.DataFrame]:
+    """The batches in frames of at most ``rows`` rows."""
+    for batch in batches:
+        for first in range(0, len(batch), rows):
+            yield batch[first : first + rows]
+
+
+def pack(codes: list[int]) -> bytes:
+    """The codes compressed, all their lowest bytes first."""
+    planes = np.array(codes, np.int32).view(np.uint8).reshape(-1, 4).T.tobytes()
+    deflate = zlib.compressobj(1, strategy=zlib.Z_HUFFMAN_ONLY)
+    return deflate.compress(planes) + deflate.flush()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """The codes that ``pack`` compressed."""
+    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view(np.int32).ravel()
+
+
 def tokens(text: str | None) -> list[str]:
     """The text with ``SPACE`` for each space and one before it, cut before each run of them."""
     return TOKENS.findall(SPACE + text.replace(" ", SPACE)) if text else []
@@ -171,7 +192,7 @@ def common_words(docs: DataFrame, vocabulary: Vocabulary) -> pd.DataFrame:
     pattern = word_pattern(vocabulary)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches, 4 * SLICE):
             found: Counter[str] = Counter()
             for text in batch["text"]:
                 found.update(tokens(text))
@@ -221,26 +242,27 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The places of each document's words, packed; those of uncommon words count down from -1."""
-        for batch in batches:
-            seen: dict[str, list[int | str]] = {}
+        for batch in slices(batches):
             packed, uncommon = [], []
             for text in batch["text"]:
                 others: dict[str, int] = {}
-                codes = array("i")
-                for token in tokens(text):
-                    if token not in seen:
-                        seen[token] = [places.get(w, w) for w in pattern.findall(token)]
-                    codes.extend([w if type(w) is int else ~others.setdefault(w, len(others)) for w in seen[token]])
-                packed.append(zlib.compress(codes, 1))
+                codes: list[int] = []
+                found = tokens(text)
+                for token, place in zip(found, map(places.get, found)):
+                    if place is not None:
+                        codes.append(place)
+                    else:
+                        codes += [places[w] if w in places else ~others.setdefault(w, len(others)) for w in pattern.findall(token)]
+                packed.append(pack(codes))
                 uncommon.append(list(others))
             yield pd.DataFrame({"row": batch["row"], "doc_id": batch["doc_id"], "codes": packed, "others": uncommon})
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             own = [[spell(*word) for word in zip(others, cuts)] for others, cuts in zip(batch["others"], batch["cuts"])]
             table, first, whole = known.extended(chain.from_iterable(own)), len(known.sizes), []
             for codes, words in zip(batch["codes"], own):
-                place = np.frombuffer(zlib.decompress(codes), np.int32)
+                place = unpack(codes)
                 whole.append(table.joined(np.where(place < 0, first + ~place, place)))
                 first += len(words)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": whole})
@@ -264,7 +286,7 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     texts[vocabulary.first_byte : vocabulary.first_byte + 256] = [bytes([b]) for b in range(256)]
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             whole = [b"".join([texts[i] for i in ids]).decode("utf-8", "replace") for ids in map(np.ndarray.tolist, batch["ids"])]
             yield batch.assign(text=[t[1:] if t.startswith(" ") else t for t in whole])
 
