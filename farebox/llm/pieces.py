@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from itertools import chain, pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -83,11 +83,11 @@ def word_pattern(vocabulary: Vocabulary) -> re.Pattern[str]:
     return re.compile(f"(?:{'|'.join(onward)})*+(?:{'|'.join(runs)})" if onward else "|".join(runs))
 
 
-def slices(batches: Iterator[pd.DataFrame], rows: int = SLICE) -> Iterator[pd.DataFrame]:
-    """The batches in frames of at most ``rows`` rows."""
+def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of at most ``rows`` rows."""
     for batch in batches:
         for first in range(0, len(batch), rows):
-            yield batch[first : first + rows]
+            yield batch.slice(first, rows)
 
 
 def pack(codes: list[int]) -> bytes:
@@ -183,7 +183,7 @@ class WordIds:
         return self.ids[np.repeat(self.starts[places] - ends + sizes, sizes) + np.arange(sizes.sum())]
 
 
-def common_words(docs: DataFrame, vocabulary: Vocabulary) -> pd.DataFrame:
+def common_words(docs: DataFrame, vocabulary: Vocabulary) -> list[tuple[str, str]]:
     """``(word, cuts)`` of the commonest words of all documents, commonest first.
 
     At most ``COMMON`` words of at most ``STRETCH`` characters: all those that
@@ -191,25 +191,26 @@ def common_words(docs: DataFrame, vocabulary: Vocabulary) -> pd.DataFrame:
     """
     pattern = word_pattern(vocabulary)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 4 * SLICE):
             found: Counter[str] = Counter()
-            for text in batch["text"]:
+            for text in batch["text"].to_pylist():
                 found.update(tokens(text))
             words: Counter[str] = Counter()
             for token, n in found.items():
                 for word in pattern.findall(token):
                     words[word] += n
-            yield pd.DataFrame({"word": list(words), "n": list(words.values())}).astype({"word": "str", "n": "int64"})
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(words.values(), pa.int64())], ["word", "n"])
 
-    counted = docs.select("text").mapInPandas(count, "word string, n bigint").where(F.char_length("word") <= STRETCH)
+    counted = docs.select("text").mapInArrow(count, "word string, n bigint").where(F.char_length("word") <= STRETCH)
     repeated = staged(counted.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"), "word_counts")
     words_so_far = F.sum("words").over(Window.orderBy(F.desc("n")))
     sizes = repeated.groupBy("n").agg(F.count("*").alias("words")).select("n", words_so_far.alias("words"))
     least = sizes.where(F.col("words") <= COMMON).agg(F.min("n")).first()[0]
     chosen = repeated.where(F.col("n") >= least).repartition(_partitions(docs), "word")
     parts = parts_of(chosen.withColumn("text", F.col("word")), vocabulary)
-    return cut_words(parts, ["word", "n"], vocabulary).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    found = cut_words(parts, ["word", "n"], vocabulary).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    return list(zip(found["word"].to_pylist(), found["cuts"].to_pylist()))
 
 
 def _partitions(df: DataFrame) -> int:
@@ -237,14 +238,14 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return found
 
     common = common_words(docs, vocabulary)
-    places = {word: i for i, word in enumerate(common["word"])}
-    known = WordIds([spell(*row) for row in zip(common["word"], common["cuts"])])
+    places = {word: i for i, word in enumerate(word for word, _ in common)}
+    known = WordIds(spell(*word) for word in common)
 
-    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The places of each document's words, packed; those of uncommon words count down from -1."""
         for batch in slices(batches):
             packed, uncommon = [], []
-            for text in batch["text"]:
+            for text in batch["text"].to_pylist():
                 others: dict[str, int] = {}
                 codes: list[int] = []
                 found = tokens(text)
@@ -255,20 +256,22 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                         codes += [places[w] if w in places else ~others.setdefault(w, len(others)) for w in pattern.findall(token)]
                 packed.append(pack(codes))
                 uncommon.append(list(others))
-            yield pd.DataFrame({"row": batch["row"], "doc_id": batch["doc_id"], "codes": packed, "others": uncommon})
+            columns = [batch["row"], batch["doc_id"], pa.array(packed, pa.binary()), pa.array(uncommon, pa.list_(pa.string()))]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "codes", "others"])
 
-    def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            own = [[spell(*word) for word in zip(others, cuts)] for others, cuts in zip(batch["others"], batch["cuts"])]
+            words = zip(batch["others"].to_pylist(), batch["cuts"].to_pylist())
+            own = [[spell(*word) for word in zip(others, cuts)] for others, cuts in words]
             table, first, whole = known.extended(chain.from_iterable(own)), len(known.sizes), []
-            for codes, words in zip(batch["codes"], own):
+            for codes, words in zip(batch["codes"].to_pylist(), own):
                 place = unpack(codes)
                 whole.append(table.joined(np.where(place < 0, first + ~place, place)))
                 first += len(words)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": whole})
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(whole, pa.list_(pa.int32()))], ["doc_id", "ids"])
 
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("string"), "text").mapInPandas(
-        look_up, "row bigint, doc_id string, codes binary, others array<string>"
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
+        look_up, "row bigint, doc_id bigint, codes binary, others array<string>"
     )
     # One empty word per document carries its columns through the lattice.
     words = rows.repartition(_partitions(docs), "row").select("*", F.posexplode(F.concat(F.array(F.lit("")), "others")).alias("word", "text"))
@@ -277,7 +280,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     cut = cut_words(parts_of(words.select("row", "word", "text", *once), vocabulary), ["row", "word"], vocabulary, carried)
     cuts = F.sort_array(F.collect_list(F.when(F.col("word") > 0, F.struct("word", "cuts"))))["cuts"]
     whole = cut.groupBy("row").agg(*[F.first(c, ignorenulls=True).alias(c) for c in carried], cuts.alias("cuts"))
-    return whole.select(*carried, "cuts").mapInPandas(fill, "doc_id string, ids array<int>").select(F.col("doc_id").cast("long"), "ids")
+    return whole.select(*carried, "cuts").mapInArrow(fill, "doc_id bigint, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -285,12 +288,13 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     texts = [p.replace(SPACE, " ").encode() for p in vocabulary.texts]
     texts[vocabulary.first_byte : vocabulary.first_byte + 256] = [bytes([b]) for b in range(256)]
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            whole = [b"".join([texts[i] for i in ids]).decode("utf-8", "replace") for ids in map(np.ndarray.tolist, batch["ids"])]
-            yield batch.assign(text=[t[1:] if t.startswith(" ") else t for t in whole])
+            whole = [b"".join([texts[i] for i in ids or []]).decode("utf-8", "replace") for ids in batch["ids"].to_pylist()]
+            text = pa.array([t[1:] if t.startswith(" ") else t for t in whole], pa.string())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], text], ["doc_id", "ids", "text"])
 
-    return encoded.select("doc_id", "ids").mapInPandas(decode, "doc_id bigint, ids array<int>, text string")
+    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id bigint, ids array<int>, text string")
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
