@@ -13,7 +13,7 @@ import os
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain, pairwise
 
@@ -218,15 +218,24 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def decoder(vocabulary: Vocabulary) -> Callable[[list[int]], str]:
+    """Turns ids into the text they stand for."""
+    texts = [p.replace(SPACE, " ").encode() for p in vocabulary.texts]
+    texts[vocabulary.first_byte : vocabulary.first_byte + 256] = [bytes([b]) for b in range(256)]
+    return lambda ids: b"".join([texts[i] for i in ids]).decode("utf-8", "replace").removeprefix(" ")
+
+
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decoded: bool = False) -> DataFrame:
     """``(doc_id, ids array<int>)`` for every row of ``docs``; NULL and empty texts have no ids.
 
     Texts are cut into words wherever the kinds of two characters show that no
     piece joins them. The commonest words are encoded once and looked up where
     the text is read. The others go through the lattice with their document,
     which is shuffled once, as one number per word. Characters without a piece
-    become their UTF-8 bytes.
+    become their UTF-8 bytes. ``decoded`` adds the text that the ids stand for,
+    which saves handing them to ``decode_documents``.
     """
+    text_of = decoder(vocabulary) if decoded else None
     ids = {vocabulary.texts[i]: i for i in vocabulary.order}
     pattern = word_pattern(vocabulary)
 
@@ -268,7 +277,10 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 place = unpack(codes)
                 whole.append(table.joined(np.where(place < 0, first + ~place, place)))
                 first += len(words)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(whole, pa.list_(pa.int32()))], ["doc_id", "ids"])
+            columns = {"doc_id": batch["doc_id"], "ids": pa.array(whole, pa.list_(pa.int32()))}
+            if text_of:
+                columns["text"] = pa.array([text_of(found.tolist()) for found in whole], pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
         look_up, "row bigint, doc_id bigint, codes binary, others array<string>"
@@ -280,18 +292,16 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     cut = cut_words(parts_of(words.select("row", "word", "text", *once), vocabulary), ["row", "word"], vocabulary, carried)
     cuts = F.sort_array(F.collect_list(F.when(F.col("word") > 0, F.struct("word", "cuts"))))["cuts"]
     whole = cut.groupBy("row").agg(*[F.first(c, ignorenulls=True).alias(c) for c in carried], cuts.alias("cuts"))
-    return whole.select(*carried, "cuts").mapInArrow(fill, "doc_id bigint, ids array<int>")
+    return whole.select(*carried, "cuts").mapInArrow(fill, "doc_id bigint, ids array<int>" + ", text string" * decoded)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``encoded`` (doc_id, ids) with the text its ids stand for."""
-    texts = [p.replace(SPACE, " ").encode() for p in vocabulary.texts]
-    texts[vocabulary.first_byte : vocabulary.first_byte + 256] = [bytes([b]) for b in range(256)]
+    text_of = decoder(vocabulary)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            whole = [b"".join([texts[i] for i in ids or []]).decode("utf-8", "replace") for ids in batch["ids"].to_pylist()]
-            text = pa.array([t[1:] if t.startswith(" ") else t for t in whole], pa.string())
+            text = pa.array([text_of(ids or []) for ids in batch["ids"].to_pylist()], pa.string())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], text], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id bigint, ids array<int>, text string")
@@ -299,5 +309,4 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every row of ``documents``, and the text decoded from them."""
-    vocabulary = read_vocabulary()
-    return decode_documents(encode_documents(read_table(spark, folder, "documents"), vocabulary), vocabulary)
+    return encode_documents(read_table(spark, folder, "documents"), read_vocabulary(), decoded=True)

@@ -214,6 +214,8 @@ def test_pieces_equal_the_library_and_decode_to_the_text(documents):
     for i, text in rows:
         assert list(by_id[i].ids) == model.encode(text or "")
         assert by_id[i].text == (text or "").replace("▁", " ")
+    at_once = pieces.encode_documents(docs, vocabulary, decoded=True)
+    assert sorted(map(str, at_once.collect())) == sorted(map(str, got))
     assert pieces.encode_documents(documents([]), vocabulary).count() == 0
 
 
