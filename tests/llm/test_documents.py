@@ -219,6 +219,36 @@ def test_pieces_equal_the_library_and_decode_to_the_text(documents):
     assert pieces.encode_documents(documents([]), vocabulary).count() == 0
 
 
+def test_ids_do_not_depend_on_the_words_encoded_beforehand(documents, monkeypatch):
+    vocabulary = pieces.read_vocabulary()
+    docs = documents([(1, "one two, two"), (2, "two  one 2x"), (3, None)])
+    expected = sorted(pieces.encode_documents(docs, vocabulary).collect())
+    assert pieces.common_words(docs, vocabulary)
+    monkeypatch.setattr(pieces, "COMMON", 0)
+    assert pieces.common_words(docs, vocabulary) == []
+    assert sorted(pieces.encode_documents(docs, vocabulary).collect()) == expected
+
+
+def test_words_are_cut_only_where_no_piece_joins_them():
+    vocabulary = pieces.read_vocabulary()
+    pattern = pieces.word_pattern(vocabulary)
+    known = {vocabulary.texts[i] for i in vocabulary.order}
+
+    @settings(max_examples=200, deadline=None)
+    @given(st.text(alphabet="ab é漢1²_'.\n▁ ", max_size=40))
+    def check(text):
+        words = [word for token in pieces.tokens(text) for word in pattern.findall(token)]
+        assert "".join(words) == ("▁" + text.replace(" ", "▁") if text else "")
+        assert not any(a[-1] + b[0] in known for a, b in zip(words, words[1:]))
+
+    check()
+
+
+@given(st.lists(st.integers(-(2**31), 2**31 - 1)))
+def test_packed_codes_come_back(codes):
+    assert pieces.unpack(pieces.pack(codes)).tolist() == codes
+
+
 def test_long_words_without_a_space_are_encoded_whole(documents):
     from sentencepiece import SentencePieceProcessor
 
