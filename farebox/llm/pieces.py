@@ -2,9 +2,9 @@
 
 Common words are encoded once, rare ones per document. A word's substrings of
 bounded length are looked up in the piece table; the matches form the word's
-lattice, and a fold over the lattice picks the segmentation. The model's pieces are merges learned
-one after another, so the best path is the one that applies them in that order,
-not the one with the largest sum of scores.
+lattice, and a fold over the lattice picks the segmentation. The model's pieces
+are merges learned one after another, so the best path is the one that applies
+them in that order, not the one with the largest sum of scores.
 """
 
 from __future__ import annotations
