@@ -14,11 +14,12 @@ from __future__ import annotations
 
 import json
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.sinks.files import cluster_for_partitioned_write, escape_partition
+from farebox.sinks.files import cluster_for_partitioned_write
 from farebox.storage import delete_own, names_in, read_whole, write_whole
 
 # Newest file lists whose folders are kept for readers that started on them.
@@ -66,8 +67,48 @@ class ReportTable:
         names = {f"{r.change}/{r.part}" for r in parents.collect()}  # partitions, not rows
         return {p for p, folder in folders.items() if folder in names}
 
+    def _partitions(self, folder: str) -> dict[str, str]:
+        """The folders written for a change, by partition."""
+        names = [n for n in names_in(self.spark, f"{self.path}/{folder}") if n.startswith("table_part=")]
+        return {unquote(n.removeprefix("table_part=")): f"{folder}/{n}" for n in names}
+
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("table_part", F.coalesce(self.partition.cast("string"), F.lit("none")))
+
+    def _replace(self, rows: DataFrame, folders: dict[str, str], folder: str, moving: bool, clustered: bool) -> set[str]:
+        """Write ``rows``, then beside them the stored rows that stay in the partitions touched, and name these."""
+        _write_partitions(self._with_part(rows), f"{self.path}/{folder}", clustered)
+        written = self._partitions(folder)
+        new = _rows(self.spark, self.path, list(written.values()), rows.schema).select(*self.keys)
+        if clustered:  # many rows, though their files may be small enough to suggest a broadcast
+            new = new.hint("merge")
+        touched = set(written)
+        if moving and written:
+            touched |= self._holding(new, {p: f for p, f in folders.items() if p not in touched})
+        held = [folders[p] for p in touched if p in folders]
+        if held:
+            same = reduce(Column.__and__, [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in self.keys])
+            stored = self._with_part(_rows(self.spark, self.path, held, rows.schema))
+            rest = stored.alias("old").join(new.alias("new"), same, "left_anti")
+            _write_partitions(rest, f"{self.path}/{folder}", mode="append")
+        return touched
+
+    def _add(self, rows: DataFrame, add: list[str], folders: dict[str, str], folder: str) -> set[str]:
+        """Write the partitions that ``rows`` touch with the ``add`` columns summed up, and name them."""
+        incoming = self._with_part(rows).persist()  # read twice
+        touched = {r.table_part for r in incoming.select("table_part").distinct().collect()}  # partitions, not rows
+        held = [folders[p] for p in touched if p in folders]
+        current = self._with_part(_rows(self.spark, self.path, held, rows.schema))
+        rest = [F.first(c).alias(c) for c in rows.columns if c not in [*self.keys, *add]]
+        sums = [F.sum(c).cast(rows.schema[c].dataType).alias(c) for c in add]
+        merged = current.unionByName(incoming).groupBy("table_part", *self.keys).agg(*sums, *rest)
+        _write_partitions(merged.select(*rows.columns, "table_part"), f"{self.path}/{folder}")
+        incoming.unpersist()
+        return touched
+
     def upsert(
-        self, rows: DataFrame, add: list[str] | None = None, source: str = "", change: int | None = None, moving: bool = False
+        self, rows: DataFrame, add: list[str] | None = None, source: str = "", change: int | None = None,
+        moving: bool = False, clustered: bool = False,
     ) -> None:
         """Replace the rows with the same keys and add the others.
 
@@ -75,35 +116,21 @@ class ReportTable:
         to the stored values instead of replacing them. To make that repeatable,
         number the changes of a ``source`` by ``change``: one that the table
         holds already is skipped. ``moving`` says that a new row may belong to
-        another partition than the one it replaces.
+        another partition than the one it replaces, ``clustered`` that the rows
+        of a partition lie together already and need no shuffle.
         """
         number, table = _newest(self.spark, self.path)
         if change is not None and table["applied"].get(source, -1) >= change:
             return
-        incoming = rows.withColumn("table_part", F.coalesce(self.partition.cast("string"), F.lit("none"))).persist()  # read twice
-        touched = {r.table_part for r in incoming.select("table_part").distinct().collect()}  # partitions, not rows
-        if moving:
-            touched |= self._holding(incoming.select(*self.keys), table["folders"])
-        held = {p: table["folders"][p] for p in touched if p in table["folders"]}
-        stored = [
-            _rows(self.spark, self.path, [folder], rows.schema).withColumn("table_part", F.lit(p)) for p, folder in held.items()
-        ]
-        current = reduce(DataFrame.unionAll, stored) if stored else incoming.limit(0)
+        folder = f"change={number + 1}"
         if add:
-            rest = [F.first(c).alias(c) for c in rows.columns if c not in [*self.keys, *add]]
-            sums = [F.sum(c).cast(rows.schema[c].dataType).alias(c) for c in add]
-            merged = current.unionByName(incoming).groupBy("table_part", *self.keys).agg(*sums, *rest)
+            touched = self._add(rows, add, table["folders"], folder)
         else:
-            same = reduce(Column.__and__, [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in self.keys])
-            merged = current.alias("old").join(incoming.alias("new"), same, "left_anti").unionByName(incoming)
-        folder = f"change={number + 1}"
-        _write_partitions(merged.select(*rows.columns, "table_part"), f"{self.path}/{folder}")
-        incoming.unpersist()
-        written = set(names_in(self.spark, f"{self.path}/{folder}"))
+            touched = self._replace(rows, table["folders"], folder, moving, clustered)
+        written = self._partitions(folder)
         for p in touched:
-            name = f"table_part={escape_partition(p)}"
-            if name in written:
-                table["folders"][p] = f"{folder}/{name}"
+            if p in written:
+                table["folders"][p] = written[p]
             else:  # all of its rows have moved away
                 table["folders"].pop(p, None)
         if change is not None:
@@ -116,8 +143,9 @@ class ReportTable:
         self._written &= set().union(*self._lists)
 
 
-def _write_partitions(rows: DataFrame, path: str) -> None:
-    cluster_for_partitioned_write(rows, "table_part").write.mode("overwrite").partitionBy("table_part").parquet(path)
+def _write_partitions(rows: DataFrame, path: str, clustered: bool = False, mode: str = "overwrite") -> None:
+    together = rows if clustered else cluster_for_partitioned_write(rows, "table_part")
+    together.write.mode(mode).partitionBy("table_part").parquet(path)
 
 
 def upsert_parquet(rows: DataFrame, path: str, keys: list[str], partition: Column) -> None:

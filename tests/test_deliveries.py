@@ -29,3 +29,17 @@ def test_a_delivery_moves_trips_and_touches_only_their_months(spark, tmp_path):
     assert before.items() <= data_files(path).items()
     january = [f for f in data_files(path) if "table_part=2022-01" in f]
     assert len(january) == 1
+
+
+def test_one_shuffle_finds_copies_and_brings_months_together(spark, tmp_path):
+    rows = [(f"k{i % 300}", f"2022-0{i % 300 % 3 + 1}-05 10:00:00 UTC", 1.0) for i in range(600)]
+    form = trips(spark, rows, False)
+    plan = form._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "rangepartitioning(month" in plan
+    assert merge_trips(form, str(tmp_path / "store")).count() == 300
+
+
+def test_a_trip_reported_in_two_months_is_stored_once(spark, tmp_path):
+    rows = [("a", "2022-01-05 10:00:00 UTC", 1.0), ("a", "2022-02-05 10:00:00 UTC", 2.0), ("b", "2022-02-06 10:00:00 UTC", 3.0)]
+    store = merge_trips(trips(spark, rows, False), str(tmp_path / "store"))
+    assert sorted(r.unique_key for r in store.collect()) == ["a", "b"]
