@@ -12,13 +12,13 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,16 +26,12 @@ from farebox.llm.common import staged
 from farebox.sources.tables import read_table
 
 SPACE = "▁"
-# Kinds of characters, as pattern classes: letters, digits, the space mark, others.
-KINDS = (r"[^\W\d_]", r"\d", SPACE, f"(?:[^\\w{SPACE}]|_)")
 # Substrings are taken from stretches of so many characters of a word.
 STRETCH = 64
-# Texts are first cut before each run of space marks.
-TOKENS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Documents that a task holds at a time beside those Spark hands it.
 SLICE = 1000
 # At most so many of the commonest words are encoded beforehand and given to every task.
-COMMON = 250_000
+COMMON = 500_000
 
 
 @dataclass(frozen=True)
@@ -68,19 +64,44 @@ def read_vocabulary(tokenizer_dir: str | None = None, name: str = "piece_bpe_32k
     return Vocabulary([model.id_to_piece(i) for i in ids], order, model.piece_to_id("<0x00>"))
 
 
-def word_pattern(vocabulary: Vocabulary) -> re.Pattern[str]:
-    """Matches the longest stretches without a gap between two kinds of characters that no piece joins, such as letter and digit."""
+class WordPattern:
+    """Cuts texts where no piece joins two neighbouring characters, and before each run of space marks.
 
-    def kind(char: str) -> int:
-        return next(k for k, own in enumerate(KINDS) if re.match(own, char))
+    ``joined`` tells which bytes end and begin neighbouring characters of a
+    piece, or stand inside a character. So whole batches are cut at once.
+    """
 
-    joined = {(kind(a), kind(b)) for i in vocabulary.order for a, b in pairwise(vocabulary.texts[i])}
-    runs = [own + "++" * ((a, a) in joined) for a, own in enumerate(KINDS)]
-    onward = []
-    for a, run in enumerate(runs):
-        after = [own for b, own in enumerate(KINDS) if b != a and (a, b) in joined]
-        onward += [f"{run}(?={'|'.join(after)})"] if after else []
-    return re.compile(f"(?:{'|'.join(onward)})*+(?:{'|'.join(runs)})" if onward else "|".join(runs))
+    def __init__(self, joined: np.ndarray) -> None:
+        self.joined = joined
+
+    def cut(self, texts: list[bytes]) -> tuple[pa.LargeStringArray, np.ndarray]:
+        """The words of all ``texts``, one after another, and where each text's words begin and the last one's end."""
+        data = np.frombuffer(b"".join(texts), np.uint8)
+        begins = np.ones(len(data) + 1, bool)
+        begins[1:-1] = ~self.joined[data[:-1], data[1:]]
+        mark = SPACE.encode()
+        marks = np.flatnonzero(data[: max(len(data) - 2, 0)] == mark[0])
+        marks = marks[(data[marks + 1] == mark[1]) & (data[marks + 2] == mark[2])]
+        begins[marks[np.diff(marks, prepend=-len(mark) - 1) != len(mark)]] = True
+        ends = np.cumsum([0, *map(len, texts)])
+        begins[ends] = True
+        offsets = np.flatnonzero(begins)
+        words = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+        return words, np.searchsorted(offsets, ends)
+
+    def findall(self, text: str) -> list[str]:
+        """The words of one text."""
+        return self.cut([text.encode()])[0].to_pylist()
+
+
+def word_pattern(vocabulary: Vocabulary) -> WordPattern:
+    """Finds the longest stretches without a gap that no piece of ``vocabulary`` joins, such as between letter and digit."""
+    joined = np.zeros((256, 256), bool)
+    joined[:, 0x80:0xC0] = True
+    for i in vocabulary.order:
+        for a, b in pairwise(vocabulary.texts[i]):
+            joined[a.encode()[-1], b.encode()[0]] = True
+    return WordPattern(joined)
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE) -> Iterator[pa.RecordBatch]:
@@ -90,7 +111,7 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE) -> Iterator[pa.
             yield batch.slice(first, rows)
 
 
-def pack(codes: list[int]) -> bytes:
+def pack(codes: Sequence[int] | np.ndarray) -> bytes:
     """The codes compressed, all their lowest bytes first."""
     planes = np.array(codes, np.int32).view(np.uint8).reshape(-1, 4).T.tobytes()
     deflate = zlib.compressobj(1, strategy=zlib.Z_HUFFMAN_ONLY)
@@ -104,8 +125,8 @@ def unpack(packed: bytes) -> np.ndarray:
 
 
 def tokens(text: str | None) -> list[str]:
-    """The text with ``SPACE`` for each space and one before it, cut before each run of them."""
-    return TOKENS.findall(SPACE + text.replace(" ", SPACE)) if text else []
+    """The text with ``SPACE`` for each space and one before it; NULL and empty texts have none."""
+    return [SPACE + text.replace(" ", SPACE)] if text else []
 
 
 def piece_table(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
@@ -192,15 +213,10 @@ def common_words(docs: DataFrame, vocabulary: Vocabulary) -> list[tuple[str, str
     pattern = word_pattern(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 4 * SLICE):
-            found: Counter[str] = Counter()
-            for text in batch["text"].to_pylist():
-                found.update(tokens(text))
-            words: Counter[str] = Counter()
-            for token, n in found.items():
-                for word in pattern.findall(token):
-                    words[word] += n
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(words.values(), pa.int64())], ["word", "n"])
+        for batch in slices(batches, 2 * SLICE):
+            words, _ = pattern.cut(["".join(tokens(text)).encode() for text in batch["text"].to_pylist()])
+            found = words.value_counts()
+            yield pa.RecordBatch.from_arrays([found.field("values").cast(pa.string()), found.field("counts")], ["word", "n"])
 
     counted = docs.select("text").mapInArrow(count, "word string, n bigint").where(F.char_length("word") <= STRETCH)
     repeated = staged(counted.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"), "word_counts")
@@ -218,18 +234,27 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def decoder(vocabulary: Vocabulary) -> Callable[[list[int]], str]:
-    """Turns ids into the text they stand for."""
+def decoder(vocabulary: Vocabulary) -> Callable[[np.ndarray, np.ndarray], pa.Array]:
+    """Turns the ids of several texts, and where each text's ids begin and the last one's end, into the texts they stand for."""
     texts = [p.replace(SPACE, " ").encode() for p in vocabulary.texts]
     texts[vocabulary.first_byte : vocabulary.first_byte + 256] = [bytes([b]) for b in range(256)]
-    return lambda ids: b"".join([texts[i] for i in ids]).decode("utf-8", "replace").removeprefix(" ")
+    spelled = pa.array(texts, pa.large_binary())
+
+    def decode(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        whole = spelled.take(pa.array(ids))
+        _, offsets, data = whole.buffers()
+        ends = np.frombuffer(offsets, np.int64, len(ids) + 1)[bounds].tolist()
+        data = memoryview(data) if data else b""
+        return pa.array([str(data[a:b], "utf-8", "replace").removeprefix(" ") for a, b in pairwise(ends)], pa.string())
+
+    return decode
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decoded: bool = False) -> DataFrame:
     """``(doc_id, ids array<int>)`` for every row of ``docs``; NULL and empty texts have no ids.
 
-    Texts are cut into words wherever the kinds of two characters show that no
-    piece joins them. The commonest words are encoded once and looked up where
+    Texts are cut into words wherever no piece joins two neighbouring
+    characters. The commonest words are encoded once and looked up where
     the text is read. The others go through the lattice with their document,
     which is shuffled once, as one number per word. Characters without a piece
     become their UTF-8 bytes. ``decoded`` adds the text that the ids stand for,
@@ -247,39 +272,47 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decoded: bool = Fa
         return found
 
     common = common_words(docs, vocabulary)
-    places = {word: i for i, word in enumerate(word for word, _ in common)}
+    common_texts = pa.array([word for word, _ in common], pa.large_string())
     known = WordIds(spell(*word) for word in common)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The places of each document's words, packed; those of uncommon words count down from -1."""
-        for batch in slices(batches):
-            packed, uncommon = [], []
-            for text in batch["text"].to_pylist():
-                others: dict[str, int] = {}
-                codes: list[int] = []
-                found = tokens(text)
-                for token, place in zip(found, map(places.get, found)):
-                    if place is not None:
-                        codes.append(place)
-                    else:
-                        codes += [places[w] if w in places else ~others.setdefault(w, len(others)) for w in pattern.findall(token)]
-                packed.append(pack(codes))
-                uncommon.append(list(others))
-            columns = [batch["row"], batch["doc_id"], pa.array(packed, pa.binary()), pa.array(uncommon, pa.list_(pa.string()))]
+        for batch in slices(batches, 2 * SLICE):
+            words, bounds = pattern.cut(["".join(tokens(text)).encode() for text in batch["text"].to_pylist()])
+            coded = words.dictionary_encode()
+            own = coded.indices.to_numpy()
+            codes = pc.index_in(coded.dictionary, common_texts).fill_null(-1).to_numpy()[own]
+            # Each document's uncommon words once, in order of document.
+            at = np.flatnonzero(codes < 0)
+            document = np.searchsorted(bounds, at, "right") - 1
+            others, place = np.unique(document * len(coded.dictionary) + own[at], return_inverse=True)
+            firsts = np.searchsorted(others, np.arange(len(bounds)) * len(coded.dictionary))
+            codes[at] = ~(place - firsts[document])
+            uncommon = coded.dictionary.take(pa.array(others % max(len(coded.dictionary), 1))).cast(pa.string())
+            columns = [
+                batch["row"],
+                batch["doc_id"],
+                pa.array([pack(codes[a:b]) for a, b in pairwise(bounds)], pa.binary()),
+                pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), uncommon),
+            ]
             yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "codes", "others"])
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            words = zip(batch["others"].to_pylist(), batch["cuts"].to_pylist())
-            own = [[spell(*word) for word in zip(others, cuts)] for others, cuts in words]
-            table, first, whole = known.extended(chain.from_iterable(own)), len(known.sizes), []
-            for codes, words in zip(batch["codes"].to_pylist(), own):
+            others, cuts = batch["others"].to_pylist(), batch["cuts"].to_pylist()
+            table = known.extended(spell(*word) for words in zip(others, cuts) for word in zip(*words))
+            places, first = [], len(known.sizes)
+            for codes, words in zip(batch["codes"].to_pylist(), others):
                 place = unpack(codes)
-                whole.append(table.joined(np.where(place < 0, first + ~place, place)))
+                places.append(np.where(place < 0, first + ~place, place))
                 first += len(words)
-            columns = {"doc_id": batch["doc_id"], "ids": pa.array(whole, pa.list_(pa.int32()))}
+            whole = np.concatenate(places)
+            ends = np.cumsum([0, *map(len, places)])
+            bounds = np.concatenate([[0], np.cumsum(table.sizes[whole])])[ends]
+            ids = table.joined(whole)
+            columns = {"doc_id": batch["doc_id"], "ids": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))}
             if text_of:
-                columns["text"] = pa.array([text_of(found.tolist()) for found in whole], pa.string())
+                columns["text"] = text_of(ids, bounds)
             yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
@@ -301,8 +334,9 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            text = pa.array([text_of(ids or []) for ids in batch["ids"].to_pylist()], pa.string())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], text], ["doc_id", "ids", "text"])
+            ids = batch["ids"]
+            bounds = np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy())])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], ids, text_of(ids.flatten().to_numpy(), bounds)], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id bigint, ids array<int>, text string")
 

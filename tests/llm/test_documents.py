@@ -244,6 +244,33 @@ def test_words_are_cut_only_where_no_piece_joins_them():
     check()
 
 
+def test_a_word_is_the_same_whatever_punctuation_follows():
+    pattern = pieces.word_pattern(pieces.read_vocabulary())
+    assert pattern.findall("▁harbour,▁▁harbour.▁harbour") == ["▁harbour", ",", "▁▁harbour", ".", "▁harbour"]
+
+
+def test_texts_cut_together_have_the_words_that_each_has_alone():
+    pattern = pieces.word_pattern(pieces.read_vocabulary())
+
+    @settings(max_examples=200, deadline=None)
+    @given(st.lists(st.text(alphabet="ab é漢1²_'.\n▁ ", max_size=12)))
+    def check(texts):
+        texts = ["".join(pieces.tokens(text)) for text in texts]
+        words, bounds = pattern.cut([text.encode() for text in texts])
+        assert [words[a:b].to_pylist() for a, b in zip(bounds, bounds[1:])] == [pattern.findall(text) for text in texts]
+
+    check()
+
+
+def test_ids_of_incomplete_characters_are_decoded_with_a_replacement(spark):
+    vocabulary = pieces.read_vocabulary()
+    byte = vocabulary.first_byte
+    # Ids made up for the test: the first byte of a longer character alone, then a whole character.
+    rows = [(1, [byte + 0xE6]), (2, None), (3, []), (4, [byte + b for b in "漢".encode()])]
+    got = pieces.decode_documents(spark.createDataFrame(rows, "doc_id bigint, ids array<int>"), vocabulary).collect()
+    assert {r.doc_id: (r.ids, r.text) for r in got} == {1: (rows[0][1], "\ufffd"), 2: (None, ""), 3: ([], ""), 4: (rows[3][1], "漢")}
+
+
 @given(st.lists(st.integers(-(2**31), 2**31 - 1)))
 def test_packed_codes_come_back(codes):
     assert pieces.unpack(pieces.pack(codes)).tolist() == codes
