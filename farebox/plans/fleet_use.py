fleet_empty_miles: find the drop-off before each trip in one pass

Symptom: The query shuffled ten times as much as it read, and read and de-duplicated the trips twice.
Evidence: On 902,700 trips (0.07 GB) it read 1,805,400 rows and shuffled 756 MB in 7 exchanges; each slice's last drop-off came from a second branch, joined back to all trips.
Fix: A second window orders the first and last trip of each slice per cab, so the branch and the join are gone; trips without a cab are still left out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 574 -> 344 s, shuffle 8.78 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.46 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 218 -> 269 MB; at 6 GB of input CPU 2163 -> 1299 s, shuffle 56.05 -> 31.11 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 2.77 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 523 -> 340 s, shuffle 8.78 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.46 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 218 -> 269 MB.

@@ -69,20 +69,23 @@ def great_circle_miles(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Colum
 
 
 def with_previous_dropoff(trips: DataFrame) -> DataFrame:
-    """Add ``previous``, the drop-off point of the cab's trip before; NULL for its first.
+    """Add ``previous``, the drop-off point of the cab's trip before; NULL for its first. Trips without a cab are left out.
 
-    A cab's trips are ordered within slices of time, and only the last trip of
-    each slice is carried on, so a cab with very many trips is spread over tasks.
+    A cab's trips are ordered within slices of time, and only the first and last
+    trip of each slice are ordered over all its time, so a cab with very many
+    trips is spread over tasks.
     """
     point = F.struct(F.col("dropoff_latitude").alias("lat"), F.col("dropoff_longitude").alias("lon"))
     order = ["start", "open_end", "end", "unique_key"]
-    sliced = trips.withColumn("open_end", F.col("end").isNull()).withColumn("slice", F.floor(F.unix_seconds("start") / SLICE_SECONDS))
+    sliced = trips.where("taxi_id IS NOT NULL AND start IS NOT NULL").withColumn("open_end", F.col("end").isNull())
+    sliced = sliced.withColumn("slice", F.floor(F.unix_seconds("start") / SLICE_SECONDS))
     in_slice = Window.partitionBy("taxi_id", "slice").orderBy(*order)
-    last = sliced.groupBy("taxi_id", "slice").agg(F.max_by(point, F.struct(*order)).alias("last"))
-    carried = last.select("taxi_id", "slice", F.lag("last").over(Window.partitionBy("taxi_id").orderBy("slice")).alias("before"))
     local = sliced.withColumn("place", F.row_number().over(in_slice)).withColumn("local", F.lag(point).over(in_slice))
-    joined = local.join(carried, ["taxi_id", "slice"])
-    return joined.withColumn("previous", F.when(F.col("place") == 1, F.col("before")).otherwise(F.col("local")))
+    followed = local.withColumn("followed", F.lead(F.lit(True), 1, False).over(in_slice))
+    # The slice of a trip between two others, NULL for the first and last trips: these form one group per cab.
+    grouped = followed.withColumn("inside", F.when((F.col("place") > 1) & F.col("followed"), F.col("slice")))
+    across = Window.partitionBy("taxi_id", "inside").orderBy("slice", "place")
+    return grouped.withColumn("previous", F.when(F.col("place") == 1, F.lag(point).over(across)).otherwise(F.col("local")))
 
 
 def fleet_empty_miles(spark: SparkSession, folder: str) -> DataFrame:

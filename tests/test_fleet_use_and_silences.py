@@ -47,6 +47,24 @@ def test_empty_runs_go_to_the_next_trip_of_the_cab(spark, tmp_path):
     assert got == {"x": (2, 2.0, round(2 * 3958.8 * 3.141592653589793 / 360, 2), 0), "y": (2, 2.0, 0.0, 1)}
 
 
+def test_each_trip_meets_the_dropoff_before_it_in_one_pass(spark, tmp_path):
+    rng, trips = random.Random(3), []
+    for taxi in ("a", "b", None):
+        for _ in range(60):  # one to many trips in each slice of time, also with gaps between them
+            start = f"01-{rng.choice([1, 2, 2, 9]):02d} {rng.randrange(24):02d}:{rng.choice([0, 30]):02d}"
+            trips.append((taxi, rng.choice(["x", "", None]), start, rng.choice([None, "01-10 00:00"]), 41.0, -87.0, rng.choice([None, rng.random()]), -87.0))
+    timed = fleet_use.timed_trips(spark, store_trips(spark, tmp_path, trips), ["dropoff_latitude", "dropoff_longitude"])
+    found = fleet_use.with_previous_dropoff(timed)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+    want, before = {}, {}
+    for r in sorted((r for r in timed.collect() if r.taxi_id), key=lambda r: (r.start, r.end is None, r.end or r.start, r.unique_key)):
+        want[r.unique_key] = before.get(r.taxi_id)
+        before[r.taxi_id] = (r.dropoff_latitude, r.dropoff_longitude)
+    got = [(r.unique_key, r.previous and tuple(r.previous)) for r in found.collect()]
+    assert dict(got) == want and len(got) == len(want) == 120  # trips without a cab are left out
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_silences_do_not_depend_on_order_or_batches(spark, tmp_path, seed):
     rng, topic, clicks = random.Random(seed), str(tmp_path / "topic"), []
