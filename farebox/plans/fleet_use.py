@@ -35,7 +35,7 @@ def busy_changes(trips: DataFrame) -> DataFrame:
     next_month = F.col("month_start") + F.expr("INTERVAL 1 MONTH")
     keys = ["company", "month_start", "taxi_id"]
     spans = parts.select(*keys, F.greatest("start", "month_start").alias("begin"), F.least("end", next_month).alias("until"))
-    spans = spans.groupBy(*keys, "begin").agg(F.max("until").alias("until"))
+    # Of trips that begin at once, in any order, one at most opens a spell, and the sum below gives all of them its number.
     in_order = Window.partitionBy(*keys).orderBy("begin")
     reached = F.max("until").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opened = spans.withColumn("opens", (reached.isNull() | (F.col("begin") > reached)).cast("int"))

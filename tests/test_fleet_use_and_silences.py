@@ -37,6 +37,24 @@ def test_peak_counts_cabs_and_not_trips(spark, tmp_path):
     assert got == {("x", "2021-01"): (1, "31 22:00", 2), ("x", "2021-02"): (2, "01 00:45", 3), (None, "2021-03"): (1, "01 10:00", 1)}
 
 
+def test_trips_that_begin_at_once_are_one_spell(spark, tmp_path):
+    rng, trips = random.Random(5), []
+    for _ in range(150):
+        start = rng.randrange(40)
+        clock = [f"01-01 {t // 4:02d}:{t % 4 * 15:02d}" for t in (start, start + rng.randrange(5))]
+        trips.append((rng.choice(["a", "b", "c", None]), rng.choice(["x", "", None]), *clock))
+    found = fleet_use.company_peak_cabs(spark, store_trips(spark, tmp_path, trips))
+    # By trip, by cab, by moment and by month.
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 4
+    want = {}
+    for company in {t[1] for t in trips}:
+        runs = [t for t in trips if t[1] == company and t[3] > t[2]]
+        busy = {at: len({t[0] for t in runs if t[2] <= at < t[3]}) for at in {t[2] for t in runs}}
+        first = min(busy, key=lambda at: (-busy[at], at))
+        want[company] = (busy[first], first, len({t[0] for t in runs}))
+    assert {r.company: (r.peak_cabs, r.peak_at.strftime("%m-%d %H:%M"), r.cabs) for r in found.collect()} == want
+
+
 def test_empty_runs_go_to_the_next_trip_of_the_cab(spark, tmp_path):
     here, there = (41.0, -87.0), (42.0, -87.0)  # one degree of latitude apart
     folder = store_trips(spark, tmp_path, [
