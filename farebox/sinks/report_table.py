@@ -72,14 +72,21 @@ class ReportTable:
         names = [n for n in names_in(self.spark, f"{self.path}/{folder}") if n.startswith("table_part=")]
         return {unquote(n.removeprefix("table_part=")): f"{folder}/{n}" for n in names}
 
+    def _written_keys(self, folder: str, rows: DataFrame) -> DataFrame:
+        """The keys of ``rows`` as they were written for a change."""
+        return _rows(self.spark, self.path, list(self._partitions(folder).values()), rows.schema).select(*self.keys)
+
     def _with_part(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("table_part", F.coalesce(self.partition.cast("string"), F.lit("none")))
 
     def _replace(self, rows: DataFrame, folders: dict[str, str], folder: str, moving: bool, clustered: bool) -> set[str]:
         """Write ``rows``, then beside them the stored rows that stay in the partitions touched, and name these."""
         _write_partitions(self._with_part(rows), f"{self.path}/{folder}", clustered)
+        new = self._written_keys(folder, rows)
+        if clustered and not new.groupBy(F.xxhash64(*self.keys)).count().where("count > 1").isEmpty():
+            _write_partitions(self._with_part(rows.dropDuplicates(self.keys)), f"{self.path}/{folder}")
+            new = self._written_keys(folder, rows)
         written = self._partitions(folder)
-        new = _rows(self.spark, self.path, list(written.values()), rows.schema).select(*self.keys)
         if clustered:  # many rows, though their files may be small enough to suggest a broadcast
             new = new.hint("merge")
         touched = set(written)
@@ -117,7 +124,8 @@ class ReportTable:
         number the changes of a ``source`` by ``change``: one that the table
         holds already is skipped. ``moving`` says that a new row may belong to
         another partition than the one it replaces, ``clustered`` that the rows
-        of a partition lie together already and need no shuffle.
+        of a partition lie together already and need no shuffle. Clustered rows may
+        repeat a key: if the written files do, the rows are written again, one per key.
         """
         number, table = _newest(self.spark, self.path)
         if change is not None and table["applied"].get(source, -1) >= change:

@@ -43,3 +43,15 @@ def test_a_trip_reported_in_two_months_is_stored_once(spark, tmp_path):
     rows = [("a", "2022-01-05 10:00:00 UTC", 1.0), ("a", "2022-02-05 10:00:00 UTC", 2.0), ("b", "2022-02-06 10:00:00 UTC", 3.0)]
     store = merge_trips(trips(spark, rows, False), str(tmp_path / "store"))
     assert sorted(r.unique_key for r in store.collect()) == ["a", "b"]
+
+
+def test_trips_are_read_only_for_merging_and_repeats_in_other_months_are_stored_once(spark, tmp_path):
+    path = str(tmp_path / "store")
+    merge_trips(trips(spark, [("a", "2022-01-05 10:00:00 UTC", 1.0), ("c", "2022-01-06 10:00:00 UTC", 1.0)], False), path)
+    rows = [(k, f"2022-0{m}-05 10:00:00 UTC", 2.0) for k in ("a", "b", None) for m in (2, 3, 3)]
+    spark.sparkContext.setJobGroup("form", "")
+    delivery = trips(spark, rows, True)
+    spark.sparkContext.setJobGroup("merge", "")
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("form")
+    store = merge_trips(delivery, path)
+    assert sorted((r.unique_key or "", r.fare, r.delivered) for r in store.collect()) == [("", 2.0, True), ("a", 2.0, True), ("b", 2.0, True), ("c", 1.0, False)]
